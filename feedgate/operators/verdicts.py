@@ -88,7 +88,7 @@ def _wording() -> dict[str, Column]:
     by_rules = stage == "rules"
     return {
         "success": stage == "ok",
-        "message": F.concat_ws("", stage_text(stage, "message"), malformed_reason()),
+        "message": F.concat_ws("", stage_text(stage, "message"), F.when(stage == "system", malformed_reason())),
         "error_fields": F.when(by_rules, error_fields(errors)).otherwise(stage_text(stage, "error_fields")),
         "error_summary": F.when(by_rules, error_summary(errors)).otherwise(stage_text(stage, "error_summary")),
     }
