@@ -1,0 +1,77 @@
+"""Reading the YAML files that describe a made-up feed."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from typing import Any
+
+from feedgate.config.documents import as_flag, parse_document, read_text
+from feedgate.config.model import ConfigError
+from feedgate.config.yaml_files import APP_FILE
+from feedgate.functions.convert import DECLARED_TYPES
+from feedgate.operators.encoding import SourceTable
+from feedgate.operators.rehearsal import RehearsalTable
+from feedgate.operators.synthetic import ColumnSpec, Fault, OperationMix
+from feedgate.storage import SharedPath
+
+SCHEMA_FILE = "table-schema.yaml"
+
+Section = Mapping[str, Any]
+
+
+def _given(**values: Any) -> dict[str, Any]:
+    """The values that a file sets, so that the others keep their defaults."""
+    return {name: value for name, value in values.items() if value is not None}
+
+
+def _number(section: Section, *keys: str, per: int = 1) -> float | None:
+    return next((float(section[key]) / per for key in keys if section.get(key) is not None), None)
+
+
+def _column(field: Section) -> ColumnSpec:
+    kind, names = field.get("generator") or "constant", field.get("values_map") or {}
+    data_type = DECLARED_TYPES.get((field.get("type") or "").upper(), DECLARED_TYPES["STRING"])
+    options = _given(
+        values=field.get("values"),
+        lowest=_number(field, "min", "min_value"),
+        highest=_number(field, "max", "max_value"),
+        days_back=_number(field, "days_back"),
+        value=field.get("value"),
+        surnames=names.get("surnames"),
+        given_names=names.get("names"),
+    )
+    return ColumnSpec(field["name"], "random_select" if kind == "random" else kind, data_type.simpleString(), **options)
+
+
+def _table(schema: Section, settings: Section, app: Section) -> RehearsalTable:
+    fields, shares = schema["fields"], app.get("operation") or {}
+    origin = _given(
+        database=settings.get("database_name"), database_type=settings.get("database_type"), topic=settings.get("topic")
+    )
+    faults = [
+        Fault(field["name"], field["bad_values"], **_given(probability=_number(field, "bad_probability", per=100)))
+        for field in fields
+        if field.get("bad_values")
+    ]
+    mix = _given(**{f"{kind}s": _number(shares, f"{kind}_probability") for kind in ("insert", "update", "delete")})
+    return RehearsalTable(
+        SourceTable(schema["name"], schema.get("key_fields") or schema["primary_key"], **origin),
+        [_column(field) for field in fields],
+        faults,
+        mix=OperationMix(**mix),
+        **_given(faulty_share=_number(app.get("data_quality") or {}, "bad_data_probability", per=100)),
+    )
+
+
+def read_rehearsal(folder: SharedPath) -> list[RehearsalTable]:
+    """The tables of ``table-schema.yaml`` that ``app-config.yaml``, if there is one, does not switch off."""
+    if not (folder / SCHEMA_FILE).exists():
+        raise ConfigError(f"{folder / SCHEMA_FILE} does not exist")
+    files = folder / SCHEMA_FILE, folder / APP_FILE
+    schemas, app = (parse_document(file, read_text(file)) if file.exists() else {} for file in files)
+    try:
+        settings = {entry["table_name"]: entry for entry in app.get("tables") or ()}
+        pairs = [(schema, settings.get(schema["name"], {})) for schema in schemas["tables"]]
+        return [_table(schema, own, app) for schema, own in pairs if as_flag(own.get("enabled") or "true")]
+    except (AttributeError, KeyError, TypeError, ValueError) as error:
+        raise ConfigError(f"the files in {folder} are unreadable: {error!r}") from error

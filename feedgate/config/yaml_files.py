@@ -94,7 +94,9 @@ def _rule_entries(document: Mapping[str, Any]) -> Iterator[Entry]:
 def _setting_entries(document: Mapping[str, Any]) -> Iterator[Entry]:
     lone_source = [{"enabled": "true", **document["source"]}] if document.get("source") else []
     for item in document.get("tables") or lone_source:
-        yield _columns(item, _SETTING_KEYS, "table_name")
+        # The database switch may be named after the database product instead, as in write_to_mysql.
+        switch = {"write_to_db": item[key] for key in item if key.startswith("write_to_") and key not in _SETTING_KEYS}
+        yield _columns(switch | item, _SETTING_KEYS, "table_name")
 
 
 _READERS = {"schemas": _schema_entries, "rules": _rule_entries, "app": _setting_entries}

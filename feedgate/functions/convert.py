@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedgate.functions.evaluation import first_of
 from feedgate.functions.numbers import to_integer, to_number
 from feedgate.functions.times import seconds_text, to_timestamp
 
@@ -51,8 +52,7 @@ def convert(text: Column, column_type: str) -> Column:
 
 def converts(text: Column, column_type: Column) -> Column:
     """Whether ``text`` gives a non-null value of a type that is only known row by row."""
-    cases = (F.when(column_type == name, convert(text, name).isNotNull()) for name in _CONVERTERS)
-    return F.coalesce(*cases)
+    return first_of(*((column_type == name, convert(text, name).isNotNull()) for name in _CONVERTERS))
 
 
 def as_text(value: Column, data_type: T.DataType) -> Column:

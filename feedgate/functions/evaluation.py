@@ -1,4 +1,4 @@
-"""Control over how often Spark evaluates an expression."""
+"""Control over when and how often Spark evaluates an expression."""
 
 from __future__ import annotations
 
@@ -14,3 +14,11 @@ def once(expression: Column) -> Column:
     above it, while filters on other columns still reach the scan.
     """
     return F.explode(F.array(expression))
+
+
+def first_of(*cases: tuple[Column, object]) -> Column:
+    """The result of the first pair of condition and result whose condition holds; null if none does."""
+    chain = F.when(*cases[0])
+    for case in cases[1:]:
+        chain = chain.when(*case)
+    return chain

@@ -18,9 +18,14 @@ def to_integer(text: Column, sql_type: str = "bigint") -> Column:
     return F.when(matches_trimmed(text, INTEGER_PATTERN), text.try_cast(sql_type))
 
 
+def is_number(text: Column) -> Column:
+    """Whether ``text`` is decimal text, ``NaN`` or ``Infinity``. A cast also takes ``inf``, ``1d`` and more."""
+    return matches_trimmed(text, NUMBER_PATTERN)
+
+
 def to_number(text: Column) -> Column:
-    """Decimal text, ``NaN`` or ``Infinity`` as a double, else null. A bare cast also takes ``inf`` or ``1d``."""
-    return F.when(matches_trimmed(text, NUMBER_PATTERN), text.try_cast("double"))
+    """``text`` as a double if it :func:`is_number`, else null."""
+    return F.when(is_number(text), text.try_cast("double"))
 
 
 def is_finite(number: Column) -> Column:

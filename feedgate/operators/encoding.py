@@ -82,3 +82,17 @@ def encode_snapshot(rows: DataFrame, table: SourceTable, taken_at: datetime) ->
     """An insert message for each row, with a cell for every column, as an initial load."""
     inserts = rows.select(F.struct("*").alias("after"))
     return encode_changes(inserts.withColumns({"opcode": F.lit("I"), "changed_at": moment(taken_at)}), table)
+
+
+def as_landed(messages: DataFrame, received_at: datetime) -> DataFrame:
+    """Encoded messages as rows of a landed feed, for a checker that reads files rather than a broker."""
+    position = F.monotonically_increasing_id()
+    return messages.select(
+        position.alias("msg_id"),
+        "topic",
+        F.spark_partition_id().alias("partition_no"),
+        position.alias("offset_no"),
+        moment(received_at).alias("received_at"),
+        F.col("key").alias("msg_key"),
+        F.col("value").alias("msg_value"),
+    )

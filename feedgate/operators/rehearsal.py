@@ -1,0 +1,60 @@
+"""A whole made-up change feed, to try out a checker's configuration and capacity."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedgate.functions.times import moment
+from feedgate.operators.encoding import SourceTable, encode_changes, encode_snapshot
+from feedgate.operators.synthetic import (
+    ColumnSpec,
+    Fault,
+    OperationMix,
+    derive_changelog,
+    generate_table,
+    inject_faults,
+)
+
+# An update picks a whole number from this many, evenly spaced over the column's range.
+UPDATE_CHOICES = 16
+
+
+@dataclass(frozen=True)
+class RehearsalTable:
+    """How to make up one table's rows, their faults and their history."""
+
+    source: SourceTable
+    columns: Sequence[ColumnSpec]
+    faults: Sequence[Fault] = ()
+    faulty_share: float = 0.1
+    mix: OperationMix = OperationMix()
+
+
+def _update_choices(spec: ColumnSpec) -> Sequence[object]:
+    if spec.kind == "random_int":
+        step = (spec.highest - spec.lowest) / (UPDATE_CHOICES - 1)
+        return sorted({int(spec.lowest + step * place) for place in range(UPDATE_CHOICES)})
+    return spec.values if spec.kind == "random_select" else ()
+
+
+def rehearsal_messages(spark: SparkSession, table: RehearsalTable, rows: int, seed: int, now: datetime) -> DataFrame:
+    """Messages for ``rows`` generated rows and their later changes, a millisecond apart.
+
+    Updates touch the columns that are drawn from a list or an integer range. A table without such
+    columns only gets inserts.
+    """
+    key = table.source.key
+    generated = generate_table(spark, rows, table.columns, seed, now)
+    faulty = inject_faults(generated, key, table.faults, seed, table.faulty_share).drop("picked", "faults")
+    choices = {spec.name: _update_choices(spec) for spec in table.columns if spec.name != key}
+    changeable = {name: options for name, options in choices.items() if len(set(options)) > 1}
+    if not changeable:
+        return encode_snapshot(faulty, table.source, now)
+    history = derive_changelog(faulty, key, changeable, seed, table.mix)
+    timed = history.withColumn("changed_at", F.timestamp_add("MILLISECOND", F.col("seq_no"), moment(now)))
+    return encode_changes(timed, table.source)

@@ -17,6 +17,9 @@ from feedgate.operators.layouts import UNROUTED_INVALID, UNROUTED_VALID
 from feedgate.operators.rules import error_fields
 from feedgate.operators.typed import refusals, typed_columns
 
+# What judging and routing needed, but no output does. It is dropped before a batch is cached.
+WORKING_COLUMNS = ("rules", "settings", "fields", "custom_problems", "errors", "refusals", "before")
+
 # The topics of tables whose settings name none.
 DEFAULT_VALID_TOPIC = "mytopic-valid"
 DEFAULT_INVALID_TOPIC = "mytopic-invalid"

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.json_text import named_struct
 from feedgate.functions.text import is_filled, trimmed
-from feedgate.operators.envelope import well_formed
+from feedgate.operators.envelope import complete, well_formed
 from feedgate.operators.incidents import FIELD, field_failures
 from feedgate.operators.person_profile import judge_people
 from feedgate.operators.rulebook import RuleBook
-from feedgate.operators.rules import RULE_TYPES
+from feedgate.operators.rules import RULE_TYPES, rule_errors
 from feedgate.operators.skew import top_per_group
 from feedgate.operators.verdicts import judge, rule_checked
 
@@ -112,3 +112,12 @@ def checker_disagreements(changes: DataFrame, book: RuleBook) -> DataFrame:
             F.coalesce("error_fields", "fixed_fields").alias("error_fields"),
         )
     )
+
+
+def skipped_table_costs(changes: DataFrame, book: RuleBook) -> DataFrame:
+    """Per table that skips validation: the changes let through unchecked, and how many its rules would reject."""
+    unchecked = book.attach(complete(changes)).where("skip_validation")
+    return unchecked.groupBy("table_name").agg(
+        F.count("*").alias("unchecked_count"),
+        F.count_if(F.size(rule_errors(use_templates=False)) > 0).alias("would_reject_count"),
+    )

@@ -16,6 +16,7 @@ from feedgate.functions.text import or_default, trimmed
 from feedgate.operators.rules import RULE_TYPES, applicable_rules, has_broken_pattern, prepared_rule
 from feedgate.operators.skew import Lookup, total_bytes
 from feedgate.session import empty_frame
+from feedgate.storage import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -118,7 +119,11 @@ class RuleBook:
         tables = tables.withColumn("rules", applicable_rules(config.all_rules))
         return cls(config, Lookup(tables, ["table_name"], size_bytes), custom_fields)
 
-    def for_batch(self, batch_id: int) -> RuleBook:
+    def snapshot(self) -> RuleBook:
+        """This book computed once and stored, for jobs that use it often or outlive the configuration's files."""
+        return replace(self, tables=replace(self.tables, rows=materialize(self.tables.rows, "rule-book")))
+
+    def for_batch(self, batch_id: int | None) -> RuleBook:
         """As the configuration of a streaming job, a book stays the same for every batch."""
         return self
 
@@ -130,21 +135,19 @@ class RuleBook:
     def with_edits(self, edits: DataFrame, as_of_arrival: bool = False) -> RuleBook:
         """This book with each edited table's rules and skip flag replaced by its latest accepted edit.
 
-        With ``as_of_arrival`` a change gets the latest edit saved by its ``received_at``, so a job
-        that is catching up on a backlog gives the verdicts it would have given live.
+        ``edits`` are saved edits, or what :func:`assess_edits` made of them. With ``as_of_arrival`` a
+        change gets the latest edit saved by its ``received_at``, so a job that is catching up on a
+        backlog gives the verdicts it would have given live.
         """
+        assessed = edits if "refusal" in edits.columns else assess_edits(edits)
         history = Window.partitionBy("table_name").orderBy("saved_at", "edit_id")
-        spans = (
-            assess_edits(edits)
-            .where(F.col("refusal").isNull())
-            .select(
-                "table_name",
-                "edit_id",
-                applicable_rules(self.config.all_rules).alias("edited_rules"),
-                F.col("skip_validation").alias("edited_skip"),
-                "saved_at",
-                F.lead("saved_at").over(history).alias("replaced_at"),
-            )
+        spans = assessed.where(F.col("refusal").isNull()).select(
+            "table_name",
+            "edit_id",
+            applicable_rules(self.config.all_rules).alias("edited_rules"),
+            F.col("skip_validation").alias("edited_skip"),
+            "saved_at",
+            F.lead("saved_at").over(history).alias("replaced_at"),
         )
         if not as_of_arrival:
             spans = spans.where(F.col("replaced_at").isNull()).drop("saved_at", "replaced_at")

@@ -6,13 +6,17 @@ evaluates that array. The plan is thus the same size for two tables as for two t
 
 from __future__ import annotations
 
-from functools import cache
+from collections.abc import Mapping
+from functools import cache, reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedgate.functions.evaluation import first_of
 from feedgate.functions.json_text import named_struct
-from feedgate.functions.numbers import is_below, to_number
+from feedgate.functions.numbers import is_below, is_number
 from feedgate.functions.text import sentence, trimmed, utf16_length
 
 RULE_TYPES = ("enum", "range", "regex", "length", "not_null")
@@ -85,45 +89,61 @@ def applicable_rules(all_rules: bool) -> Column:
     return every if all_rules else F.filter(every, lambda rule: ~rule["shadowed"])
 
 
-def _probe(rule: Column) -> Column:
-    """A rule with its field's value, so that the look-up and the number parsing are not repeated."""
-    value = F.col("after")[rule["field_name"]]
-    number = F.when(rule["rule_type"] == "range", to_number(value))
-    return named_struct({"rule": rule, "value": value, "text": trimmed(value), "number": number})
+class _Test(NamedTuple):
+    """One way to break a rule: the key of its message, when it is broken, and the message's arguments."""
 
+    problem: str
+    broken: Column
+    arguments: tuple[Column, ...] = ()
 
-def _finding(broken: Column, problem: str, *arguments: Column, name: Column | None = None) -> Column:
-    message = F.format_string(MESSAGES[problem], *arguments)
-    return F.when(broken, named_struct({"problem": F.lit(problem) if name is None else name, "message": message}))
 
-
-def _findings(probe: Column) -> Column:
-    """What is wrong with one value under one rule. Bounds are tested independently, so both can fail."""
-    rule, value, text, number = probe["rule"], probe["value"], probe["text"], probe["number"]
-    kind, allowed, lowest, highest = rule["rule_type"], rule["allowed_values"], rule["min_value"], rule["max_value"]
-    length, shortest, longest = utf16_length(value), rule["min_length"], rule["max_length"]
-    unlisted = (F.size(allowed) > 0) & ~F.array_contains(allowed, text)
-    custom = F.col("custom_problems")[rule["check_name"]][rule["field_name"]]
-    by_type = {
-        "enum": [_finding(unlisted, "not_allowed", text, F.array_join(allowed, ","))],
+def _tests(rule: Column, value: Column) -> dict[str, list[_Test]]:
+    """The tests of each type of rule. Bounds are tested independently, so both can fail."""
+    text, length = trimmed(value), utf16_length(value)
+    numeric, number = is_number(value), value.try_cast("double")
+    allowed, lowest, highest = rule["allowed_values"], rule["min_value"], rule["max_value"]
+    shortest, longest = rule["min_length"], rule["max_length"]
+    unlisted = ~F.array_contains(allowed, text) & (F.size(allowed) > 0)
+    custom = _custom_problem(rule)
+    return {
         "range": [
-            _finding(number.isNull(), "not_number", value),
-            _finding(is_below(number, lowest), "below", number, lowest),
-            _finding(is_below(highest, number), "above", number, highest),
+            _Test("not_number", ~numeric, (value,)),
+            _Test("below", is_below(number, lowest) & numeric, (number, lowest)),
+            _Test("above", is_below(highest, number) & numeric, (number, highest)),
         ],
-        "regex": [_finding(F.regexp_instr(text, rule["pattern"]) == 0, "no_match", text, rule["description"])],
+        "enum": [_Test("not_allowed", unlisted, (text, F.array_join(allowed, ",")))],
+        "regex": [_Test("no_match", F.regexp_instr(text, rule["pattern"]) == 0, (text, rule["description"]))],
         "length": [
-            _finding(length < shortest, "short", length, shortest),
-            _finding(length > longest, "long", length, longest),
+            _Test("short", length < shortest, (length, shortest)),
+            _Test("long", length > longest, (length, longest)),
         ],
-        "custom": [_finding(custom.isNotNull(), "custom", text, rule["check_name"], custom, name=custom)],
+        "not_null": [_Test("missing", value.isNull()), _Test("blank", text == "")],
+        "custom": [_Test("custom", custom.isNotNull(), (text, rule["check_name"], custom))],
     }
-    missing, blank = value.isNull(), text == ""
-    findings = F.when(kind == "not_null", F.array(_finding(missing, "missing"), _finding(blank, "blank")))
-    findings = findings.when(missing | blank, F.array())
-    for rule_type, candidates in by_type.items():
-        findings = findings.when(kind == rule_type, F.array(*candidates))
-    return F.filter(findings.otherwise(F.array()), lambda finding: finding.isNotNull())
+
+
+def _custom_problem(rule: Column) -> Column:
+    return F.col("custom_problems")[rule["check_name"]][rule["field_name"]]
+
+
+def _by_type(rule: Column, results: Mapping[str, Column]) -> Column:
+    kind = rule["rule_type"]
+    return first_of(*((kind == rule_type, result) for rule_type, result in results.items()))
+
+
+def _findings(rule: Column, value: Column) -> Column:
+    """The rule with its value and what is wrong with it; null if nothing is, which allocates nothing."""
+    tests = _tests(rule, value)
+
+    def finding(test: _Test) -> Column:
+        problem = _custom_problem(rule) if test.problem == "custom" else F.lit(test.problem)
+        message = F.format_string(MESSAGES[test.problem], *test.arguments)
+        return F.when(test.broken, named_struct({"problem": problem, "message": message}))
+
+    broken = _by_type(rule, {kind: reduce(or_, (test.broken for test in own)) for kind, own in tests.items()})
+    applies = (rule["rule_type"] == "not_null") | (trimmed(value) != "")
+    findings = _by_type(rule, {kind: F.array(*map(finding, own)) for kind, own in tests.items()})
+    return F.when(broken & applies, named_struct({"rule": rule, "value": value, "findings": findings}))
 
 
 @cache
@@ -135,20 +155,21 @@ def rule_errors(use_templates: bool) -> Column:
     Null and blank values break only ``not_null`` rules.
     """
 
-    def errors_of(probe: Column) -> Column:
-        rule = probe["rule"]
+    def errors_of(breach: Column) -> Column:
+        rule, value = breach["rule"], breach["value"]
         template = rule["message_template"] if use_templates else F.lit(None).cast("string")
-        own_words = F.replace(template, F.lit("{value}"), F.coalesce(probe["text"], F.lit("")))
+        own_words = F.replace(template, F.lit("{value}"), F.coalesce(trimmed(value), F.lit("")))
         about_rule = {name: rule[name] for name in ("rule_id", "shadowed", "field_name")}
 
         def error(finding: Column) -> Column:
-            found = {"problem": finding["problem"], "actual_value": probe["value"]}
+            found = {"problem": finding["problem"], "actual_value": value}
             worded = {"message": F.coalesce(own_words, finding["message"]), "templated": template.isNotNull()}
             return named_struct(about_rule | found | worded)
 
-        return F.transform(_findings(probe), error)
+        return F.transform(F.filter(breach["findings"], F.isnotnull), error)
 
-    return F.flatten(F.transform(F.transform("rules", _probe), errors_of))
+    values = F.transform("rules", lambda rule: F.col("after")[rule["field_name"]])
+    return F.flatten(F.transform(F.filter(F.zip_with("rules", values, _findings), F.isnotnull), errors_of))
 
 
 def error_fields(errors: Column) -> Column:

@@ -56,24 +56,20 @@ def source_topic_names(book: RuleBook) -> list[str]:
     return [row.topic for row in sorted(source_topics(book).collect(), key=lambda row: row.setting_id)]
 
 
-def hourly_inputs(verdicts: DataFrame) -> DataFrame:
-    """The few columns of each verdict that :func:`hourly_stats` needs."""
-    return verdicts.select("received_at", "table_name", "success", F.col("errors.field_name").alias("failed_fields"))
-
-
-def hourly_stats(inputs: DataFrame) -> DataFrame:
+def hourly_stats(verdicts: DataFrame) -> DataFrame:
     """Totals, reject rate and errors on each person field, per table and hour of arrival.
 
     The rows have ``HOURLY_SCHEMA``. They have no ``id``, which marks rows taken over from a stored table.
     """
     arrival, total, invalid = F.col("received_at"), F.count("*"), F.count_if(~F.col("success"))
     hour = arrival.cast("date"), F.hour(arrival), F.coalesce("table_name", F.lit(UNKNOWN_TABLE))
-    stats = inputs.groupBy(*(part.alias(name) for part, name in zip(hour, HOUR))).agg(
+    failed = F.col("errors.field_name")
+    stats = verdicts.groupBy(*(part.alias(name) for part, name in zip(hour, HOUR))).agg(
         total.alias("total_count"),
         (total - invalid).alias("valid_count"),
         invalid.alias("invalid_count"),
         percentage(invalid, total).alias("invalid_rate"),
-        *(F.count_if(F.array_contains("failed_fields", field)).alias(name) for field, name in ERROR_COUNTS.items()),
+        *(F.count_if(F.array_contains(failed, field)).alias(name) for field, name in ERROR_COUNTS.items()),
         F.min(arrival).alias("created_time"),
         F.max(arrival).alias("updated_time"),
     )

@@ -61,17 +61,16 @@ def refusals() -> Column:
     wrong type, or ``missing`` for a required column that would be null.
     """
 
-    def value_of(field: Column) -> Column:
-        return named_struct({"field": field, "value": F.col("after")[field["field_name"]]})
-
-    def assess(cell: Column) -> Column:
-        field, value = cell["field"], cell["value"]
-        problem = (
-            F.when(converts(value, field["column_type"]), None)
-            .when(is_filled(value), "unconvertible")
-            .when(~field["is_nullable"], "missing")
-        )
-        return named_struct({"field_name": field["field_name"], "problem": problem, "field_value": value})
-
-    at_risk = F.filter("fields", lambda field: (field["column_type"] != "string") | ~field["is_nullable"])
-    return F.filter(F.transform(F.transform(at_risk, value_of), assess), lambda cell: cell["problem"].isNotNull())
+    def refusal(field: Column, value: Column) -> Column:
+        filled = is_filled(value)
+        refused = ~converts(value, field["column_type"]) & (filled | ~field["is_nullable"])
+        problem = F.when(filled, "unconvertible").otherwise("missing")
+        found = {"field_name": field["field_name"], "problem": problem, "field_value": value}
+        return F.when(refused, named_struct(found))
+
+    def value_at_risk(field: Column) -> Column:
+        """An optional text column takes any value, so that one is not even looked up."""
+        at_risk = (field["column_type"] != "string") | ~field["is_nullable"]
+        return F.when(at_risk, F.col("after")[field["field_name"]])
+
+    return F.filter(F.zip_with("fields", F.transform("fields", value_at_risk), refusal), F.isnotnull)

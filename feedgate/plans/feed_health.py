@@ -11,7 +11,7 @@ from feedgate.functions.times import millis_between, moment
 from feedgate.operators import changelog, estimates, statistics
 from feedgate.operators.risk import RiskModel, train_risk_model
 from feedgate.operators.verdicts import rule_checked
-from feedgate.plans.inputs import load_book, load_changes, load_feed, load_messages, load_verdicts
+from feedgate.plans.inputs import load_book, load_changes, load_feed, load_verdicts
 from feedgate.sources.tables import read_table
 from feedgate.storage import work_folder
 from feedgate.streaming.counts import Fleet, HourlyStats, RunningCounts
@@ -19,6 +19,11 @@ from feedgate.streaming.incidents import RejectAlerts, RejectBursts, RejectRepai
 from feedgate.streaming.resends import ResendFilter
 
 
+def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed, valid and invalid totals of every topic in the landed feed, whether or not a task reads it."""
+    return statistics.run_totals(load_verdicts(spark, data_dir), "topic")
+
+
 def stream_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-time counts of valid and invalid messages once the stream has been read to its end."""
     job = RunningCounts(work_folder(spark, "running-counts"), load_book(spark, data_dir))
@@ -31,7 +36,7 @@ def checker_fleet_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return statistics.hourly_stats(statistics.hourly_inputs(load_verdicts(spark, data_dir)))
+    return statistics.hourly_stats(load_verdicts(spark, data_dir))
 
 
 def quality_stats_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +93,7 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offsets missing from each topic partition, which tell whether the landed feed is complete."""
-    return changelog.offset_gaps(load_messages(spark, data_dir))
+    return changelog.offset_gaps(read_table(spark, data_dir, "cdc_messages"))
 
 
 def approx_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ def snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the valid changes of people into a copy of their table in one step; rejects are quarantined."""
     people = read_table(spark, data_dir, "baseinfo")
     mirror = TableMirror(work_folder(spark, "people"), load_book(spark, data_dir), "baseinfo", "idcard", people)
-    mirror.merge(load_messages(spark, data_dir), batch_id=0)
+    mirror.process(load_messages(spark, data_dir), batch_id=0)
     return mirror.rows()
 
 

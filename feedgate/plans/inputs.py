@@ -10,15 +10,15 @@ from feedgate.config.model import CheckerConfig
 from feedgate.operators.envelope import decode
 from feedgate.operators.rulebook import RuleBook
 from feedgate.operators.verdicts import judge
-from feedgate.sources.feeds import FileFeed
+from feedgate.sources.feeds import FileFeed, on_all_cores
 from feedgate.sources.tables import read_table, table_path
 
 _CONFIG_TABLES = {"rules": "validation_rules", "settings": "table_settings", "fields": "table_fields"}
 
 
 def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed feed as a table."""
-    return read_table(spark, data_dir, "cdc_messages")
+    """The landed feed as a table, ready to be parsed."""
+    return on_all_cores(read_table(spark, data_dir, "cdc_messages"))
 
 
 def load_feed(data_dir: str) -> FileFeed:
@@ -43,7 +43,7 @@ def load_book(spark: SparkSession, data_dir: str, *parts: str, **options: Any) -
 
 def load_full_book(spark: SparkSession, data_dir: str) -> RuleBook:
     """A rule book that also knows the declared schemas, for jobs that store typed rows."""
-    return load_book(spark, data_dir, *_CONFIG_TABLES)
+    return load_book(spark, data_dir, *_CONFIG_TABLES).snapshot()
 
 
 def load_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,11 @@ def rule_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_reports.rule_hits(load_changes(spark, data_dir), load_book(spark, data_dir))
 
 
+def skip_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the skip flag lets through: per skipped table, its changes and how many break its rules."""
+    return rule_reports.skipped_table_costs(load_changes(spark, data_dir), load_book(spark, data_dir))
+
+
 def top_bad_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field's five most frequent offending values, so that owners can fix sources or widen rules."""
     return rule_reports.top_bad_values(load_verdicts(spark, data_dir))

@@ -23,6 +23,9 @@ START_POSITIONS = ("earliest", "latest")
 FILE_BYTES_PER_CORE = 128 << 20
 KAFKA_MESSAGES_PER_CORE = 250_000
 
+# How many tasks may share the messages of one input partition.
+MAX_SPREAD = 3
+
 # A Kafka message's msg_id packs its topic's number, its partition and its offset into 63 bits.
 _TOPIC_BITS, _PARTITION_BITS, _OFFSET_BITS = 12, 11, 40
 
@@ -121,3 +124,15 @@ def from_kafka_records(records: DataFrame, topics: Sequence[str]) -> DataFrame:
         F.make_valid_utf8(F.col("key").cast("string")).alias("msg_key"),
         F.make_valid_utf8(F.col("value").cast("string")).alias("msg_value"),
     )
+
+
+def on_all_cores(messages: DataFrame) -> DataFrame:
+    """Spread messages that come in too few partitions to keep the cluster busy.
+
+    Parsing costs far more than reading, and a Parquet row group cannot be split. Input that has
+    enough partitions, as any large input does, is not shuffled.
+    """
+    cores, partitions = messages.sparkSession.sparkContext.defaultParallelism, messages.rdd.getNumPartitions()
+    if not 0 < partitions <= cores // 2:
+        return messages
+    return messages.repartition(min(cores, partitions * MAX_SPREAD), "msg_id")

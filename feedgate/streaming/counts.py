@@ -15,7 +15,7 @@ from feedgate.sinks.batches import BatchTable
 from feedgate.sinks.upserts import UpsertTable
 from feedgate.sources.feeds import Feed
 from feedgate.storage import SharedPath
-from feedgate.streaming.job import CountingJob, FeedJob
+from feedgate.streaming.job import BatchwiseJob, CountingJob, FeedJob
 
 COUNTS_SCHEMA = "status string, message_count bigint"
 TASK_STATUS_SCHEMA = (
@@ -101,7 +101,7 @@ class Fleet(CountingJob):
         return self._status.read_latest()
 
 
-class HourlyStats(FeedJob):
+class HourlyStats(BatchwiseJob):
     """Keeps the hourly quality statistics in ``table`` current. A message counts in its hour however late it is."""
 
     def __init__(self, folder: SharedPath, book: RuleBook, stored: DataFrame | None = None):
@@ -111,11 +111,8 @@ class HourlyStats(FeedJob):
         if stored is not None:
             self.table.load(statistics.with_wide_counts(stored))
 
-    def transform(self, messages: DataFrame) -> DataFrame:
-        return statistics.hourly_inputs(check_messages(messages, self.book))
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(statistics.hourly_stats(batch), batch_id)
+    def process(self, messages: DataFrame, batch_id: int) -> None:
+        self.table.upsert(statistics.hourly_stats(check_messages(messages, self.book)), batch_id)
 
 
 class ReadPositions(FeedJob):

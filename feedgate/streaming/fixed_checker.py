@@ -18,10 +18,10 @@ from feedgate.sinks.topics import FolderTopics, Topics
 from feedgate.sources.tables import INVALID_AUDIT_SCHEMA, VALID_AUDIT_SCHEMA
 from feedgate.storage import SharedPath
 from feedgate.streaming.counts import BatchCounts
-from feedgate.streaming.job import FeedJob
+from feedgate.streaming.job import BatchwiseJob
 
 
-class FixedChecker(FeedJob):
+class FixedChecker(BatchwiseJob):
     """Applies the person checks of ``fields`` and fills two audit tables, a reject log and two topics."""
 
     def __init__(
@@ -41,11 +41,8 @@ class FixedChecker(FeedJob):
         self.reject_log = RejectLog(folder / "reject_log")
         self.counts = BatchCounts(folder / "counts")
 
-    def transform(self, messages: DataFrame) -> DataFrame:
-        return check_people(messages, self.fields).drop("before", "row_key", "event_time")
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with persisted(batch) as verdicts:
+    def process(self, messages: DataFrame, batch_id: int) -> None:
+        with persisted(check_people(messages, self.fields).drop("before", "row_key", "event_time")) as verdicts:
             self.counts.add(verdicts, batch_id)
             valid, invalid = split_verdicts(verdicts)
             topic = F.when(F.col("success"), self.valid_topic).otherwise(self.invalid_topic)

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.times import moment
 from feedgate.operators import incidents
+from feedgate.operators.envelope import ROW
 from feedgate.operators.rulebook import RuleBook
 from feedgate.operators.verdicts import check_messages, rule_checked
 from feedgate.sinks.batches import BatchTable
 from feedgate.sinks.upserts import UpsertTable
 from feedgate.storage import SharedPath
-from feedgate.streaming.job import CountingJob, FeedJob
+from feedgate.streaming.job import BatchwiseJob, CountingJob
 
 WINDOWS_SCHEMA = (
     "topic string, window_start timestamp_ntz, window_end timestamp_ntz, total_count bigint, "
@@ -70,7 +71,7 @@ class RejectAlerts(CountingJob):
         return self.windows.upsert(batch, batch_id)
 
 
-class RejectBursts(FeedJob):
+class RejectBursts(BatchwiseJob):
     """Keeps in ``bursts`` the runs of failures on a field in which no pause is longer than ``gap``."""
 
     def __init__(self, folder: SharedPath, book: RuleBook, gap: timedelta = timedelta(minutes=30)):
@@ -78,14 +79,12 @@ class RejectBursts(FeedJob):
         self.book, self.gap = book, gap
         self.bursts = UpsertTable(folder / "bursts", incidents.BURSTS_SCHEMA, partial(incidents.unite_bursts, gap=gap))
 
-    def transform(self, messages: DataFrame) -> DataFrame:
-        return incidents.field_failures(check_messages(messages, self.book), "received_at")
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.bursts.upsert(incidents.short_bursts(batch, self.gap), batch_id)
+    def process(self, messages: DataFrame, batch_id: int) -> None:
+        failures = incidents.field_failures(check_messages(messages, self.book), "received_at")
+        self.bursts.upsert(incidents.short_bursts(failures, self.gap), batch_id)
 
 
-class RejectRepairs(FeedJob):
+class RejectRepairs(BatchwiseJob):
     """Keeps in ``repairs`` each rejected change with the first valid change of its row within ``horizon``.
 
     A batch can only matter to its own rejects and to stored ones from one horizon before it that
@@ -98,13 +97,10 @@ class RejectRepairs(FeedJob):
         self._arrivals = BatchTable(folder / "arrivals", _ARRIVALS_SCHEMA, partition_by=["day"])
         self.repairs = UpsertTable(folder / "repairs", incidents.REPAIRS_SCHEMA, incidents.earliest_repairs)
 
-    def transform(self, messages: DataFrame) -> DataFrame:
+    def process(self, messages: DataFrame, batch_id: int) -> None:
         changes = rule_checked(check_messages(messages, self.book)).where(F.col("row_key").isNotNull())
         day = F.col("received_at").cast("date").alias("day")
-        return changes.select("msg_id", "table_name", "row_key", "received_at", "success", day)
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._arrivals.append(batch, batch_id)
+        self._arrivals.append(changes.select("msg_id", *ROW, "received_at", "success", day), batch_id)
         arrived, time = self._arrivals.read(batch_id), F.col("received_at")
         first, last = arrived.agg(F.min(time), F.max(time)).first()
         if first is None:

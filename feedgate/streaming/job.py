@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedgate.session import session_settings
-from feedgate.sources.feeds import Feed
+from feedgate.sources.feeds import Feed, on_all_cores
 from feedgate.storage import SharedPath
 
 
 class FeedJob(ABC):
     """A job that follows a feed in batches and keeps its progress and outputs under ``folder``.
 
-    Progress is saved only after :meth:`write_batch` returns, so after a crash the same batch comes
-    again and its writes must be repeatable. A new job on the same folder resumes where the last one
-    stopped. No job uses a watermark: a message is never dropped for being late.
+    Progress is saved only after a batch is written, so after a crash the same batch comes again and
+    its writes must be repeatable. A new job on the same folder resumes where the last one stopped.
+    No job uses a watermark: a message is never dropped for being late.
     """
 
     output_mode = "append"
@@ -35,7 +35,7 @@ class FeedJob(ABC):
 
     @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one batch of what :meth:`transform` gives to all outputs."""
+        """Write one batch of what :meth:`transform` gives."""
 
     def stream_settings(self) -> dict[str, str]:
         """SQL settings for this job's query alone."""
@@ -66,6 +66,17 @@ class FeedJob(ABC):
             return writer.start(outputMode=self.output_mode, checkpointLocation=str(self.folder / "progress"))
 
 
+class BatchwiseJob(FeedJob):
+    """A job that plans each batch anew, and so can write to several outputs and take up new configuration."""
+
+    @abstractmethod
+    def process(self, messages: DataFrame, batch_id: int) -> None:
+        """Do all the work for one batch of raw messages. It can also be called on messages that are no stream."""
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.process(on_all_cores(batch), batch_id)
+
+
 class StatefulJob(FeedJob):
     """A job whose :meth:`transform` keeps state in Spark's state store, and that has one output."""
 

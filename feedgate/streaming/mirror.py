@@ -17,13 +17,13 @@ from feedgate.session import as_struct
 from feedgate.sinks.batches import BatchTable
 from feedgate.sinks.upserts import UpsertTable
 from feedgate.storage import SharedPath
-from feedgate.streaming.job import FeedJob
+from feedgate.streaming.job import BatchwiseJob
 
 # Which change decided each stored row. All three are null for a row of the first snapshot.
 _VERSION_COLUMNS = "last_msg_id bigint, last_changed_at timestamp_ntz, last_opcode string"
 
 
-class TableMirror(FeedJob):
+class TableMirror(BatchwiseJob):
     """Applies a table's valid changes to a copy of its ``snapshot``, which has one row per ``key``.
 
     The last change in change order decides, whenever it arrives. Deleted keys are remembered, so a
@@ -43,7 +43,7 @@ class TableMirror(FeedJob):
         self._stored = UpsertTable(folder / "table", stored, self._newest)
         self._stored.load(snapshot.withColumns({c.name: F.lit(None).cast(c.dataType) for c in versions}))
 
-    def transform(self, messages: DataFrame) -> DataFrame:
+    def _outcomes(self, messages: DataFrame) -> DataFrame:
         verdicts = with_change_time(judge(decode_table(messages, self.table), self.book))
         key = typed_field(self.key, self.columns[self.key].dataType.simpleString())
         accepted = F.col("success") & is_filled(F.col("after")[self.key]) & key.isNotNull()
@@ -54,13 +54,10 @@ class TableMirror(FeedJob):
             F.when(accepted, "accepted").otherwise("quarantined").alias("outcome"),
         )
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._log.append(batch, batch_id)
-        self._stored.upsert(self._log.read(batch_id).where(F.col("outcome") == "accepted").select("change.*"), batch_id)
-
-    def merge(self, messages: DataFrame, batch_id: int) -> None:
-        """Apply a finite set of messages in one step, for a mirror that follows no stream."""
-        self.write_batch(self.transform(messages), batch_id)
+    def process(self, messages: DataFrame, batch_id: int) -> None:
+        self._log.append(self._outcomes(messages), batch_id)
+        accepted = self._log.read(batch_id).where(F.col("outcome") == "accepted")
+        self._stored.upsert(accepted.select("change.*"), batch_id)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct("*"), F.struct("last_changed_at", "last_msg_id"))

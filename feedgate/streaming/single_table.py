@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from feedgate.operators.envelope import decode, decode_table
 from feedgate.operators.layouts import CATCH_ALL_LAYOUT, StoredTable
-from feedgate.operators.routing import catch_all_rows, clean_rows, quarantine_rows
+from feedgate.operators.routing import WORKING_COLUMNS, catch_all_rows, clean_rows, quarantine_rows
 from feedgate.operators.rulebook import DEFAULT_INVALID_PREFIX, RuleBook
 from feedgate.operators.rules import error_fields
 from feedgate.operators.typed import as_declared_fields, refusals
@@ -20,10 +20,10 @@ from feedgate.session import as_struct, persisted, run_concurrently
 from feedgate.sinks.batches import BatchTable
 from feedgate.sinks.warehouse import ParquetWarehouse
 from feedgate.storage import SharedPath
-from feedgate.streaming.job import FeedJob
+from feedgate.streaming.job import BatchwiseJob
 
 
-class SingleTableChecker(FeedJob):
+class SingleTableChecker(BatchwiseJob):
     """Checks one table. Passing changes go to ``valid`` as typed rows, and rejects to ``invalid``.
 
     Other tables' changes are dropped, but a message that is unreadable or has bad metadata is always
@@ -37,18 +37,15 @@ class SingleTableChecker(FeedJob):
         self.valid = BatchTable(folder / "valid", self.table.clean_layout)
         self.invalid = BatchTable(folder / "invalid", CATCH_ALL_LAYOUT)
 
-    def transform(self, messages: DataFrame) -> DataFrame:
+    def process(self, messages: DataFrame, batch_id: int) -> None:
         relevant = decode(messages).where(~F.col("metadata_ok") | (F.col("table_name") == self.table.name))
-        return judge(relevant, self.book).drop("rules", "errors", "before")
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with persisted(batch) as verdicts:
+        with persisted(judge(relevant, self.book).drop(*WORKING_COLUMNS)) as verdicts:
             valid, invalid = split_verdicts(verdicts)
             self.valid.append(clean_rows(valid, self.table.columns), batch_id)
             self.invalid.append(catch_all_rows(invalid), batch_id)
 
 
-class TableLoader(FeedJob):
+class TableLoader(BatchwiseJob):
     """Logs one table's changes into a typed table in ``warehouse``, without field rules.
 
     ``columns`` is the table's schema, or a function that gives each batch its schema. When that
@@ -79,10 +76,8 @@ class TableLoader(FeedJob):
         self.warehouse.ensure(self.table, versioned)
         self.warehouse.ensure(self.quarantine_name, stored.quarantine_layout)
 
-    def transform(self, messages: DataFrame) -> DataFrame:
-        return decode_table(messages, self.table).drop("before")
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, messages: DataFrame, batch_id: int) -> None:
+        batch = decode_table(messages, self.table)
         if callable(self._columns):
             columns = self._columns(batch_id)
             self.prepare(columns)
@@ -93,7 +88,7 @@ class TableLoader(FeedJob):
         if self.strict:
             batch = batch.withColumn("fields", as_declared_fields(columns)).withColumn("refusals", refusals())
             fault = fault.when(F.size("refusals") > 0, error_fields(F.col("refusals")))
-        with persisted(batch.withColumn("disputed_fields", fault).drop("fields", "refusals")) as changes:
+        with persisted(batch.withColumn("disputed_fields", fault).drop(*WORKING_COLUMNS)) as changes:
             loads = F.col("disputed_fields").isNull()
             version = F.lit(self.warehouse.version(self.table))
             rows = {

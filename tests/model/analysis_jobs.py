@@ -7,7 +7,7 @@ from decimal import Decimal
 from itertools import pairwise
 
 from tests.model import values as v
-from tests.model.checking import fields_of, grouped
+from tests.model.checking import fields_of, grouped, rule_errors
 from tests.model.verdict_jobs import ORDER, PERSON
 
 PERSON_FIELDS = ("sex", "age", "telephone", "bloodtype", "creditscore", "housingareas")
@@ -43,6 +43,18 @@ def components(links):
     return groups
 
 
+def run_totals(world):
+    for topic, seen in grouped(world.changes, lambda c: c.topic).items():
+        valid = sum(c.ok for c in seen)
+        yield topic, len(seen), valid, len(seen) - valid, max(c.received_at for c in seen)
+
+
+def skip_validation(world):
+    for table, seen in grouped((c for c in world.changes if c.complete), lambda c: c.table).items():
+        if world.setting(table, "skip_validation"):
+            yield table, len(seen), sum(bool(rule_errors(world.rules_in_force(table), c.after)) for c in seen)
+
+
 def stream_running_counts(world):
     return Counter("valid" if c.ok else "invalid" for c in world.changes).items()
 
