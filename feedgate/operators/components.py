@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedgate.operators.skew import left_join_salted
 from feedgate.storage import materialize
 
 EDGES_PER_TASK = 1_000_000
@@ -45,7 +46,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     share per pass, while the edges of a hub are split over as many slices as they fill.
     """
     one, other, root, label = (F.col(name) for name in ("one", "other", "root", "label"))
-    edges = materialize(edges.select(one, other), "edges")
+    edges = materialize(edges.select(one, other).distinct(), "edges")
     passes = []
     while remaining := edges.count():
         pass_no = F.lit(len(passes))
@@ -59,6 +60,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         return edges.toDF("node", "component")
     components = passes.pop()
     for labels in reversed(passes):
-        merged = labels.join(components.toDF("component", "merged_into"), "component", "left")
-        components = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
+        merged = left_join_salted(labels, components.toDF("component", "merged_into"), ["component"], "node")
+        final = F.coalesce("merged_into", "component").alias("component")
+        components = materialize(merged.select("node", final), "components")
     return components

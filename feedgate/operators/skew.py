@@ -78,6 +78,16 @@ class Lookup:
         return join_on(salted, copies.hint("merge"), [*self.keys, "salt"], how, condition).drop("salt")
 
 
+def left_join_salted(facts: DataFrame, details: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Add ``details``, which are unique by ``keys`` but grow with the data, to ``facts`` with hot keys.
+
+    A detail is copied only to the salts in which its key occurs. ``facts`` is read twice.
+    """
+    salted = facts.withColumn("salt", _salt(spread_by, _shuffle_width(facts)))
+    copies = join_on(salted.select(*keys, "salt").distinct(), details, keys, "inner")
+    return join_on(salted, copies, [*keys, "salt"], "left").drop("salt")
+
+
 @dataclass(frozen=True)
 class Fold:
     """An aggregate of ``value`` that can be computed in parts, whose results ``combine`` unites."""
@@ -117,7 +127,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **to
     group = Window.partitionBy(*keys)
     parts = _partial_results(salted, [*keys, "salt"], totals)
     whole = parts.withColumns({name: fold.aggregate(name).over(group) for name, fold in totals.items()})
-    return join_on(salted, whole, [*keys, "salt"], "inner")
+    return join_on(salted, whole, [*keys, "salt"], "inner").drop("salt")
 
 
 def with_running(
@@ -159,7 +169,10 @@ def with_running(
         name: fold.combine(fold.aggregate(fold.value).over(others(name, in_slice, order)), F.col(name))
         for name, fold in folds.items()
     }
-    return join_on(sliced, carried, in_slice, "left").withColumns(results).drop("slice_no", "slice_count")
+    # Only a slice's first and last group can reach into other slices, so at most two rows per slice are broadcast.
+    with_carry = join_on(sliced, F.broadcast(carried), in_slice, "left")
+    by_slice = with_carry.repartitionById(_shuffle_width(rows), "slice_no")
+    return by_slice.withColumns(results).drop("slice_no", "slice_count")
 
 
 def with_next_event(probes: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
 from typing import Protocol
@@ -10,7 +11,7 @@ from urllib.parse import unquote
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from feedgate.config.model import ConfigError
@@ -22,6 +23,7 @@ DESCRIPTION_SCHEMA = "target string, column_no int, column_name string, column_t
 
 # A table's layouts are empty Parquet files in a batch that comes before all real ones.
 _LAYOUT_BATCH = -1
+_SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
 
 _UNSAFE_IN_PATHS = re.compile(r"[^\w.\-\x80-\U0010ffff]")
 
@@ -76,8 +78,8 @@ class ParquetWarehouse:
         files = self._layout_files(name)
         if not files:
             raise LookupError(f"there is no table {name} in {self.folder}")
-        stored = pq.read_schema(pa.BufferReader(files[-1].read_bytes()))
-        return from_arrow_schema(stored, prefer_timestamp_ntz=True)
+        footer = pq.read_schema(pa.BufferReader(files[-1].read_bytes())).metadata
+        return StructType.fromJson(json.loads(footer[_SPARK_SCHEMA_KEY]))
 
     def ensure(self, name: str, layout: StructType | str) -> None:
         layout, version = as_struct(layout), self.version(name)
@@ -88,7 +90,7 @@ class ParquetWarehouse:
                 return
             layout = StructType(stored.fields + added)
         content = pa.BufferOutputStream()
-        pq.ParquetWriter(content, to_arrow_schema(layout)).close()
+        pq.ParquetWriter(content, to_arrow_schema(layout).with_metadata({_SPARK_SCHEMA_KEY: layout.json()})).close()
         file = batch_folder(self.location(name), _LAYOUT_BATCH) / f"layout-{version + 1:05}.parquet"
         file.publish_bytes(content.getvalue().to_pybytes())
 

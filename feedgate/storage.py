@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,6 +109,9 @@ class Published:
         self.path._file_system.delete(self.path._path, True)
 
 
+_scoped_copies: ContextVar[list[Published] | None] = ContextVar("scoped_copies", default=None)
+
+
 @cache
 def _local_scratch() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="feedgate-", ignore_cleanup_errors=True)
@@ -132,7 +136,21 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     For results that are read more than once. Unlike a cache, the copy outlives any executor, and it
     gives the optimizer true sizes.
     """
-    spark = rows.sparkSession
-    location = str(work_folder(spark, purpose))
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    folder = work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(str(folder))
+    if (copies := _scoped_copies.get()) is not None:
+        copies.append(Published(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+
+
+@contextmanager
+def temporary_copies() -> Iterator[None]:
+    """Remove, when the block ends, what :func:`materialize` wrote inside it. For work that repeats every batch."""
+    copies: list[Published] = []
+    token = _scoped_copies.set(copies)
+    try:
+        yield
+    finally:
+        _scoped_copies.reset(token)
+        for copy in copies:
+            copy.withdraw()

@@ -15,7 +15,7 @@ from feedgate.operators.rulebook import RuleBook
 from feedgate.operators.verdicts import check_messages, rule_checked
 from feedgate.sinks.batches import BatchTable
 from feedgate.sinks.upserts import UpsertTable
-from feedgate.storage import SharedPath
+from feedgate.storage import SharedPath, temporary_copies
 from feedgate.streaming.job import BatchwiseJob, CountingJob
 
 WINDOWS_SCHEMA = (
@@ -110,4 +110,5 @@ class RejectRepairs(BatchwiseJob):
         rejects = arrived.where(~F.col("success")).unionByName(waiting, allowMissingColumns=True)
         days = F.col("day").between(first.date(), (last + self.horizon).date())
         valid = self._arrivals.read().where(F.col("success") & days & (time >= moment(first)))
-        self.repairs.upsert(incidents.match_repairs(rejects, valid, self.horizon), batch_id)
+        with temporary_copies():
+            self.repairs.upsert(incidents.match_repairs(rejects, valid, self.horizon), batch_id)

@@ -1,8 +1,10 @@
 """Small inputs for tests. All people, numbers and messages here are made up."""
 
 import json
+import textwrap
 import uuid
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -88,3 +90,19 @@ def land(folder, rows, schema=MESSAGE_SCHEMA):
     folder.mkdir(parents=True, exist_ok=True)
     write_parquet(folder / ".landing", rows, schema)
     (folder / ".landing").rename(folder / f"{uuid.uuid4().hex}.parquet")
+
+
+def forget_last_commit(job_folder):
+    """Leave a job as if it had crashed after writing its last batch but before saving its progress."""
+    commits = Path(str(job_folder)) / "progress" / "commits"
+    last = max(commits.glob("[0-9]*"), key=lambda file: int(file.name))
+    last.unlink()
+    (commits / f".{last.name}.crc").unlink(missing_ok=True)
+
+
+def save(file, text):
+    """Save a configuration file so that a running job never sees half of it."""
+    file.parent.mkdir(parents=True, exist_ok=True)
+    draft = file.with_name(".saving")
+    draft.write_text(textwrap.dedent(text), "utf-8")
+    draft.replace(file)

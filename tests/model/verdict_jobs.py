@@ -1,14 +1,11 @@
 """The expected rows of the jobs that decode, judge and deliver messages. Each function is named after its job."""
 
 from collections import Counter
-from datetime import datetime
 from types import SimpleNamespace
 
 from tests.model import values as v
 from tests.model.checking import Change, fields_of, grouped, rule_errors, summary_of, verdict
 
-MIDWEEK = datetime(2025, 3, 6)
-
 
 def _columns(text):
     return dict(part.split(":") if ":" in part else (part, "string") for part in text.split())
@@ -273,9 +270,3 @@ def quarantine_table_sink(world):
             description = f"字段验证失败：[{c.verdict.fields or ','.join(name for name, *_ in world.refusals(c))}]"
             dispute = c.received_at, None, description, None, None, "数据治理", None, c.received_at
             yield c.msg_id, target, filled, c.msg_id, *dispute, c.msg_value
-
-
-def verdicts_under_edits(world):
-    for c in world.changes:
-        edit = world.latest_edit(c.table, until=c.received_at)
-        yield c.msg_id, c.table, edit and edit.edit_id, *world.judge(c, edit)[:2]
