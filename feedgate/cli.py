@@ -45,7 +45,9 @@ def _connections(spark: SparkSession, args: argparse.Namespace) -> Connections:
     if args.connections:
         return read_connections(SharedPath(spark, args.connections))
     folder = _path(spark, getattr(args, "config_dir", None))
-    return read_connections(folder / CONNECTION_FILE) if folder and (folder / CONNECTION_FILE).exists() else Connections()
+    if folder and (folder / CONNECTION_FILE).exists():
+        return read_connections(folder / CONNECTION_FILE)
+    return Connections()
 
 
 def _feed(args: argparse.Namespace, connections: Connections) -> Feed:
@@ -155,7 +157,8 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(command=command)
         return own
 
-    configured, fixed, publisher, rehearsal, board, query = map(add, (check, check_people, publish, rehearse, dashboard, sql))
+    configured, fixed, publisher, rehearsal = map(add, (check, check_people, publish, rehearse))
+    board, query = add(dashboard), add(sql)
     runner = add(run, epilog=_job_list(), formatter_class=argparse.RawDescriptionHelpFormatter)
 
     configured.add_argument("-c", "--config-dir", help="folder with app-config.yaml, schemas/ and rules/")

@@ -206,7 +206,7 @@ class ConfigFiles:
 
 
 # Characters that JSON leaves as they are, but that YAML forbids or reads as line breaks.
-_UNPRINTABLE = re.compile("[\x7f-\x9f  ﻿￾￿]")
+_UNPRINTABLE = re.compile(r"[\x7f-\x9f\u2028\u2029\ufeff\ufffe\uffff]")
 
 
 def _flow(value: object) -> str:

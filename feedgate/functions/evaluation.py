@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ def once(expression: Column) -> Column:
     return F.explode(F.array(expression))
 
 
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` mentions it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def first_of(*cases: tuple[Column, object]) -> Column:
     """The result of the first pair of condition and result whose condition holds; null if none does."""
     chain = F.when(*cases[0])

@@ -1,4 +1,4 @@
-"""Reading numbers from text, and printing them."""
+"""Reading numbers from text, and comparing them."""
 
 from __future__ import annotations
 
@@ -38,11 +38,6 @@ def is_below(number: Column, bound: Column) -> Column:
     return (number < bound) & ~F.isnan(bound)
 
 
-def two_decimals(number: Column) -> Column:
-    """The shortest decimal form of a double, rounded half away from zero to two places."""
-    return F.format_string("%.2f", number)
-
-
 def percentage(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` rounded half up as ``decimal(5,2)``; null if undefined or too large."""
     return F.try_divide(part.cast("decimal(19,0)") * 100, whole.cast("decimal(19,0)")).try_cast("decimal(5,2)")

@@ -11,8 +11,8 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.functions.evaluation import once
-from feedgate.functions.json_text import is_strict, parse_strictly, parsed_object
+from feedgate.functions.evaluation import using
+from feedgate.functions.json_text import is_strict, named_struct, parse_strictly, parsed_object
 from feedgate.functions.text import has_visible_text, null_if_blank
 from feedgate.functions.times import to_event_time
 
@@ -40,38 +40,44 @@ _IMAGES = ", ".join(f"{name} map<string, struct<value string>>" for name in AFTE
 _RECORD = ", ".join(f"`{name}` string" for name in METADATA.values()) + f", allfields struct<{_IMAGES}>"
 
 
-@cache
-def _parsed() -> Column:
-    return once(parse_strictly(F.col("msg_value"), f"data array<struct<{_RECORD}>>"))
+def _image(record: Column, spellings: tuple[str, ...]) -> Column:
+    cells = F.coalesce(*(record["allfields"][name] for name in spellings))
+    return F.transform_values(cells, lambda _, cell: cell["value"])
 
 
 @cache
-def _message_columns(every_record: bool) -> tuple[Column, ...]:
-    parsed = F.col("parsed")
-    strict, data = is_strict(parsed), parsed_object(parsed)["data"]
-    records = F.when(strict & F.get(data, 0).isNotNull(), data)
-    empty = strict & (data.isNull() | (F.size(data) == 0))
-    if every_record:
-        record = F.posexplode(F.coalesce(records, F.array(F.lit(None)))).alias("record_no", "record")
-    else:
-        record = F.get(records, 0).alias("record")
-    return empty.alias("is_empty"), F.array_size(records).alias("record_count"), record
+def _records(every_record: bool) -> Column:
+    """A generator of each message's records. Being one, it is evaluated once whatever filters follow."""
+
+    def records_of(parsed: Column) -> Column:
+        strict, data = is_strict(parsed), parsed_object(parsed)["data"]
+        readable = strict & F.get(data, 0).isNotNull()
+        fault = F.when(strict & (data.isNull() | (F.size(data) == 0)), "parse").otherwise("system")
+
+        def flat(record: Column, record_no: Column) -> Column:
+            about = {
+                "record_no": record_no,
+                "record_count": F.when(readable, F.size(data)),
+                "malformed": F.when(record.isNull(), fault),
+            }
+            metadata = {column: record[member] for column, member in METADATA.items()}
+            images = {"after": _image(record, AFTER_IMAGE), "before": _image(record, BEFORE_IMAGE)}
+            return named_struct(about | metadata | images)
+
+        wanted = data if every_record else F.array(F.get(data, 0))
+        return F.transform(F.when(readable, wanted).otherwise(F.array(F.lit(None))), flat)
+
+    return F.inline(using(parse_strictly(F.col("msg_value"), f"data array<struct<{_RECORD}>>"), records_of))
 
 
 @cache
-def _record_columns() -> dict[str, Column]:
-    record = F.col("record")
-    metadata = {column: record[member] for column, member in METADATA.items()}
-    after, before = (F.coalesce(*(record["allfields"][n] for n in names)) for names in (AFTER_IMAGE, BEFORE_IMAGE))
-    named = has_visible_text(metadata["database_name"]) & has_visible_text(metadata["table_name"])
-    return metadata | {
-        "malformed": F.when(F.col("is_empty"), "parse").when(record.isNull(), "system"),
-        "metadata_ok": named & F.coalesce(metadata["opcode"].isin(*OPCODES), F.lit(False)),
-        "structure_ok": after.isNotNull(),
-        "after": F.transform_values(after, lambda _, cell: cell["value"]),
-        "before": F.transform_values(before, lambda _, cell: cell["value"]),
-        "row_key": null_if_blank(after[metadata["key_fields"]]["value"]),
-        "event_time": to_event_time(metadata["record_timestamp"]),
+def _derived_columns() -> dict[str, Column]:
+    named = has_visible_text(F.col("database_name")) & has_visible_text(F.col("table_name"))
+    return {
+        "metadata_ok": named & F.coalesce(F.col("opcode").isin(*OPCODES), F.lit(False)),
+        "structure_ok": F.col("after").isNotNull(),
+        "row_key": null_if_blank(F.col("after")[F.col("key_fields")]),
+        "event_time": to_event_time(F.col("record_timestamp")),
     }
 
 
@@ -87,13 +93,11 @@ def decode(messages: DataFrame, every_record: bool = False) -> DataFrame:
     * ``after`` and ``before``: the images, as maps from field name to value as text.
     * ``row_key``: the value of the field that the record names as its key, unless blank.
     * ``event_time``: the record's timestamp, if readable.
-    * ``record_count``: the number of records in the message.
+    * ``record_no`` and ``record_count``: the record's place from 0, and how many the message has.
 
-    With ``every_record`` there is a row per record instead, numbered from 0 in ``record_no``.
+    With ``every_record`` there is a row for each record of a message, not only for the first.
     """
-    parsed = messages.withColumn("parsed", _parsed())
-    records = parsed.select("*", *_message_columns(every_record))
-    return records.withColumns(_record_columns()).drop("parsed", "record", "is_empty")
+    return messages.select("*", _records(every_record)).withColumns(_derived_columns())
 
 
 def decode_table(messages: DataFrame, table: str) -> DataFrame:

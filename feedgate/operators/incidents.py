@@ -25,7 +25,8 @@ REPAIRS_SCHEMA = (
 def field_failures(verdicts: DataFrame, *keep: str) -> DataFrame:
     """A row per message and field on which it broke a rule, with the ``actual_value`` and the ``keep`` columns."""
     failures = F.transform("errors", lambda error: F.struct(error["field_name"], error["actual_value"]))
-    return verdicts.select("table_name", F.inline(F.array_distinct(failures)).alias("field_name", "actual_value"), *keep)
+    each_field = F.inline(F.array_distinct(failures)).alias("field_name", "actual_value")
+    return verdicts.select("table_name", each_field, *keep)
 
 
 def short_bursts(failures: DataFrame, gap: timedelta) -> DataFrame:

@@ -65,7 +65,10 @@ class StoredTable:
         """Only the declared columns, with the primary key recorded and required."""
         _refuse_repeats((name.lower() for name in self.columns.names), f"columns of {self.name}")
         return StructType(
-            [StructField(c.name, c.dataType, c.nullable and PRIMARY_KEY not in c.metadata, c.metadata) for c in self.columns]
+            [
+                StructField(c.name, c.dataType, c.nullable and PRIMARY_KEY not in c.metadata, c.metadata)
+                for c in self.columns
+            ]
         )
 
     def _layout(self, declared: list[StructField], added: str) -> StructType:
@@ -89,7 +92,7 @@ def stored_tables(book: RuleBook) -> list[StoredTable]:
 
 def declared_schema(book: RuleBook, table: str) -> StructType:
     """The declared columns of one table."""
-    entries = book.tables.rows.where(F.col("table_name") == table).select("fields").collect()
-    if not entries or not entries[0].fields:
+    fields = book.entry(table, "fields")
+    if not fields:
         raise ConfigError(f"the table {table} is not declared")
-    return declared_columns(entries[0].fields)
+    return declared_columns(fields)

@@ -57,7 +57,9 @@ def propose_enums(changes: DataFrame, min_values: int = 40, min_percent: int = 5
     return common.select(*FIELD, "allowed_value", "value_count", "field_count", "outside_count")
 
 
-def propose_ranges(changes: DataFrame, min_numbers: int = 20, number_percent: int = 90, reach: float = 3.0) -> DataFrame:
+def propose_ranges(
+    changes: DataFrame, min_numbers: int = 20, number_percent: int = 90, reach: float = 3.0
+) -> DataFrame:
     """Bounds for each numeric field, ``reach`` interquartile ranges beyond its exact quartiles.
 
     Quartiles rather than extremes are used so that a few wild values do not move the bounds.
@@ -68,7 +70,8 @@ def propose_ranges(changes: DataFrame, min_numbers: int = 20, number_percent: in
     sizes = counts.groupBy(*FIELD).agg(
         F.sum(F.when(number.isNotNull(), uses)).alias("number_count"), F.sum(uses).alias("value_count")
     )
-    numeric = sizes.where((F.col("number_count") >= min_numbers) & _at_least("number_count", number_percent, "value_count"))
+    mostly_numbers = _at_least("number_count", number_percent, "value_count")
+    numeric = sizes.where((F.col("number_count") >= min_numbers) & mostly_numbers)
     numbers = Lookup.measured(numeric, FIELD).attach(counts.where(number.isNotNull()), "number", "inner")
     ranked = with_running(numbers, FIELD, ["number"], earlier={"smaller": Fold.sum(uses)})
     first, third = (F.min(F.when(_at_least(F.col("smaller") + uses, q, "number_count"), number)) for q in (25, 75))
@@ -86,7 +89,8 @@ def propose_ranges(changes: DataFrame, min_numbers: int = 20, number_percent: in
 
 def _shape(text: Column) -> Column:
     """``text`` with each digit as 9, each ASCII letter as A or a, and any other letter as L."""
-    kinds = F.translate(text, string.digits + string.ascii_uppercase + string.ascii_lowercase, "9" * 10 + "A" * 26 + "a" * 26)
+    characters = string.digits + string.ascii_uppercase + string.ascii_lowercase
+    kinds = F.translate(text, characters, "9" * 10 + "A" * 26 + "a" * 26)
     return F.regexp_replace(kinds, r"[^\x00-\x7f]", "L")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.config.model import ConfigError
-from feedgate.functions.evaluation import once
+from feedgate.functions.evaluation import once, using
 from feedgate.functions.json_text import json_object, named_struct, to_json_with_nulls
 from feedgate.functions.numbers import INTEGER_PATTERN, is_below, to_number
 from feedgate.functions.text import is_filled, matches, sentence, trimmed
@@ -131,17 +131,20 @@ def source_ok() -> Column:
 
 
 def _error(finding: Column, field: str, value: Column | None = None) -> Column:
-    return finding.withField("field_name", F.lit(field)).withField("actual_value", F.lit(value).cast("string"))
+    about = {"field_name": F.lit(field), "actual_value": F.lit(value).cast("string")}
+    return named_struct(about | {name: finding[name] for name in ("error_type", "message", "expected_rule")})
+
+
+def _field_error(field: str) -> Column:
+    def error_of(value: Column) -> Column:
+        return using(_CHECKS[field](value), lambda finding: F.when(finding.isNotNull(), _error(finding, field, value)))
+
+    sent = F.col("after")[field]
+    return using(trimmed(sent) if field == "telephone" else sent, error_of)
 
 
 @cache
 def _errors(fields: tuple[str, ...]) -> Column:
-    def checked(field: str) -> Column:
-        value = F.col("after")[field]
-        value = trimmed(value) if field == "telephone" else value
-        findings = F.filter(F.array(_CHECKS[field](value)), lambda finding: finding.isNotNull())
-        return F.transform(findings, lambda finding: _error(finding, field, value))
-
     untrusted = _error(_finding(STAGES["auth"].message, None, "认证未通过"), "system")
     structure = STAGES["structure"]
     no_image = _error(_finding(structure.message, "必需字段", structure.error_summary), "structure")
@@ -149,7 +152,7 @@ def _errors(fields: tuple[str, ...]) -> Column:
         F.when(F.col("malformed").isNotNull(), None)
         .when(~(F.col("metadata_ok") & source_ok()), F.array(untrusted))
         .when(~F.col("structure_ok"), F.array(no_image))
-        .otherwise(F.concat(F.array(), *map(checked, fields)))
+        .otherwise(F.array_compact(F.array(*map(_field_error, fields))))
     )
 
 

@@ -109,7 +109,8 @@ def column_counts(tables: Mapping[str, DataFrame], columns: DataFrame) -> DataFr
 
     def cells(name: str, table: DataFrame) -> DataFrame:
         row = F.create_map(*(part for column in table.schema for part in (F.lit(column.name), comparable(column))))
-        return table.select(F.lit(name).alias("target"), F.explode(row).alias("column_name", "value"), F.lit(1).alias("n"))
+        each_cell = F.explode(row).alias("column_name", "value")
+        return table.select(F.lit(name).alias("target"), each_cell, F.lit(1).alias("n"))
 
     no_rows = columns.select("target", "column_name", F.lit(None).cast("string").alias("value"), F.lit(0).alias("n"))
     every_cell = reduce(DataFrame.union, (cells(name, table) for name, table in tables.items()), no_rows)

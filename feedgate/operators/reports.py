@@ -131,10 +131,15 @@ def sample_by_failure(rejects: DataFrame, size: int = 20, seed: int = 0) -> Data
 
 
 def without_replays(rejects: DataFrame) -> DataFrame:
-    """The first-stored of all rejects with the same key and raw text, with ``copy_count`` and ``last_logged_at``."""
+    """The first-stored of all rejects with the same key and raw text, with ``copy_count`` and ``last_logged_at``.
+
+    Rejects that were compacted before bring both columns along, and their counts add up.
+    """
+    if "copy_count" not in rejects.columns:
+        rejects = rejects.withColumns({"copy_count": F.lit(1), "last_logged_at": F.col("log_timestamp")})
     copies = rejects.groupBy(fingerprint(F.col("record_key"), F.col("raw_data"))).agg(
-        F.min_by(F.struct("*"), "id").alias("kept"),
-        F.count("*").alias("copy_count"),
-        F.max("log_timestamp").alias("last_logged_at"),
+        F.min_by(F.struct("*").dropFields("copy_count", "last_logged_at"), "id").alias("kept"),
+        F.sum("copy_count").alias("copy_count"),
+        F.max("last_logged_at").alias("last_logged_at"),
     )
     return copies.select("kept.*", "copy_count", "last_logged_at")

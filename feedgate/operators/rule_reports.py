@@ -47,7 +47,8 @@ def rule_hits(changes: DataFrame, book: RuleBook) -> DataFrame:
     )
     rules = book.tables.attach(book.config.rules, "rule_id").select("rule_id", *FIELD, state.alias("state"))
     counts = {
-        name: F.zeroifnull(F.when(F.col("state") == "active", F.col(name))) for name in ("checked_count", "failed_count")
+        name: F.zeroifnull(F.when(F.col("state") == "active", F.col(name)))
+        for name in ("checked_count", "failed_count")
     }
     return rules.join(hits, "rule_id", "left").withColumns(counts)
 

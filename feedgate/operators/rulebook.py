@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedgate.config.model import FIELDS_SCHEMA, RULES_SCHEMA, SETTINGS_SCHEMA, CheckerConfig, ConfigError
@@ -127,6 +127,11 @@ class RuleBook:
         """As the configuration of a streaming job, a book stays the same for every batch."""
         return self
 
+    def entry(self, table: str, part: str) -> list[Row]:
+        """One table's ``rules`` or ``fields``."""
+        entries = self.tables.rows.where(F.col("table_name") == table).select(part).collect()
+        return entries[0][part] if entries else []
+
     def only(self, rule_type: str) -> RuleBook:
         """This book with just the applicable rules of one type."""
         rules = F.filter("rules", lambda rule: rule["rule_type"] == rule_type)

@@ -19,8 +19,9 @@ ERROR_COUNTS = {field: f"{field}_error_count" for field in PERSON_FIELDS}
 _COUNTS = ("total_count", "valid_count", "invalid_count", *ERROR_COUNTS.values())
 HOURLY_SCHEMA = (
     "id bigint, stat_date date, stat_hour int, table_name string, total_count bigint, valid_count bigint, "
-    f"invalid_count bigint, invalid_rate decimal(5,2), {', '.join(f'{name} bigint' for name in ERROR_COUNTS.values())}, "
-    "created_time timestamp_ntz, updated_time timestamp_ntz"
+    "invalid_count bigint, invalid_rate decimal(5,2), sex_error_count bigint, age_error_count bigint, "
+    "telephone_error_count bigint, bloodtype_error_count bigint, creditscore_error_count bigint, "
+    "housingareas_error_count bigint, created_time timestamp_ntz, updated_time timestamp_ntz"
 )
 
 

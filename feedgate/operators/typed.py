@@ -36,7 +36,8 @@ def as_declared_fields(columns: StructType) -> Column:
     """A schema as a literal in the shape of a rule book's ``fields``."""
 
     def declared(column: StructField) -> Column:
-        parts = {"field_name": column.name, "column_type": column.dataType.simpleString(), "is_nullable": column.nullable}
+        column_type = column.dataType.simpleString()
+        parts = {"field_name": column.name, "column_type": column_type, "is_nullable": column.nullable}
         return named_struct({name: F.lit(value) for name, value in parts.items()})
 
     return F.array(*map(declared, columns))

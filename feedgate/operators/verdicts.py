@@ -126,7 +126,8 @@ def broken_rules(changes: DataFrame, book: RuleBook, once_per_rule: bool = False
     With ``once_per_rule``, a rule that is broken at both bounds gives only the minimum's error.
     """
     errors = F.col("errors")
-    found = book.attach(changes.where("structure_ok")).withColumn("errors", once(rule_errors(book.config.use_templates)))
+    images = book.attach(changes.where("structure_ok"))
+    found = images.withColumn("errors", once(rule_errors(book.config.use_templates)))
     firsts = F.filter(errors, lambda error, place: ~error["rule_id"].eqNullSafe(F.get(errors, place - 1)["rule_id"]))
     return found.select("msg_id", F.inline(firsts if once_per_rule else errors))
 
@@ -138,9 +139,11 @@ def check_table(rows: DataFrame, book: RuleBook, table: str) -> DataFrame:
     ``success``, ``error_count``, ``error_fields`` and ``error_summary``.
     """
     row, errors = F.col("row"), F.col("errors")
-    cells = [part for c in rows.schema for part in (F.lit(c.name), as_text(row[c.name], c.dataType))]
+    ruled = {rule.field_name for rule in book.entry(table, "rules")}
+    texts = {column.name: as_text(row[column.name], column.dataType) for column in rows.schema if column.name in ruled}
+    image = F.create_map(*(part for name, text in texts.items() for part in (F.lit(name), text)))
     images = rows.select(F.struct("*").alias("row")).withColumns(
-        {"table_name": F.lit(table), "after": F.create_map(*cells)}
+        {"table_name": F.lit(table), "after": image.cast("map<string, string>")}
     )
     found = once(F.coalesce(rule_errors(book.config.use_templates), F.array()))
     failed = F.size(errors) > 0

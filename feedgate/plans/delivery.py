@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.config.connections import Connections, Database, read_connections
@@ -15,14 +15,14 @@ from feedgate.operators.layouts import QUARANTINE_COLUMNS, StoredTable, stored_t
 from feedgate.operators.profiling import column_counts
 from feedgate.operators.routing import out_topic, topic_messages
 from feedgate.operators.statistics import source_topic_names
-from feedgate.operators.verdicts import judge, stage_of_message, without_reason
-from feedgate.plans.inputs import load_book, load_changes, load_feed, load_full_book, load_verdicts
+from feedgate.operators.verdicts import stage_of_message, without_reason
+from feedgate.plans.inputs import load_book, load_feed, load_full_book, load_verdicts
 from feedgate.session import as_struct, empty_frame
 from feedgate.sinks.topics import FolderTopics
 from feedgate.sinks.warehouse import ParquetWarehouse
 from feedgate.sources.feeds import KafkaFeed
 from feedgate.sources.tables import ORDERS_SCHEMA, PERSON_CHANGE_SCHEMA
-from feedgate.storage import SharedPath, work_folder
+from feedgate.storage import SharedPath, local_scratch, work_folder
 from feedgate.streaming.checker import Checker, Outputs, create_tables
 from feedgate.streaming.single_table import SingleTableChecker, TableLoader
 
@@ -83,12 +83,14 @@ def topic_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def route_by_opcode(spark: SparkSession, data_dir: str, opcode: str = "D", topic: str = DELETE_TOPIC) -> DataFrame:
-    """Publish the verdicts of all deletes, valid or not, to a topic of their own.
+def route_by_opcode(
+    spark: SparkSession, data_dir: str, condition: Column | str = "opcode = 'D'", topic: str = DELETE_TOPIC
+) -> DataFrame:
+    """Publish the verdicts that meet a condition to a topic of their own; by default all deletes, valid or not.
 
-    A running checker does the same for any condition through ``Outputs.branches``.
+    A running checker does the same beside its other outputs through ``Outputs.branches``.
     """
-    chosen = judge(load_changes(spark, data_dir).where(F.col("opcode") == opcode), load_book(spark, data_dir))
+    chosen = load_verdicts(spark, data_dir).where(condition)
     topics = FolderTopics(work_folder(spark, "topics"))
     topics.append(topic_messages(chosen, F.lit(topic)), batch_id=0)
     return _published(topics, "tableName string, message string, success boolean").select(
@@ -147,14 +149,15 @@ def _connections(spark: SparkSession) -> Connections:
     master = spark.sparkContext.master
     if master != "local" and not master.startswith("local["):
         raise ConfigError(f"set {CONNECTIONS_SETTING} to a connection file whose databases all executors can reach")
-    return Connections(None, *(Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true") for _ in range(2)))
+    clean, quarantine = (Database(f"jdbc:derby:{local_scratch().name}/{uuid.uuid4()};create=true") for _ in range(2))
+    return Connections(clean=clean, quarantine=quarantine)
 
 
 def broker_to_database_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the checker from a broker into one database for clean rows and one for quarantined rows.
 
     ``spark.feedgate.connectionFile`` names the connection file. Without a broker the landed feed
-    stands in for it. Without the file, a single-process session uses two in-memory databases that
+    stands in for it. Without the file, a single-process session uses two embedded databases that
     only that process can see. The result counts the rows of each table.
     """
     connections, book = _connections(spark), load_full_book(spark, data_dir)

@@ -12,10 +12,10 @@ from feedgate.operators.envelope import decode_table
 from feedgate.operators.rule_reports import rejects_under_all_rules
 from feedgate.operators.rulebook import RuleBook
 from feedgate.operators.statistics import stage_counts
-from feedgate.operators.verdicts import broken_rules, check_messages, check_table
+from feedgate.operators.verdicts import broken_rules, check_messages, check_table, split_verdicts
 from feedgate.plans.inputs import load_book, load_changes, load_messages, load_verdicts
 from feedgate.session import local_frame
-from feedgate.sinks.batches import write_split
+from feedgate.sinks.batches import write_split, write_tables
 from feedgate.sources.tables import read_table
 from feedgate.storage import work_folder
 
@@ -46,12 +46,14 @@ def validate_all_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The people table under its field rules, written to a clean table and a quarantine with reasons."""
-    checked = check_table(read_table(spark, data_dir, "baseinfo"), load_book(spark, data_dir, "rules"), "baseinfo")
+    """The people table under its field rules, written unchanged if valid and else with their reasons."""
+    people, folder = read_table(spark, data_dir, "baseinfo"), work_folder(spark, "people")
+    valid, invalid = split_verdicts(check_table(people, load_book(spark, data_dir, "rules"), "baseinfo"))
     reasons = ["error_count", "error_fields", "error_summary"]
-    rows = checked.select("row.*", F.col("success").alias("valid"), *reasons)
-    stored = write_split(rows, work_folder(spark, "people"), "valid", "clean", "quarantine")
-    return stored.select("idcard", "valid", *reasons)
+    stored = write_tables(folder, clean=valid.select("row.*"), quarantine=invalid.select("row.*", *reasons))
+    clean = stored["clean"].select("idcard", F.lit(True).alias("valid"), F.lit(0).alias("error_count"))
+    quarantined = stored["quarantine"].select("idcard", F.lit(False).alias("valid"), *reasons)
+    return clean.unionByName(quarantined, allowMissingColumns=True)
 
 
 def recheck_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
-"""An append-only table in which every batch lands exactly once."""
+"""Parquet outputs that appear whole: append-only tables of batches, and one-off results."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedgate.session import run_concurrently
 from feedgate.storage import SharedPath
 
 BATCH_COLUMN = "feed_batch"
@@ -52,3 +54,14 @@ def write_split(rows: DataFrame, folder: SharedPath, flag: str, if_true: str, if
     routed = rows.withColumn("output", F.when(F.col(flag), if_true).otherwise(if_false))
     folder.publish(lambda draft: routed.write.partitionBy("output").parquet(str(draft)))
     return folder.spark.read.schema(routed.schema).parquet(str(folder)).drop("output")
+
+
+def write_tables(folder: SharedPath, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Write tables side by side as subfolders that appear together or not at all, and read them back."""
+    spark = folder.spark
+
+    def write(draft: SharedPath) -> None:
+        run_concurrently(spark, (partial(rows.write.parquet, str(draft / name)) for name, rows in tables.items()))
+
+    folder.publish(write)
+    return {name: spark.read.schema(rows.schema).parquet(str(folder / name)) for name, rows in tables.items()}

@@ -113,31 +113,32 @@ _scoped_copies: ContextVar[list[Published] | None] = ContextVar("scoped_copies",
 
 
 @cache
-def _local_scratch() -> tempfile.TemporaryDirectory:
+def local_scratch() -> tempfile.TemporaryDirectory:
+    """A folder on this machine that goes away with the process. Only for sessions that run nowhere else."""
     return tempfile.TemporaryDirectory(prefix="feedgate-", ignore_cleanup_errors=True)
 
 
 def work_folder(spark: SparkSession, purpose: str) -> SharedPath:
     """A new, unused path under ``spark.checkpoint.dir``.
 
-    If that is unset, a session on one machine uses a temporary folder that goes away with the process.
+    If that is unset, a session on one machine uses :func:`local_scratch`.
     """
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = f"file://{_local_scratch().name}"
+        root = f"file://{local_scratch().name}"
     return SharedPath(spark, root) / f"{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` to a work folder and read them back.
 
     For results that are read more than once. Unlike a cache, the copy outlives any executor, and it
     gives the optimizer true sizes.
     """
     folder = work_folder(rows.sparkSession, purpose)
-    rows.write.parquet(str(folder))
+    rows.write.parquet(str(folder), partitionBy=partition_by)
     if (copies := _scoped_copies.get()) is not None:
         copies.append(Published(folder))
     return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))

@@ -73,6 +73,13 @@ class BatchwiseJob(FeedJob):
     def process(self, messages: DataFrame, batch_id: int) -> None:
         """Do all the work for one batch of raw messages. It can also be called on messages that are no stream."""
 
+    def stream_settings(self) -> dict[str, str]:
+        """A cached batch is mostly long, distinct texts: they do not compress, and make large blocks."""
+        return {
+            "spark.sql.inMemoryColumnarStorage.compressed": "false",
+            "spark.sql.inMemoryColumnarStorage.batchSize": "1000",
+        }
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.process(on_all_cores(batch), batch_id)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from feedgate.functions.evaluation import once
 from feedgate.functions.text import is_filled, quoted_name
 from feedgate.operators.envelope import decode_table, with_change_time
 from feedgate.operators.layouts import CATCH_ALL_LAYOUT
@@ -48,10 +49,12 @@ class TableMirror(BatchwiseJob):
         key = typed_field(self.key, self.columns[self.key].dataType.simpleString())
         accepted = F.col("success") & is_filled(F.col("after")[self.key]) & key.isNotNull()
         versions = (F.col(name).alias(f"last_{name}") for name in ("msg_id", "changed_at", "opcode"))
-        return verdicts.withColumn("error_fields", F.coalesce("error_fields", F.lit(self.key))).select(
-            F.when(accepted, F.struct(*typed_columns(self.columns), *versions)).alias("change"),
-            F.when(~accepted, F.struct(*catch_all_columns())).alias("reject"),
-            F.when(accepted, "accepted").otherwise("quarantined").alias("outcome"),
+        change = F.when(F.col("accepted"), F.struct(*typed_columns(self.columns), *versions))
+        reason = F.coalesce("error_fields", F.lit(self.key))
+        return verdicts.withColumns({"accepted": accepted, "error_fields": reason}).select(
+            once(change).alias("change"),
+            F.when(~F.col("accepted"), F.struct(*catch_all_columns())).alias("reject"),
+            F.when(F.col("accepted"), "accepted").otherwise("quarantined").alias("outcome"),
         )
 
     def process(self, messages: DataFrame, batch_id: int) -> None:

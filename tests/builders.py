@@ -23,7 +23,8 @@ def image(values):
 
 
 def record(table="baseinfo", after=None, before=None, opcode="I", key="idcard", **members):
-    images = {name: image(values) for name, values in (("afterData", after), ("beforeData", before)) if values is not None}
+    given = {"afterData": after, "beforeData": before}
+    images = {name: image(values) for name, values in given.items() if values is not None}
     metadata = {"databasename": "test", "tablename": table, "opcode": opcode, "type": "mysql", "keyfields": key}
     return metadata | {"allfields": images} | members
 

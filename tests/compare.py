@@ -23,4 +23,4 @@ def assert_same_rows(actual, expected):
         return "".join(f"\n  {ascii(row)[:600]}" for row in sorted(rows, key=ascii)[:5])
 
     if extra or missing:
-        raise AssertionError(f"{extra.total()} extra rows:{some(extra)}\n{missing.total()} missing rows:{some(missing)}")
+        raise AssertionError(f"{extra.total()} extra:{some(extra)}\n{missing.total()} missing:{some(missing)}")

@@ -114,7 +114,8 @@ def stream_reject_alerts(world):
     slots = ((c.topic, hour - timedelta(hours=back), c.ok) for c, hour in hours for back in range(6))
     for (topic, start), seen in grouped(slots, lambda slot: slot[:2]).items():
         invalid = sum(not ok for *_, ok in seen)
-        yield topic, start, start + timedelta(hours=6), len(seen), invalid, invalid >= 5 and invalid * 10 >= len(seen) * 3
+        alert = invalid >= 5 and invalid * 10 >= len(seen) * 3
+        yield topic, start, start + timedelta(hours=6), len(seen), invalid, alert
 
 
 def stream_reject_bursts(world):
@@ -151,7 +152,8 @@ def latest_state(world):
 def _mirrored(world, table, columns):
     rows = {next(iter(vars(row).values())): (*vars(row).values(), None) for row in world.table(table)}
     for c in sorted(world.changes, key=lambda c: c.order):
-        if c.table == table and c.ok and v.trim(c.value(next(iter(columns)))) and (row := c.typed(columns))[0] is not None:
+        has_key = v.trim(c.value(next(iter(columns))))
+        if c.table == table and c.ok and has_key and (row := c.typed(columns))[0] is not None:
             rows[row[0]] = None if c.opcode == "D" else (*row, c.msg_id)
     return filter(None, rows.values())
 
@@ -239,7 +241,8 @@ def table_census(world):
 
 
 def schema_drift(world):
-    for table, seen in grouped((c for c in world.changes if c.complete and c.table in world.fields), lambda c: c.table).items():
+    declared = (c for c in world.changes if c.complete and c.table in world.fields)
+    for table, seen in grouped(declared, lambda c: c.table).items():
         for field in {name for c in seen for name in c.after} ^ world.columns(table).keys():
             times = [c.received_at for c in seen if field in c.after]
             yield table, field, "undeclared" if times else "never_sent", len(times), len(seen), min(times, default=None)
@@ -251,7 +254,8 @@ def field_profile(world):
         lengths, numbers = list(map(v.units, filled)), [x for x in map(v.finite, filled) if x is not None]
         counts = len(values), values.count(None), len(values) - values.count(None) - len(filled)
         spans = min(lengths, default=None), max(lengths, default=None), len(numbers)
-        yield *key, *counts, len(set(map(v.trim, filled))), *spans, min(numbers, default=None), max(numbers, default=None)
+        extremes = min(numbers, default=None), max(numbers, default=None)
+        yield *key, *counts, len(set(map(v.trim, filled))), *spans, *extremes
 
 
 def rule_hit_report(world):
@@ -275,7 +279,8 @@ def rule_hit_report(world):
 def top_bad_values(world):
     for (table, field), changes in _failures(world).items():
         by_value = grouped(changes, lambda c, field=field: v.trim(c.value(field)) or "")
-        for line, (value, seen) in enumerate(sorted(by_value.items(), key=lambda item: (-len(item[1]), item[0]))[:5], 1):
+        most_first = sorted(by_value.items(), key=lambda item: (-len(item[1]), item[0]))
+        for line, (value, seen) in enumerate(most_first[:5], 1):
             yield table, field, line, value, len(seen), len({c.database for c in seen})
 
 
@@ -283,7 +288,8 @@ def rule_edit_impact(world):
     for table, (*_, edit) in world.edits.items():
         outcomes = [(not c.ok, world.judge(c, edit).stage != "ok") for c in world.changes if c.table == table]
         rejected = (sum(outcome[run] for outcome in outcomes) for run in (0, 1))
-        yield table, edit.edit_id, len(outcomes), *rejected, outcomes.count((False, True)), outcomes.count((True, False))
+        newly = outcomes.count((False, True)), outcomes.count((True, False))
+        yield table, edit.edit_id, len(outcomes), *rejected, *newly
 
 
 def checker_disagreement(world):

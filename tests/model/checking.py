@@ -61,7 +61,8 @@ class Change:
         self.database, self.table, self.opcode, self.kind, self.timestamp, self.pos, self.key_field = (
             v.text_of(record.get(name)) for name in names
         )
-        self.raw_after, raw_before = (self._image(record.get("allfields") or {}, pair) for pair in (IMAGES[:2], IMAGES[2:]))
+        images = record.get("allfields") or {}
+        self.raw_after, raw_before = self._image(images, IMAGES[:2]), self._image(images, IMAGES[2:])
         self.after, self.before = (
             None if image is None else {name: v.text_of(value) for name, value in image.items()}
             for image in (self.raw_after, raw_before)

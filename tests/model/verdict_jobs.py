@@ -51,7 +51,9 @@ def reject_malformed(world):
 
 
 def check_envelope(world):
-    return [(c.msg_id, c.table, c.metadata_ok, c.source_ok, c.after is not None) for c in world.changes if not c.malformed]
+    for c in world.changes:
+        if not c.malformed:
+            yield c.msg_id, c.table, c.metadata_ok, c.source_ok, c.after is not None
 
 
 def extract_fields(world):
@@ -134,7 +136,7 @@ def rule_custom(world):
         if c.table == "baseinfo" and (text := v.trim(c.value("idcard"))):
             if not (len(text) == 18 and text.isascii() and text[:17].isdigit() and text[17] in "0123456789Xx"):
                 yield c.msg_id, "shape", c.value("idcard")
-            elif sum("0123456789X".index(char) * 2 ** (17 - place) for place, char in enumerate(text.upper())) % 11 != 1:
+            elif sum("0123456789X".index(char) << (17 - place) for place, char in enumerate(text.upper())) % 11 != 1:
                 yield c.msg_id, "check", c.value("idcard")
 
 
@@ -169,7 +171,8 @@ def person_message(change):
 
 def fixed_verdict_json(world):
     for c in world.changes:
-        yield c.msg_id, c.person_ok, person_message(c), ",".join(e.expected for e in c.person_errors if e.expected) or None
+        expected = ",".join(error.expected for error in c.person_errors if error.expected)
+        yield c.msg_id, c.person_ok, person_message(c), expected or None
 
 
 def _audited(c):
@@ -245,7 +248,8 @@ def auto_create_tables(world):
     for table, fields in world.fields.items():
         if world.setting(table, "auto_create_table"):
             required = {field.field_name for field in fields if not field.is_nullable}
-            for target, tail, needed in ((table, CLEAN_TAIL, required), (world.quarantine_name(table), QUARANTINE_TAIL, ())):
+            layouts = (table, CLEAN_TAIL, required), (world.quarantine_name(table), QUARANTINE_TAIL, ())
+            for target, tail, needed in layouts:
                 for number, (name, kind) in enumerate(({"id": "bigint"} | world.columns(table) | tail).items(), 1):
                     yield target, number, name, kind, name == "id" or name in needed
 
@@ -255,7 +259,8 @@ def valid_table_sink(world):
     for table in world.fields:
         if world.setting(table, "write_to_db"):
             rows = [
-                (c.msg_id, *c.typed(world.columns(table)), c.msg_key, c.event_time, c.opcode, c.msg_value, c.received_at)
+                (c.msg_id, *c.typed(world.columns(table)))
+                + (c.msg_key, c.event_time, c.opcode, c.msg_value, c.received_at)
                 for c in stored.get(table, ())
             ]
             for place, name in enumerate(["id", *world.columns(table), *CLEAN_TAIL]):

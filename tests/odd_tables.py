@@ -7,7 +7,19 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from feedgate.sources.tables import TABLE_SCHEMAS
-from tests.builders import START, change, declared, envelope, image, message, numbered, record, rule, setting, write_parquet
+from tests.builders import (
+    START,
+    change,
+    declared,
+    envelope,
+    image,
+    message,
+    numbered,
+    record,
+    rule,
+    setting,
+    write_parquet,
+)
 
 GOOD = change(after={"idcard": "P1", "sex": "男"})
 
@@ -181,7 +193,8 @@ def _messages(draw):
     for number, text in enumerate(texts, 1):
         offset += draw.choice((1, 1, 1, 5))
         # Arrivals lie on a half-hour grid, so many tie or sit exactly on the edge of a window.
-        arrival = START + timedelta(minutes=30 * draw.randrange(7 * 48), microseconds=draw.choice((0, 0, 0, 1, 999_999)))
+        arrival = START + timedelta(minutes=30 * draw.randrange(7 * 48))
+        arrival += timedelta(microseconds=draw.choice((0, 0, 0, 1, 999_999)))
         place = {"topic": draw.choice(("mixed-topic", "mixed-topic", "orders", "off")), "offset_no": offset}
         yield message(number, text, received_at=arrival, msg_key=draw.choice(("k", "", None)), **place)
 
@@ -213,7 +226,9 @@ def _rejects(draw):
             "error_fields": draw.choice([None, "sex", "sex", "sex", "age,sex"]),
             "error_details": draw.choice([None, "性别 性别 电话", "[]"]),
             "log_timestamp": START - timedelta(hours=12 * draw.randrange(8)),
-            "raw_data": draw.choice([*ODD_TEXTS[:4], GOOD, change(after={"age": 50}), change("payinfo", {"amount": 9})]),
+            "raw_data": draw.choice(
+                [*ODD_TEXTS[:4], GOOD, change(after={"age": 50}), change("payinfo", {"amount": 9})]
+            ),
         }
 
 
@@ -258,8 +273,8 @@ def write_tables(folder, **tables):
 
 def write_odd_tables(folder, seed=7):
     draw = random.Random(seed)
-    entries = ['{"failureSummary":"a; "}', '{\n"failureSummary" : "\\u0061; "}', '{"failureSummary":"a; "', "{}", "null"]
-    entries += ['{"failureSummary":null}', '{"failureSummary":"b"} x', '[{"failureSummary":"b"}]', ""]
+    entries = ['{"failureSummary":"a; "}', '{\n"failureSummary" : "\\u0061; "}', '{"failureSummary":"a; "', "{}"]
+    entries += ["null", '{"failureSummary":null}', '{"failureSummary":"b"} x', '[{"failureSummary":"b"}]', ""]
     orders = [{"orderid": number, "quantity": draw.choice([None, 3]), "status": None} for number in range(1, 8)]
     return write_tables(
         folder,

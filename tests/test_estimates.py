@@ -31,7 +31,8 @@ def assert_quantiles(estimated, values, ranks, tolerance):
     values = sorted(values)
     assert list(estimated) == sorted(estimated)
     for estimate, rank in zip(estimated, ranks, strict=True):
-        first, last, slack = bisect_left(values, estimate) + 1, bisect_right(values, estimate), tolerance * len(values) + 1
+        first, last = bisect_left(values, estimate) + 1, bisect_right(values, estimate)
+        slack = tolerance * len(values) + 1
         assert first <= last and first - slack <= rank * len(values) <= last + slack
 
 
@@ -60,7 +61,8 @@ def test_field_quantiles(spark, world):
 
 def test_arrival_lag(spark, world):
     timed = grouped((c for c in world.changes if c.metadata_ok and c.event_time), lambda c: c.database)
-    lags = {name: [(c.received_at - c.event_time) // timedelta(milliseconds=1) for c in seen] for name, seen in timed.items()}
+    milli = timedelta(milliseconds=1)
+    lags = {name: [(c.received_at - c.event_time) // milli for c in seen] for name, seen in timed.items()}
     rows = JOBS["approx_arrival_lag"](spark, world.data_dir).collect()
     exact = [(name, len(own), sum(lag > 3_600_000 for lag in own), max(own)) for name, own in lags.items()]
     assert_same_rows([row[:4] for row in rows], exact)
@@ -122,7 +124,8 @@ def test_risks_are_as_good_as_database_rates_on_held_out_days(spark, world):
     assert all(0 <= row.risk <= 1 for row in scored)
     if later:
         databases, outcomes = grouped(past, lambda c: c.database), [not c.ok for c in later]
-        baseline, risks = [fmean(not p.ok for p in databases.get(c.database, past)) for c in later], [r.risk for r in scored]
+        baseline = [fmean(not p.ok for p in databases.get(c.database, past)) for c in later]
+        risks = [row.risk for row in scored]
         errors = [fmean((score - outcome) ** 2 for score, outcome in zip(run, outcomes)) for run in (risks, baseline)]
         assert errors[0] <= errors[1] + 0.01
         assert area_under_curve(risks, outcomes) >= area_under_curve(baseline, outcomes) - 0.03
@@ -163,7 +166,8 @@ def parcel(draw):
 
 def test_learned_rules_load_disabled_and_hold_on_unseen_rows(spark, folder):
     draw = random.Random(5)
-    seen = decode(messages(spark, [change("parcels", parcel(draw)) for _ in range(300)] + [change("parcels", {"weight": 1e9})]))
+    rows = [*(parcel(draw) for _ in range(300)), {"weight": 1e9}]
+    seen = decode(messages(spark, [change("parcels", row) for row in rows]))
     learners = {"regex": learning.propose_patterns, "enum": learning.propose_enums, "range": learning.propose_ranges}
     for rule_type, propose in learners.items():
         files = write_config(CheckerConfig(learning.as_disabled_rules(propose(seen), rule_type)), folder, rule_type)

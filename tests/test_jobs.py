@@ -3,13 +3,18 @@
 import duckdb
 import pytest
 
+from feedgate.operators.changelog import version_history
+from feedgate.operators.disputes import settle
+from feedgate.operators.reports import without_replays
 from feedgate.plans import sql
 from feedgate.plans.catalog import JOBS
-from feedgate.sources.tables import TABLE_SCHEMAS
+from feedgate.plans.inputs import load_book, load_messages, load_verdicts
+from feedgate.sources.tables import TABLE_SCHEMAS, read_table
+from feedgate.streaming.mirror import TableMirror
 from tests.compare import assert_same_rows
 from tests.model import analysis_jobs, verdict_jobs
 
-MODELS = {name: getattr(module, name) for name in JOBS for module in (verdict_jobs, analysis_jobs) if hasattr(module, name)}
+MODELS = {name: model for name, model in (vars(verdict_jobs) | vars(analysis_jobs)).items() if name in JOBS}
 
 # Columns whose exact content is open. Other tests cover them.
 OPEN_COLUMNS = {
@@ -32,3 +37,30 @@ def test_job_matches_its_sql(spark, world, name):
         for table in TABLE_SCHEMAS.keys() - {"valid_data"}:
             database.read_parquet(f"{world.data_dir}/{table}.parquet").create_view(table)
         assert_same_rows(JOBS[name](spark, world.data_dir), database.sql(sql.statements()[name]).fetchall())
+
+
+def test_compacting_rejects_again_changes_nothing(spark, odd_dir):
+    compacted = without_replays(read_table(spark, odd_dir, "invalid_data"))
+    assert_same_rows(without_replays(compacted), compacted)
+
+
+def test_settling_again_moves_no_time_and_no_other_column_ever_changes(spark, odd_dir):
+    disputes, verdicts = read_table(spark, odd_dir, "e_baseinfo"), load_verdicts(spark, odd_dir)
+    once = settle(disputes, verdicts, "idcard").select(disputes.columns)
+    assert_same_rows(settle(once, verdicts, "idcard").select(disputes.columns), once)
+    assert_same_rows(once.drop("dispute_settlement_time"), disputes.drop("dispute_settlement_time"))
+
+
+def test_merging_the_same_feed_again_changes_nothing(spark, odd_world, folder):
+    data_dir = odd_world.data_dir
+    people = read_table(spark, data_dir, "baseinfo")
+    mirror = TableMirror(folder, load_book(spark, data_dir), "baseinfo", "idcard", people)
+    for batch_id in range(2):
+        mirror.process(load_messages(spark, data_dir), batch_id)
+    assert_same_rows(mirror.rows(), analysis_jobs.snapshot_merge(odd_world))
+
+
+def test_versions_carry_their_field_values(spark, odd_world):
+    images = {c.msg_id: c.after for c in odd_world.changes}
+    versions = version_history(load_verdicts(spark, odd_world.data_dir)).collect()
+    assert versions and all(version.field_values == images[version.msg_id] for version in versions)

@@ -43,7 +43,7 @@ def test_published_verdicts_are_whole(spark, world):
             "rawJson": c.msg_value,
             "validationSummary": summary | {"errorDetails": c.verdict.summary if c.stage == "rules" else None},
             **(dict.fromkeys(dispute) if c.ok else dispute),
-            **dict.fromkeys(("recordId", "disputeSettlementTime", "disputeTicketNo", "inspectionJobId", "sourceDeptId")),
+            **dict.fromkeys("recordId disputeSettlementTime disputeTicketNo inspectionJobId sourceDeptId".split()),
         }
 
 

@@ -63,12 +63,14 @@ def test_both_checkers_word_their_errors_exactly(spark):
 def test_the_fixed_checker_lists_errors_in_field_order(spark):
     verdict = check_people(images(spark, {"telephone": "138abc12345", "sex": "M"})).first()
     summary = "数据质量检查失败：[sex] 性别值'M'不在允许范围内; [telephone] 电话号码'138abc12345'不符合手机号格式"
-    assert (verdict.failure_summary, verdict.message, verdict.error_fields) == (summary, summary + "; ", "sex,telephone")
+    assert (verdict.failure_summary, verdict.message) == (summary, summary + "; ")
+    assert verdict.error_fields == "sex,telephone"
 
 
 @pytest.mark.parametrize(("fields", "expected"), [(["age", "sex"], "sex,age"), (["age"], "age"), ([], None)])
 def test_person_checks_can_be_switched_off(spark, fields, expected):
-    assert check_people(images(spark, {"sex": "M", "age": -1, "bloodtype": "C"}), fields).first().error_fields == expected
+    feed = images(spark, {"sex": "M", "age": -1, "bloodtype": "C"})
+    assert check_people(feed, fields).first().error_fields == expected
 
 
 def test_an_unknown_person_check_is_refused(spark):

@@ -77,7 +77,8 @@ def test_the_business_layout_records_the_primary_key(spark, folder):
 
 
 @pytest.mark.parametrize(
-    "fields", [[("t", "ID")], [("t", "source")], [("t", "a"), ("t", "a")], [("t", "a"), ("e_t", "a")], [("unrouted_valid", "a")]]
+    "fields",
+    [[("t", "ID")], [("t", "source")], [("t", "a"), ("t", "a")], [("t", "a"), ("e_t", "a")], [("unrouted_valid", "a")]],
 )
 def test_clashing_names_are_refused_before_anything_is_created(spark, folder, fields):
     rules = book(spark, [], [setting(table) for table, _ in fields], [declared(*field) for field in fields])
@@ -165,7 +166,11 @@ def test_result_tables_are_listed_and_take_sql_with_parameters(spark, odd_dir):
 def test_kafka_records_become_messages_with_unique_rising_ids(spark):
     places = [("b", 0, 0), ("b", 0, 2**40 - 1), ("b", 1, 0), ("a", 0, 0)]
     records = spark.createDataFrame(places, "topic string, partition int, offset bigint").withColumns(
-        {"key": F.lit(None).cast("binary"), "value": F.lit("数".encode()), "timestamp": F.timestamp_millis(F.lit(1741487400000))}
+        {
+            "key": F.lit(None).cast("binary"),
+            "value": F.lit("数".encode()),
+            "timestamp": F.timestamp_millis(F.lit(1741487400000)),
+        }
     )
     rows = from_kafka_records(records, ["b", "a"]).orderBy("msg_id").collect()
     assert [row[1:] for row in rows] == [(*place, datetime(2025, 3, 9, 2, 30), None, "数") for place in places]

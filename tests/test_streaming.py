@@ -15,14 +15,14 @@ from feedgate.plans.delivery import deliveries
 from feedgate.plans.inputs import load_full_book
 from feedgate.sources.feeds import FileFeed
 from feedgate.sources.tables import read_table
-from feedgate.streaming.checker import Checker, Outputs
+from feedgate.streaming.checker import TARGETS_FROM_CACHE, Checker, Outputs
 from feedgate.streaming.counts import Fleet, HourlyStats, ReadPositions, RunningCounts
 from feedgate.streaming.fixed_checker import FixedChecker
 from feedgate.streaming.incidents import RejectAlerts, RejectBursts, RejectRepairs
 from feedgate.streaming.mirror import TableMirror
 from feedgate.streaming.resends import ResendFilter
 from feedgate.streaming.single_table import TableLoader
-from tests.builders import START, book, change, forget_last_commit, land, message, rule, setting
+from tests.builders import START, book, change, declared, forget_last_commit, land, message, rule, setting
 from tests.compare import assert_same_rows
 from tests.model import analysis_jobs, verdict_jobs
 
@@ -118,9 +118,14 @@ def test_finished_input_is_not_read_again(folder, landing):
 
 @pytest.mark.parametrize(
     ("first_start", "backlog", "later_start", "expected"),
-    [("latest", 2, "latest", 1), ("latest", 2, "earliest", 1), ("latest", 0, "latest", 1), ("earliest", 2, "latest", 3)],
+    [
+        ("latest", 2, "latest", 1),
+        ("latest", 2, "earliest", 1),
+        ("latest", 0, "latest", 1),
+        ("earliest", 2, "latest", 3),
+    ],
 )
-def test_saved_progress_wins_over_the_start_position(spark, folder, landing, first_start, backlog, later_start, expected):
+def test_saved_progress_wins_over_the_start(spark, folder, landing, first_start, backlog, later_start, expected):
     rules = book(spark)
     for number in range(backlog):
         land(landing, [message(number, "old")])
@@ -153,7 +158,8 @@ def test_a_late_failure_unites_two_bursts(spark, folder, landing):
     land(landing, [first, last])
     assert job.run(FileFeed(landing)).bursts.read().count() == 2
     land(landing, [middle])
-    assert_same_rows(job.run(FileFeed(landing)).bursts.read(), [("baseinfo", "age", START, START + timedelta(hours=1), 3)])
+    united = job.run(FileFeed(landing)).bursts.read()
+    assert_same_rows(united, [("baseinfo", "age", START, START + timedelta(hours=1), 3)])
 
 
 def test_a_late_update_does_not_revive_a_deleted_row(spark, folder, landing):
@@ -197,3 +203,13 @@ def test_the_loader_quarantines_what_it_cannot_load_with_the_raw_text(folder, la
     assert_same_rows(tables.read("t").select("id", "n", "size"), [(0, 1, None)])
     reasons = [f"字段验证失败：[{field}]" for field in ("size", "n", "structure")]
     assert_same_rows(tables.read("e_t").select("rule_description", "raw_data"), zip(reasons, texts[1:]))
+
+
+def test_many_small_tables_each_get_their_own_rows_and_leave_no_scratch(spark, folder, landing):
+    tables = [f"shard {number}/40%" for number in range(TARGETS_FROM_CACHE + 4)]
+    settings = [setting(table, auto_create_table=False) for table in tables]
+    rules = book(spark, [], settings, [declared(table, "n", "INT") for table in tables])
+    land(landing, [message(number, change(table, {"n": number})) for number, table in enumerate(tables * 2)])
+    clean = Checker(folder, rules).run(FileFeed(landing)).outputs.clean
+    assert_same_rows(clean.read_across("id bigint, n int"), [(n, n, table) for n, table in enumerate(tables * 2)])
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("small-targets-*"))

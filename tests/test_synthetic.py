@@ -16,7 +16,6 @@ from feedgate.operators.synthetic import ColumnSpec, Fault, derive_changelog, ge
 from feedgate.plans import producing
 from feedgate.plans.producing import FEED_START, ORDER_UPDATES, PERSON_FAULTS, PERSON_SPECS
 from feedgate.session import session_settings
-from tests.compare import assert_same_rows
 from tests.model.checking import grouped
 
 
@@ -32,7 +31,8 @@ def test_generated_people_follow_their_specifications(spark, world):
         assert re.fullmatch(r"\d{15}", person.idcard) and datetime.strptime(person.idcard[3:11], "%Y%m%d")
         assert re.fullmatch(r"1[3-9]\d{9}", person.telephone) and len(person.name) == 2 and person.sex in "男女"
         assert 18 <= person.age <= 80 and 300 <= person.creditscore < 700
-        assert 1970 <= person.birthdate.year <= 2019 and person.birthdate.day <= 28 and person.birthdate.time() == time()
+        born = person.birthdate
+        assert 1970 <= born.year <= 2019 and born.day <= 28 and born.time() == time()
         assert FEED_START - timedelta(days=365) <= person.regdatetime <= FEED_START
         assert (person.updatetime, person.citizen, person.photo) == (FEED_START, 1, b"")
 

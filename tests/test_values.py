@@ -29,7 +29,9 @@ many_at_once = settings(
 )
 
 NUMBER_LIKE = st.text("0123456789+-.eE \tdfNx", max_size=9)
-TIME_LIKE = st.from_regex(r"[0-2][0-9]{3}-[01][0-9]-[0-3][0-9]([ T][0-2][0-9]:[0-6][0-9]:[0-6]0(\.[0-9]{0,7})?)?", fullmatch=True)
+TIME_LIKE = st.from_regex(
+    r"[0-2][0-9]{3}-[01][0-9]-[0-3][0-9]([ T][0-2][0-9]:[0-6][0-9]:[0-6]0(\.[0-9]{0,7})?)?", fullmatch=True
+)
 DECIMALS = st.decimals(-(10**9), 10**9, places=3).map(str)
 
 
@@ -42,7 +44,8 @@ def texts_frame(spark, texts):
 @given(texts=st.lists(NUMBER_LIKE | TIME_LIKE | DECIMALS | st.integers().map(str), min_size=150, max_size=150))
 def test_conversions_match_the_model(spark, ansi, texts):
     with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        converted = texts_frame(spark, texts).select("text", *(convert(F.col("text"), t).alias(t) for t in COLUMN_TYPES))
+        every_type = (convert(F.col("text"), name).alias(name) for name in COLUMN_TYPES)
+        converted = texts_frame(spark, texts).select("text", *every_type)
         assert_same_rows(converted, [(text, *(model.convert(text, t) for t in COLUMN_TYPES)) for text in texts])
 
 
@@ -70,7 +73,8 @@ def test_a_field_given_twice_counts_once(spark):
 
 
 def test_one_tables_changes_are_found_even_when_its_name_is_escaped(spark):
-    texts = [change("orders", {}), change("orders", {}).replace("orders", "\\u006frders"), change("other", {"x": "orders"})]
+    plain = change("orders", {})
+    texts = [plain, plain.replace("orders", r"\u006frders"), change("other", {"x": "orders"})]
     assert_same_rows(decode_table(messages(spark, texts), "orders").select("msg_id"), [(1,), (2,)])
 
 
@@ -78,7 +82,7 @@ def test_times_ignore_the_hour_that_the_sessions_zone_skips(spark):
     start, end = times.moment(datetime(2025, 3, 9, 1, 30)), times.moment(datetime(2025, 3, 9, 2, 30, 0, 120_999))
     results = times.millis_text(end), times.millis_text(start), times.millis_between(start, end)
     row = spark.range(1).select(*results, times.millis_between(end, start), times.epoch_millis(end)).first()
-    assert tuple(row) == ("2025-03-09 02:30:00.120", "2025-03-09 01:30:00.000", 3_600_120, -3_600_121, 1_741_487_400_120)
+    assert row == ("2025-03-09 02:30:00.120", "2025-03-09 01:30:00.000", 3_600_120, -3_600_121, 1_741_487_400_120)
 
 
 @pytest.mark.parametrize(
