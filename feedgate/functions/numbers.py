@@ -33,6 +33,11 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < math.inf
 
 
+def to_finite_number(text: Column) -> Column:
+    """``text`` as a double if it is a finite number, else null."""
+    return F.when(is_finite(to_number(text)), text.try_cast("double"))
+
+
 def is_below(number: Column, bound: Column) -> Column:
     """``number < bound`` as IEEE 754 has it: false if either is NaN."""
     return (number < bound) & ~F.isnan(bound)

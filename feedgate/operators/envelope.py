@@ -33,7 +33,9 @@ METADATA = {
 AFTER_IMAGE = ("afterData", "after_data")
 BEFORE_IMAGE = ("beforeData", "before_data")
 
+# The columns that identify a source row and a field, and those that order a row's changes.
 ROW = ("table_name", "row_key")
+FIELD = ("table_name", "field_name")
 CHANGE_ORDER = ("changed_at", "msg_id")
 
 _IMAGES = ", ".join(f"{name} map<string, struct<value string>>" for name in AFTER_IMAGE + BEFORE_IMAGE)

@@ -7,10 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedgate.functions.numbers import to_finite_number
 from feedgate.functions.times import millis_between
-from feedgate.operators.envelope import ROW, keyed
-from feedgate.operators.incidents import FIELD
-from feedgate.operators.profiling import finite_number
+from feedgate.operators.envelope import FIELD, ROW, keyed
 from feedgate.operators.rulebook import RuleBook
 from feedgate.operators.verdicts import rule_checked
 
@@ -54,7 +53,7 @@ def field_quantiles(changes: DataFrame, book: RuleBook) -> DataFrame:
     """The 1st, 50th and 99th percentile of the finite numbers in every field under a range rule."""
     ruled = book.only("range").attach(changes.where("structure_ok"))
     fields = ruled.select("table_name", "after", F.explode("rules.field_name").alias("field_name"))
-    numbers = fields.select(*FIELD, finite_number(F.col("after")[F.col("field_name")]).alias("value")).dropna()
+    numbers = fields.select(*FIELD, to_finite_number(F.col("after")[F.col("field_name")]).alias("value")).dropna()
     spread = _quantiles(numbers, FIELD, {"p01": 0.01, "p50": 0.5, "p99": 0.99}, "double")
     return spread.withColumnRenamed("value_count", "number_count")
 

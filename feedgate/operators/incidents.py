@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgate.functions.times import epoch_millis
-from feedgate.operators.envelope import ROW
+from feedgate.operators.envelope import FIELD, ROW
 from feedgate.operators.skew import with_next_event
 
-FIELD = ("table_name", "field_name")
-
 BURSTS_SCHEMA = (
     "table_name string, field_name string, first_at timestamp_ntz, last_at timestamp_ntz, reject_count bigint"
 )

@@ -8,17 +8,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgate.config.model import RULES_SCHEMA
+from feedgate.functions.numbers import to_finite_number
 from feedgate.functions.text import matches, sentence, trimmed
-from feedgate.operators.envelope import complete, field_values
-from feedgate.operators.incidents import FIELD
-from feedgate.operators.profiling import finite_number
+from feedgate.operators.envelope import FIELD, complete, field_values
+from feedgate.operators.rules import whole_value_pattern
 from feedgate.operators.skew import Fold, Lookup, top_per_group, with_running
 from feedgate.session import as_struct
 from feedgate.storage import materialize
 
-# What a code such as a telephone, meter or parcel number looks like: 5 to 40 letters, digits and
-# separators, among them a digit. Measurements with a decimal point and text with spaces do not.
-CODE = r"(?=.*[0-9])[\p{L}0-9][\p{L}0-9_/#-]{4,39}"
+# What a code such as a telephone, meter or plate number looks like: 5 to 40 ASCII letters, digits and
+# separators, among them a digit. It may start with a letter of any script. Decimals and prose are not codes.
+CODE = r"(?=.*[0-9])[\p{L}0-9][A-Za-z0-9_/#-]{4,39}"
+
+# The classes of character in a code, each under a member that stands for it in a shape.
+CHARACTER_CLASSES = {"9": "0-9", "A": "A-Z", "a": "a-z", "字": r"\p{L}"}
 
 
 def _filled_values(changes: DataFrame) -> DataFrame:
@@ -65,7 +68,7 @@ def propose_ranges(
     Quartiles rather than extremes are used so that a few wild values do not move the bounds.
     """
     number, uses = F.col("number"), F.col("uses")
-    counts = _filled_values(changes).groupBy(*FIELD, finite_number(F.col("text")).alias("number"))
+    counts = _filled_values(changes).groupBy(*FIELD, to_finite_number(F.col("text")).alias("number"))
     counts = materialize(counts.agg(F.count("*").alias("uses")), "number-counts")
     sizes = counts.groupBy(*FIELD).agg(
         F.sum(F.when(number.isNotNull(), uses)).alias("number_count"), F.sum(uses).alias("value_count")
@@ -87,38 +90,34 @@ def propose_ranges(
     )
 
 
-def _shape(text: Column) -> Column:
-    """``text`` with each digit as 9, each ASCII letter as A or a, and any other letter as L."""
+def _shape(code: Column) -> Column:
+    """``code`` with each digit and letter replaced by the key of its class in ``CHARACTER_CLASSES``."""
     characters = string.digits + string.ascii_uppercase + string.ascii_lowercase
-    kinds = F.translate(text, characters, "9" * 10 + "A" * 26 + "a" * 26)
-    return F.regexp_replace(kinds, r"[^\x00-\x7f]", "L")
+    ascii_kinds = F.translate(code, characters, "9" * 10 + "A" * 26 + "a" * 26)
+    return F.regexp_replace(ascii_kinds, r"[^\x00-\x7f]", "字")
 
 
 def _place_patterns(shapes: DataFrame, rare_percent: int) -> DataFrame:
     """For each place of each layout, the pattern of one character.
 
-    A letter that begins every value is kept as it is. Otherwise the place takes the kinds of
-    character that are not rare there. Digits are never kept: counters outgrow their leading zeros.
+    A letter that nearly all values have there, ahead of their first digit, is kept as it is.
+    Otherwise the place takes the classes of character that are not rare there. Digits are never
+    kept: counters outgrow their leading zeros.
     """
-    place, kind = F.col("place"), F.col("kind")
-    shared_prefix = F.left("lowest", place + 1) == F.left("highest", place + 1)
-    letter = F.when(shared_prefix & (kind != "9"), F.substring("lowest", place + 1, 1))
-    places = shapes.select("*", F.posexplode(F.split("shape", "")).alias("place", "kind"))
-    spot = [*FIELD, "layout", "place"]
-    kinds = places.groupBy(*spot, "kind").agg(
-        F.sum("value_count").alias("value_count"),
-        F.when((F.count(letter) == F.count("*")) & (F.min(letter) == F.max(letter)), F.min(letter)).alias("letter"),
-    )
-    kinds = kinds.withColumn("layout_count", F.sum("value_count").over(Window.partitionBy(*spot)))
-    classes = {"9": "0-9", "A": "A-Z", "a": "a-z", "L": r"\p{L}"}
-    members = F.create_map(*(F.lit(text) for pair in classes.items() for text in pair))[kind]
-    pattern = (
-        F.when(F.count(members) == 0, F.min(kind))
-        .when((F.count("*") == 1) & (F.count("letter") == 1), F.min("letter"))
-        .otherwise(sentence("[", F.array_join(F.sort_array(F.collect_list(members)), ""), "]"))
+    kind, letter, spot = F.col("kind"), F.col("letter"), [*FIELD, "layout", "place"]
+    seen = (
+        shapes.select("*", F.posexplode(F.split("shape", "")).alias("place", "kind"))
+        .groupBy(*spot, kind, F.substring("prefix", F.col("place") + 1, 1).alias("letter"))
+        .agg(F.sum("value_count").alias("letter_count"))
+        .withColumn("kind_count", F.sum("letter_count").over(Window.partitionBy(*spot, kind)))
+        .withColumn("layout_count", F.sum("letter_count").over(Window.partitionBy(*spot)))
     )
-    usual = kinds.where(_at_least("value_count", rare_percent, "layout_count"))
-    return usual.groupBy(*spot).agg(pattern.alias("pattern"))
+    fixed = F.when((letter != "") & _at_least("letter_count", 100 - rare_percent, "layout_count"), letter)
+    members = F.create_map(*(F.lit(text) for pair in CHARACTER_CLASSES.items() for text in pair))[kind]
+    separator = F.when(members.isNull(), kind)
+    any_of = sentence("[", F.array_join(F.sort_array(F.collect_set(members)), ""), "]")
+    usual = seen.where(_at_least("kind_count", rare_percent, "layout_count"))
+    return usual.groupBy(*spot).agg(F.coalesce(F.min(fixed), F.min(separator), any_of).alias("pattern"))
 
 
 def _with_repeats(patterns: Column) -> Column:
@@ -140,15 +139,18 @@ def propose_patterns(
     """A ``regex_pattern`` for each field whose values are nearly all codes in a few layouts.
 
     A layout is a code's length with the places of its separators. Values are reduced to counts per
-    shape in one pass, so the rest of the work does not grow with the feed. ``matched_count`` counts
-    the values of the shapes that the pattern accepts.
+    shape and leading letters in one pass, and everything else works on those. ``matched_count``
+    counts the values that the pattern accepts.
     """
-    code = F.when(matches(F.col("text"), CODE), F.col("text"))
-    codes = _filled_values(changes).select(*FIELD, code.alias("code"))
-    shapes = codes.groupBy(*FIELD, _shape(F.col("code")).alias("shape")).agg(
-        F.count("*").alias("value_count"), F.min("code").alias("lowest"), F.max("code").alias("highest")
+    code = F.col("code")
+    shapes = (
+        _filled_values(changes)
+        .select(*FIELD, F.when(matches(F.col("text"), CODE), F.col("text")).alias("code"))
+        .groupBy(*FIELD, _shape(code).alias("shape"), F.regexp_extract(code, "^[^0-9]*", 0).alias("prefix"))
+        .agg(F.count("*").alias("value_count"))
+        .withColumn("layout", F.regexp_replace("shape", r"[\p{L}9]", "x"))
     )
-    shapes = materialize(shapes.withColumn("layout", F.translate("shape", "9AaL", "xxxx")), "shapes")
+    shapes = materialize(shapes, "shapes")
     layouts = shapes.groupBy(*FIELD, "layout").agg(F.sum("value_count").alias("value_count"))
     common = _common(layouts, "layout", min_values, min_percent, cover_percent).select(*FIELD, "layout")
     usual = Lookup.measured(common, [*FIELD, "layout"]).attach(shapes, "shape", "inner")
@@ -160,8 +162,8 @@ def propose_patterns(
         .groupBy(*FIELD)
         .agg(F.array_join(F.sort_array(F.collect_list(_with_repeats(F.col("places")))), "|").alias("regex_pattern"))
     )
-    whole = sentence(r"\A(?:", F.col("regex_pattern"), r")\z")
-    accepted = F.regexp_like("lowest", whole) & F.regexp_like("highest", whole)
+    specimen = F.concat("prefix", F.substr("shape", F.length("prefix") + 1))
+    accepted = F.regexp_like(specimen, whole_value_pattern(F.col("regex_pattern")))
     tried = Lookup.measured(patterns, FIELD).attach(shapes, "shape", "inner")
     coverage = tried.groupBy(*FIELD, "regex_pattern").agg(
         F.sum("value_count").alias("value_count"),

@@ -9,10 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
-from feedgate.functions.numbers import is_finite, to_number
+from feedgate.functions.numbers import to_finite_number
 from feedgate.functions.text import quoted_name, trimmed, utf16_length
-from feedgate.operators.envelope import complete, field_names, field_values
-from feedgate.operators.incidents import FIELD
+from feedgate.operators.envelope import FIELD, complete, field_names, field_values
 
 _DIGEST_LENGTH = 64
 
@@ -22,11 +21,6 @@ def _short_key(text: Column) -> Column:
     return F.when(F.octet_length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
 
 
-def finite_number(text: Column) -> Column:
-    """``text`` as a double if it is a finite number, else null."""
-    return F.when(is_finite(to_number(text)), text.try_cast("double"))
-
-
 def table_census(changes: DataFrame, fields: DataFrame) -> DataFrame:
     """Every table that is declared in ``fields`` or seen in the feed, with its record counts."""
     opcodes = {"insert_count": "I", "update_count": "U", "delete_count": "D"}
@@ -79,7 +73,7 @@ def field_profile(changes: DataFrame) -> DataFrame:
         .select(*FIELD, trimmed(value).alias("text"), utf16_length(value).alias("length"))
         .groupBy(*FIELD, text)
         .agg(F.count("*").alias("uses"), F.min("length").alias("shortest"), F.max("length").alias("longest"))
-        .withColumn("number", finite_number(text))
+        .withColumn("number", to_finite_number(text))
     )
 
     def uses_where(condition: Column) -> Column:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.json_text import named_struct
 from feedgate.functions.text import is_filled, trimmed
-from feedgate.operators.envelope import complete, well_formed
-from feedgate.operators.incidents import FIELD, field_failures
+from feedgate.operators.envelope import FIELD, complete, well_formed
+from feedgate.operators.incidents import field_failures
 from feedgate.operators.person_profile import judge_people
 from feedgate.operators.rulebook import RuleBook
 from feedgate.operators.rules import RULE_TYPES, rule_errors

@@ -1,9 +1,8 @@
-"""Plain DuckDB SQL that states what a job returns, in a file named after the job."""
+"""Plain DuckDB SQL that states what some of the jobs return, for tests and for readers."""
 
 from importlib.resources import files
 
 
-def statements() -> dict[str, str]:
-    """The SQL by job name. It reads the tables of a data folder as views of the same names."""
-    found = (file for file in files(__name__).iterdir() if file.name.endswith(".sql"))
-    return dict(sorted((file.name.removesuffix(".sql"), file.read_text("utf-8")) for file in found))
+def statement(name: str) -> str:
+    """The SQL in ``<name>.sql``. It reads the tables of a data folder as views of the same names."""
+    return files(__name__).joinpath(f"{name}.sql").read_text("utf-8")

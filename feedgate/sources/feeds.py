@@ -67,7 +67,8 @@ class FileFeed(Feed):
         return self.start == "latest"
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        options = dict(self.options)
+        # By default Spark ignores a file that lands with a modification time a week behind the newest.
+        options = {"maxFileAge": "36500d", **self.options}
         if "maxFilesPerTrigger" not in options:
             options.setdefault("maxBytesPerTrigger", FILE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
         messages = spark.readStream.schema(MESSAGE_SCHEMA).options(**options).parquet(self._pattern(spark))

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedgate.operators import statistics
 from feedgate.operators.rulebook import RuleBook
 from feedgate.operators.verdicts import check_messages
+from feedgate.session import empty_frame
 from feedgate.sinks.batches import BatchTable
 from feedgate.sinks.upserts import UpsertTable
 from feedgate.sources.feeds import Feed
@@ -18,10 +19,8 @@ from feedgate.storage import SharedPath
 from feedgate.streaming.job import BatchwiseJob, CountingJob, FeedJob
 
 COUNTS_SCHEMA = "status string, message_count bigint"
-TASK_STATUS_SCHEMA = (
-    "task_id string, table_count bigint, processed_count bigint, valid_count bigint, invalid_count bigint, "
-    "last_received_at timestamp_ntz"
-)
+_TOTALS = "processed_count bigint, valid_count bigint, invalid_count bigint, last_received_at timestamp_ntz"
+TASK_STATUS_SCHEMA = f"task_id string, table_count bigint, {_TOTALS}"
 POSITIONS_SCHEMA = (
     "topic string, partition_no int, message_count bigint, first_offset bigint, last_offset bigint, "
     "null_keys bigint, value_bytes bigint"
@@ -82,8 +81,8 @@ class Fleet(CountingJob):
         self._tasks = self.spark.createDataFrame(tasks)
 
     def start(self, feed: Feed, interval: str | None = "1 second") -> StreamingQuery:
-        idle = self._status.read().limit(0).drop("table_count").withColumnRenamed("task_id", "topic")
-        self.store(idle, batch_id=-1)
+        """Report every task as idle if this is the first start, and read only the tasks' topics."""
+        self.store(empty_frame(self.spark, f"topic string, {_TOTALS}"), batch_id=-1)
         return super().start(replace(feed, topics=self._topics), interval)
 
     def transform(self, messages: DataFrame) -> DataFrame:

@@ -16,6 +16,23 @@ from tests.model import analysis_jobs, verdict_jobs
 
 MODELS = {name: model for name, model in (vars(verdict_jobs) | vars(analysis_jobs)).items() if name in JOBS}
 
+STATEMENTS = {
+    "compact_rejects": "compact_rejects",
+    "monitor_dashboard_job": "dashboard",
+    "dispute_backlog": "dispute_backlog",
+    "invalid_by_day": "invalid_by_day",
+    "invalid_by_error_type": "invalid_by_error_type",
+    "invalid_by_first_error": "invalid_by_first_error",
+    "invalid_by_opcode": "invalid_by_opcode",
+    "invalid_by_summary": "invalid_by_summary",
+    "invalid_total": "invalid_total",
+    "offset_gap_audit": "offset_gaps",
+    "results_sql": "person_rejects_and_disputes",
+    "recent_invalid": "recent_invalid",
+    "recent_quality_stats": "recent_quality_stats",
+    "top_invalid_tables": "top_invalid_tables",
+}
+
 # Columns whose exact content is open. Other tests cover them.
 OPEN_COLUMNS = {
     "reject_malformed": ["reason"],
@@ -31,12 +48,13 @@ def test_job_matches_the_model(spark, world, name):
     assert_same_rows(result, MODELS[name](world))
 
 
-@pytest.mark.parametrize("name", sql.statements())
+@pytest.mark.parametrize("name", STATEMENTS)
 def test_job_matches_its_sql(spark, world, name):
     with duckdb.connect() as database:
         for table in TABLE_SCHEMAS.keys() - {"valid_data"}:
             database.read_parquet(f"{world.data_dir}/{table}.parquet").create_view(table)
-        assert_same_rows(JOBS[name](spark, world.data_dir), database.sql(sql.statements()[name]).fetchall())
+        expected = database.sql(sql.statement(STATEMENTS[name])).fetchall()
+    assert_same_rows(JOBS[name](spark, world.data_dir), expected)
 
 
 def test_compacting_rejects_again_changes_nothing(spark, odd_dir):

@@ -1,5 +1,6 @@
 """Streaming jobs give the same results however the feed is cut, ordered, stopped and replayed."""
 
+import os
 import random
 from dataclasses import replace
 from datetime import timedelta
@@ -213,3 +214,13 @@ def test_many_small_tables_each_get_their_own_rows_and_leave_no_scratch(spark, f
     clean = Checker(folder, rules).run(FileFeed(landing)).outputs.clean
     assert_same_rows(clean.read_across("id bigint, n int"), [(n, n, table) for n, table in enumerate(tables * 2)])
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("small-targets-*"))
+
+
+def test_a_file_that_lands_with_an_old_date_is_still_read(folder, landing):
+    land(landing, [message(1, "new")])
+    ReadPositions(folder).run(FileFeed(landing))
+    earlier = set(landing.iterdir())
+    land(landing, [message(2, "restored")])
+    for file in set(landing.iterdir()) - earlier:
+        os.utime(file, (0, 0))
+    assert ReadPositions(folder).run(FileFeed(landing)).table.read().first().message_count == 2
