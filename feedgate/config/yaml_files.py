@@ -102,10 +102,12 @@ def _setting_entries(document: Mapping[str, Any]) -> Iterator[Entry]:
 _READERS = {"schemas": _schema_entries, "rules": _rule_entries, "app": _setting_entries}
 
 
-@lru_cache(maxsize=8192)
+# A running job reloads the folder on every edit, but parses only the files that changed.
+_document = lru_cache(maxsize=8192)(parse_document)
+
+
 def _entries(kind: str, path: str, text: str) -> tuple[Entry, ...]:
-    """One file's entries. A running job reloads the folder on every edit, but parses only what changed."""
-    document = parse_document(path, text)
+    document = _document(path, text)
     try:
         return tuple(_READERS[kind](document))
     except (AttributeError, KeyError, TypeError, ValueError) as error:
@@ -202,7 +204,7 @@ class ConfigFiles:
     def application(self) -> dict[str, Any]:
         """The ``app`` section of the application file."""
         files = self._sources()["app"]
-        return (parse_document(files[0], read_text(files[0])).get("app") or {}) if files else {}
+        return (_document(str(files[0]), read_text(files[0])).get("app") or {}) if files else {}
 
 
 # Characters that JSON leaves as they are, but that YAML forbids or reads as line breaks.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -9,6 +10,7 @@ from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import cache, cached_property
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -27,12 +29,15 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self._location}/{name}")
 
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
-    def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
+    def _path(self) -> JavaObject:
+        return self._java("org.apache.hadoop.fs.Path")(self._location)
 
     @cached_property
-    def _file_system(self):
+    def _file_system(self) -> JavaObject:
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     @property
@@ -61,12 +66,13 @@ class SharedPath:
 
     def stamp(self) -> str:
         """Text that changes whenever this file, or an entry of this folder, is saved, added or removed."""
-        arrays = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils")
-        return arrays.toString(self._file_system.listStatus(self._path))
+        entries = self._java("org.apache.commons.lang3.ArrayUtils").toString(self._file_system.listStatus(self._path))
+        return re.sub(r"access_time=\d+", "", entries)
 
     def read_bytes(self) -> bytes:
+        """This file's content. It crosses from the JVM as text, which is many times faster than a byte array."""
         with closing(self._file_system.open(self._path)) as stream:
-            return bytes(stream.readAllBytes())
+            return self._java("org.apache.commons.io.IOUtils").toString(stream, "ISO-8859-1").encode("latin-1")
 
     def write_bytes(self, content: bytes) -> None:
         """Create this file. It is an error if it exists."""
