@@ -7,10 +7,12 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedgate.config.connections import Connections, read_connections
 from feedgate.config.model import ConfigError
@@ -21,18 +23,33 @@ from feedgate.operators.encoding import SourceTable, as_landed, encode_snapshot
 from feedgate.operators.person_profile import PERSON_FIELDS
 from feedgate.operators.rehearsal import rehearsal_messages
 from feedgate.operators.reports import dashboard_sections
+from feedgate.operators.rulebook import RuleBook
+from feedgate.operators.statistics import source_topic_names
 from feedgate.plans.catalog import JOBS
 from feedgate.session import build_session, empty_frame
+from feedgate.sinks.jdbc import JdbcWarehouse
 from feedgate.sinks.topics import KafkaTopics
+from feedgate.sinks.warehouse import ParquetWarehouse
 from feedgate.sources.feeds import START_POSITIONS, Feed, FileFeed, KafkaFeed
 from feedgate.sources.results import ResultTables
 from feedgate.sources.tables import TABLE_SCHEMAS
-from feedgate.storage import SharedPath
+from feedgate.storage import SharedPath, new_folder, write_table
 from feedgate.streaming.checker import Checker, Outputs, configured_checker
+from feedgate.streaming.counts import Fleet, HourlyStats, RunningCounts, hourly_table
 from feedgate.streaming.fixed_checker import FixedChecker
+from feedgate.streaming.incidents import RejectAlerts, RejectBursts, RejectRepairs
 
 BUILT_IN_CHECKS = {"identity_number": identity_number_problem}
 
+MONITORS = {
+    "totals": RunningCounts,
+    "tasks": Fleet,
+    "hourly": HourlyStats,
+    "alerts": RejectAlerts,
+    "bursts": RejectBursts,
+    "repairs": RejectRepairs,
+}
+
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
@@ -86,16 +103,27 @@ def check(spark: SparkSession, args: argparse.Namespace) -> None:
     files = ConfigFiles(*(_path(spark, location) for location in (args.config_dir, args.schema, args.rules)))
     connections, folder = _connections(spark, args), SharedPath(spark, args.output)
     options = {"checks": BUILT_IN_CHECKS, "all_rules": args.all_rules, "use_templates": args.templates}
-    outputs = Outputs.under(folder, connections)
+    branches = {topic: F.expr(condition) for topic, condition in args.branch}
+    outputs = replace(Outputs.under(folder, connections), branches=branches)
     _follow(*configured_checker(files, _feed(args, connections), folder, args.topic, outputs, **options), args)
 
 
 def check_people(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the six built-in person checks to a feed."""
-    connections = _connections(spark, args)
+    connections, folder = _connections(spark, args), SharedPath(spark, args.output)
     fields = [field for field in PERSON_FIELDS if field not in args.skip]
     topics = KafkaTopics(connections.broker) if connections.broker else None
-    _follow(FixedChecker(SharedPath(spark, args.output), fields, topics), _feed(args, connections), args)
+    audit = JdbcWarehouse(spark, connections.quarantine) if connections.quarantine else None
+    _follow(FixedChecker(folder, fields, topics, audit), _feed(args, connections), args)
+
+
+def watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep counts, statistics or incidents of a feed current, under the rules in YAML files."""
+    config = replace(ConfigFiles(SharedPath(spark, args.config_dir)).load(), checks=BUILT_IN_CHECKS)
+    book, feed = RuleBook.compile(spark, config).snapshot(), _feed(args, _connections(spark, args))
+    job = MONITORS[args.monitor](SharedPath(spark, args.output) / args.monitor, book)
+    job.start(replace(feed, topics=feed.topics or source_topic_names(book)), args.follow).awaitTermination()
+    _show(job.result(), args)
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,9 +141,20 @@ def rehearse(spark: SparkSession, args: argparse.Namespace) -> None:
     _send(reduce(DataFrame.union, feeds), now, args)
 
 
+def _result_tables(spark: SparkSession, args: argparse.Namespace) -> ResultTables:
+    """The tables of a data folder, with all that the other commands wrote there or to the databases."""
+    folder = SharedPath(spark, args.data)
+    outputs = Outputs.under(folder, _connections(spark, args))
+    audit = ParquetWarehouse(folder / "audit")
+    results = ResultTables.in_folder(spark, args.data, outputs.clean, outputs.quarantine, audit)
+    if (folder / "hourly").exists():
+        results.tables["quality_stats"] = hourly_table(folder / "hourly").read()
+    return results
+
+
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the dashboard of stored rejects and statistics."""
-    stored = ResultTables.in_folder(spark, args.data).tables
+    stored = _result_tables(spark, args).tables
     inputs = (stored.get(name, empty_frame(spark, TABLE_SCHEMAS[name])) for name in ("invalid_data", "quality_stats"))
     sections = dashboard_sections(*inputs)
     if unknown := set(args.section) - sections.keys():
@@ -126,8 +165,7 @@ def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run SQL over the stored result tables, or list them."""
-    outputs = Outputs.under(SharedPath(spark, args.data), _connections(spark, args))
-    results = ResultTables.in_folder(spark, args.data, outputs.clean, outputs.quarantine)
+    results = _result_tables(spark, args)
     if args.text:
         _show(results.sql(args.text), args)
     else:
@@ -136,11 +174,13 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made job on a data folder."""
-    result = JOBS[args.job](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
+    job = JOBS[args.job]
+    if not args.output:
+        _show(job(spark, args.data), args)
+    elif "output" in inspect.signature(job).parameters:
+        _show(job(spark, args.data, output=args.output), args)
     else:
-        _show(result, args)
+        _show(write_table(job(spark, args.data), new_folder(spark, args.output, args.job)), args)
 
 
 def _job_list() -> str:
@@ -157,7 +197,7 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(command=command)
         return own
 
-    configured, fixed, publisher, rehearsal = map(add, (check, check_people, publish, rehearse))
+    configured, fixed, watcher, publisher, rehearsal = map(add, (check, check_people, watch, publish, rehearse))
     board, query = add(dashboard), add(sql)
     runner = add(run, epilog=_job_list(), formatter_class=argparse.RawDescriptionHelpFormatter)
 
@@ -166,6 +206,16 @@ def _parser() -> argparse.ArgumentParser:
     configured.add_argument("-r", "--rules", help="rule file or folder to use instead")
     configured.add_argument("--all-rules", action="store_true", help="apply every enabled rule on a field")
     configured.add_argument("--templates", action="store_true", help="word errors with the rules' own messages")
+    configured.add_argument(
+        "--branch",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TOPIC", "CONDITION"),
+        help="also publish the verdicts that meet a SQL condition to this topic",
+    )
+    watcher.add_argument("monitor", choices=MONITORS, help="what to keep, in a subfolder of this name")
+    watcher.add_argument("-c", "--config-dir", required=True, help="the checker's configuration folder")
     fixed.add_argument("--skip", nargs="+", default=(), choices=PERSON_FIELDS, help="checks to switch off")
     publisher.add_argument("table", help="the Parquet table")
     publisher.add_argument("--name", required=True, help="the table's name in the messages")
@@ -178,9 +228,9 @@ def _parser() -> argparse.ArgumentParser:
     board.add_argument("--section", nargs="+", default=(), help="show only these sections")
     query.add_argument("text", nargs="?", help="Spark SQL; leave out to list the tables")
     runner.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs below")
-    runner.add_argument("-o", "--output", help="write the result to this new Parquet folder")
+    runner.add_argument("-o", "--output", help="folder for the job's outputs, or for its result if it writes none")
 
-    for own in (configured, fixed):
+    for own in (configured, fixed, watcher):
         own.add_argument("--feed", help="landed Parquet messages to read instead of a broker")
         own.add_argument("-t", "--topic", help="read only this topic")
         own.add_argument("--start", choices=START_POSITIONS, default="earliest", help="where a new job begins")
@@ -188,11 +238,11 @@ def _parser() -> argparse.ArgumentParser:
         own.add_argument("-o", "--output", required=True, help="folder for outputs and saved progress")
     for own in (publisher, rehearsal):
         own.add_argument("-o", "--output", help="land the messages in this new folder instead of sending them")
-    for own in (configured, fixed, publisher, rehearsal, query):
+    for own in (configured, fixed, watcher, publisher, rehearsal, board, query):
         own.add_argument("--connections", help="YAML file that names the broker and the databases")
     for own in (board, query, runner):
         own.add_argument("--data", required=True, help="folder of Parquet tables")
-    for own in (configured, fixed, board, query, runner):
+    for own in (configured, fixed, watcher, board, query, runner):
         own.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
     return parser
 
@@ -203,7 +253,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         args.command(SparkSession.getActiveSession() or build_session(), args)
-    except ConfigError as error:
+    except (ConfigError, FileExistsError) as error:
         print(f"feedgate: {error}", file=sys.stderr)
         return 2
     return 0

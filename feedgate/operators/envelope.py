@@ -38,17 +38,21 @@ ROW = ("table_name", "row_key")
 FIELD = ("table_name", "field_name")
 CHANGE_ORDER = ("changed_at", "msg_id")
 
-_IMAGES = ", ".join(f"{name} map<string, struct<value string>>" for name in AFTER_IMAGE + BEFORE_IMAGE)
-_RECORD = ", ".join(f"`{name}` string" for name in METADATA.values()) + f", allfields struct<{_IMAGES}>"
 
+def _envelope_schema(values: bool) -> str:
+    cell = "struct<value string>" if values else "struct<>"
+    images = ", ".join(f"{name} map<string, {cell}>" for name in AFTER_IMAGE + BEFORE_IMAGE)
+    metadata = ", ".join(f"`{name}` string" for name in METADATA.values())
+    return f"data array<struct<{metadata}, allfields struct<{images}>>>"
 
-def _image(record: Column, spellings: tuple[str, ...]) -> Column:
+
+def _image(record: Column, spellings: tuple[str, ...], values: bool) -> Column:
     cells = F.coalesce(*(record["allfields"][name] for name in spellings))
-    return F.transform_values(cells, lambda _, cell: cell["value"])
+    return F.transform_values(cells, lambda _, cell: cell["value"] if values else F.lit(None).cast("string"))
 
 
 @cache
-def _records(every_record: bool) -> Column:
+def _records(every_record: bool, values: bool) -> Column:
     """A generator of each message's records. Being one, it is evaluated once whatever filters follow."""
 
     def records_of(parsed: Column) -> Column:
@@ -63,13 +67,13 @@ def _records(every_record: bool) -> Column:
                 "malformed": F.when(record.isNull(), fault),
             }
             metadata = {column: record[member] for column, member in METADATA.items()}
-            images = {"after": _image(record, AFTER_IMAGE), "before": _image(record, BEFORE_IMAGE)}
+            images = {"after": _image(record, AFTER_IMAGE, values), "before": _image(record, BEFORE_IMAGE, values)}
             return named_struct(about | metadata | images)
 
         wanted = data if every_record else F.array(F.get(data, 0))
         return F.transform(F.when(readable, wanted).otherwise(F.array(F.lit(None))), flat)
 
-    return F.inline(using(parse_strictly(F.col("msg_value"), f"data array<struct<{_RECORD}>>"), records_of))
+    return F.inline(using(parse_strictly(F.col("msg_value"), _envelope_schema(values)), records_of))
 
 
 @cache
@@ -83,7 +87,7 @@ def _derived_columns() -> dict[str, Column]:
     }
 
 
-def decode(messages: DataFrame, every_record: bool = False) -> DataFrame:
+def decode(messages: DataFrame, every_record: bool = False, values: bool = True) -> DataFrame:
     """Parse ``msg_value`` once and add the columns of its first record. No message is dropped.
 
     Beside the ``METADATA`` columns these are:
@@ -98,8 +102,9 @@ def decode(messages: DataFrame, every_record: bool = False) -> DataFrame:
     * ``record_no`` and ``record_count``: the record's place from 0, and how many the message has.
 
     With ``every_record`` there is a row for each record of a message, not only for the first.
+    Without ``values`` all fields read as null, which is faster for jobs that only need metadata or names.
     """
-    return messages.select("*", _records(every_record)).withColumns(_derived_columns())
+    return messages.select("*", _records(every_record, values)).withColumns(_derived_columns())
 
 
 def decode_table(messages: DataFrame, table: str) -> DataFrame:
@@ -139,8 +144,14 @@ def field_names(image: Column | str) -> Column:
 
 def field_values(changes: DataFrame, *keep: str) -> DataFrame:
     """A row of ``field_name`` and ``field_value`` per field of each after image, beside the ``keep`` columns."""
-    fields = changes.select(*keep, "after", F.explode(field_names("after")).alias("field_name"))
-    return fields.withColumn("field_value", F.col("after")[F.col("field_name")]).drop("after")
+    repeats = F.size(field_names("after")) < F.size("after")
+    is_first = F.array_position(F.map_keys("after"), F.col("field_name")) == F.col("place") + 1
+    return (
+        changes.select(*keep, "after", repeats.alias("repeats"))
+        .select("*", F.posexplode("after").alias("place", "field_name", "field_value"))
+        .where(~F.col("repeats") | is_first)
+        .drop("after", "repeats", "place")
+    )
 
 
 def record_json() -> Column:

@@ -1,5 +1,6 @@
 """Ready-made jobs over a folder of Parquet tables.
 
-Every job is a function of ``(spark, data_dir)`` that returns a DataFrame. Jobs that write put their
-outputs in a new folder under ``spark.checkpoint.dir`` and return what they read back from there.
+Every job is a function of ``(spark, data_dir)`` that returns a DataFrame. Jobs that write return
+what they read back. They write to ``output``, or else to a new folder under ``spark.checkpoint.dir``.
+A streaming job that is given the same ``output`` again resumes; any other job needs a new one.
 """

@@ -15,7 +15,7 @@ from feedgate.sources.tables import PERSON_CHANGE_SCHEMA
 
 def decode_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first record of each well-formed message: its metadata as written and the sizes of its images."""
-    return well_formed(load_changes(spark, data_dir)).select(
+    return well_formed(load_changes(spark, data_dir, values=False)).select(
         "msg_id",
         F.col("msg_key").alias("record_key"),
         "database_name",
@@ -35,7 +35,7 @@ def decode_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unreadable and empty messages as rejects that keep their raw text, so that none stops a job."""
     stage = F.col("malformed")
-    malformed = load_changes(spark, data_dir).where(stage.isNotNull())
+    malformed = load_changes(spark, data_dir, values=False).where(stage.isNotNull())
     return malformed.select(
         "msg_id",
         stage.alias("stage"),
@@ -49,7 +49,7 @@ def reject_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three checks of a record that come before any field rule: metadata, source and structure."""
-    changes = well_formed(load_changes(spark, data_dir))
+    changes = well_formed(load_changes(spark, data_dir, values=False))
     return changes.select("msg_id", "table_name", "metadata_ok", source_ok().alias("source_ok"), "structure_ok")
 
 

@@ -22,7 +22,7 @@ from feedgate.sinks.topics import FolderTopics
 from feedgate.sinks.warehouse import ParquetWarehouse
 from feedgate.sources.feeds import KafkaFeed
 from feedgate.sources.tables import ORDERS_SCHEMA, PERSON_CHANGE_SCHEMA
-from feedgate.storage import SharedPath, local_scratch, work_folder
+from feedgate.storage import SharedPath, job_folder, local_scratch, new_folder
 from feedgate.streaming.checker import Checker, Outputs, create_tables
 from feedgate.streaming.single_table import SingleTableChecker, TableLoader
 
@@ -38,25 +38,25 @@ def deliveries(checker: Checker) -> DataFrame:
     return published.union(stored.select("id", F.lit("table"), "target"))
 
 
-def configurable_checker_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def configurable_checker_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the main job on the feed as a stream, and list every topic and table that each message reached."""
-    checker = Checker(work_folder(spark, "checker"), load_full_book(spark, data_dir)).run(load_feed(data_dir))
+    checker = Checker(job_folder(spark, output, "checker"), load_full_book(spark, data_dir)).run(load_feed(data_dir))
     return deliveries(checker).join(checker.verdicts.read().select("msg_id", "table_name", "stage"), "msg_id")
 
 
-def single_table_checker_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def single_table_checker_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check only the people table's changes on the mixed feed, while still reporting unreadable messages."""
     book = load_book(spark, data_dir, "rules")
-    job = SingleTableChecker(work_folder(spark, "single-table"), book, "baseinfo", PERSON_CHANGE_SCHEMA)
+    job = SingleTableChecker(job_folder(spark, output, "single-table"), book, "baseinfo", PERSON_CHANGE_SCHEMA)
     job.run(load_feed(data_dir))
     invalid = job.invalid.read().select("id", F.lit("invalid"), "table_name", "stage", "error_fields")
     valid = job.valid.read().select("id", *map(F.lit, ("valid", job.table.name, "ok", None)))
     return invalid.union(valid).toDF("msg_id", "target", "table_name", "stage", "error_fields")
 
 
-def unchecked_table_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def unchecked_table_load_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Log the changes of orders into a typed table with field rules off; what does not fit is quarantined."""
-    loader = TableLoader(work_folder(spark, "order-load"), "orderinfo", ORDERS_SCHEMA).run(load_feed(data_dir))
+    loader = TableLoader(job_folder(spark, output, "order-load"), "orderinfo", ORDERS_SCHEMA).run(load_feed(data_dir))
     loaded = loader.warehouse.read(loader.table)
     return loaded.select(F.col("id").alias("msg_id"), "opcode", *as_struct(ORDERS_SCHEMA).names)
 
@@ -67,9 +67,9 @@ def _published(topics: FolderTopics, members: str) -> DataFrame:
     return messages.withColumnsRenamed({name: f"out_{name}" for name in ("topic", "key", "value")})
 
 
-def topic_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_sinks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish every verdict as JSON to its table's valid or invalid topic, under the message's own key."""
-    topics = FolderTopics(work_folder(spark, "topics"))
+    topics = FolderTopics(new_folder(spark, output, "topics"))
     topics.append(topic_messages(load_verdicts(spark, data_dir), out_topic()), batch_id=0)
     members = "message string, ruleDescription string, validationSummary struct<errorDetails string>"
     return _published(topics, members).select(
@@ -84,14 +84,18 @@ def topic_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_by_opcode(
-    spark: SparkSession, data_dir: str, condition: Column | str = "opcode = 'D'", topic: str = DELETE_TOPIC
+    spark: SparkSession,
+    data_dir: str,
+    condition: Column | str = "opcode = 'D'",
+    topic: str = DELETE_TOPIC,
+    output: str | None = None,
 ) -> DataFrame:
     """Publish the verdicts that meet a condition to a topic of their own; by default all deletes, valid or not.
 
     A running checker does the same beside its other outputs through ``Outputs.branches``.
     """
     chosen = load_verdicts(spark, data_dir).where(condition)
-    topics = FolderTopics(work_folder(spark, "topics"))
+    topics = FolderTopics(new_folder(spark, output, "topics"))
     topics.append(topic_messages(chosen, F.lit(topic)), batch_id=0)
     return _published(topics, "tableName string, message string, success boolean").select(
         "msg_id",
@@ -103,16 +107,29 @@ def route_by_opcode(
     )
 
 
-def auto_create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the clean and quarantine tables that the settings ask for, and describe their columns."""
-    warehouse = ParquetWarehouse(work_folder(spark, "tables"))
-    create_tables(load_book(spark, data_dir, "settings", "fields"), Outputs(clean=warehouse, quarantine=warehouse))
+def auto_create_tables(
+    spark: SparkSession, data_dir: str, business_only: bool = False, output: str | None = None
+) -> DataFrame:
+    """Create the missing clean and quarantine tables that the settings ask for, and describe all tables.
+
+    With ``business_only`` each source table instead gets one table of just its declared columns and key.
+    """
+    book = load_book(spark, data_dir, "settings", "fields")
+    warehouse = ParquetWarehouse(job_folder(spark, output, "tables"))
+    if business_only:
+        for table in stored_tables(book):
+            if table.auto_create:
+                warehouse.ensure(table.name, table.business_layout)
+    else:
+        create_tables(book, Outputs(clean=warehouse, quarantine=warehouse))
     return warehouse.describe()
 
 
-def _store_in_tables(spark: SparkSession, data_dir: str, clean: bool) -> tuple[Outputs, list[StoredTable]]:
+def _store_in_tables(
+    spark: SparkSession, data_dir: str, output: str | None, clean: bool
+) -> tuple[Outputs, list[StoredTable]]:
     """Run the checker with only its table outputs on, and with the ``clean`` ones only if asked."""
-    folder, book = work_folder(spark, "tables"), load_full_book(spark, data_dir)
+    folder, book = job_folder(spark, output, "tables"), load_full_book(spark, data_dir)
     outputs = Outputs(
         clean=ParquetWarehouse(folder / "clean") if clean else None, quarantine=ParquetWarehouse(folder / "quarantine")
     )
@@ -120,18 +137,18 @@ def _store_in_tables(spark: SparkSession, data_dir: str, clean: bool) -> tuple[O
     return outputs, [table for table in stored_tables(book) if table.is_written]
 
 
-def valid_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_table_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append passing changes to a typed table per source table, and count what each column then holds."""
-    outputs, tables = _store_in_tables(spark, data_dir, clean=True)
+    outputs, tables = _store_in_tables(spark, data_dir, output, clean=True)
     for table in tables:
         outputs.clean.ensure(table.name, table.clean_layout)
     stored = {table.name: outputs.clean.read(table.name) for table in tables}
     return column_counts(stored, outputs.clean.describe(list(stored)))
 
 
-def quarantine_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_table_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append rejects to a quarantine per source table, and list the disputes with their filled fields."""
-    outputs, tables = _store_in_tables(spark, data_dir, clean=False)
+    outputs, tables = _store_in_tables(spark, data_dir, output, clean=False)
     existing = set(outputs.quarantine.names())
 
     def disputes(table: StoredTable) -> DataFrame:
@@ -153,7 +170,7 @@ def _connections(spark: SparkSession) -> Connections:
     return Connections(clean=clean, quarantine=quarantine)
 
 
-def broker_to_database_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def broker_to_database_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the checker from a broker into one database for clean rows and one for quarantined rows.
 
     ``spark.feedgate.connectionFile`` names the connection file. Without a broker the landed feed
@@ -161,7 +178,7 @@ def broker_to_database_job(spark: SparkSession, data_dir: str) -> DataFrame:
     only that process can see. The result counts the rows of each table.
     """
     connections, book = _connections(spark), load_full_book(spark, data_dir)
-    folder = work_folder(spark, "database-checker")
+    folder = job_folder(spark, output, "database-checker")
     outputs = Outputs.under(folder, connections)
     feed = KafkaFeed(connections.broker, topics=source_topic_names(book)) if connections.broker else load_feed(data_dir)
     Checker(folder, book, outputs).run(feed)

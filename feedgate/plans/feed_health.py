@@ -7,13 +7,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgate.functions.times import millis_between, moment
+from feedgate.functions.times import moment
 from feedgate.operators import changelog, estimates, statistics
 from feedgate.operators.risk import RiskModel, train_risk_model
 from feedgate.operators.verdicts import rule_checked
 from feedgate.plans.inputs import load_book, load_changes, load_feed, load_verdicts
 from feedgate.sources.tables import read_table
-from feedgate.storage import work_folder
+from feedgate.storage import job_folder, new_folder
 from feedgate.streaming.counts import Fleet, HourlyStats, RunningCounts
 from feedgate.streaming.incidents import RejectAlerts, RejectBursts, RejectRepairs
 from feedgate.streaming.resends import ResendFilter
@@ -24,15 +24,15 @@ def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.run_totals(load_verdicts(spark, data_dir), "topic")
 
 
-def stream_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The all-time counts of valid and invalid messages once the stream has been read to its end."""
-    job = RunningCounts(work_folder(spark, "running-counts"), load_book(spark, data_dir))
-    return job.run(load_feed(data_dir)).counts.read_latest()
+    job = RunningCounts(job_folder(spark, output, "running-counts"), load_book(spark, data_dir))
+    return job.run(load_feed(data_dir)).result()
 
 
-def checker_fleet_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def checker_fleet_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run a checking task for every configured topic, and return each task's totals from the status table."""
-    return Fleet(work_folder(spark, "fleet"), load_book(spark, data_dir)).run(load_feed(data_dir)).status()
+    return Fleet(job_folder(spark, output, "fleet"), load_book(spark, data_dir)).run(load_feed(data_dir)).result()
 
 
 def _hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,11 +44,11 @@ def quality_stats_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return _hourly(spark, data_dir).drop("id", "created_time", "updated_time")
 
 
-def quality_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_stats_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A copy of the stored hourly statistics, kept current from the feed as a stream."""
     stored = read_table(spark, data_dir, "quality_stats")
-    job = HourlyStats(work_folder(spark, "hourly-stats"), load_book(spark, data_dir), stored)
-    return job.run(load_feed(data_dir)).table.read().drop("id")
+    job = HourlyStats(job_folder(spark, output, "hourly-stats"), load_book(spark, data_dir), stored)
+    return job.run(load_feed(data_dir)).result().drop("id")
 
 
 def reject_rate_anomalies(spark: SparkSession, data_dir: str, learn_before: date = date(2025, 3, 3)) -> DataFrame:
@@ -57,38 +57,39 @@ def reject_rate_anomalies(spark: SparkSession, data_dir: str, learn_before: date
     return statistics.rate_anomalies(_hourly(spark, data_dir), rates)
 
 
-def reject_risk_model(spark: SparkSession, data_dir: str, learn_before: datetime = datetime(2025, 3, 8)) -> DataFrame:
+def reject_risk_model(
+    spark: SparkSession, data_dir: str, learn_before: datetime = datetime(2025, 3, 8), output: str | None = None
+) -> DataFrame:
     """Learn from earlier verdicts which sources send bad rows, save the model, and score the later changes."""
-    verdicts, folder = rule_checked(load_verdicts(spark, data_dir)), work_folder(spark, "risk-model")
+    verdicts, folder = rule_checked(load_verdicts(spark, data_dir)), new_folder(spark, output, "risk-model")
     is_past = F.col("received_at") < moment(learn_before)
     train_risk_model(verdicts.where(is_past), folder)
     scored = RiskModel.load(folder).score(verdicts.where(~is_past))
     return scored.select("msg_id", (~F.col("success")).alias("rejected"), "risk")
 
 
-def stream_reject_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reject_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each topic's rejects over six-hour windows that start every hour, flagged where the rate is high."""
-    job = RejectAlerts(work_folder(spark, "alerts"), load_book(spark, data_dir))
-    return job.run(load_feed(data_dir)).windows.read()
+    job = RejectAlerts(job_folder(spark, output, "alerts"), load_book(spark, data_dir))
+    return job.run(load_feed(data_dir)).result()
 
 
-def stream_reject_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reject_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rule failures on each field grouped into bursts, so that one bad release shows as one incident."""
-    job = RejectBursts(work_folder(spark, "bursts"), load_book(spark, data_dir))
-    return job.run(load_feed(data_dir)).bursts.read()
+    job = RejectBursts(job_folder(spark, output, "bursts"), load_book(spark, data_dir))
+    return job.run(load_feed(data_dir)).result()
 
 
-def stream_reject_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reject_repairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each rejected change with the valid change that repaired its row within a day, and how long that took."""
-    job = RejectRepairs(work_folder(spark, "repairs"), load_book(spark, data_dir)).run(load_feed(data_dir))
-    wait = millis_between(F.col("received_at"), F.col("repaired_at"))
-    return job.repairs.read().select("msg_id", "table_name", "row_key", "repair_msg_id", wait.alias("wait_ms"))
+    job = RejectRepairs(job_folder(spark, output, "repairs"), load_book(spark, data_dir))
+    return job.run(load_feed(data_dir)).result()
 
 
-def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_resends(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The feed without producer resends, so that each change is passed on once."""
-    job = ResendFilter(work_folder(spark, "resends")).run(load_feed(data_dir))
-    return job.cleaned.read().select("topic", "msg_key", "msg_value", "msg_id")
+    job = ResendFilter(job_folder(spark, output, "resends")).run(load_feed(data_dir))
+    return job.result().select("topic", "msg_key", "msg_value", "msg_id")
 
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,7 @@ def approx_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each source database's changes arrive: exact counts and maximum, estimated percentiles."""
-    return estimates.arrival_lag(load_changes(spark, data_dir))
+    return estimates.arrival_lag(load_changes(spark, data_dir, values=False))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:

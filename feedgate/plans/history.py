@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedgate.operators import changelog, identity
 from feedgate.plans.inputs import load_book, load_changes, load_feed, load_messages, load_verdicts
 from feedgate.sources.tables import read_table
-from feedgate.storage import materialize, work_folder
+from feedgate.storage import job_folder, new_folder, write_table
 from feedgate.streaming.mirror import TableMirror
 
 
@@ -16,25 +16,26 @@ def latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog.latest_state(load_changes(spark, data_dir))
 
 
-def snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the valid changes of people into a copy of their table in one step; rejects are quarantined."""
     people = read_table(spark, data_dir, "baseinfo")
-    mirror = TableMirror(work_folder(spark, "people"), load_book(spark, data_dir), "baseinfo", "idcard", people)
+    mirror = TableMirror(new_folder(spark, output, "people"), load_book(spark, data_dir), "baseinfo", "idcard", people)
     mirror.process(load_messages(spark, data_dir), batch_id=0)
-    return mirror.rows()
+    return mirror.result()
 
 
-def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A copy of the orders table kept current from the stream, even when changes come late or out of order."""
     orders = read_table(spark, data_dir, "orderinfo").distinct()
-    mirror = TableMirror(work_folder(spark, "orders"), load_book(spark, data_dir), "orderinfo", "orderid", orders)
-    return mirror.run(load_feed(data_dir)).rows()
+    folder = job_folder(spark, output, "orders")
+    mirror = TableMirror(folder, load_book(spark, data_dir), "orderinfo", "orderid", orders)
+    return mirror.run(load_feed(data_dir)).result()
 
 
-def row_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every accepted version of every source row with its values, and return the periods of validity."""
-    history = materialize(changelog.version_history(load_verdicts(spark, data_dir)), "row-history")
-    return history.drop("field_values")
+    history = changelog.version_history(load_verdicts(spark, data_dir))
+    return write_table(history, new_folder(spark, output, "row-history")).drop("field_values")
 
 
 def changed_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,9 +26,9 @@ def load_feed(data_dir: str) -> FileFeed:
     return FileFeed(table_path(data_dir, "cdc_messages"))
 
 
-def load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message, decoded."""
-    return decode(load_messages(spark, data_dir))
+def load_changes(spark: SparkSession, data_dir: str, values: bool = True) -> DataFrame:
+    """Every message, decoded with or without its field ``values``."""
+    return decode(load_messages(spark, data_dir), values=values)
 
 
 def load_config(spark: SparkSession, data_dir: str, *parts: str, **options: Any) -> CheckerConfig:

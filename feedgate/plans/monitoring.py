@@ -10,7 +10,7 @@ from feedgate.operators.verdicts import judge
 from feedgate.plans.inputs import load_book, load_messages
 from feedgate.sources.results import ResultTables
 from feedgate.sources.tables import read_table
-from feedgate.storage import materialize
+from feedgate.storage import new_folder, write_table
 
 PERSON_REJECTS_QUESTION = """
     SELECT idcard,
@@ -90,16 +90,18 @@ def reject_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sample_by_failure(_rejects(spark, data_dir))
 
 
-def compact_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the stored rejects to a new table without the copies that replays left behind."""
-    compacted = materialize(reports.without_replays(_rejects(spark, data_dir)), "compacted-rejects")
+    kept = reports.without_replays(_rejects(spark, data_dir))
+    compacted = write_table(kept, new_folder(spark, output, "compacted-rejects"))
     return compacted.select("id", "record_key", "table_name", "log_timestamp", "copy_count", "last_logged_at")
 
 
-def settle_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
+def settle_disputes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a copy of the people quarantine in which a later valid change closes a person's open disputes."""
     verdicts = judge(decode_table(load_messages(spark, data_dir), "baseinfo"), load_book(spark, data_dir))
-    updated = materialize(disputes.settle(read_table(spark, data_dir, "e_baseinfo"), verdicts, "idcard"), "disputes")
+    settled = disputes.settle(read_table(spark, data_dir, "e_baseinfo"), verdicts, "idcard")
+    updated = write_table(settled, new_folder(spark, output, "disputes"))
     return updated.select("id", "idcard", "state", "dispute_settlement_time", "settled_by")
 
 

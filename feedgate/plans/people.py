@@ -13,7 +13,7 @@ from feedgate.plans.inputs import load_feed, load_messages
 from feedgate.sinks.batches import BatchTable
 from feedgate.sinks.reject_log import RejectLog
 from feedgate.sources.tables import INVALID_AUDIT_SCHEMA, VALID_AUDIT_SCHEMA
-from feedgate.storage import work_folder
+from feedgate.storage import job_folder, new_folder
 from feedgate.streaming.fixed_checker import FixedChecker
 
 
@@ -45,25 +45,25 @@ def fixed_verdict_json(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def valid_audit_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_audit_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store passing changes in one audit table, with metadata, nine business columns and the raw message."""
     valid, _ = split_verdicts(_verdicts(spark, data_dir))
-    table = BatchTable(work_folder(spark, "valid-data"), VALID_AUDIT_SCHEMA)
+    table = BatchTable(new_folder(spark, output, "valid-data"), VALID_AUDIT_SCHEMA)
     table.append(audit_rows(valid, with_reasons=False), batch_id=0)
     return table.read()
 
 
-def invalid_audit_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def invalid_audit_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store rejects, with their reasons and raw message, in the audit table that the reports read."""
     _, invalid = split_verdicts(_verdicts(spark, data_dir))
-    table = BatchTable(work_folder(spark, "invalid-data"), INVALID_AUDIT_SCHEMA)
+    table = BatchTable(new_folder(spark, output, "invalid-data"), INVALID_AUDIT_SCHEMA)
     table.append(audit_rows(invalid, with_reasons=True), batch_id=0)
     return table.read()
 
 
-def reject_log_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_log_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write rejects to JSON log files, one set per day, and read the entries back."""
-    log = RejectLog(work_folder(spark, "reject-log"))
+    log = RejectLog(new_folder(spark, output, "reject-log"))
     log.append(_verdicts(spark, data_dir), batch_id=0)
     return log.read().select(
         F.col("msgId").alias("msg_id"),
@@ -75,18 +75,18 @@ def reject_log_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fixed_checker_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def fixed_checker_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the fixed checker on the feed as a stream, and list what reached each of its five outputs."""
-    job = FixedChecker(work_folder(spark, "fixed-checker"), valid_topic="valid_topic", invalid_topic="invalid_topic")
-    job.run(load_feed(data_dir))
+    folder = job_folder(spark, output, "fixed-checker")
+    job = FixedChecker(folder, valid_topic="valid_topic", invalid_topic="invalid_topic").run(load_feed(data_dir))
     record_schema = "struct<tablename string, opcode string>"
     published = job.topics.read().select(
         "*", F.from_json("value", f"record {record_schema}")["record"].alias("record")
     )
     logged = job.reject_log.read().withColumn("record", F.from_json("record", record_schema))
     deliveries = [
-        job.valid_data.read().select("id", F.lit("valid_data"), "record_key", "table_name", "opcode"),
-        job.invalid_data.read().select("id", F.lit("invalid_data"), "record_key", "table_name", "opcode"),
+        job.audit.read("valid_data").select("id", F.lit("valid_data"), "record_key", "table_name", "opcode"),
+        job.audit.read("invalid_data").select("id", F.lit("invalid_data"), "record_key", "table_name", "opcode"),
         published.select("msg_id", "topic", "key", "record.*"),
         logged.select("msgId", F.lit("reject_log"), "recordKey", "record.*"),
     ]

@@ -14,7 +14,7 @@ from feedgate.operators.person_profile import SEXES
 from feedgate.operators.synthetic import ColumnSpec, Fault
 from feedgate.sinks.topics import FolderTopics
 from feedgate.sources.tables import read_table
-from feedgate.storage import work_folder
+from feedgate.storage import new_folder
 
 FEED_START = datetime(2025, 3, 3)
 SEED = 20250303
@@ -52,13 +52,15 @@ ORDER_UPDATES = {
 }
 
 
-def publish_tables_job(spark: SparkSession, data_dir: str, taken_at: datetime = FEED_START) -> DataFrame:
+def publish_tables_job(
+    spark: SparkSession, data_dir: str, taken_at: datetime = FEED_START, output: str | None = None
+) -> DataFrame:
     """Publish people and orders as insert messages, a topic per table, and decode what was published."""
     people = encode_snapshot(read_table(spark, data_dir, "baseinfo"), SourceTable("baseinfo", "idcard"), taken_at)
     orders = encode_snapshot(
         read_table(spark, data_dir, "orderinfo").distinct(), SourceTable("orderinfo", "orderid"), taken_at
     )
-    topics = FolderTopics(work_folder(spark, "initial-load"))
+    topics = FolderTopics(new_folder(spark, output, "initial-load"))
     topics.append(people.union(orders), batch_id=0)
     return decode(topics.read().withColumnRenamed("value", "msg_value")).select(
         "table_name",

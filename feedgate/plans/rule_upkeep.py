@@ -9,17 +9,19 @@ from feedgate.config.yaml_files import write_config
 from feedgate.operators import estimates, learning, profiling, rule_reports
 from feedgate.plans.inputs import load_book, load_changes, load_verdicts
 from feedgate.sources.tables import read_table
-from feedgate.storage import materialize, work_folder
+from feedgate.storage import materialize, new_folder
 
 
 def table_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every known table, declared or first seen in the feed, with its record counts."""
-    return profiling.table_census(load_changes(spark, data_dir), read_table(spark, data_dir, "table_fields"))
+    changes = load_changes(spark, data_dir, values=False)
+    return profiling.table_census(changes, read_table(spark, data_dir, "table_fields"))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fields that would be dropped on load because nobody declared them, and columns that never arrive."""
-    return profiling.schema_drift(load_changes(spark, data_dir), read_table(spark, data_dir, "table_fields"))
+    changes = load_changes(spark, data_dir, values=False)
+    return profiling.schema_drift(changes, read_table(spark, data_dir, "table_fields"))
 
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,23 +60,23 @@ def checker_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_reports.checker_disagreements(load_changes(spark, data_dir), load_book(spark, data_dir))
 
 
-def _written_as_rules(proposals: DataFrame, rule_type: str) -> DataFrame:
+def _written_as_rules(proposals: DataFrame, rule_type: str, output: str | None) -> DataFrame:
     stored = materialize(proposals, "proposals")
     config = CheckerConfig(rules=learning.as_disabled_rules(stored, rule_type))
-    write_config(config, work_folder(proposals.sparkSession, "proposed-rules"), stem=f"learned-{rule_type}")
+    write_config(config, new_folder(proposals.sparkSession, output, "proposed-rules"), stem=f"learned-{rule_type}")
     return stored
 
 
-def learn_range_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_range_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Propose bounds for numeric fields from their quartiles, and write them as disabled YAML rules."""
-    return _written_as_rules(learning.propose_ranges(load_changes(spark, data_dir)), "range")
+    return _written_as_rules(learning.propose_ranges(load_changes(spark, data_dir)), "range", output)
 
 
-def learn_enum_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_enum_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Propose allowed values for fields that take only a few, and write them as disabled YAML rules."""
-    return _written_as_rules(learning.propose_enums(load_changes(spark, data_dir)), "enum")
+    return _written_as_rules(learning.propose_enums(load_changes(spark, data_dir)), "enum", output)
 
 
-def learn_regex_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_regex_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Propose patterns for code-like fields such as parcel numbers, and write them as disabled YAML rules."""
-    return _written_as_rules(learning.propose_patterns(load_changes(spark, data_dir)), "regex")
+    return _written_as_rules(learning.propose_patterns(load_changes(spark, data_dir)), "regex", output)

@@ -17,7 +17,7 @@ from feedgate.plans.inputs import load_book, load_changes, load_messages, load_v
 from feedgate.session import local_frame
 from feedgate.sinks.batches import write_split, write_tables
 from feedgate.sources.tables import read_table
-from feedgate.storage import work_folder
+from feedgate.storage import new_folder
 
 
 def stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,12 +25,12 @@ def stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_counts(load_verdicts(spark, data_dir))
 
 
-def validate_multi_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_multi_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every message's verdict under its own table's rules, written to a valid and an invalid output."""
     verdicts = load_verdicts(spark, data_dir).select(
         "msg_id", "table_name", "opcode", "stage", "success", "error_fields", "error_summary"
     )
-    return write_split(verdicts, work_folder(spark, "verdicts"), "success", "valid", "invalid")
+    return write_split(verdicts, new_folder(spark, output, "verdicts"), "success", "valid", "invalid")
 
 
 def validate_every_record(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +45,9 @@ def validate_all_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects_under_all_rules(check_messages(load_messages(spark, data_dir), book))
 
 
-def validate_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_typed_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The people table under its field rules, written unchanged if valid and else with their reasons."""
-    people, folder = read_table(spark, data_dir, "baseinfo"), work_folder(spark, "people")
+    people, folder = read_table(spark, data_dir, "baseinfo"), new_folder(spark, output, "people")
     valid, invalid = split_verdicts(check_table(people, load_book(spark, data_dir, "rules"), "baseinfo"))
     reasons = ["error_count", "error_fields", "error_summary"]
     stored = write_tables(folder, clean=valid.select("row.*"), quarantine=invalid.select("row.*", *reasons))
@@ -56,14 +56,14 @@ def validate_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.unionByName(quarantined, allowMissingColumns=True)
 
 
-def recheck_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def recheck_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stored rejects judged again under today's rules, and written out as released or still quarantined."""
     book = load_book(spark, data_dir).with_edits(read_table(spark, data_dir, "rule_edits"))
     stored = read_table(spark, data_dir, "invalid_data").select("id", "record_key", "raw_data")
     verdicts = check_messages(stored.withColumns({"msg_id": F.col("id"), "msg_value": F.col("raw_data")}), book)
     outcome = ["table_name", "stage", "error_fields"]
     rows = verdicts.select(*stored.columns, *outcome, "error_summary", F.col("success").alias("released"))
-    written = write_split(rows, work_folder(spark, "recheck"), "released", "released", "quarantine")
+    written = write_split(rows, new_folder(spark, output, "recheck"), "released", "released", "quarantine")
     return written.select("id", *outcome, "released")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -86,7 +88,7 @@ class FileFeed(Feed):
 class KafkaFeed(Feed):
     """Messages of Kafka topics. Needs the ``spark-sql-kafka`` package.
 
-    A topic's place in ``topics`` is part of its messages' ids, so add new topics at the end.
+    Add new ``topics`` at the end, so that the others surely keep their numbers in the message ids.
     """
 
     broker: Broker
@@ -109,11 +111,24 @@ class KafkaFeed(Feed):
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load(), self.topics)
 
 
+def topic_numbers(topics: Sequence[str]) -> dict[str, int]:
+    """A distinct small number for each topic, taken from its name unless an earlier topic has that one."""
+    slots, taken = 1 << _TOPIC_BITS, {}
+    if len(topics) > slots:
+        raise ConfigError(f"one job reads at most {slots} topics")
+    for topic in dict.fromkeys(topics):
+        number = zlib.crc32(topic.encode()) % slots
+        while number in taken:
+            number = (number + 1) % slots
+        taken[number] = topic
+    return {topic: number for number, topic in taken.items()}
+
+
 def from_kafka_records(records: DataFrame, topics: Sequence[str]) -> DataFrame:
     """Rows of Spark's Kafka source as messages. ``msg_id`` is unique and rises with the offset."""
-    topic_no = F.array_position(F.lit(list(topics)), F.col("topic")) - 1
+    topic_no = F.from_json(F.lit(json.dumps(topic_numbers(topics))), "map<string, bigint>")[F.col("topic")]
     partition, offset = F.col("partition"), F.col("offset")
-    fits = (topic_no < 1 << _TOPIC_BITS) & (partition < 1 << _PARTITION_BITS) & (offset < 1 << _OFFSET_BITS)
+    fits = (partition < 1 << _PARTITION_BITS) & (offset < 1 << _OFFSET_BITS)
     packed = F.shiftleft(F.shiftleft(topic_no, _PARTITION_BITS) + partition, _OFFSET_BITS) + offset
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     return records.select(

@@ -137,6 +137,25 @@ def work_folder(spark: SparkSession, purpose: str) -> SharedPath:
     return SharedPath(spark, root) / f"{purpose}-{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, output: str | None, purpose: str) -> SharedPath:
+    """Where a job that can be run again keeps its outputs and progress: ``output``, or else a new work folder."""
+    return SharedPath(spark, output) if output else work_folder(spark, purpose)
+
+
+def new_folder(spark: SparkSession, output: str | None, purpose: str) -> SharedPath:
+    """Where a one-off job writes: ``output``, which must not exist yet, or else a new work folder."""
+    folder = job_folder(spark, output, purpose)
+    if folder.exists():
+        raise FileExistsError(f"{folder} exists already")
+    return folder
+
+
+def write_table(rows: DataFrame, folder: SharedPath, partition_by: str | None = None) -> DataFrame:
+    """Write ``rows`` as a new Parquet table and read them back."""
+    rows.write.parquet(str(folder), partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+
+
 def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` to a work folder and read them back.
 
@@ -144,10 +163,10 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
     gives the optimizer true sizes.
     """
     folder = work_folder(rows.sparkSession, purpose)
-    rows.write.parquet(str(folder), partitionBy=partition_by)
+    stored = write_table(rows, folder, partition_by)
     if (copies := _scoped_copies.get()) is not None:
         copies.append(Published(folder))
-    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+    return stored
 
 
 @contextmanager

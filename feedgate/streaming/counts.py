@@ -62,6 +62,10 @@ class RunningCounts(CountingJob):
     def store(self, batch: DataFrame, batch_id: int) -> bool:
         return self.counts.append(batch, batch_id)
 
+    def result(self) -> DataFrame:
+        """The latest totals."""
+        return self.counts.read_latest()
+
 
 class Fleet(CountingJob):
     """A checking task for every topic of an enabled table, with each task's totals.
@@ -95,24 +99,33 @@ class Fleet(CountingJob):
         )
         return self._status.append(status, batch_id)
 
-    def status(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """Each task's latest totals, idle tasks included."""
         return self._status.read_latest()
 
 
+def hourly_table(folder: SharedPath) -> UpsertTable:
+    """The statistics that a :class:`HourlyStats` job keeps under ``folder``."""
+    return UpsertTable(folder / "quality_stats", statistics.HOURLY_SCHEMA, statistics.merge_hourly_stats)
+
+
 class HourlyStats(BatchwiseJob):
     """Keeps the hourly quality statistics in ``table`` current. A message counts in its hour however late it is."""
 
     def __init__(self, folder: SharedPath, book: RuleBook, stored: DataFrame | None = None):
         super().__init__(folder)
         self.book = book
-        self.table = UpsertTable(folder / "quality_stats", statistics.HOURLY_SCHEMA, statistics.merge_hourly_stats)
+        self.table = hourly_table(folder)
         if stored is not None:
             self.table.load(statistics.with_wide_counts(stored))
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
         self.table.upsert(statistics.hourly_stats(check_messages(messages, self.book)), batch_id)
 
+    def result(self) -> DataFrame:
+        """The statistics as of the last batch."""
+        return self.table.read()
+
 
 class ReadPositions(FeedJob):
     """Records in ``table`` how much of each topic partition a subscription has read."""

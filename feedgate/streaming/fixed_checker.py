@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,9 +12,9 @@ from feedgate.operators.person_profile import PERSON_FIELDS, audit_rows, check_p
 from feedgate.operators.routing import DEFAULT_INVALID_TOPIC, DEFAULT_VALID_TOPIC, topic_messages
 from feedgate.operators.verdicts import split_verdicts
 from feedgate.session import persisted, run_concurrently
-from feedgate.sinks.batches import BatchTable
 from feedgate.sinks.reject_log import RejectLog
 from feedgate.sinks.topics import FolderTopics, Topics
+from feedgate.sinks.warehouse import ParquetWarehouse, Warehouse
 from feedgate.sources.tables import INVALID_AUDIT_SCHEMA, VALID_AUDIT_SCHEMA
 from feedgate.storage import SharedPath
 from feedgate.streaming.counts import BatchCounts
@@ -22,13 +22,17 @@ from feedgate.streaming.job import BatchwiseJob
 
 
 class FixedChecker(BatchwiseJob):
-    """Applies the person checks of ``fields`` and fills two audit tables, a reject log and two topics."""
+    """Applies the person checks of ``fields`` and fills two audit tables, a reject log and two topics.
+
+    The tables ``valid_data`` and ``invalid_data`` lie in ``audit``, which may be a database.
+    """
 
     def __init__(
         self,
         folder: SharedPath,
         fields: Collection[str] = PERSON_FIELDS,
         topics: Topics | None = None,
+        audit: Warehouse | None = None,
         valid_topic: str = DEFAULT_VALID_TOPIC,
         invalid_topic: str = DEFAULT_INVALID_TOPIC,
     ):
@@ -36,20 +40,25 @@ class FixedChecker(BatchwiseJob):
         self.fields = fields
         self.topics = topics or FolderTopics(folder / "topics")
         self.valid_topic, self.invalid_topic = valid_topic, invalid_topic
-        self.valid_data = BatchTable(folder / "valid_data.parquet", VALID_AUDIT_SCHEMA)
-        self.invalid_data = BatchTable(folder / "invalid_data.parquet", INVALID_AUDIT_SCHEMA)
         self.reject_log = RejectLog(folder / "reject_log")
         self.counts = BatchCounts(folder / "counts")
+        self.audit = audit or ParquetWarehouse(folder / "audit")
+        self.audit.ensure("valid_data", VALID_AUDIT_SCHEMA)
+        self.audit.ensure("invalid_data", INVALID_AUDIT_SCHEMA)
+
+    def given_outputs(self) -> Iterable[object]:
+        return self.topics, self.audit
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
         with persisted(check_people(messages, self.fields).drop("before", "row_key", "event_time")) as verdicts:
             self.counts.add(verdicts, batch_id)
             valid, invalid = split_verdicts(verdicts)
             topic = F.when(F.col("success"), self.valid_topic).otherwise(self.invalid_topic)
+            published = topic_messages(with_record(verdicts), topic, person_verdict_json())
             writes = [
-                (self.topics, topic_messages(with_record(verdicts), topic, person_verdict_json())),
-                (self.valid_data, audit_rows(valid, with_reasons=False)),
-                (self.invalid_data, audit_rows(invalid, with_reasons=True)),
-                (self.reject_log, invalid),
+                partial(self.topics.append, published, batch_id),
+                partial(self.audit.append, "valid_data", audit_rows(valid, with_reasons=False), batch_id),
+                partial(self.audit.append, "invalid_data", audit_rows(invalid, with_reasons=True), batch_id),
+                partial(self.reject_log.append, invalid, batch_id),
             ]
-            run_concurrently(self.spark, (partial(output.append, rows, batch_id) for output, rows in writes))
+            run_concurrently(self.spark, writes)

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.functions.times import moment
+from feedgate.functions.times import millis_between, moment
 from feedgate.operators import incidents
 from feedgate.operators.envelope import ROW
 from feedgate.operators.rulebook import RuleBook
@@ -70,6 +70,10 @@ class RejectAlerts(CountingJob):
     def store(self, batch: DataFrame, batch_id: int) -> bool:
         return self.windows.upsert(batch, batch_id)
 
+    def result(self) -> DataFrame:
+        """Every window with its counts so far."""
+        return self.windows.read()
+
 
 class RejectBursts(BatchwiseJob):
     """Keeps in ``bursts`` the runs of failures on a field in which no pause is longer than ``gap``."""
@@ -83,6 +87,10 @@ class RejectBursts(BatchwiseJob):
         failures = incidents.field_failures(check_messages(messages, self.book), "received_at")
         self.bursts.upsert(incidents.short_bursts(failures, self.gap), batch_id)
 
+    def result(self) -> DataFrame:
+        """Every burst, finished or not."""
+        return self.bursts.read()
+
 
 class RejectRepairs(BatchwiseJob):
     """Keeps in ``repairs`` each rejected change with the first valid change of its row within ``horizon``.
@@ -112,3 +120,8 @@ class RejectRepairs(BatchwiseJob):
         valid = self._arrivals.read().where(F.col("success") & days & (time >= moment(first)))
         with temporary_copies():
             self.repairs.upsert(incidents.match_repairs(rejects, valid, self.horizon), batch_id)
+
+    def result(self) -> DataFrame:
+        """Every reject with its ``repair_msg_id`` and ``wait_ms``, which are null while it has no repair."""
+        wait = millis_between(F.col("received_at"), F.col("repaired_at"))
+        return self.repairs.read().select("msg_id", *ROW, "repair_msg_id", wait.alias("wait_ms"))

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import math
+import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from feedgate.config.model import ConfigError
 from feedgate.session import session_settings
 from feedgate.sources.feeds import Feed, on_all_cores
 from feedgate.storage import SharedPath
 
+_OWNER_FILE = ".owner"
+
 
 class FeedJob(ABC):
     """A job that follows a feed in batches and keeps its progress and outputs under ``folder``.
@@ -41,13 +46,16 @@ class FeedJob(ABC):
         """SQL settings for this job's query alone."""
         return {}
 
+    def given_outputs(self) -> Iterable[object]:
+        """The outputs that came from the caller, and so may lie outside ``folder``."""
+        return ()
+
     def start(self, feed: Feed, interval: str | None = "1 second") -> StreamingQuery:
         """Look for new messages every ``interval``; with None, stop at the feed's present end."""
         messages = feed.stream(self.spark)
-        subscribed = self.folder / "subscribed"
-        if feed.has_unwanted_backlog and not subscribed.exists():
+        if feed.has_unwanted_backlog and not (self.folder / _OWNER_FILE).exists():
             self._skip_backlog(messages)
-        subscribed.publish_bytes(feed.start.encode())
+        self._claim_folders()
         return self._launch(self.transform(messages).writeStream.foreachBatch(self.write_batch), interval)
 
     def run(self, feed: Feed) -> Self:
@@ -55,6 +63,21 @@ class FeedJob(ABC):
         self.start(feed, interval=None).awaitTermination()
         return self
 
+    def _claim_folders(self) -> None:
+        """Tie each output folder to this job's saved progress.
+
+        A folder skips the batch numbers it has seen. A second job, or one that lost its progress,
+        counts from zero again, and its rows would silently go missing there.
+        """
+        identity = self.folder / "progress" / _OWNER_FILE
+        identity.publish_bytes(uuid.uuid4().hex.encode())
+        job_id = identity.read_bytes()
+        for folder in (self.folder, *(output.folder for output in self.given_outputs() if hasattr(output, "folder"))):
+            owner = folder / _OWNER_FILE
+            owner.publish_bytes(job_id)
+            if owner.read_bytes() != job_id:
+                raise ConfigError(f"{folder} holds the output of another job, or of one whose progress is gone")
+
     def _skip_backlog(self, messages: DataFrame) -> None:
         """Mark the files that are there as read. The filter is on file metadata, so none is opened."""
         nothing = messages.where(F.col("_metadata.file_size") < 0)

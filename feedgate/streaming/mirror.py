@@ -66,7 +66,7 @@ class TableMirror(BatchwiseJob):
         newest = F.max_by(F.struct("*"), F.struct("last_changed_at", "last_msg_id"))
         return rows.groupBy(quoted_name(self.key)).agg(newest.alias("newest")).select("newest.*")
 
-    def rows(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The live rows, each with the ``last_msg_id`` that decided it."""
         live = self._stored.read().where(~F.col("last_opcode").eqNullSafe("D"))
         return live.drop("last_changed_at", "last_opcode")

@@ -42,3 +42,7 @@ class ResendFilter(StatefulJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> bool:
         return self.cleaned.append(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        """The messages that were passed on."""
+        return self.cleaned.read()

@@ -13,7 +13,8 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
+        "spark.buffer.pageSize": "2m",
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
         "spark.checkpoint.dir": str(scratch / "work"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),

@@ -75,7 +75,7 @@ def test_merging_the_same_feed_again_changes_nothing(spark, odd_world, folder):
     mirror = TableMirror(folder, load_book(spark, data_dir), "baseinfo", "idcard", people)
     for batch_id in range(2):
         mirror.process(load_messages(spark, data_dir), batch_id)
-    assert_same_rows(mirror.rows(), analysis_jobs.snapshot_merge(odd_world))
+    assert_same_rows(mirror.result(), analysis_jobs.snapshot_merge(odd_world))
 
 
 def test_versions_carry_their_field_values(spark, odd_world):

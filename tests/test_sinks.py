@@ -17,7 +17,7 @@ from feedgate.sinks.jdbc import JdbcWarehouse
 from feedgate.sinks.topics import TOPIC_SCHEMA, to_kafka_records
 from feedgate.sinks.upserts import UpsertTable
 from feedgate.sinks.warehouse import ParquetWarehouse
-from feedgate.sources.feeds import KafkaFeed, from_kafka_records
+from feedgate.sources.feeds import KafkaFeed, from_kafka_records, topic_numbers
 from feedgate.sources.results import ResultTables
 from feedgate.storage import work_folder
 from feedgate.streaming.checker import Outputs, create_tables
@@ -172,9 +172,16 @@ def test_kafka_records_become_messages_with_unique_rising_ids(spark):
             "timestamp": F.timestamp_millis(F.lit(1741487400000)),
         }
     )
-    rows = from_kafka_records(records, ["b", "a"]).orderBy("msg_id").collect()
+    rows = from_kafka_records(records, ["b", "a"]).collect()
     assert [row[1:] for row in rows] == [(*place, datetime(2025, 3, 9, 2, 30), None, "数") for place in places]
-    assert len({row.msg_id for row in rows}) == len(places)
+    assert len({row.msg_id for row in rows}) == len(places) and rows[0].msg_id < rows[1].msg_id < rows[2].msg_id
+    assert from_kafka_records(records, ["c", "a", "b"]).collect() == rows
+
+
+def test_topics_keep_distinct_numbers_as_more_are_added():
+    names = [f"topic-{number}" for number in range(3000)]
+    assert len(set(topic_numbers(names).values())) == len(names)
+    assert topic_numbers(names[:2000]).items() <= topic_numbers(names).items()
 
 
 def test_kafka_options_and_output_records(spark):

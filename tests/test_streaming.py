@@ -11,7 +11,6 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from feedgate.config.model import ConfigError
-from feedgate.functions.times import millis_between
 from feedgate.plans.delivery import deliveries
 from feedgate.plans.inputs import load_full_book
 from feedgate.sources.feeds import FileFeed
@@ -28,29 +27,22 @@ from tests.compare import assert_same_rows
 from tests.model import analysis_jobs, verdict_jobs
 
 
-def _repairs(job):
-    wait = millis_between(F.col("received_at"), F.col("repaired_at"))
-    return job.repairs.read().select("msg_id", "table_name", "row_key", "repair_msg_id", wait)
+def keep_orders(folder, rules, table):
+    return TableMirror(folder, rules, "orderinfo", "orderid", table("orderinfo").distinct())
 
 
-# By the name of its model: how to make each job from a folder, a book and a table reader, and how to read its result.
+# By the name of its model: how to make each job from a folder, a book and a table reader, and columns to ignore.
 STREAMS = {
-    "stream_running_counts": (lambda f, b, _: RunningCounts(f, b), lambda job: job.counts.read_latest()),
-    "checker_fleet_job": (lambda f, b, _: Fleet(f, b), Fleet.status),
-    "stream_reject_alerts": (lambda f, b, _: RejectAlerts(f, b), lambda job: job.windows.read()),
-    "stream_reject_bursts": (lambda f, b, _: RejectBursts(f, b), lambda job: job.bursts.read()),
-    "stream_reject_repairs": (lambda f, b, _: RejectRepairs(f, b), _repairs),
-    "quality_stats_upsert": (
-        lambda f, b, table: HourlyStats(f, b, table("quality_stats")),
-        lambda job: job.table.read().drop("id"),
-    ),
-    "stream_order_upsert": (
-        lambda f, b, table: TableMirror(f, b, "orderinfo", "orderid", table("orderinfo").distinct()),
-        TableMirror.rows,
-    ),
+    "stream_running_counts": (lambda folder, rules, _: RunningCounts(folder, rules), []),
+    "checker_fleet_job": (lambda folder, rules, _: Fleet(folder, rules), []),
+    "stream_reject_alerts": (lambda folder, rules, _: RejectAlerts(folder, rules), []),
+    "stream_reject_bursts": (lambda folder, rules, _: RejectBursts(folder, rules), []),
+    "stream_reject_repairs": (lambda folder, rules, _: RejectRepairs(folder, rules), []),
+    "quality_stats_upsert": (lambda folder, rules, table: HourlyStats(folder, rules, table("quality_stats")), ["id"]),
+    "stream_order_upsert": (keep_orders, []),
     "stream_drop_resends": (
-        lambda f, *_: ResendFilter(f),
-        lambda job: job.cleaned.read().select("topic", "msg_key", "msg_value"),
+        lambda folder, *_: ResendFilter(folder),
+        ["msg_id", "partition_no", "offset_no", "received_at"],
     ),
 }
 
@@ -76,13 +68,13 @@ def instalments(world):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_restarts_replays_and_late_messages_change_nothing(spark, odd_world, odd_book, folder, landing, name):
-    make, result = STREAMS[name]
+    make, ignored = STREAMS[name]
     for number, rows in enumerate(instalments(odd_world)):
         land(landing, rows)
         job = make(folder, odd_book, lambda table: read_table(spark, odd_world.data_dir, table)).run(FileFeed(landing))
         if number == 1:
             forget_last_commit(folder)
-    assert_same_rows(result(job), getattr(analysis_jobs, name)(odd_world))
+    assert_same_rows(job.result().drop(*ignored), getattr(analysis_jobs, name)(odd_world))
 
 
 class FailingTopics:
@@ -150,7 +142,7 @@ def test_counts_are_emitted_after_every_batch(spark, folder, landing):
 
 def test_a_fleet_reports_its_tasks_before_any_message_comes(spark, folder, landing):
     fleet = Fleet(folder, book(spark, [], [setting("a"), setting("b"), setting("c", topic="other", enabled=None)]))
-    assert_same_rows(fleet.run(FileFeed(landing)).status(), [("mixed-topic", 2, 0, 0, 0, None)])
+    assert_same_rows(fleet.run(FileFeed(landing)).result(), [("mixed-topic", 2, 0, 0, 0, None)])
 
 
 def test_a_late_failure_unites_two_bursts(spark, folder, landing):
@@ -171,7 +163,7 @@ def test_a_late_update_does_not_revive_a_deleted_row(spark, folder, landing):
     land(landing, [order(1, 1, "D", day=5)])
     mirror.run(FileFeed(landing))
     land(landing, [order(2, 1, "U", day=4), order(3, "one", "I", day=6), order(4, 7, "X", day=6)])
-    assert_same_rows(mirror.run(FileFeed(landing)).rows(), [(0, None)])
+    assert_same_rows(mirror.run(FileFeed(landing)).result(), [(0, None)])
     assert_same_rows(mirror.quarantined().select("id", "error_fields"), [(3, "id"), (4, "auth")])
 
 
@@ -191,8 +183,8 @@ def test_the_fixed_checker_resumes_without_doubling(odd_world, folder, landing):
         forget_last_commit(folder)
     valid = sum(c.person_ok for c in odd_world.changes)
     invalid = len(odd_world.changes) - valid
-    stored = [output.read().count() for output in (job.valid_data, job.invalid_data, job.reject_log, job.topics)]
-    assert stored == [valid, invalid, invalid, valid + invalid]
+    outputs = job.audit.read("valid_data"), job.audit.read("invalid_data"), job.reject_log.read(), job.topics.read()
+    assert [rows.count() for rows in outputs] == [valid, invalid, invalid, valid + invalid]
     assert_same_rows(job.counts.read(), [("valid", valid), ("invalid", invalid)])
     assert not list(Path(str(folder)).rglob(".draft-*"))
 
@@ -224,3 +216,13 @@ def test_a_file_that_lands_with_an_old_date_is_still_read(folder, landing):
     for file in set(landing.iterdir()) - earlier:
         os.utime(file, (0, 0))
     assert ReadPositions(folder).run(FileFeed(landing)).table.read().first().message_count == 2
+
+
+def test_a_folder_takes_the_batches_of_only_one_job(spark, folder, landing):
+    rules, shared = book(spark), Outputs.under(folder / "shared")
+    Checker(folder / "one", rules, shared).run(FileFeed(landing))
+    with pytest.raises(ConfigError, match="another job"):
+        Checker(folder / "other", rules, shared).run(FileFeed(landing))
+    (folder / "one" / "progress").rename_to(folder / "mislaid")
+    with pytest.raises(ConfigError, match="progress is gone"):
+        Checker(folder / "one", rules).run(FileFeed(landing))

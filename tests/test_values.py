@@ -56,13 +56,14 @@ def test_text_functions_match_the_model_for_every_kind_of_space(spark):
     assert_same_rows(measured, [(t, model.trim(t), model.visible(t), model.units(t)) for t in texts])
 
 
-def test_every_small_corruption_of_a_message_gets_the_stage_the_model_gives(spark):
+@pytest.mark.parametrize("values", [True, False])
+def test_every_small_corruption_of_a_message_gets_the_stage_the_model_gives(spark, values):
     # Made-up message, cut off, shortened or lengthened at every position.
     whole = change(after={"age": 1.5}, before={"age": None})
     places = range(len(whole) + 1)
     texts = [whole[:place] for place in places] + [whole[:place] + whole[place + 1 :] for place in places]
     texts += [whole[:place] + extra + whole[place:] for place in places for extra in "{}[],:\"\\ 0\n'/"]
-    decoded = decode(messages(spark, texts)).select("msg_value", "malformed")
+    decoded = decode(messages(spark, texts), values=values).select("msg_value", "malformed")
     assert_same_rows(decoded, [(text, read_records(text)[0]) for text in texts])
 
 
