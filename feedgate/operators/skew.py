@@ -14,6 +14,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedgate.session import shuffle_width
 from feedgate.storage import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.feedgate.broadcastLimitBytes"
@@ -23,10 +24,6 @@ DEFAULT_BROADCAST_LIMIT = 64 << 20
 MAX_LOOKUP_COPIES = 64
 
 
-def _shuffle_width(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _salt(spread_by: str, salts: int) -> Column:
     return F.pmod(F.xxhash64(spread_by), F.lit(salts))
 
@@ -72,7 +69,7 @@ class Lookup:
         limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         if self.size_bytes <= limit:
             return join_on(facts, F.broadcast(self.rows), self.keys, how, condition)
-        salts = min(_shuffle_width(facts), MAX_LOOKUP_COPIES)
+        salts = min(shuffle_width(facts.sparkSession), MAX_LOOKUP_COPIES)
         copies = self.rows.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1))))
         salted = facts.withColumn("salt", _salt(spread_by, salts))
         return join_on(salted, copies.hint("merge"), [*self.keys, "salt"], how, condition).drop("salt")
@@ -83,7 +80,7 @@ def left_join_salted(facts: DataFrame, details: DataFrame, keys: Sequence[str],
 
     A detail is copied only to the salts in which its key occurs. ``facts`` is read twice.
     """
-    salted = facts.withColumn("salt", _salt(spread_by, _shuffle_width(facts)))
+    salted = facts.withColumn("salt", _salt(spread_by, shuffle_width(facts.sparkSession)))
     copies = join_on(salted.select(*keys, "salt").distinct(), details, keys, "inner")
     return join_on(salted, copies, [*keys, "salt"], "left").drop("salt")
 
@@ -123,7 +120,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **to
     Groups are salted by ``spread_by``, so only one partial result per salt meets in a task.
     ``rows`` is read twice and should be cheap to read.
     """
-    salted = rows.withColumn("salt", _salt(spread_by, _shuffle_width(rows)))
+    salted = rows.withColumn("salt", _salt(spread_by, shuffle_width(rows.sparkSession)))
     group = Window.partitionBy(*keys)
     parts = _partial_results(salted, [*keys, "salt"], totals)
     whole = parts.withColumns({name: fold.aggregate(name).over(group) for name, fold in totals.items()})
@@ -171,7 +168,7 @@ def with_running(
     }
     # Only a slice's first and last group can reach into other slices, so at most two rows per slice are broadcast.
     with_carry = join_on(sliced, F.broadcast(carried), in_slice, "left")
-    by_slice = with_carry.repartitionById(_shuffle_width(rows), "slice_no")
+    by_slice = with_carry.repartitionById(shuffle_width(rows.sparkSession), "slice_no")
     return by_slice.withColumns(results).drop("slice_no", "slice_count")
 
 

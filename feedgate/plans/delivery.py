@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgate.config.connections import Connections, Database, read_connections
-from feedgate.config.model import ConfigError
+from feedgate.config.connections import Connections, read_connections
 from feedgate.functions.text import quoted_name
 from feedgate.operators.layouts import QUARANTINE_COLUMNS, StoredTable, stored_tables
 from feedgate.operators.profiling import column_counts
@@ -18,11 +16,12 @@ from feedgate.operators.statistics import source_topic_names
 from feedgate.operators.verdicts import stage_of_message, without_reason
 from feedgate.plans.inputs import load_book, load_feed, load_full_book, load_verdicts
 from feedgate.session import as_struct, empty_frame
+from feedgate.sinks.jdbc import embedded_database
 from feedgate.sinks.topics import FolderTopics
 from feedgate.sinks.warehouse import ParquetWarehouse
 from feedgate.sources.feeds import KafkaFeed
 from feedgate.sources.tables import ORDERS_SCHEMA, PERSON_CHANGE_SCHEMA
-from feedgate.storage import SharedPath, job_folder, local_scratch, new_folder
+from feedgate.storage import SharedPath, job_folder, new_folder
 from feedgate.streaming.checker import Checker, Outputs, create_tables
 from feedgate.streaming.single_table import SingleTableChecker, TableLoader
 
@@ -163,11 +162,7 @@ def quarantine_table_sink(spark: SparkSession, data_dir: str, output: str | None
 def _connections(spark: SparkSession) -> Connections:
     if file := spark.conf.get(CONNECTIONS_SETTING, None):
         return read_connections(SharedPath(spark, file))
-    master = spark.sparkContext.master
-    if master != "local" and not master.startswith("local["):
-        raise ConfigError(f"set {CONNECTIONS_SETTING} to a connection file whose databases all executors can reach")
-    clean, quarantine = (Database(f"jdbc:derby:{local_scratch().name}/{uuid.uuid4()};create=true") for _ in range(2))
-    return Connections(clean=clean, quarantine=quarantine)
+    return Connections(clean=embedded_database(spark), quarantine=embedded_database(spark))
 
 
 def broker_to_database_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

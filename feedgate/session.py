@@ -33,6 +33,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle gives."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def as_struct(schema: StructType | str) -> StructType:
     """A schema that may be given as DDL text, as a ``StructType``."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedgate.config.connections import Broker
 from feedgate.config.model import ConfigError
+from feedgate.session import shuffle_width
 from feedgate.storage import SharedPath
 
 MESSAGE_SCHEMA = (
@@ -32,6 +33,13 @@ MAX_SPREAD = 3
 _TOPIC_BITS, _PARTITION_BITS, _OFFSET_BITS = 12, 11, 40
 
 
+def _expected_cores(spark: SparkSession) -> int:
+    """The cluster's cores. One that grows on demand has few at the start, so there the shuffle width stands in."""
+    cores = spark.sparkContext.defaultParallelism
+    grows = spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true"
+    return max(cores, shuffle_width(spark)) if grows else cores
+
+
 @dataclass(frozen=True, kw_only=True)
 class Feed:
     """A source of rows with ``MESSAGE_SCHEMA``.
@@ -72,7 +80,7 @@ class FileFeed(Feed):
         # By default Spark ignores a file that lands with a modification time a week behind the newest.
         options = {"maxFileAge": "36500d", **self.options}
         if "maxFilesPerTrigger" not in options:
-            options.setdefault("maxBytesPerTrigger", FILE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+            options.setdefault("maxBytesPerTrigger", FILE_BYTES_PER_CORE * _expected_cores(spark))
         messages = spark.readStream.schema(MESSAGE_SCHEMA).options(**options).parquet(self._pattern(spark))
         return messages if self.topics is None else messages.where(F.col("topic").isin(list(self.topics)))
 
@@ -107,7 +115,7 @@ class KafkaFeed(Feed):
         }
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        options = self.source_options(spark.sparkContext.defaultParallelism)
+        options = self.source_options(_expected_cores(spark))
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load(), self.topics)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
@@ -19,6 +20,9 @@ from feedgate.storage import SharedPath
 
 _OWNER_FILE = ".owner"
 
+# A query copies the session's settings as it starts, so jobs with settings of their own start one at a time.
+_LAUNCHING = threading.Lock()
+
 
 class FeedJob(ABC):
     """A job that follows a feed in batches and keeps its progress and outputs under ``folder``.
@@ -85,7 +89,7 @@ class FeedJob(ABC):
 
     def _launch(self, writer: DataStreamWriter, interval: str | None) -> StreamingQuery:
         writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
-        with session_settings(self.spark, self.stream_settings()):
+        with _LAUNCHING, session_settings(self.spark, self.stream_settings()):
             return writer.start(outputMode=self.output_mode, checkpointLocation=str(self.folder / "progress"))
 
 

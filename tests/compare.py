@@ -9,9 +9,13 @@ def _comparable(value):
     return "NaN" if value != value else value
 
 
+def table_rows(result):
+    return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
+
+
 def multiset(rows):
     if isinstance(rows, DataFrame):
-        rows = zip(*(column.to_pylist() for column in rows.toArrow().columns))
+        rows = table_rows(rows)
     return Counter(tuple(map(_comparable, row)) for row in rows)
 
 

@@ -1,5 +1,7 @@
 """Every job with an exact result, against the brute-force model or its plain SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import duckdb
 import pytest
 
@@ -11,7 +13,7 @@ from feedgate.plans.catalog import JOBS
 from feedgate.plans.inputs import load_book, load_messages, load_verdicts
 from feedgate.sources.tables import TABLE_SCHEMAS, read_table
 from feedgate.streaming.mirror import TableMirror
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, table_rows
 from tests.model import analysis_jobs, verdict_jobs
 
 MODELS = {name: model for name, model in (vars(verdict_jobs) | vars(analysis_jobs)).items() if name in JOBS}
@@ -42,19 +44,30 @@ OPEN_COLUMNS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, world):
+    """The future rows of each job that a selected test needs. Small jobs mostly wait, so several run at once."""
+
+    def rows_of(name):
+        return table_rows(JOBS[name](spark, world.data_dir).drop(*OPEN_COLUMNS.get(name, ())))
+
+    selected = (test.callspec.params["name"] for test in request.session.items if "results" in test.fixturenames)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(rows_of, name) for name in dict.fromkeys(selected)}
+
+
 @pytest.mark.parametrize("name", MODELS)
-def test_job_matches_the_model(spark, world, name):
-    result = JOBS[name](spark, world.data_dir).drop(*OPEN_COLUMNS.get(name, ()))
-    assert_same_rows(result, MODELS[name](world))
+def test_job_matches_the_model(results, world, name):
+    assert_same_rows(results[name].result(), MODELS[name](world))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, world, name):
+def test_job_matches_its_sql(results, world, name):
     with duckdb.connect() as database:
         for table in TABLE_SCHEMAS.keys() - {"valid_data"}:
             database.read_parquet(f"{world.data_dir}/{table}.parquet").create_view(table)
         expected = database.sql(sql.statement(STATEMENTS[name])).fetchall()
-    assert_same_rows(JOBS[name](spark, world.data_dir), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 def test_compacting_rejects_again_changes_nothing(spark, odd_dir):

@@ -1,19 +1,18 @@
 """Tables, databases and topics: creating, widening, and repeating writes."""
 
 import math
-import uuid
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from feedgate.config.connections import Broker, Database
+from feedgate.config.connections import Broker
 from feedgate.config.model import ConfigError
 from feedgate.operators.layouts import stored_tables
 from feedgate.session import local_frame
 from feedgate.sinks.batches import BatchTable
-from feedgate.sinks.jdbc import JdbcWarehouse
+from feedgate.sinks.jdbc import JdbcWarehouse, embedded_database
 from feedgate.sinks.topics import TOPIC_SCHEMA, to_kafka_records
 from feedgate.sinks.upserts import UpsertTable
 from feedgate.sinks.warehouse import ParquetWarehouse
@@ -25,17 +24,13 @@ from tests.builders import book, declared, setting
 from tests.compare import assert_same_rows
 
 
-def in_memory_database():
-    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2)
-
-
 def failing(rows):
     return rows.where(F.assert_true(F.col("id") < 0, "the disk is full").isNull())
 
 
 @pytest.fixture(params=["parquet", "jdbc"])
 def warehouse(request, spark, folder):
-    return ParquetWarehouse(folder) if request.param == "parquet" else JdbcWarehouse(spark, in_memory_database())
+    return ParquetWarehouse(folder) if request.param == "parquet" else JdbcWarehouse(spark, embedded_database(spark))
 
 
 def test_a_table_is_created_widened_and_appended_to_once_per_batch(spark, warehouse):
@@ -101,7 +96,7 @@ class FlakyDatabase(JdbcWarehouse):
 
 
 def test_a_half_done_database_write_is_retried_without_doubling_rows(spark):
-    database = in_memory_database()
+    database = embedded_database(spark)
     flaky = FlakyDatabase(spark, database, attempts=2, pause_seconds=0)
     flaky.ensure("t", "id bigint, score double")
     rows = spark.range(20).withColumn("score", F.lit(math.nan))
