@@ -36,17 +36,19 @@ def _at_least(part: Column | str, percent: int, whole: Column | str) -> Column:
     return part * 100 >= whole * percent
 
 
-def _common(counts: DataFrame, item: str, min_values: int, min_percent: int, cover_percent: int) -> DataFrame:
+def _common(values: DataFrame, item: str, min_values: int, min_percent: int, cover_percent: int) -> DataFrame:
     """The items that each make up ``min_percent`` of their field, in fields that they mostly cover together.
 
-    ``counts`` has a ``value_count`` per field and ``item``, and is read twice. A null item is never common.
+    Each row of ``values`` stands for ``value_count`` values. A null ``item`` counts but is never common.
     """
-    totals = counts.groupBy(*FIELD).agg(F.sum("value_count").alias("field_count"))
-    # No more than this many items can reach the share, so nothing is lost by looking at no others.
-    leaders = top_per_group(counts.dropna(subset=item), FIELD, [F.desc("value_count"), F.asc(item)], 100 // min_percent)
+    with_totals = values.groupingSets([[*FIELD, item], list(FIELD)], *FIELD, item)
+    counts = with_totals.agg(F.sum("value_count").alias("value_count"))
+    # Beside the field's total and the null item, only so many items can reach the share; no others matter.
+    leaders = top_per_group(counts, FIELD, [F.desc("value_count"), F.asc(item)], 2 + 100 // min_percent)
+    is_common = F.col(item).isNotNull() & _at_least("value_count", min_percent, "field_count")
     return (
-        leaders.join(totals.where(F.col("field_count") >= min_values), list(FIELD))
-        .where(_at_least("value_count", min_percent, "field_count"))
+        leaders.withColumn("field_count", F.max("value_count").over(Window.partitionBy(*FIELD)))
+        .where(is_common & (F.col("field_count") >= min_values))
         .withColumn("outside_count", F.col("field_count") - F.sum("value_count").over(Window.partitionBy(*FIELD)))
         .where(_at_least(F.col("field_count") - F.col("outside_count"), cover_percent, "field_count"))
     )
@@ -54,9 +56,8 @@ def _common(counts: DataFrame, item: str, min_values: int, min_percent: int, cov
 
 def propose_enums(changes: DataFrame, min_values: int = 40, min_percent: int = 5, cover_percent: int = 90) -> DataFrame:
     """A row per ``allowed_value`` of each field whose common values cover nearly all of it."""
-    counts = _filled_values(changes).groupBy(*FIELD, F.col("text").alias("allowed_value"))
-    counts = materialize(counts.agg(F.count("*").alias("value_count")), "value-counts")
-    common = _common(counts, "allowed_value", min_values, min_percent, cover_percent)
+    values = _filled_values(changes).select(*FIELD, F.col("text").alias("allowed_value"), F.lit(1).alias("value_count"))
+    common = _common(values, "allowed_value", min_values, min_percent, cover_percent)
     return common.select(*FIELD, "allowed_value", "value_count", "field_count", "outside_count")
 
 
@@ -151,8 +152,7 @@ def propose_patterns(
         .withColumn("layout", F.regexp_replace("shape", r"[\p{L}9]", "x"))
     )
     shapes = materialize(shapes, "shapes")
-    layouts = shapes.groupBy(*FIELD, "layout").agg(F.sum("value_count").alias("value_count"))
-    common = _common(layouts, "layout", min_values, min_percent, cover_percent).select(*FIELD, "layout")
+    common = _common(shapes, "layout", min_values, min_percent, cover_percent).select(*FIELD, "layout")
     usual = Lookup.measured(common, [*FIELD, "layout"]).attach(shapes, "shape", "inner")
     in_order = F.sort_array(F.collect_list(F.struct("place", "pattern")))["pattern"]
     patterns = (

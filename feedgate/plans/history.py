@@ -21,6 +21,7 @@ def snapshot_merge(spark: SparkSession, data_dir: str, output: str | None = None
     people = read_table(spark, data_dir, "baseinfo")
     mirror = TableMirror(new_folder(spark, output, "people"), load_book(spark, data_dir), "baseinfo", "idcard", people)
     mirror.process(load_messages(spark, data_dir), batch_id=0)
+    mirror.compact()
     return mirror.result()
 
 

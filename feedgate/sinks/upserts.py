@@ -20,8 +20,8 @@ class UpsertTable:
     ``merge`` takes rows among which keys repeat and returns one row per key, in the same columns.
     It must be associative, so that the result does not depend on how the feed is cut into batches.
 
-    Each batch adds one folder, whole or not at all, and changes none that exists; a failed or
-    replayed batch thus leaves the table as it was. A small table is written anew as a ``base``. A
+    Each batch adds a folder, complete or not at all, and changes none that exists; a failed or
+    replayed batch thus leaves the table as it was. A small table is written anew, as a ``whole``. A
     large one gets only the batch's rows as a ``delta``, which readers merge in, and is rewritten
     once its deltas have grown to a share of its size. So the cost of a batch follows the batch.
     """
@@ -42,47 +42,50 @@ class UpsertTable:
     def load(self, rows: DataFrame) -> None:
         """Give a new table its first rows, one per key. A table that has been written is left alone."""
         if not self._current():
-            self._write(rows, 0, "base")
+            self._write(rows, 0, "whole")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> bool:
         """Merge a batch in, unless that was done before. Tells whether ``rows`` were written."""
         current, version = self._current(), batch_id + 1
         if current and _version(current[-1]) >= version:
             return False
-        if self._is_due_for_rewrite(current):
-            self._write(self.merge(self._scan(current).unionByName(rows)), version, "base")
-            self._discard_before(current)
-        else:
-            self._write(self.merge(rows), version, "delta")
+        if not current or current[0].size_bytes() <= self.small_table_bytes:
+            self._replace(current, self._scan(current).unionByName(rows), version)
+            return True
+        self._write(self.merge(rows), version, "delta")
+        whole, *deltas = (part.size_bytes() for part in self._current())
+        if len(deltas) >= MAX_DELTAS or sum(deltas) >= MAX_DELTA_SHARE * whole:
+            self.compact()
         return True
 
+    def compact(self) -> None:
+        """Write the table anew with its deltas merged in, if it has any."""
+        current = self._current()
+        if len(current) > 1:
+            self._replace(current, self._scan(current), _version(current[-1]))
+
     def read(self) -> DataFrame:
         """The table as of its last batch."""
         current = self._current()
         return self.merge(self._scan(current)) if len(current) > 1 else self._scan(current)
 
     def _current(self) -> list[SharedPath]:
-        """The newest base and the deltas after it."""
+        """The newest whole and the deltas after it. By name, a version's whole follows its delta."""
         parts = self.folder.children()
-        return parts[max((place for place, part in enumerate(parts) if part.name.endswith("base")), default=0) :]
+        return parts[max((place for place, part in enumerate(parts) if part.name.endswith("whole")), default=0) :]
 
     def _scan(self, parts: list[SharedPath]) -> DataFrame:
         return self.folder.spark.read.schema(self.schema).parquet(*map(str, parts))
 
-    def _is_due_for_rewrite(self, current: list[SharedPath]) -> bool:
-        if not current or len(current) > MAX_DELTAS:
-            return True
-        base, *deltas = (part.size_bytes() for part in current)
-        return base <= self.small_table_bytes or sum(deltas) >= MAX_DELTA_SHARE * base
-
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         written = (self.folder / f"{version:012}-{kind}").publish(lambda draft: rows.write.parquet(str(draft)))
         if written:
             self._written.append(written)
 
-    def _discard_before(self, replaced: list[SharedPath]) -> None:
-        """Remove what this run wrote before the parts just replaced, which a reader may still be using."""
-        while replaced and _version(self._written[0].path) < _version(replaced[0]):
+    def _replace(self, parts: list[SharedPath], rows: DataFrame, version: int) -> None:
+        """Supersede ``parts``. They stay for readers still at work, but older ones that this run wrote go."""
+        self._write(self.merge(rows), version, "whole")
+        while parts and self._written[0].path.name < parts[0].name:
             self._written.pop(0).withdraw()
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -95,8 +95,8 @@ class RejectBursts(BatchwiseJob):
 class RejectRepairs(BatchwiseJob):
     """Keeps in ``repairs`` each rejected change with the first valid change of its row within ``horizon``.
 
-    A batch can only matter to its own rejects and to stored ones from one horizon before it that
-    are still unrepaired at its start, so only those are matched again.
+    A batch can only matter to rejects from one horizon before it up to its end. Only those are matched
+    again, from a slim log of arrivals that is filed by day, so the work does not grow with the past.
     """
 
     def __init__(self, folder: SharedPath, book: RuleBook, horizon: timedelta = timedelta(hours=24)):
@@ -109,17 +109,18 @@ class RejectRepairs(BatchwiseJob):
         changes = rule_checked(check_messages(messages, self.book)).where(F.col("row_key").isNotNull())
         day = F.col("received_at").cast("date").alias("day")
         self._arrivals.append(changes.select("msg_id", *ROW, "received_at", "success", day), batch_id)
-        arrived, time = self._arrivals.read(batch_id), F.col("received_at")
-        first, last = arrived.agg(F.min(time), F.max(time)).first()
+        first, last = self._arrivals.read(batch_id).agg(F.min("received_at"), F.max("received_at")).first()
         if first is None:
             return
-        unrepaired = F.col("repaired_at").isNull() | (F.col("repaired_at") >= moment(first))
-        waiting = self.repairs.read().where(time.between(moment(first - self.horizon), moment(last)) & unrepaired)
-        rejects = arrived.where(~F.col("success")).unionByName(waiting, allowMissingColumns=True)
-        days = F.col("day").between(first.date(), (last + self.horizon).date())
-        valid = self._arrivals.read().where(F.col("success") & days & (time >= moment(first)))
+        rejects = self._arrived(first - self.horizon, last).where(~F.col("success"))
+        valid = self._arrived(first, last + self.horizon).where("success")
+        is_news = (F.col("received_at") >= moment(first)) | F.col("repaired_at").isNotNull()
         with temporary_copies():
-            self.repairs.upsert(incidents.match_repairs(rejects, valid, self.horizon), batch_id)
+            self.repairs.upsert(incidents.match_repairs(rejects, valid, self.horizon).where(is_news), batch_id)
+
+    def _arrived(self, start: datetime, end: datetime) -> DataFrame:
+        on_days = self._arrivals.read().where(F.col("day").between(start.date(), end.date()))
+        return on_days.where(F.col("received_at").between(moment(start), moment(end)))
 
     def result(self) -> DataFrame:
         """Every reject with its ``repair_msg_id`` and ``wait_ms``, which are null while it has no repair."""

@@ -66,6 +66,10 @@ class TableMirror(BatchwiseJob):
         newest = F.max_by(F.struct("*"), F.struct("last_changed_at", "last_msg_id"))
         return rows.groupBy(quoted_name(self.key)).agg(newest.alias("newest")).select("newest.*")
 
+    def compact(self) -> None:
+        """Write the whole merged table now, rather than leaving the latest changes for readers to merge."""
+        self._stored.compact()
+
     def result(self) -> DataFrame:
         """The live rows, each with the ``last_msg_id`` that decided it."""
         live = self._stored.read().where(~F.col("last_opcode").eqNullSafe("D"))

@@ -132,7 +132,12 @@ def test_a_large_upsert_table_takes_deltas_until_they_are_worth_a_rewrite(spark,
         assert table.upsert(ones(spark, size), batch_id) and not table.upsert(ones(spark, size), batch_id)
         totals = table.read().agg(F.count("*"), F.sum("n")).first()
         assert totals == (20_000, 20_000 + sum(sizes[: batch_id + 1]))
-    assert [part.name.partition("-")[2] for part in folder.children()] == ["base", "delta", "delta", "delta", "base"]
+    kinds = [part.name.partition("-")[2] for part in folder.children()]
+    assert kinds == ["whole", "delta", "delta", "delta", "whole", "delta"]
+    before = table.read().collect()
+    table.compact()
+    assert_same_rows(spark.read.parquet(str(folder.children()[-1])), before)
+    assert_same_rows(table.read(), before)
 
 
 def test_an_upsert_table_survives_a_failed_batch_and_removes_only_its_own_old_versions(spark, folder):
