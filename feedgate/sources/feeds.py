@@ -23,7 +23,7 @@ MESSAGE_SCHEMA = (
 START_POSITIONS = ("earliest", "latest")
 
 # A backlog is cut into batches of about this much input per core, so that a batch fits the cache.
-FILE_BYTES_PER_CORE = 128 << 20
+FILE_BYTES_PER_CORE = 64 << 20
 KAFKA_MESSAGES_PER_CORE = 250_000
 
 # How many tasks may share the messages of one input partition.
