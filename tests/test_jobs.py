@@ -19,20 +19,44 @@ from tests.model import analysis_jobs, verdict_jobs
 MODELS = {name: model for name, model in (vars(verdict_jobs) | vars(analysis_jobs)).items() if name in JOBS}
 
 STATEMENTS = {
+    "changed_fields": "changed_fields",
+    "check_envelope": "check_envelope",
+    "checker_fleet_job": "checker_fleet_job",
     "compact_rejects": "compact_rejects",
-    "monitor_dashboard_job": "dashboard",
+    "decode_envelope": "decode_envelope",
     "dispute_backlog": "dispute_backlog",
+    "extract_fields": "extract_fields",
     "invalid_by_day": "invalid_by_day",
     "invalid_by_error_type": "invalid_by_error_type",
     "invalid_by_first_error": "invalid_by_first_error",
     "invalid_by_opcode": "invalid_by_opcode",
     "invalid_by_summary": "invalid_by_summary",
     "invalid_total": "invalid_total",
+    "latest_state": "latest_state",
+    "message_templates": "message_templates",
+    "monitor_dashboard_job": "dashboard",
     "offset_gap_audit": "offset_gaps",
-    "results_sql": "person_rejects_and_disputes",
     "recent_invalid": "recent_invalid",
     "recent_quality_stats": "recent_quality_stats",
+    "results_sql": "person_rejects_and_disputes",
+    "route_by_opcode": "route_by_opcode",
+    "row_version_history": "row_version_history",
+    "rule_enum": "rule_enum",
+    "rule_length": "rule_length",
+    "rule_not_null": "rule_not_null",
+    "rule_range": "rule_range",
+    "rule_regex": "rule_regex",
+    "run_totals": "run_totals",
+    "settle_disputes": "settle_disputes",
+    "stage_summary": "stage_summary",
+    "stream_reject_alerts": "stream_reject_alerts",
+    "stream_reject_bursts": "stream_reject_bursts",
+    "stream_reject_repairs": "stream_reject_repairs",
+    "stream_running_counts": "stream_running_counts",
+    "table_census": "table_census",
+    "top_bad_values": "top_bad_values",
     "top_invalid_tables": "top_invalid_tables",
+    "validate_multi_table": "validate_multi_table",
 }
 
 # Columns whose exact content is open. Other tests cover them.
