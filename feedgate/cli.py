@@ -68,7 +68,7 @@ def _connections(spark: SparkSession, args: argparse.Namespace) -> Connections:
 
 
 def _feed(args: argparse.Namespace, connections: Connections) -> Feed:
-    subscription = {"topics": [args.topic] if args.topic else None, "start": args.start}
+    subscription = {"topics": [args.topic] if args.topic else None, "start": args.start or Feed.start}
     if args.feed:
         return FileFeed(args.feed, **subscription)
     if connections.broker:
@@ -105,7 +105,8 @@ def check(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {"checks": BUILT_IN_CHECKS, "all_rules": args.all_rules, "use_templates": args.templates}
     branches = {topic: F.expr(condition) for topic, condition in args.branch}
     outputs = replace(Outputs.under(folder, connections), branches=branches)
-    _follow(*configured_checker(files, _feed(args, connections), folder, args.topic, outputs, **options), args)
+    feed = _feed(args, connections)
+    _follow(*configured_checker(files, feed, folder, args.topic, outputs, args.start, **options), args)
 
 
 def check_people(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -118,7 +119,7 @@ def check_people(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep counts, statistics or incidents of a feed current, under the rules in YAML files."""
+    """Keep counts, statistics or incidents of a feed current, under the YAML rules as they are at its start."""
     config = replace(ConfigFiles(SharedPath(spark, args.config_dir)).load(), checks=BUILT_IN_CHECKS)
     book, feed = RuleBook.compile(spark, config).snapshot(), _feed(args, _connections(spark, args))
     job = MONITORS[args.monitor](SharedPath(spark, args.output) / args.monitor, book)
@@ -233,7 +234,7 @@ def _parser() -> argparse.ArgumentParser:
     for own in (configured, fixed, watcher):
         own.add_argument("--feed", help="landed Parquet messages to read instead of a broker")
         own.add_argument("-t", "--topic", help="read only this topic")
-        own.add_argument("--start", choices=START_POSITIONS, default="earliest", help="where a new job begins")
+        own.add_argument("--start", choices=START_POSITIONS, help="where a new job begins; by default the earliest")
         own.add_argument("--follow", nargs="?", const="1 second", metavar="INTERVAL", help="keep running")
         own.add_argument("-o", "--output", required=True, help="folder for outputs and saved progress")
     for own in (publisher, rehearsal):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
@@ -18,6 +19,8 @@ from feedgate.config.model import FIELDS_SCHEMA, RULES_SCHEMA, SETTINGS_SCHEMA,
 from feedgate.session import local_frame
 from feedgate.storage import SharedPath
 
+logger = logging.getLogger(__name__)
+
 APP_FILE = "app-config.yaml"
 CONNECTION_FILE = "connection-config.yaml"
 ENTRIES_PER_FILE = 4000
@@ -84,9 +87,16 @@ def _schema_entries(document: Mapping[str, Any]) -> Iterator[Entry]:
             yield {"table_name": as_text(table["name"])} | _columns(item, _FIELD_KEYS, "name")
 
 
+def _rule(item: Mapping[str, Any]) -> Entry:
+    """One rule. A misspelt key could leave it off or without a bound, so that is worth a warning."""
+    if unknown := item.keys() - _RULE_KEYS.keys():
+        logger.warning("the rule on %s has unknown keys: %s", item.get("field"), ", ".join(sorted(unknown)))
+    return _columns(item, _RULE_KEYS, "field")
+
+
 def _rule_entries(document: Mapping[str, Any]) -> Iterator[Entry]:
     for table in document["tables"]:
-        rules = [_columns(item, _RULE_KEYS, "field") for item in table.get("rules") or ()]
+        rules = [_rule(item) for item in table.get("rules") or ()]
         skip = as_flag(table.get("skip_validation") or "false")
         yield {"table_name": as_text(table["name"]), "skip_validation": skip, "rules": rules}
 
@@ -101,7 +111,6 @@ def _setting_entries(document: Mapping[str, Any]) -> Iterator[Entry]:
 
 _READERS = {"schemas": _schema_entries, "rules": _rule_entries, "app": _setting_entries}
 
-
 # A running job reloads the folder on every edit, but parses only the files that changed.
 _document = lru_cache(maxsize=8192)(parse_document)
 

@@ -11,6 +11,7 @@ from feedgate.functions.numbers import to_finite_number
 from feedgate.functions.times import millis_between
 from feedgate.operators.envelope import FIELD, ROW, keyed
 from feedgate.operators.rulebook import RuleBook
+from feedgate.operators.skew import Fold
 from feedgate.operators.verdicts import rule_checked
 
 # Sketch sizes. They give about 0.8% standard error on distinct counts, 0.07% error on ranks, and
@@ -30,20 +31,20 @@ def _merge_group() -> Column:
 
 
 def _quantiles(
-    values: DataFrame, keys: Sequence[str], ranks: Mapping[str, float], sql_type: str, **more: tuple
+    values: DataFrame, keys: Sequence[str], ranks: Mapping[str, float], sql_type: str, **more: Fold
 ) -> DataFrame:
-    """Per group, the ``value_count`` and the ``value`` at each rank. ``more`` are pairs of aggregate and input."""
+    """Per group, the ``value_count``, the estimated ``value`` at each rank, and ``more`` exact aggregates."""
 
     def kll(step: str, *arguments: Column | str) -> Column:
         return F.call_function(f"kll_{step}_{sql_type}", *arguments)
 
     parts = values.withColumn("part", _merge_group()).groupBy(*keys, "part").agg(
         kll("sketch_agg", "value", F.lit(KLL_SIZE)).alias("sketch"),
-        *(aggregate(value).alias(name) for name, (aggregate, value) in more.items()),
+        *(fold.aggregate(fold.value).alias(name) for name, fold in more.items()),
     )
     merged = parts.groupBy(*keys).agg(
         kll("merge_agg", "sketch", F.lit(KLL_SIZE)).alias("sketch"),
-        *(aggregate(name).alias(name) for name, (aggregate, _) in more.items()),
+        *(fold.aggregate(name).alias(name) for name, fold in more.items()),
     )
     estimates = (kll("sketch_get_quantile", "sketch", F.lit(rank)).alias(name) for name, rank in ranks.items())
     return merged.select(*keys, kll("sketch_get_n", "sketch").alias("value_count"), *more, *estimates)
@@ -67,8 +68,8 @@ def arrival_lag(changes: DataFrame) -> DataFrame:
         ["database_name"],
         {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99},
         "bigint",
-        late_count=(F.sum, (F.col("value") > LATE_MILLIS).cast("bigint")),
-        max_lag_ms=(F.max, "value"),
+        late_count=Fold.sum((F.col("value") > LATE_MILLIS).cast("bigint")),
+        max_lag_ms=Fold.max("value"),
     ).withColumnRenamed("value_count", "message_count")
 
 

@@ -63,7 +63,8 @@ cells AS MATERIALIZED (
           FROM raw_cells)
 ),
 after_values AS (
-    SELECT msg_id, field_name, field_value, regexp_replace(field_value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS trimmed
+    SELECT msg_id, field_name, field_value,
+           regexp_replace(field_value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS trimmed
     FROM cells
     WHERE side = 'after'
 ),

@@ -32,10 +32,13 @@ errors AS (
               ('enum', 'not_allowed', len(allowed_values) > 0 AND NOT list_contains(allowed_values, trimmed),
                '值''' || trimmed || '''不在允许范围内，允许值：' || array_to_string(allowed_values, ',')),
               ('range', 'not_number', amount IS NULL, '值必须是数字类型：' || actual_value),
-              ('range', 'below', amount < min_value AND NOT isnan(min_value), '值' || shown[1] || ' 小于最小值' || shown[2]),
-              ('range', 'above', amount > max_value AND NOT isnan(amount), '值' || shown[1] || ' 大于最大值' || shown[3]),
+              ('range', 'below', amount < min_value AND NOT isnan(min_value),
+               '值' || shown[1] || ' 小于最小值' || shown[2]),
+              ('range', 'above', amount > max_value AND NOT isnan(amount),
+               '值' || shown[1] || ' 大于最大值' || shown[3]),
               ('regex', 'no_match',
-               CASE WHEN rule_type = 'regex' AND regex_pattern <> '' THEN NOT regexp_full_match(trimmed, regex_pattern) END,
+               CASE WHEN rule_type = 'regex' AND regex_pattern <> ''
+                    THEN NOT regexp_full_match(trimmed, regex_pattern) END,
                '值''' || trimmed || '''不符合格式要求：' || coalesce(description, 'null')),
               ('length', 'short', value_length < min_length, '长度' || value_length || ' 小于最小长度' || min_length),
               ('length', 'long', value_length > max_length, '长度' || value_length || ' 大于最大长度' || max_length)

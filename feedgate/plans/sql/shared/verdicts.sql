@@ -4,7 +4,8 @@ first_settings AS (
 reasons AS (
     SELECT msg_id,
            string_agg(field_name, ',' ORDER BY rule_id) AS failed_fields,
-           string_agg('[' || field_name || '] ' || message, '; ' ORDER BY rule_id, problem IN ('above', 'long')) AS summary
+           string_agg('[' || field_name || '] ' || message, '; '
+                      ORDER BY rule_id, problem IN ('above', 'long')) AS summary
     FROM errors
     GROUP BY msg_id
 ),
