@@ -3,42 +3,48 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgate.operators.skew import left_join_salted
 from feedgate.storage import materialize
+from feedgate.workers import prepare_workers
 
 EDGES_PER_TASK = 1_000_000
 
 
-def _join_within_tasks(edges: DataFrame) -> DataFrame:
-    """For every ``node`` of a partition, the smallest node that this partition's edges connect it to."""
+def unite(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each item's smallest connected item, given those so far in ``root`` and new links in the two rows of ``ends``."""
+    ends = root[ends]
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        root = root.copy()
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, jumped := root[root]):
+            root = jumped
+        ends = root[ends]
+    return root
 
-    # Nested, so that it is shipped by value and executors need not have this package.
-    def smallest_connected(batches):
-        import numpy as np
-        import pandas as pd
 
-        parts = list(batches)
-        if not parts:
-            return
+def _smallest_connected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For every ``node`` of a slice, the smallest node that the slice's edges connect it to."""
+    if parts := list(batches):
         links = pd.concat(parts)
         codes, nodes = pd.factorize(pd.concat([links["one"], links["other"]]), sort=True)
-        ends, root = codes.reshape(2, -1), np.arange(len(nodes))
-        while (ends := ends[:, ends[0] != ends[1]]).size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(root, jumped := root[root]):
-                root = jumped
-            ends = root[ends]
-        yield pd.DataFrame({"node": nodes, "root": nodes[root]})
+        yield pd.DataFrame({"node": nodes, "root": nodes[unite(np.arange(len(nodes)), codes.reshape(2, -1))]})
+
 
-    return edges.mapInPandas(smallest_connected, "node string, root string")
+def _join_within_tasks(edges: DataFrame) -> DataFrame:
+    prepare_workers(edges.sparkSession)
+    node_type = edges.schema["one"].dataType.simpleString()
+    return edges.mapInPandas(_smallest_connected, f"node {node_type}, root {node_type}")
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Each ``node`` of the text columns ``one`` and ``other``, with its ``component``'s smallest node.
+    """Each ``node`` of the text or integer columns ``one`` and ``other``, with its ``component``'s smallest node.
 
     Each pass cuts the edges into even slices and merges what is connected within a slice. A node
     that lies in several slices links the pieces it joined, and those links are the next pass's
