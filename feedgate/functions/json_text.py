@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -15,6 +16,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 
+# Drawn anew in every process, so that no sender can write it.
+_END_MARKER = secrets.token_hex(16)
+
 
 def parse_strictly(text: Column, members: str) -> Column:
     """Parse a JSON object with the given DDL ``members``, for :func:`is_strict` and :func:`parsed_object`.
@@ -23,14 +27,15 @@ def parse_strictly(text: Column, members: str) -> Column:
     first item of an array whose second item is an end marker: it was exactly one JSON value if the
     parser arrives at that marker.
     """
-    wrapped = sentence('{"items":[', text, ',{"end_of_text":""}]}')
+    wrapped = sentence('{"items":[', text, ',{"end_of_text":"', _END_MARKER, '"}]}')
     return F.from_json(wrapped, f"items array<struct<{members}, end_of_text string>>, unreadable string", _STRICT)
 
 
 def is_strict(parsed: Column) -> Column:
     """Whether the text was JSON null or one JSON object of the wanted shape; never null."""
     items = parsed["items"]
-    return parsed["unreadable"].isNull() & F.get(items, 1)["end_of_text"].isNotNull() & (F.size(items) == 2)
+    ends_there = F.get(items, 1)["end_of_text"].eqNullSafe(_END_MARKER)
+    return parsed["unreadable"].isNull() & ends_there & (F.size(items) == 2)
 
 
 def parsed_object(parsed: Column) -> Column:
@@ -38,6 +43,11 @@ def parsed_object(parsed: Column) -> Column:
     return F.get(parsed["items"], 0)
 
 
+def compact_items(text: Column, member: str) -> Column:
+    """The items of an object's array ``member`` as compact JSON, read as :func:`parse_strictly` reads them."""
+    return F.from_json(text, f"{member} array<string>", _STRICT)[member]
+
+
 def named_struct(members: Mapping[str, Column]) -> Column:
     """A struct with the given member names, in order."""
     return F.struct(*(value.alias(name) for name, value in members.items()))

@@ -7,7 +7,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedgate.functions.text import matches_trimmed
+from feedgate.functions.evaluation import using
+from feedgate.functions.text import matches_trimmed, sentence
 
 INTEGER_PATTERN = r"[+-]?[0-9]++"
 NUMBER_PATTERN = r"[+-]?(?:(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN|Infinity)"
@@ -43,6 +44,31 @@ def is_below(number: Column, bound: Column) -> Column:
     return (number < bound) & ~F.isnan(bound)
 
 
+def shortest_scientific(number: Column) -> Column:
+    """A finite double with the fewest digits that identify it, like ``2.0E23``. Java 17 prints some with more."""
+
+    def written(decimals: Column) -> Column:
+        return F.printf(sentence("%.", decimals.cast("string"), "E"), number)
+
+    exact = F.filter(F.transform(F.sequence(F.lit(1), F.lit(17)), written), lambda text: text.cast("double") == number)
+    return F.regexp_replace(F.get(exact, 0), r"E\+?(-?)0*(?=\d)", "E$1")
+
+
+def two_decimals(number: Column) -> Column:
+    """A double's shortest decimal form, rounded half away from zero to two decimals."""
+
+    def in_full(scientific: Column) -> Column:
+        digits, exponent = (F.substring_index(scientific, "E", side) for side in (1, -1))
+        length = F.instr(digits, ".") - 1 + exponent.cast("int")
+        return sentence(F.rpad(F.replace(digits, F.lit(".")), length, "0"), ".00")
+
+    def written(value: Column) -> Column:
+        is_huge = is_finite(value) & (F.abs(value) >= 1e16)
+        return F.when(is_huge, using(shortest_scientific(value), in_full)).otherwise(F.format_string("%.2f", value))
+
+    return using(number, written)
+
+
 def percentage(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` rounded half up as ``decimal(5,2)``; null if undefined or too large."""
     return F.try_divide(part.cast("decimal(19,0)") * 100, whole.cast("decimal(19,0)")).try_cast("decimal(5,2)")

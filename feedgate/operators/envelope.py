@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.evaluation import using
-from feedgate.functions.json_text import is_strict, named_struct, parse_strictly, parsed_object
-from feedgate.functions.text import has_visible_text, null_if_blank
+from feedgate.functions.json_text import compact_items, is_strict, named_struct, parse_strictly, parsed_object
+from feedgate.functions.numbers import shortest_scientific
+from feedgate.functions.text import has_visible_text, matches, null_if_blank, sentence
 from feedgate.functions.times import to_event_time
 
 OPCODES = ("I", "U", "D")
@@ -46,9 +47,27 @@ def _envelope_schema(values: bool) -> str:
     return f"data array<struct<{metadata}, allfields struct<{images}>>>"
 
 
+def _with_signed_zeros(text: Column) -> Column:
+    """The JSON reader turns the integer ``-0`` into ``0``. As a string it stays as written."""
+    return F.regexp_replace(text, r'"value"[ \t\n\r]*+:[ \t\n\r]*+-0(?=\s*+[,}])', '"value":"-0"')
+
+
+def _repaired(value: Column) -> Column:
+    """The JSON reader puts quotes around a number that overflows, and gives some others too many digits.
+
+    Only values that look like that are examined, and a string that the message spells that way is left alone.
+    """
+    text = F.col("msg_value")
+    overflowed = value.isin('"Infinity"', '"-Infinity"') & ~text.contains(r"Infinity\"")
+    is_long = value.contains("E") & matches(value, r"-?\d\.\d{15,}E-?\d+") & ~text.contains(sentence('"', value, '"'))
+    shortened = F.coalesce(shortest_scientific(value.try_cast("double")), value)
+    return F.when(overflowed, F.btrim(value, F.lit('"'))).when(is_long, shortened).otherwise(value)
+
+
 def _image(record: Column, spellings: tuple[str, ...], values: bool) -> Column:
     cells = F.coalesce(*(record["allfields"][name] for name in spellings))
-    return F.transform_values(cells, lambda _, cell: cell["value"] if values else F.lit(None).cast("string"))
+    unread = F.lit(None).cast("string")
+    return F.transform_values(cells, lambda _, cell: _repaired(cell["value"]) if values else unread)
 
 
 @cache
@@ -73,7 +92,8 @@ def _records(every_record: bool, values: bool) -> Column:
         wanted = data if every_record else F.array(F.get(data, 0))
         return F.transform(F.when(readable, wanted).otherwise(F.array(F.lit(None))), flat)
 
-    return F.inline(using(parse_strictly(F.col("msg_value"), _envelope_schema(values)), records_of))
+    text = _with_signed_zeros(F.col("msg_value")) if values else F.col("msg_value")
+    return F.inline(using(parse_strictly(text, _envelope_schema(values)), records_of))
 
 
 @cache
@@ -154,6 +174,13 @@ def field_values(changes: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+@cache
 def record_json() -> Column:
-    """The first record as compact JSON in which numbers are still numbers; null for malformed messages."""
-    return F.when(F.col("malformed").isNull(), F.get_json_object("msg_value", "$.data[0]"))
+    """The record that :func:`decode` read, as JSON on one line; null for malformed messages.
+
+    A one-line message that holds nothing else has it cut out as written. Only other messages are parsed again.
+    """
+    text = F.col("msg_value")
+    cut_out = F.when(F.col("record_count") == 1, F.regexp_extract(text, r'\A\{"data": ?\[([^\]\n\r]*+)\]\}\z', 1))
+    record = using(cut_out, lambda part: F.when(part != "", part).otherwise(F.get(compact_items(text, "data"), 0)))
+    return F.when(F.col("malformed").isNull(), record)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from feedgate.config.model import ConfigError
 from feedgate.functions.evaluation import once, using
 from feedgate.functions.json_text import json_object, named_struct, to_json_with_nulls
-from feedgate.functions.numbers import INTEGER_PATTERN, is_below, to_number
+from feedgate.functions.numbers import INTEGER_PATTERN, is_below, to_number, two_decimals
 from feedgate.functions.text import is_filled, matches, sentence, trimmed
 from feedgate.functions.times import millis_text
 from feedgate.operators.envelope import AFTER_IMAGE, decode, record_json
@@ -29,6 +29,9 @@ SOURCE_TYPES = ("mysql", "oracle", "sqlserver")
 SEXES = ("男", "女")
 BLOOD_TYPES = ("A", "B", "O", "AB")
 MOBILE_NUMBER = r"^1[3-9]\d{9}$"
+MIN_AGE, MAX_AGE = 0, 120
+MIN_CREDIT, MAX_CREDIT = 0.0, 1000.0
+MIN_AREA = 0.0
 
 # The kinds of error, and the rule that a non-number breaks.
 EMPTY_ERROR = "空值错误"
@@ -74,13 +77,13 @@ def _age(value: Column) -> Column:
     number, digits_only = to_number(value), matches(value, INTEGER_PATTERN)
     plain = F.when(digits_only, value.try_cast("int"))
     readable = plain.isNotNull() | (number.isNotNull() & _sent_as_number("age"))
-    whole = number - number % 1
+    whole = F.nanvl(number - number % 1, number)
     shown = F.coalesce(plain.cast("string"), F.when(digits_only, value), F.format_string("%.0f", whole))
     return (
-        F.when(value.isNull() | plain.between(0, 120), None)
+        F.when(value.isNull() | plain.between(MIN_AGE, MAX_AGE), None)
         .when(~readable, _finding(TYPE_ERROR, NUMBER_EXPECTED, "年龄必须是数字"))
-        .when(whole < 0, _finding(RANGE_ERROR, ">=0", "年龄%s小于最小值0", shown))
-        .when(whole > 120, _finding(RANGE_ERROR, "<=120", "年龄%s大于最大值120", shown))
+        .when(whole < MIN_AGE, _finding(RANGE_ERROR, f">={MIN_AGE}", f"年龄%s小于最小值{MIN_AGE}", shown))
+        .when(whole > MAX_AGE, _finding(RANGE_ERROR, f"<={MAX_AGE}", f"年龄%s大于最大值{MAX_AGE}", shown))
     )
 
 
@@ -97,11 +100,13 @@ def _bloodtype(value: Column) -> Column:
 
 def _creditscore(value: Column) -> Column:
     score = to_number(value)
+    too_low = _finding(RANGE_ERROR, f">={MIN_CREDIT}", f"信用分%s 小于最小值{MIN_CREDIT:.2f}", two_decimals(score))
+    too_high = _finding(RANGE_ERROR, f"<={MAX_CREDIT}", f"信用分%s 大于最大值{MAX_CREDIT:.2f}", two_decimals(score))
     return (
         F.when(value.isNull(), None)
         .when(score.isNull(), _finding(TYPE_ERROR, NUMBER_EXPECTED, "信用分必须是数字"))
-        .when(score < 0, _finding(RANGE_ERROR, ">=0.0", "信用分%.2f 小于最小值0.00", score))
-        .when(is_below(F.lit(1000), score), _finding(RANGE_ERROR, "<=1000.0", "信用分%.2f 大于最大值1000.00", score))
+        .when(score < MIN_CREDIT, too_low)
+        .when(is_below(F.lit(MAX_CREDIT), score), too_high)
     )
 
 
@@ -110,7 +115,7 @@ def _housingareas(value: Column) -> Column:
     return (
         F.when(value.isNull(), None)
         .when(area.isNull(), _finding(TYPE_ERROR, NUMBER_EXPECTED, "住房面积必须是数字"))
-        .when(area < 0, _finding(RANGE_ERROR, ">=0.0", "住房面积%.2f 为负数", area))
+        .when(area < MIN_AREA, _finding(RANGE_ERROR, f">={MIN_AREA}", "住房面积%s 为负数", two_decimals(area)))
     )
 
 
@@ -201,8 +206,8 @@ def check_people(messages: DataFrame, fields: Collection[str] = PERSON_FIELDS) -
 
 
 def with_record(verdicts: DataFrame) -> DataFrame:
-    """Add the ``record`` as JSON text, which the verdict and the log entry each quote twice."""
-    return verdicts.withColumn("record", record_json())
+    """Add the ``record`` as JSON text, unless it is there. The verdict and the log entry each quote it twice."""
+    return verdicts if "record" in verdicts.columns else verdicts.withColumn("record", record_json())
 
 
 def _quality_result() -> Column:

@@ -11,7 +11,7 @@ from feedgate.operators.envelope import FIELD, complete, well_formed
 from feedgate.operators.incidents import field_failures
 from feedgate.operators.person_profile import judge_people
 from feedgate.operators.rulebook import RuleBook
-from feedgate.operators.rules import RULE_TYPES, rule_errors
+from feedgate.operators.rules import RULE_TYPES
 from feedgate.operators.skew import top_per_group
 from feedgate.operators.verdicts import judge, rule_checked
 
@@ -120,5 +120,5 @@ def skipped_table_costs(changes: DataFrame, book: RuleBook) -> DataFrame:
     unchecked = book.attach(complete(changes)).where("skip_validation")
     return unchecked.groupBy("table_name").agg(
         F.count("*").alias("unchecked_count"),
-        F.count_if(F.size(rule_errors(use_templates=False)) > 0).alias("would_reject_count"),
+        F.count_if(F.size(book.errors()) > 0).alias("would_reject_count"),
     )

@@ -13,9 +13,16 @@ from pyspark.sql import functions as F
 from feedgate.config.model import FIELDS_SCHEMA, RULES_SCHEMA, SETTINGS_SCHEMA, CheckerConfig, ConfigError
 from feedgate.functions.convert import column_type_name
 from feedgate.functions.text import or_default, trimmed
-from feedgate.operators.rules import RULE_TYPES, applicable_rules, has_broken_pattern, prepared_rule
+from feedgate.operators.rules import (
+    RULE_TYPES,
+    applicable_rules,
+    has_broken_pattern,
+    prepared_rule,
+    repeats_a_group,
+    rule_errors,
+)
 from feedgate.operators.skew import Lookup, total_bytes
-from feedgate.session import empty_frame
+from feedgate.session import THREAD_STACK, empty_frame, has_deep_stacks
 from feedgate.storage import materialize
 
 logger = logging.getLogger(__name__)
@@ -67,9 +74,20 @@ def _inspection() -> tuple[Column, ...]:
         F.min(F.when(F.col("broken"), F.struct("rule.rule_id", "table_name", "rule.field_name"))),
         F.collect_set(kind),
         F.collect_set(F.when(kind == "custom", F.struct("rule.check_name", "rule.field_name"))),
+        F.bool_or(_may_recurse(rule)),
     )
 
 
+def _may_recurse(rule: Column) -> Column:
+    return (rule["rule_type"] == "regex") & repeats_a_group(rule["pattern"])
+
+
+def _noted(recurses: bool | None, spark: SparkSession) -> bool:
+    if recurses and not has_deep_stacks(spark):
+        logger.warning("a pattern repeats a group: without %s, very long values are rejected unchecked", THREAD_STACK)
+    return bool(recurses)
+
+
 @cache
 def _per_table() -> tuple[Column, ...]:
     return (
@@ -87,11 +105,13 @@ class RuleBook:
     ``tables`` has a row per table with its ``rules``, ``skip_validation``, ``settings`` (its first
     settings entry, or null) and declared ``fields``. ``custom_fields`` lists the fields that each of
     the user's checks is attached to. ``edits`` override rules and skip flags for spans of time.
+    ``recurses`` tells that some pattern repeats a group.
     """
 
     config: CheckerConfig
     tables: Lookup
     custom_fields: Mapping[str, Sequence[str]]
+    recurses: bool
     edits: Lookup | None = None
 
     @classmethod
@@ -102,7 +122,7 @@ class RuleBook:
         Rules of unknown types check nothing and cause a warning.
         """
         entries = _entries(spark, config)
-        size_bytes, broken, rule_types, custom_rules = entries.agg(*_inspection()).first()
+        size_bytes, broken, rule_types, custom_rules, recurses = entries.agg(*_inspection()).first()
         if broken:
             raise ConfigError(f"rule {broken.rule_id} on {broken.table_name}.{broken.field_name} has a broken pattern")
         for unknown in sorted(set(rule_types) - {*RULE_TYPES, "custom"}):
@@ -117,7 +137,7 @@ class RuleBook:
                 custom_fields.setdefault(check_name, []).append(field_name)
         tables = entries.groupBy("table_name").agg(*_per_table())
         tables = tables.withColumn("rules", applicable_rules(config.all_rules))
-        return cls(config, Lookup(tables, ["table_name"], size_bytes), custom_fields)
+        return cls(config, Lookup(tables, ["table_name"], size_bytes), custom_fields, _noted(recurses, spark))
 
     def snapshot(self) -> RuleBook:
         """This book computed once and stored, for jobs that use it often or outlive the configuration's files."""
@@ -156,7 +176,13 @@ class RuleBook:
         )
         if not as_of_arrival:
             spans = spans.where(F.col("replaced_at").isNull()).drop("saved_at", "replaced_at")
-        return replace(self, edits=Lookup(spans, ["table_name"], edits.agg(total_bytes()).first()[0]))
+        size_bytes, recurses = spans.agg(total_bytes(), F.bool_or(F.exists("edited_rules", _may_recurse))).first()
+        recurses = self.recurses or _noted(recurses, edits.sparkSession)
+        return replace(self, edits=Lookup(spans, ["table_name"], size_bytes), recurses=recurses)
+
+    def errors(self) -> Column:
+        """The :func:`rule_errors` of a change to which this book is attached."""
+        return rule_errors(self.config.use_templates, guarded=self.recurses)
 
     def attach(self, changes: DataFrame, spread_by: str = "msg_id") -> DataFrame:
         """Add to each change its table's entry, the ``edit_id`` that applies and its ``custom_problems``."""

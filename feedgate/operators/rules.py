@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.evaluation import first_of
 from feedgate.functions.json_text import named_struct
-from feedgate.functions.numbers import is_below, is_number
+from feedgate.functions.numbers import is_below, is_number, two_decimals
 from feedgate.functions.text import sentence, trimmed, utf16_length
 
 RULE_TYPES = ("enum", "range", "regex", "length", "not_null")
@@ -25,9 +25,10 @@ RULE_TYPES = ("enum", "range", "regex", "length", "not_null")
 MESSAGES = {
     "not_allowed": "值'%s'不在允许范围内，允许值：%s",
     "not_number": "值必须是数字类型：%s",
-    "below": "值%.2f 小于最小值%.2f",
-    "above": "值%.2f 大于最大值%.2f",
+    "below": "值%s 小于最小值%s",
+    "above": "值%s 大于最大值%s",
     "no_match": "值'%s'不符合格式要求：%s",
+    "unchecked": "值'%s'过长，无法检查格式：%s",
     "short": "长度%d 小于最小长度%d",
     "long": "长度%d 大于最大长度%d",
     "missing": "不能为空",
@@ -35,13 +36,23 @@ MESSAGES = {
     "custom": "值'%s'未通过检查%s：%s",
 }
 
+# Java matches a repeated group by recursion. Values up to this many bytes are safe on the smallest usual stack.
+_SHALLOW_BYTES = 128
+
 
 def whole_value_pattern(pattern: Column) -> Column:
     """``pattern`` anchored so that a matching substring is not enough; null if there is no pattern.
 
-    The ignored line break ends any ``#`` comment that the pattern leaves open.
+    A quotation that the pattern leaves open is closed, and the ignored line break ends an open ``#`` comment.
     """
-    return F.when(pattern != "", sentence(r"\A(?:", pattern, "(?x)\n", r")\z"))
+    is_quoting = F.regexp_replace(pattern, r"(?s)\\Q.*?\\E|\\[^Q]", "").contains(r"\Q")
+    closed = F.when(is_quoting, sentence(pattern, r"\E")).otherwise(pattern)
+    return F.when(pattern != "", sentence(r"\A(?:", closed, "(?x)\n", r")\z"))
+
+
+def repeats_a_group(pattern: Column) -> Column:
+    """Whether matching ``pattern`` may take stack in proportion to a value's length."""
+    return pattern.rlike(r"\)\s*(?:[*+]|\{\d+,\}|\{[\d,]*\d{3})")
 
 
 @cache
@@ -97,7 +108,25 @@ class _Test(NamedTuple):
     arguments: tuple[Column, ...] = ()
 
 
-def _tests(rule: Column, value: Column) -> dict[str, list[_Test]]:
+def _pattern_tests(rule: Column, text: Column, guarded: bool) -> list[_Test]:
+    """A stack overflow inside Spark's own matcher ends the JVM, but reflection catches it and gives null.
+
+    So if ``guarded``, long values are matched through reflection, and one that overflows is rejected as
+    ``unchecked``. Spark pushes no filter past reflection, which is why it is not always used.
+    """
+    pattern, arguments = rule["pattern"], (text, rule["description"])
+    differs = F.regexp_instr(text, pattern) == 0
+    if not guarded:
+        return [_Test("no_match", differs, arguments)]
+    is_deep = pattern.isNotNull() & (F.octet_length(text) > _SHALLOW_BYTES)
+    unmatched = F.try_reflect(F.lit("org.apache.commons.lang3.RegExUtils"), F.lit("removeFirst"), text, pattern)
+    return [
+        _Test("no_match", F.when(is_deep, unmatched != "").otherwise(differs), arguments),
+        _Test("unchecked", is_deep & unmatched.isNull(), arguments),
+    ]
+
+
+def _tests(rule: Column, value: Column, guarded: bool) -> dict[str, list[_Test]]:
     """The tests of each type of rule. Bounds are tested independently, so both can fail."""
     text, length = trimmed(value), utf16_length(value)
     numeric, number = is_number(value), value.try_cast("double")
@@ -108,11 +137,11 @@ def _tests(rule: Column, value: Column) -> dict[str, list[_Test]]:
     return {
         "range": [
             _Test("not_number", ~numeric, (value,)),
-            _Test("below", is_below(number, lowest) & numeric, (number, lowest)),
-            _Test("above", is_below(highest, number) & numeric, (number, highest)),
+            _Test("below", is_below(number, lowest) & numeric, (two_decimals(number), two_decimals(lowest))),
+            _Test("above", is_below(highest, number) & numeric, (two_decimals(number), two_decimals(highest))),
         ],
         "enum": [_Test("not_allowed", unlisted, (text, F.array_join(allowed, ",")))],
-        "regex": [_Test("no_match", F.regexp_instr(text, rule["pattern"]) == 0, (text, rule["description"]))],
+        "regex": _pattern_tests(rule, text, guarded),
         "length": [
             _Test("short", length < shortest, (length, shortest)),
             _Test("long", length > longest, (length, longest)),
@@ -131,9 +160,9 @@ def _by_type(rule: Column, results: Mapping[str, Column]) -> Column:
     return first_of(*((kind == rule_type, result) for rule_type, result in results.items()))
 
 
-def _findings(rule: Column, value: Column) -> Column:
+def _findings(rule: Column, value: Column, guarded: bool) -> Column:
     """The rule with its value and what is wrong with it; null if nothing is, which allocates nothing."""
-    tests = _tests(rule, value)
+    tests = _tests(rule, value, guarded)
 
     def finding(test: _Test) -> Column:
         problem = _custom_problem(rule) if test.problem == "custom" else F.lit(test.problem)
@@ -147,12 +176,12 @@ def _findings(rule: Column, value: Column) -> Column:
 
 
 @cache
-def rule_errors(use_templates: bool) -> Column:
+def rule_errors(use_templates: bool, guarded: bool) -> Column:
     """All errors of the image ``after`` under ``rules``, in rule order.
 
     An error has ``rule_id``, ``shadowed``, ``field_name``, ``problem``, the untrimmed
     ``actual_value``, ``message``, and ``templated``, which tells that the wording is the user's own.
-    Null and blank values break only ``not_null`` rules.
+    Null and blank values break only ``not_null`` rules. ``guarded`` is for rules that :func:`repeats_a_group`.
     """
 
     def errors_of(breach: Column) -> Column:
@@ -169,7 +198,8 @@ def rule_errors(use_templates: bool) -> Column:
         return F.transform(F.filter(breach["findings"], F.isnotnull), error)
 
     values = F.transform("rules", lambda rule: F.col("after")[rule["field_name"]])
-    return F.flatten(F.transform(F.filter(F.zip_with("rules", values, _findings), F.isnotnull), errors_of))
+    breaches = F.zip_with("rules", values, lambda rule, value: _findings(rule, value, guarded))
+    return F.flatten(F.transform(F.filter(breaches, F.isnotnull), errors_of))
 
 
 def error_fields(errors: Column) -> Column:

@@ -13,7 +13,7 @@ from feedgate.functions.evaluation import once
 from feedgate.functions.text import is_filled
 from feedgate.operators.envelope import complete, decode
 from feedgate.operators.rulebook import RuleBook
-from feedgate.operators.rules import error_fields, error_summary, rule_errors
+from feedgate.operators.rules import error_fields, error_summary
 
 
 class Wording(NamedTuple):
@@ -64,10 +64,9 @@ def stage_of_message(message: Column) -> Column:
     return F.create_map(*stages)[without_reason(message)]
 
 
-@cache
-def _errors(use_templates: bool) -> Column:
+def _errors(book: RuleBook) -> Column:
     skipped = F.coalesce("skip_validation", F.lit(False))
-    errors = F.when(F.col("metadata_ok") & F.col("structure_ok") & ~skipped, rule_errors(use_templates))
+    errors = F.when(F.col("metadata_ok") & F.col("structure_ok") & ~skipped, book.errors())
     return once(F.coalesce(errors, F.array()))
 
 
@@ -101,7 +100,7 @@ def judge(changes: DataFrame, book: RuleBook) -> DataFrame:
     ``errors``, ``error_fields`` and ``error_summary``. Tables without rules pass. The changes are
     not shuffled, and they may be a stream.
     """
-    checked = book.attach(changes).withColumn("errors", _errors(book.config.use_templates))
+    checked = book.attach(changes).withColumn("errors", _errors(book))
     return checked.withColumn("stage", _stage()).withColumns(_wording())
 
 
@@ -127,7 +126,7 @@ def broken_rules(changes: DataFrame, book: RuleBook, once_per_rule: bool = False
     """
     errors = F.col("errors")
     images = book.attach(changes.where("structure_ok"))
-    found = images.withColumn("errors", once(rule_errors(book.config.use_templates)))
+    found = images.withColumn("errors", once(book.errors()))
     firsts = F.filter(errors, lambda error, place: ~error["rule_id"].eqNullSafe(F.get(errors, place - 1)["rule_id"]))
     return found.select("msg_id", F.inline(firsts if once_per_rule else errors))
 
@@ -145,7 +144,7 @@ def check_table(rows: DataFrame, book: RuleBook, table: str) -> DataFrame:
     images = rows.select(F.struct("*").alias("row")).withColumns(
         {"table_name": F.lit(table), "after": image.cast("map<string, string>")}
     )
-    found = once(F.coalesce(rule_errors(book.config.use_templates), F.array()))
+    found = once(F.coalesce(book.errors(), F.array()))
     failed = F.size(errors) > 0
     return (
         book.attach(images, spread_by="row")

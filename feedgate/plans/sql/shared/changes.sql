@@ -3,7 +3,11 @@ strict_json AS (
     SELECT *,
            CASE WHEN json_valid(msg_value)
                  AND NOT regexp_matches(regexp_replace(msg_value, '"([^"\\]|\\.)*"', '""', 'g'), '(?i)nan|inf|,\s*[]}]')
-                THEN CAST(msg_value AS JSON) END AS doc
+                THEN CAST(msg_value AS JSON) END AS whole,
+           -- Of a key that is given twice, DuckDB reads the first and the checker the last.
+           CASE WHEN len(list_filter(json_keys(whole), name -> name = 'data')) > 1
+                THEN json_object('data', json_extract(whole, '$.*')[-list_position(list_reverse(json_keys(whole)), 'data')])
+                ELSE whole END AS doc
     FROM cdc_messages
 ),
 shaped AS (
@@ -27,7 +31,7 @@ shaped AS (
     FROM strict_json
 ),
 records AS MATERIALIZED (
-    SELECT * EXCLUDE (doc, first_record),
+    SELECT * EXCLUDE (whole, doc, first_record),
            json_array_length(doc, '$.data') AS record_count,
            json_extract_string(first_record, '$.databasename') AS database_name,
            json_extract_string(first_record, '$.tablename') AS table_name,

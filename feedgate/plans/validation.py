@@ -14,7 +14,7 @@ from feedgate.operators.rulebook import RuleBook
 from feedgate.operators.statistics import stage_counts
 from feedgate.operators.verdicts import broken_rules, check_messages, check_table, split_verdicts
 from feedgate.plans.inputs import load_book, load_changes, load_messages, load_verdicts
-from feedgate.session import local_frame
+from feedgate.session import local_frame, persisted
 from feedgate.sinks.batches import write_split, write_tables
 from feedgate.sources.tables import read_table
 from feedgate.storage import new_folder
@@ -48,9 +48,10 @@ def validate_all_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_typed_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The people table under its field rules, written unchanged if valid and else with their reasons."""
     people, folder = read_table(spark, data_dir, "baseinfo"), new_folder(spark, output, "people")
-    valid, invalid = split_verdicts(check_table(people, load_book(spark, data_dir, "rules"), "baseinfo"))
     reasons = ["error_count", "error_fields", "error_summary"]
-    stored = write_tables(folder, clean=valid.select("row.*"), quarantine=invalid.select("row.*", *reasons))
+    with persisted(check_table(people, load_book(spark, data_dir, "rules"), "baseinfo")) as checked:
+        valid, invalid = split_verdicts(checked)
+        stored = write_tables(folder, clean=valid.select("row.*"), quarantine=invalid.select("row.*", *reasons))
     clean = stored["clean"].select("idcard", F.lit(True).alias("valid"), F.lit(0).alias("error_count"))
     quarantined = stored["quarantine"].select("idcard", F.lit(False).alias("valid"), *reasons)
     return clean.unionByName(quarantined, allowMissingColumns=True)

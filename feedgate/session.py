@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,7 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Java matches a repeated group, as in (a|b)+, by recursion. This is enough for values of some hundred kilobytes.
+THREAD_STACK = "-Xss256m"
+
 DEFAULT_SETTINGS = {
+    "spark.driver.defaultJavaOptions": THREAD_STACK,
+    "spark.executor.defaultJavaOptions": THREAD_STACK,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -33,6 +39,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def has_deep_stacks(spark: SparkSession) -> bool:
+    """Whether the JVMs that run tasks were given a thread stack size."""
+    process = "driver" if re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) else "executor"
+    return any("-Xss" in spark.conf.get(f"spark.{process}.{kind}JavaOptions", "") for kind in ("default", "extra"))
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that a shuffle gives."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -50,11 +50,12 @@ class FixedChecker(BatchwiseJob):
         return self.topics, self.audit
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
-        with persisted(check_people(messages, self.fields).drop("before", "row_key", "event_time")) as verdicts:
+        judged = with_record(check_people(messages, self.fields))
+        with persisted(judged.drop("before", "row_key", "event_time")) as verdicts:
             self.counts.add(verdicts, batch_id)
             valid, invalid = split_verdicts(verdicts)
             topic = F.when(F.col("success"), self.valid_topic).otherwise(self.invalid_topic)
-            published = topic_messages(with_record(verdicts), topic, person_verdict_json())
+            published = topic_messages(verdicts, topic, person_verdict_json())
             writes = [
                 partial(self.topics.append, published, batch_id),
                 partial(self.audit.append, "valid_data", audit_rows(valid, with_reasons=False), batch_id),

@@ -51,6 +51,9 @@ ODD_TEXTS = [
     GOOD[:-1],
     GOOD + "x",
     GOOD + "]}",
+    GOOD + ',{"end_of_text":""}]} garbage',
+    change(after={"idcard": "P1", "age": 999})[:-1] + "," + GOOD[1:],
+    GOOD[:-1] + ', "more": [1]}',
     GOOD + '],"more":[1',
     GOOD + GOOD,
     GOOD + "," + GOOD,

@@ -10,7 +10,9 @@ from feedgate.config.model import ConfigError
 from feedgate.operators.person_profile import check_people
 from feedgate.operators.verdicts import check_messages, check_table, split_verdicts
 from feedgate.session import local_frame
-from tests.builders import book, change, messages, rule, setting
+from feedgate.sources.feeds import FileFeed
+from feedgate.streaming.checker import Checker, Outputs
+from tests.builders import book, change, land, message, messages, rule, setting
 from tests.compare import assert_same_rows
 
 PERSON_RULES = [
@@ -97,6 +99,44 @@ def test_patterns_use_java_syntax_and_must_match_the_whole_value(spark, pattern)
     assert in_order(verdicts, "success") == [True, True, False, False]
 
 
+@pytest.mark.parametrize("pattern", [r"\Qa.b", r"\Qa\E\Q.b", r"\Qa.\Eb|\\Q", r"a\.b|\Q" + "\\"])
+def test_a_quotation_may_stay_open_to_the_end_of_a_pattern(spark, pattern):
+    rules = book(spark, [rule("code", "regex", regex_pattern=pattern)])
+    assert in_order(check_messages(images(spark, {"code": "a.b"}, {"code": "axb"}), rules), "success") == [True, False]
+
+
+def test_a_repeated_group_judges_long_values_whole_and_no_value_stops_a_stream(spark, folder, tmp_path):
+    notes = ["word " * 12_000 + "end", "word " * 12_000 + "end!", "word " * 2_000_000]
+    land(tmp_path / "landing", [message(n, change(after={"note": note})) for n, note in enumerate(notes)])
+    rules = book(spark, [rule("note", "regex", regex_pattern=r"(\w|\s)+")])
+    checker = Checker(folder, rules, Outputs()).run(FileFeed(tmp_path / "landing"))
+    assert in_order(checker.verdicts.read(), "stage") == ["ok", "rules", "rules"]
+    problems = in_order(check_messages(spark.read.parquet(str(tmp_path / "landing")), rules), "errors.problem")
+    assert problems == [[], ["no_match"], ["unchecked"]]
+
+
+def test_a_repeated_group_causes_a_warning_in_a_session_with_small_stacks(spark, caplog, monkeypatch):
+    monkeypatch.setattr("feedgate.operators.rulebook.has_deep_stacks", lambda spark: False)
+    assert not book(spark, [rule("note", "regex", regex_pattern=r"(\w{3})?\d+")]).recurses and not caplog.text
+    assert book(spark, [rule("note", "regex", regex_pattern="(a|b)*")]).recurses and "-Xss" in caplog.text
+
+
+def test_numbers_read_and_print_in_their_shortest_form(spark):
+    cases = {
+        "-0": ("-0", None),
+        "2e23": ("2.0E23", "值200000000000000000000000.00 大于最大值1.00"),
+        "-1.0E23": ("-1.0E23", "值-100000000000000000000000.00 小于最小值-1.00"),
+        "1.2345678901234567e20": ("1.2345678901234567E20", "值123456789012345670000.00 大于最大值1.00"),
+        "1e999": ("Infinity", "值Infinity 大于最大值1.00"),
+        "-1e999": ("-Infinity", "值-Infinity 小于最小值-1.00"),
+        '"1.9999999999999998E23"': ("1.9999999999999998E23", "值200000000000000000000000.00 大于最大值1.00"),
+        r'"\"Infinity\""': ('"Infinity"', '值必须是数字类型："Infinity"'),
+    }
+    feed = messages(spark, [change(after={"n": 7}).replace("7", written) for written in cases])
+    verdicts = check_messages(feed, book(spark, [rule("n", "range", min_value=-1, max_value=1)]))
+    assert in_order(verdicts, F.struct("after.n", F.get("errors.message", 0))) == list(cases.values())
+
+
 def test_an_unknown_rule_type_warns_and_still_shadows(spark, caplog):
     with caplog.at_level(logging.WARNING):
         rules = book(spark, [rule("age", "not_null"), rule("age", "NOT_NULL")])
