@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -13,6 +14,7 @@ from feedgate.functions.draws import Draw
 from feedgate.functions.json_text import named_struct, to_json_with_nulls
 from feedgate.functions.text import sentence
 from feedgate.functions.times import epoch_millis, moment
+from feedgate.sources.message_ids import IdRanges
 
 # The tag that a cell carries for each type of column. Other types, and all nulls, are tagged as strings.
 CELL_TAGS = {
@@ -25,6 +27,9 @@ CELL_TAGS = {
 }
 STRING_TAG = "null:STRING"
 
+# How far apart ``monotonically_increasing_id`` puts the first rows of two partitions.
+_IDS_PER_PARTITION = 1 << 33
+
 
 @dataclass(frozen=True)
 class SourceTable:
@@ -85,10 +90,15 @@ def encode_snapshot(rows: DataFrame, table: SourceTable, taken_at: datetime) ->
 
 
 def as_landed(messages: DataFrame, received_at: datetime) -> DataFrame:
-    """Encoded messages as rows of a landed feed, for a checker that reads files rather than a broker."""
-    position = F.monotonically_increasing_id()
-    return messages.select(
-        position.alias("msg_id"),
+    """Encoded messages as rows of a landed feed, for a checker that reads files rather than a broker.
+
+    Every call reserves ids of its own, so two loads never share one.
+    """
+    partitions, position = max(1, messages.rdd.getNumPartitions()), F.monotonically_increasing_id()
+    load = f"load {uuid.uuid4()}"
+    first_id = IdRanges.of(messages.sparkSession).reserve({load: partitions * _IDS_PER_PARTITION})[load]
+    return messages.coalesce(partitions).select(
+        (position + first_id).alias("msg_id"),
         "topic",
         F.spark_partition_id().alias("partition_no"),
         position.alias("offset_no"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-import zlib
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feedgate.config.connections import Broker
 from feedgate.config.model import ConfigError
 from feedgate.session import shuffle_width
+from feedgate.sources.message_ids import IdRanges
 from feedgate.storage import SharedPath
 
 MESSAGE_SCHEMA = (
@@ -29,8 +30,8 @@ KAFKA_MESSAGES_PER_CORE = 250_000
 # How many tasks may share the messages of one input partition.
 MAX_SPREAD = 3
 
-# A Kafka message's msg_id packs its topic's number, its partition and its offset into 63 bits.
-_TOPIC_BITS, _PARTITION_BITS, _OFFSET_BITS = 12, 11, 40
+# A Kafka message's msg_id is its topic's first id plus its partition and offset, packed into so many bits.
+_PARTITION_BITS, _OFFSET_BITS = 11, 40
 
 
 def _expected_cores(spark: SparkSession) -> int:
@@ -41,7 +42,7 @@ def _expected_cores(spark: SparkSession) -> int:
 
 
 @dataclass(frozen=True, kw_only=True)
-class Feed:
+class Feed(ABC):
     """A source of rows with ``MESSAGE_SCHEMA``.
 
     ``start`` only matters on a job's first start; after that its saved progress wins. ``options``
@@ -61,9 +62,9 @@ class Feed:
         """Whether a new job must itself skip what the source already holds."""
         return False
 
+    @abstractmethod
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a streaming DataFrame."""
-        raise NotImplementedError
 
 
 @dataclass(frozen=True)
@@ -94,10 +95,7 @@ class FileFeed(Feed):
 
 @dataclass(frozen=True)
 class KafkaFeed(Feed):
-    """Messages of Kafka topics. Needs the ``spark-sql-kafka`` package.
-
-    Add new ``topics`` at the end, so that the others surely keep their numbers in the message ids.
-    """
+    """Messages of Kafka topics. Needs the ``spark-sql-kafka`` package."""
 
     broker: Broker
 
@@ -119,25 +117,13 @@ class KafkaFeed(Feed):
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load(), self.topics)
 
 
-def topic_numbers(topics: Sequence[str]) -> dict[str, int]:
-    """A distinct small number for each topic, taken from its name unless an earlier topic has that one."""
-    slots, taken = 1 << _TOPIC_BITS, {}
-    if len(topics) > slots:
-        raise ConfigError(f"one job reads at most {slots} topics")
-    for topic in dict.fromkeys(topics):
-        number = zlib.crc32(topic.encode()) % slots
-        while number in taken:
-            number = (number + 1) % slots
-        taken[number] = topic
-    return {topic: number for number, topic in taken.items()}
-
-
 def from_kafka_records(records: DataFrame, topics: Sequence[str]) -> DataFrame:
-    """Rows of Spark's Kafka source as messages. ``msg_id`` is unique and rises with the offset."""
-    topic_no = F.from_json(F.lit(json.dumps(topic_numbers(topics))), "map<string, bigint>")[F.col("topic")]
+    """Rows of Spark's Kafka source as messages. ``msg_id`` rises with the offset and is unique by :class:`IdRanges`."""
+    firsts = IdRanges.of(records.sparkSession).reserve(dict.fromkeys(topics, 1 << _PARTITION_BITS + _OFFSET_BITS))
+    first_id = F.from_json(F.lit(json.dumps(firsts)), "map<string, bigint>")[F.col("topic")]
     partition, offset = F.col("partition"), F.col("offset")
     fits = (partition < 1 << _PARTITION_BITS) & (offset < 1 << _OFFSET_BITS)
-    packed = F.shiftleft(F.shiftleft(topic_no, _PARTITION_BITS) + partition, _OFFSET_BITS) + offset
+    packed = first_id + F.shiftleft(partition.cast("bigint"), _OFFSET_BITS) + offset
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     return records.select(
         F.when(fits, packed).otherwise(F.raise_error("a Kafka position does not fit a message id")).alias("msg_id"),

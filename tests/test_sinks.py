@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedgate.config.connections import Broker
 from feedgate.config.model import ConfigError
+from feedgate.operators.encoding import SourceTable, as_landed, encode_snapshot
 from feedgate.operators.layouts import stored_tables
 from feedgate.session import local_frame
 from feedgate.sinks.batches import BatchTable
@@ -16,11 +17,12 @@ from feedgate.sinks.jdbc import JdbcWarehouse, embedded_database
 from feedgate.sinks.topics import TOPIC_SCHEMA, to_kafka_records
 from feedgate.sinks.upserts import UpsertTable
 from feedgate.sinks.warehouse import ParquetWarehouse
-from feedgate.sources.feeds import KafkaFeed, from_kafka_records, topic_numbers
+from feedgate.sources.feeds import KafkaFeed, from_kafka_records
+from feedgate.sources.message_ids import ID_COUNT, IdRanges
 from feedgate.sources.results import ResultTables
 from feedgate.storage import work_folder
 from feedgate.streaming.checker import Outputs, create_tables
-from tests.builders import book, declared, setting
+from tests.builders import START, book, declared, setting
 from tests.compare import assert_same_rows
 
 
@@ -178,10 +180,20 @@ def test_kafka_records_become_messages_with_unique_rising_ids(spark):
     assert from_kafka_records(records, ["c", "a", "b"]).collect() == rows
 
 
-def test_topics_keep_distinct_numbers_as_more_are_added():
-    names = [f"topic-{number}" for number in range(3000)]
-    assert len(set(topic_numbers(names).values())) == len(names)
-    assert topic_numbers(names[:2000]).items() <= topic_numbers(names).items()
+def test_separate_jobs_never_give_two_topics_the_same_ids(folder):
+    names = [f"table{number}-topic" for number in range(3000)]
+    firsts = {}
+    for own_topics in (names[:1000], names[500:], *([name] for name in ("plumless", "buckeroo"))):
+        firsts = IdRanges(folder).reserve(dict.fromkeys(own_topics, 10)) | firsts
+    assert sorted(firsts.values()) == list(range(0, 30_020, 10))
+    assert IdRanges(folder).reserve(dict.fromkeys(names[:0:-7], 10)).items() <= firsts.items()
+    with pytest.raises(ConfigError, match="no message ids left"):
+        IdRanges(folder).reserve({"greedy": ID_COUNT - 30_019})
+
+
+def test_two_loads_share_no_id(spark):
+    messages = encode_snapshot(spark.range(50, numPartitions=3), SourceTable("t", "id"), START)
+    assert len({row.msg_id for _ in range(2) for row in as_landed(messages, START).collect()}) == 100
 
 
 def test_kafka_options_and_output_records(spark):
