@@ -8,7 +8,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import groupby
+from itertools import count, groupby, islice
 from operator import itemgetter
 from typing import Any
 
@@ -240,19 +240,24 @@ def _write_tables(file: SharedPath, lines: Iterable[str]) -> None:
     file.publish_bytes(f"tables:\n{body}\n".encode() if body else b"tables: []\n")
 
 
-def _write_by_table(rows: list[Entry], keys: Keys, section: str, folder: SharedPath, stem: str) -> None:
-    for number, first in enumerate(range(0, max(len(rows), 1), ENTRIES_PER_FILE), 1):
+def _write_by_table(rows: Iterator[Entry], keys: Keys, section: str, folder: SharedPath, stem: str) -> None:
+    for number in count(1):
         lines = []
-        for table, entries in groupby(rows[first : first + ENTRIES_PER_FILE], itemgetter("table_name")):
+        for table, entries in groupby(islice(rows, ENTRIES_PER_FILE), itemgetter("table_name")):
             lines += [f"  - name: {_flow(table)}", f"    {section}:", *_item_lines(entries, keys, indent=6)]
+        if number > 1 and not lines:
+            return
         _write_tables(folder / f"{stem}-{number:05}.yaml", lines)
 
 
 def write_config(config: CheckerConfig, folder: SharedPath, stem: str = "tables") -> ConfigFiles:
-    """Write the tables that ``config`` has as new YAML files which load to the same configuration."""
+    """Write the tables that ``config`` has as new YAML files which load to the same configuration.
 
-    def in_load_order(table: DataFrame, id_column: str) -> list[Entry]:
-        return table.toArrow().sort_by(id_column).to_pylist()
+    Rows are fetched a partition at a time, so a table of any size can be written.
+    """
+
+    def in_load_order(table: DataFrame, id_column: str) -> Iterator[Entry]:
+        return (row.asDict() for row in table.orderBy(id_column).toLocalIterator())
 
     if config.fields is not None:
         _write_by_table(in_load_order(config.fields, "field_id"), _FIELD_KEYS, "fields", folder / "schemas", stem)

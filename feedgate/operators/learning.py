@@ -16,9 +16,9 @@ from feedgate.operators.skew import Fold, Lookup, top_per_group, with_running
 from feedgate.session import as_struct
 from feedgate.storage import materialize
 
-# What a code such as a telephone, meter or plate number looks like: 5 to 40 ASCII letters, digits and
-# separators, among them a digit. It may start with a letter of any script. Decimals and prose are not codes.
-CODE = r"(?=.*[0-9])[\p{L}0-9][A-Za-z0-9_/#-]{4,39}"
+# What a code such as a telephone, meter or plate number looks like: any number of ASCII letters, digits and
+# separators. It may start with a letter of any script. Decimals and prose are not codes.
+CODE = r"[\p{L}0-9][A-Za-z0-9_/#-]*+"
 
 # The classes of character in a code, each under a member that stands for it in a shape.
 CHARACTER_CLASSES = {"9": "0-9", "A": "A-Z", "a": "a-z", "字": r"\p{L}"}
@@ -106,9 +106,10 @@ def _place_patterns(shapes: DataFrame, rare_percent: int) -> DataFrame:
     kept: counters outgrow their leading zeros.
     """
     kind, letter, spot = F.col("kind"), F.col("letter"), [*FIELD, "layout", "place"]
+    characters = F.arrays_zip(F.split("shape", "").alias("kind"), F.split("prefix", "").alias("letter"))
     seen = (
-        shapes.select("*", F.posexplode(F.split("shape", "")).alias("place", "kind"))
-        .groupBy(*spot, kind, F.substring("prefix", F.col("place") + 1, 1).alias("letter"))
+        shapes.select(*FIELD, "layout", "value_count", F.posexplode(characters).alias("place", "character"))
+        .groupBy(*spot, "character.kind", F.coalesce("character.letter", F.lit("")).alias("letter"))
         .agg(F.sum("value_count").alias("letter_count"))
         .withColumn("kind_count", F.sum("letter_count").over(Window.partitionBy(*spot, kind)))
         .withColumn("layout_count", F.sum("letter_count").over(Window.partitionBy(*spot)))
@@ -139,9 +140,9 @@ def propose_patterns(
 ) -> DataFrame:
     """A ``regex_pattern`` for each field whose values are nearly all codes in a few layouts.
 
-    A layout is a code's length with the places of its separators. Values are reduced to counts per
-    shape and leading letters in one pass, and everything else works on those. ``matched_count``
-    counts the values that the pattern accepts.
+    A layout is a code's length, whatever it is, with the places of its separators. One that is always the
+    same word is a category rather than a code. Values are reduced to counts per shape and leading letters in
+    one pass, and everything else works on those. ``matched_count`` counts the values that the pattern accepts.
     """
     code = F.col("code")
     shapes = (
@@ -149,7 +150,7 @@ def propose_patterns(
         .select(*FIELD, F.when(matches(F.col("text"), CODE), F.col("text")).alias("code"))
         .groupBy(*FIELD, _shape(code).alias("shape"), F.regexp_extract(code, "^[^0-9]*", 0).alias("prefix"))
         .agg(F.count("*").alias("value_count"))
-        .withColumn("layout", F.regexp_replace("shape", r"[\p{L}9]", "x"))
+        .withColumn("layout", F.md5(F.regexp_replace("shape", r"[\p{L}9]", "x")))
     )
     shapes = materialize(shapes, "shapes")
     common = _common(shapes, "layout", min_values, min_percent, cover_percent).select(*FIELD, "layout")
@@ -159,6 +160,7 @@ def propose_patterns(
         _place_patterns(usual, min_percent)
         .groupBy(*FIELD, "layout")
         .agg(in_order.alias("places"))
+        .where(F.exists("places", lambda pattern: pattern.startswith("[")))
         .groupBy(*FIELD)
         .agg(F.array_join(F.sort_array(F.collect_list(_with_repeats(F.col("places")))), "|").alias("regex_pattern"))
     )
@@ -177,9 +179,9 @@ def as_disabled_rules(proposals: DataFrame, rule_type: str) -> DataFrame:
     if rule_type == "enum":
         proposals = proposals.groupBy(*FIELD).agg(F.sort_array(F.collect_list("allowed_value")).alias("allowed_values"))
     rule = {
-        "rule_id": F.row_number().over(Window.orderBy(*FIELD)),
+        "rule_id": F.monotonically_increasing_id(),
         "rule_type": F.lit(rule_type),
         "enabled": F.lit(False),
         "description": F.lit("learned from the feed"),
     }
-    return proposals.withColumns(rule).to(as_struct(RULES_SCHEMA))
+    return proposals.orderBy(*FIELD).withColumns(rule).to(as_struct(RULES_SCHEMA))

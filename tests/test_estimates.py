@@ -145,7 +145,10 @@ def test_the_saved_model_finds_a_bad_table_and_is_neutral_about_new_ones(spark,
 
 def test_proposed_patterns_accept_nearly_all_values_of_their_fields(spark, world):
     values = field_values(world)
-    for row in JOBS["learn_regex_rules"](spark, world.data_dir).collect():
+    proposals = JOBS["learn_regex_rules"](spark, world.data_dir).collect()
+    order_numbers = values.get(("orderinfo", "orderno"), ())
+    assert (("orderinfo", "orderno") in {row[:2] for row in proposals}) == (len(order_numbers) >= 40)
+    for row in proposals:
         texts = list(filter(None, map(v.trim, values[row[:2]])))
         pattern = row.regex_pattern.replace(r"\p{L}", "a-zA-Zª-\U0010ffff")
         assert (row.value_count, row.matched_count) == (len(texts), sum(bool(re.fullmatch(pattern, t)) for t in texts))
@@ -158,6 +161,9 @@ def parcel(draw):
         "parcelno": draw.choice([f"PX{draw.randrange(10**5):012}", f"RT{draw.randrange(10**6):06}"]),
         "meterno": f"MT-{draw.randrange(10**5):05}",
         "plateno": "岚" + draw.choice("ABC") + "".join(draw.choices("0123456789ABCDEFGH", k=4)) + "7",
+        "pin": f"{draw.randrange(10**4):04}",
+        "depot": "".join(draw.choices("ABCDEFGHKLMN", k=3)),
+        "digest": draw.randbytes(32).hex(),
         "state": draw.choice(["held", "moving", "1"]),
         "weight": draw.randrange(1000, 3000) / 100,
         "note": f"left at door {draw.randrange(500)}",
@@ -178,6 +184,10 @@ def test_learned_rules_load_disabled_and_hold_on_unseen_rows(spark, folder):
             ("parcelno", False, "PX[0-9]{12}|RT[0-9]{6}"),
             ("meterno", False, "MT-[0-9]{5}"),
             ("plateno", False, "岚[A-Z][0-9A-Z]{4}[0-9]"),
+            ("pin", False, "[0-9]{4}"),
+            ("pin", False, "range"),
+            ("depot", False, "[A-Z]{3}"),
+            ("digest", False, "[0-9a-z]{64}"),
             ("state", False, "enum"),
             ("weight", False, "range"),
         ],
