@@ -14,7 +14,7 @@ from feedgate.operators.profiling import column_counts
 from feedgate.operators.routing import out_topic, topic_messages
 from feedgate.operators.statistics import source_topic_names
 from feedgate.operators.verdicts import stage_of_message, without_reason
-from feedgate.plans.inputs import load_book, load_feed, load_full_book, load_verdicts
+from feedgate.plans.inputs import load_book, load_feed, load_full_book, load_stream_book, load_verdicts
 from feedgate.session import as_struct, empty_frame
 from feedgate.sinks.jdbc import embedded_database
 from feedgate.sinks.topics import FolderTopics
@@ -45,7 +45,7 @@ def configurable_checker_job(spark: SparkSession, data_dir: str, output: str | N
 
 def single_table_checker_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check only the people table's changes on the mixed feed, while still reporting unreadable messages."""
-    book = load_book(spark, data_dir, "rules")
+    book = load_stream_book(spark, data_dir, "rules")
     job = SingleTableChecker(job_folder(spark, output, "single-table"), book, "baseinfo", PERSON_CHANGE_SCHEMA)
     job.run(load_feed(data_dir))
     invalid = job.invalid.read().select("id", F.lit("invalid"), "table_name", "stage", "error_fields")

@@ -11,7 +11,7 @@ from feedgate.functions.times import moment
 from feedgate.operators import changelog, estimates, statistics
 from feedgate.operators.risk import RiskModel, train_risk_model
 from feedgate.operators.verdicts import rule_checked
-from feedgate.plans.inputs import load_book, load_changes, load_feed, load_verdicts
+from feedgate.plans.inputs import load_changes, load_feed, load_stream_book, load_verdicts
 from feedgate.sources.tables import read_table
 from feedgate.storage import job_folder, new_folder
 from feedgate.streaming.counts import Fleet, HourlyStats, RunningCounts
@@ -26,13 +26,14 @@ def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_running_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The all-time counts of valid and invalid messages once the stream has been read to its end."""
-    job = RunningCounts(job_folder(spark, output, "running-counts"), load_book(spark, data_dir))
+    job = RunningCounts(job_folder(spark, output, "running-counts"), load_stream_book(spark, data_dir))
     return job.run(load_feed(data_dir)).result()
 
 
 def checker_fleet_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run a checking task for every configured topic, and return each task's totals from the status table."""
-    return Fleet(job_folder(spark, output, "fleet"), load_book(spark, data_dir)).run(load_feed(data_dir)).result()
+    job = Fleet(job_folder(spark, output, "fleet"), load_stream_book(spark, data_dir))
+    return job.run(load_feed(data_dir)).result()
 
 
 def _hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def quality_stats_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_stats_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A copy of the stored hourly statistics, kept current from the feed as a stream."""
     stored = read_table(spark, data_dir, "quality_stats")
-    job = HourlyStats(job_folder(spark, output, "hourly-stats"), load_book(spark, data_dir), stored)
+    job = HourlyStats(job_folder(spark, output, "hourly-stats"), load_stream_book(spark, data_dir), stored)
     return job.run(load_feed(data_dir)).result().drop("id")
 
 
@@ -70,19 +71,19 @@ def reject_risk_model(
 
 def stream_reject_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each topic's rejects over six-hour windows that start every hour, flagged where the rate is high."""
-    job = RejectAlerts(job_folder(spark, output, "alerts"), load_book(spark, data_dir))
+    job = RejectAlerts(job_folder(spark, output, "alerts"), load_stream_book(spark, data_dir))
     return job.run(load_feed(data_dir)).result()
 
 
 def stream_reject_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rule failures on each field grouped into bursts, so that one bad release shows as one incident."""
-    job = RejectBursts(job_folder(spark, output, "bursts"), load_book(spark, data_dir))
+    job = RejectBursts(job_folder(spark, output, "bursts"), load_stream_book(spark, data_dir))
     return job.run(load_feed(data_dir)).result()
 
 
 def stream_reject_repairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each rejected change with the valid change that repaired its row within a day, and how long that took."""
-    job = RejectRepairs(job_folder(spark, output, "repairs"), load_book(spark, data_dir))
+    job = RejectRepairs(job_folder(spark, output, "repairs"), load_stream_book(spark, data_dir))
     return job.run(load_feed(data_dir)).result()
 
 

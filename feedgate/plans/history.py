@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgate.operators import changelog, identity
-from feedgate.plans.inputs import load_book, load_changes, load_feed, load_messages, load_verdicts
+from feedgate.plans.inputs import load_book, load_changes, load_feed, load_messages, load_stream_book, load_verdicts
 from feedgate.sources.tables import read_table
 from feedgate.storage import job_folder, new_folder, write_table
 from feedgate.streaming.mirror import TableMirror
@@ -29,7 +29,7 @@ def stream_order_upsert(spark: SparkSession, data_dir: str, output: str | None =
     """A copy of the orders table kept current from the stream, even when changes come late or out of order."""
     orders = read_table(spark, data_dir, "orderinfo").distinct()
     folder = job_folder(spark, output, "orders")
-    mirror = TableMirror(folder, load_book(spark, data_dir), "orderinfo", "orderid", orders)
+    mirror = TableMirror(folder, load_stream_book(spark, data_dir), "orderinfo", "orderid", orders)
     return mirror.run(load_feed(data_dir)).result()
 
 

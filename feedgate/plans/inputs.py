@@ -41,9 +41,14 @@ def load_book(spark: SparkSession, data_dir: str, *parts: str, **options: Any) -
     return RuleBook.compile(spark, load_config(spark, data_dir, *(parts or ("rules", "settings")), **options))
 
 
+def load_stream_book(spark: SparkSession, data_dir: str, *parts: str) -> RuleBook:
+    """A rule book that is computed once and stored, because every batch of a stream reads it."""
+    return load_book(spark, data_dir, *parts).snapshot()
+
+
 def load_full_book(spark: SparkSession, data_dir: str) -> RuleBook:
     """A rule book that also knows the declared schemas, for jobs that store typed rows."""
-    return load_book(spark, data_dir, *_CONFIG_TABLES).snapshot()
+    return load_stream_book(spark, data_dir, *_CONFIG_TABLES)
 
 
 def load_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

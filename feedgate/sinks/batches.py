@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +48,42 @@ class BatchTable:
         return self.read(max(stored, default=None))
 
 
+def append_to_each(
+    rows: DataFrame, column: str, folder: SharedPath, table_of: Callable[[str], SharedPath], batch_id: int
+) -> None:
+    """Add a batch to many tables under ``folder`` with one Spark job. ``column`` names each row's table.
+
+    Each table's part appears whole, and a table that has the batch already keeps what it has.
+    """
+    with folder.drafting() as draft:
+        rows.write.parquet(str(draft), partitionBy=column)
+        for part in draft.children():
+            _, is_partition, value = part.name.partition("=")
+            if is_partition and not (batch := batch_folder(table_of(unquote(value)).make_folder(), batch_id)).exists():
+                part.rename_to(batch)
+
+
+class DailyTable:
+    """A Parquet table filed by ``day`` and then by batch, so that reading some days lists no others."""
+
+    def __init__(self, folder: SharedPath, schema: StructType | str):
+        self.folder = folder
+        self.schema = schema
+
+    def _day(self, day: object) -> SharedPath:
+        return self.folder / f"day={day}"
+
+    def append(self, rows: DataFrame, time: str, batch_id: int) -> None:
+        """Store a batch under the days of its column ``time``. Repeating the call adds nothing twice."""
+        append_to_each(rows.withColumn("day", F.col(time).cast("date")), "day", self.folder, self._day, batch_id)
+
+    def read(self, first: date, last: date) -> DataFrame:
+        """The rows of the days from ``first`` to ``last``."""
+        days = (self._day(first + timedelta(days=number)) for number in range((last - first).days + 1))
+        reader = self.folder.spark.read.schema(self.schema)
+        return reader.parquet(*(str(day) for day in days if day.exists()), recursiveFileLookup=True)
+
+
 def write_split(rows: DataFrame, folder: SharedPath, flag: str, if_true: str, if_false: str) -> DataFrame:
     """Write each row to one of two subfolders ``output=<name>`` by its ``flag``, and read both back.
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
+from collections import deque
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -12,6 +15,7 @@ from feedgate.storage import Published, SharedPath
 SMALL_TABLE_BYTES = 256 << 20
 MAX_DELTA_SHARE = 0.25
 MAX_DELTAS = 500
+READER_GRACE = timedelta(minutes=15)
 
 
 class UpsertTable:
@@ -24,6 +28,9 @@ class UpsertTable:
     replayed batch thus leaves the table as it was. A small table is written anew, as a ``whole``. A
     large one gets only the batch's rows as a ``delta``, which readers merge in, and is rewritten
     once its deltas have grown to a share of its size. So the cost of a batch follows the batch.
+
+    Folders that this run wrote and then superseded are removed after ``reader_grace``, so a reader has
+    that long to finish, however many batches come meanwhile. A table has one writer at a time.
     """
 
     def __init__(
@@ -32,12 +39,15 @@ class UpsertTable:
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame],
         small_table_bytes: int = SMALL_TABLE_BYTES,
+        reader_grace: timedelta = READER_GRACE,
     ):
         self.folder = folder
         self.schema = schema
         self.merge = merge
         self.small_table_bytes = small_table_bytes
+        self.reader_grace = reader_grace
         self._written: list[Published] = []
+        self._superseded: deque[tuple[float, Published]] = deque()
 
     def load(self, rows: DataFrame) -> None:
         """Give a new table its first rows, one per key. A table that has been written is left alone."""
@@ -50,7 +60,7 @@ class UpsertTable:
         if current and _version(current[-1]) >= version:
             return False
         if not current or current[0].size_bytes() <= self.small_table_bytes:
-            self._replace(current, self._scan(current).unionByName(rows), version)
+            self._replace(self._scan(current).unionByName(rows), version)
             return True
         self._write(self.merge(rows), version, "delta")
         whole, *deltas = (part.size_bytes() for part in self._current())
@@ -62,14 +72,20 @@ class UpsertTable:
         """Write the table anew with its deltas merged in, if it has any."""
         current = self._current()
         if len(current) > 1:
-            self._replace(current, self._scan(current), _version(current[-1]))
+            self._replace(self._scan(current), _version(current[-1]))
 
     def read(self) -> DataFrame:
         """The table as of its last batch."""
-        current = self._current()
+        current = self._listed()
         return self.merge(self._scan(current)) if len(current) > 1 else self._scan(current)
 
     def _current(self) -> list[SharedPath]:
+        """What :meth:`_listed` gives. Once it has written a whole, the writer knows that without looking."""
+        if self._written and self._written[0].path.name.endswith("whole"):
+            return [part.path for part in self._written]
+        return self._listed()
+
+    def _listed(self) -> list[SharedPath]:
         """The newest whole and the deltas after it. By name, a version's whole follows its delta."""
         parts = self.folder.children()
         return parts[max((place for place, part in enumerate(parts) if part.name.endswith("whole")), default=0) :]
@@ -82,11 +98,14 @@ class UpsertTable:
         if written:
             self._written.append(written)
 
-    def _replace(self, parts: list[SharedPath], rows: DataFrame, version: int) -> None:
-        """Supersede ``parts``. They stay for readers still at work, but older ones that this run wrote go."""
+    def _replace(self, rows: DataFrame, version: int) -> None:
+        earlier = len(self._written)
         self._write(self.merge(rows), version, "whole")
-        while parts and self._written[0].path.name < parts[0].name:
-            self._written.pop(0).withdraw()
+        now = time.monotonic()
+        self._superseded.extend((now + self.reader_grace.total_seconds(), part) for part in self._written[:earlier])
+        del self._written[:earlier]
+        while self._superseded and self._superseded[0][0] <= now:
+            self._superseded.popleft()[1].withdraw()
 
 
 def _version(part: SharedPath) -> int:

@@ -8,14 +8,23 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
-from functools import cache, cached_property
+from functools import cache, cached_property, lru_cache
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaClass, JavaObject, JVMView
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def _draft_name() -> str:
+    return f".draft-{uuid.uuid4().hex}"
+
+
+@lru_cache(maxsize=16)
+def _java_class(jvm: JVMView, class_name: str) -> JavaClass:
+    return getattr(jvm, class_name)
+
+
 class SharedPath:
     """A file or folder on any file system that Spark can reach."""
 
@@ -30,7 +39,7 @@ class SharedPath:
         return SharedPath(self.spark, f"{self._location}/{name}")
 
     def _java(self, class_name: str) -> JavaClass:
-        return getattr(self.spark._jvm, class_name)
+        return _java_class(self.spark._jvm, class_name)
 
     @cached_property
     def _path(self) -> JavaObject:
@@ -91,7 +100,7 @@ class SharedPath:
         """
         if self.exists():
             return None
-        draft = SharedPath(self.spark, f"{self._location.removesuffix(self.name)}.draft-{uuid.uuid4().hex}")
+        draft = SharedPath(self.spark, self._location.removesuffix(self.name) + _draft_name())
         try:
             write(draft)
             draft.rename_to(self)
@@ -100,6 +109,15 @@ class SharedPath:
             raise
         return Published(self)
 
+    @contextmanager
+    def drafting(self) -> Iterator[SharedPath]:
+        """A new hidden path in this folder. Whatever is left of it when the block ends is removed."""
+        draft = Published(self / _draft_name())
+        try:
+            yield draft.path
+        finally:
+            draft.withdraw()
+
     def publish_bytes(self, content: bytes) -> None:
         """Create this file whole, unless it exists."""
         self.publish(lambda draft: draft.write_bytes(content))

@@ -13,28 +13,24 @@ from feedgate.operators import incidents
 from feedgate.operators.envelope import ROW
 from feedgate.operators.rulebook import RuleBook
 from feedgate.operators.verdicts import check_messages, rule_checked
-from feedgate.sinks.batches import BatchTable
+from feedgate.sinks.batches import DailyTable
 from feedgate.sinks.upserts import UpsertTable
-from feedgate.storage import SharedPath, temporary_copies
-from feedgate.streaming.job import BatchwiseJob, CountingJob
+from feedgate.storage import SharedPath, materialize, temporary_copies
+from feedgate.streaming.job import BatchwiseJob
 
-WINDOWS_SCHEMA = (
-    "topic string, window_start timestamp_ntz, window_end timestamp_ntz, total_count bigint, "
-    "invalid_count bigint, alert boolean"
-)
-_ARRIVALS_SCHEMA = (
-    "msg_id bigint, table_name string, row_key string, received_at timestamp_ntz, success boolean, day date"
+_WINDOWS_SCHEMA = (
+    "topic string, window_start timestamp_ntz, window_end timestamp_ntz, total_count bigint, invalid_count bigint"
 )
+_ARRIVALS_SCHEMA = "msg_id bigint, table_name string, row_key string, received_at timestamp_ntz, success boolean"
 
 
-class RejectAlerts(CountingJob):
+class RejectAlerts(BatchwiseJob):
     """Counts each topic's messages and rejects over sliding windows, and keeps them in ``windows``.
 
     A window raises an alert with at least ``min_rejects`` rejects that are ``min_percent`` of its messages.
+    Each batch's counts are added straight to the table, so the job holds no state and takes any late message.
     """
 
-    output_mode = "update"
-
     def __init__(
         self,
         folder: SharedPath,
@@ -47,32 +43,27 @@ class RejectAlerts(CountingJob):
         super().__init__(folder)
         self.book, self.length, self.slide = book, length, slide
         self.min_rejects, self.min_percent = min_rejects, min_percent
-        self.windows = UpsertTable(folder / "windows", WINDOWS_SCHEMA, self._fullest)
+        self.windows = UpsertTable(folder / "windows", _WINDOWS_SCHEMA, self._added_up)
 
-    def transform(self, messages: DataFrame) -> DataFrame:
-        total, invalid = F.count("*"), F.count_if(~F.col("success"))
-        alert = (invalid >= self.min_rejects) & (invalid * 100 >= total * self.min_percent)
-        return (
+    @staticmethod
+    def _added_up(windows: DataFrame) -> DataFrame:
+        counts = (F.sum(name).alias(name) for name in ("total_count", "invalid_count"))
+        return windows.groupBy("topic", "window_start", "window_end").agg(*counts)
+
+    def process(self, messages: DataFrame, batch_id: int) -> None:
+        counts = (
             check_messages(messages, self.book)
             .groupBy("topic", F.window("received_at", self.length, self.slide))
-            .agg(total.alias("total_count"), invalid.alias("invalid_count"), alert.alias("alert"))
+            .agg(F.count("*").alias("total_count"), F.count_if(~F.col("success")).alias("invalid_count"))
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-            .drop("window")
         )
-
-    @staticmethod
-    def _fullest(windows: DataFrame) -> DataFrame:
-        """Counts only grow, so a window's newest version is the one with the most messages."""
-        window = ["topic", "window_start", "window_end"]
-        counts = F.max(F.struct("total_count", "invalid_count", "alert"))
-        return windows.groupBy(*window).agg(counts.alias("counts")).select(*window, "counts.*")
-
-    def store(self, batch: DataFrame, batch_id: int) -> bool:
-        return self.windows.upsert(batch, batch_id)
+        self.windows.upsert(counts.drop("window"), batch_id)
 
     def result(self) -> DataFrame:
-        """Every window with its counts so far."""
-        return self.windows.read()
+        """Every window with its counts so far, and whether they raise an ``alert``."""
+        total, invalid = F.col("total_count"), F.col("invalid_count")
+        alert = (invalid >= self.min_rejects) & (invalid * 100 >= total * self.min_percent)
+        return self.windows.read().withColumn("alert", alert)
 
 
 class RejectBursts(BatchwiseJob):
@@ -102,24 +93,24 @@ class RejectRepairs(BatchwiseJob):
     def __init__(self, folder: SharedPath, book: RuleBook, horizon: timedelta = timedelta(hours=24)):
         super().__init__(folder)
         self.book, self.horizon = book, horizon
-        self._arrivals = BatchTable(folder / "arrivals", _ARRIVALS_SCHEMA, partition_by=["day"])
+        self._arrivals = DailyTable(folder / "arrivals", _ARRIVALS_SCHEMA)
         self.repairs = UpsertTable(folder / "repairs", incidents.REPAIRS_SCHEMA, incidents.earliest_repairs)
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
         changes = rule_checked(check_messages(messages, self.book)).where(F.col("row_key").isNotNull())
-        day = F.col("received_at").cast("date").alias("day")
-        self._arrivals.append(changes.select("msg_id", *ROW, "received_at", "success", day), batch_id)
-        first, last = self._arrivals.read(batch_id).agg(F.min("received_at"), F.max("received_at")).first()
-        if first is None:
-            return
-        rejects = self._arrived(first - self.horizon, last).where(~F.col("success"))
-        valid = self._arrived(first, last + self.horizon).where("success")
-        is_news = (F.col("received_at") >= moment(first)) | F.col("repaired_at").isNotNull()
         with temporary_copies():
+            arrivals = materialize(changes.select("msg_id", *ROW, "received_at", "success"), "arrivals")
+            self._arrivals.append(arrivals, "received_at", batch_id)
+            first, last = arrivals.agg(F.min("received_at"), F.max("received_at")).first()
+            if first is None:
+                return
+            rejects = self._arrived(first - self.horizon, last).where(~F.col("success"))
+            valid = self._arrived(first, last + self.horizon).where("success")
+            is_news = (F.col("received_at") >= moment(first)) | F.col("repaired_at").isNotNull()
             self.repairs.upsert(incidents.match_repairs(rejects, valid, self.horizon).where(is_news), batch_id)
 
     def _arrived(self, start: datetime, end: datetime) -> DataFrame:
-        on_days = self._arrivals.read().where(F.col("day").between(start.date(), end.date()))
+        on_days = self._arrivals.read(start.date(), end.date())
         return on_days.where(F.col("received_at").between(moment(start), moment(end)))
 
     def result(self) -> DataFrame:

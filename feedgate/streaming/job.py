@@ -125,7 +125,7 @@ class StatefulJob(FeedJob):
 
 
 class CountingJob(StatefulJob):
-    """A stateful job that only counts. Map tasks pre-aggregate, so it needs few state partitions."""
+    """A stateful job that counts a fixed set of keys. Map tasks pre-aggregate, so it needs few state partitions."""
 
     CORES_PER_STATE_PARTITION = 32
 

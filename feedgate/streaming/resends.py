@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,16 +13,20 @@ from feedgate.sinks.batches import BatchTable
 from feedgate.sources.feeds import MESSAGE_SCHEMA
 from feedgate.storage import SharedPath
 from feedgate.streaming.job import StatefulJob
-
-SALTS = 1024
+from feedgate.workers import prepare_workers
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def _thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One message per digest of each few thousand that lie together."""
+    return (batch.filter(~batch["digest"].to_pandas().duplicated().to_numpy()) for batch in batches)
+
+
 class ResendFilter(StatefulJob):
     """Passes on to ``cleaned`` one message of each topic, key and text, however far apart the copies arrive.
 
-    The state is a digest per message. It never expires, so it is kept in RocksDB rather than on the heap.
+    The state is one digest per distinct message. It never expires, so it is kept in RocksDB rather than on the heap.
     """
 
     def __init__(self, folder: SharedPath):
@@ -33,12 +40,10 @@ class ResendFilter(StatefulJob):
         }
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        """Streaming deduplication has no map-side step, so a salted pass thins out a flood of copies first."""
-        keys = {
-            "digest": fingerprint(F.col("topic"), F.col("msg_key"), F.col("msg_value")),
-            "salt": F.pmod(F.xxhash64("msg_id"), F.lit(SALTS)),
-        }
-        return messages.withColumns(keys).dropDuplicates(["digest", "salt"]).dropDuplicates(["digest"]).drop(*keys)
+        """Streaming deduplication has no map-side step, so a flood of copies is thinned out before the one shuffle."""
+        prepare_workers(self.spark)
+        keyed = messages.withColumn("digest", fingerprint(F.col("topic"), F.col("msg_key"), F.col("msg_value")))
+        return keyed.mapInArrow(_thinned, keyed.schema).dropDuplicates(["digest"]).drop("digest")
 
     def store(self, batch: DataFrame, batch_id: int) -> bool:
         return self.cleaned.append(batch, batch_id)

@@ -1,7 +1,7 @@
 """Tables, databases and topics: creating, widening, and repeating writes."""
 
 import math
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -12,7 +12,7 @@ from feedgate.config.model import ConfigError
 from feedgate.operators.encoding import SourceTable, as_landed, encode_snapshot
 from feedgate.operators.layouts import stored_tables
 from feedgate.session import local_frame
-from feedgate.sinks.batches import BatchTable
+from feedgate.sinks.batches import BatchTable, DailyTable
 from feedgate.sinks.jdbc import JdbcWarehouse, embedded_database
 from feedgate.sinks.topics import TOPIC_SCHEMA, to_kafka_records
 from feedgate.sinks.upserts import UpsertTable
@@ -144,7 +144,7 @@ def test_a_large_upsert_table_takes_deltas_until_they_are_worth_a_rewrite(spark,
 
 def test_an_upsert_table_survives_a_failed_batch_and_removes_only_its_own_old_versions(spark, folder):
     UpsertTable(folder, "id bigint, n bigint", summed).load(ones(spark, 1))
-    table = UpsertTable(folder, "id bigint, n bigint", summed)
+    table = UpsertTable(folder, "id bigint, n bigint", summed, reader_grace=timedelta(0))
     with pytest.raises(Exception, match="disk is full"):
         table.upsert(failing(ones(spark, 1)), batch_id=0)
     assert_same_rows(table.read(), [(0, 1)])
@@ -154,6 +154,25 @@ def test_an_upsert_table_survives_a_failed_batch_and_removes_only_its_own_old_ve
     assert [int(part.name.partition("-")[0]) for part in folder.children()] == [0, 3, 4]
 
 
+def test_a_reader_of_an_upsert_table_outlives_several_batches(spark, folder):
+    table = UpsertTable(folder, "id bigint, n bigint", summed)
+    table.load(ones(spark, 1))
+    reader = table.read()
+    for batch_id in range(4):
+        table.upsert(ones(spark, 1), batch_id)
+    assert (reader.first().n, table.read().first().n) == (1, 5)
+
+
+def test_a_daily_table_opens_only_the_days_that_are_asked_for(spark, folder):
+    table = DailyTable(folder, "at timestamp_ntz")
+    rows = local_frame(spark, ({"at": datetime(2025, 3, day)} for day in (1, 3, 5, 7)), table.schema)
+    for batch_id in (0, 0, 1):
+        table.append(rows, "at", batch_id)
+    middle = table.read(date(2025, 3, 2), date(2025, 3, 5))
+    assert sorted(row.at.day for row in middle.collect()) == [3, 3, 5, 5] and len(middle.inputFiles()) == 4
+    assert table.read(date(2025, 4, 1), date(2025, 4, 2)).isEmpty()
+
+
 def test_work_folders_are_new_and_lie_under_the_checkpoint_setting(spark):
     one, other = (str(work_folder(spark, "x")) for _ in range(2))
     assert one != other and one.startswith(spark.conf.get("spark.checkpoint.dir"))

@@ -145,6 +145,14 @@ def test_a_fleet_reports_its_tasks_before_any_message_comes(spark, folder, landi
     assert_same_rows(fleet.run(FileFeed(landing)).result(), [("mixed-topic", 2, 0, 0, 0, None)])
 
 
+@pytest.mark.parametrize(("name", "entries"), [("stream_reject_alerts", []), ("stream_drop_resends", [3])])
+def test_state_holds_no_more_than_it_must(spark, folder, landing, name, entries):
+    land(landing, [message(number, f"text {number % 3}", msg_key="k") for number in range(600)])
+    query = STREAMS[name][0](folder, book(spark), None).start(FileFeed(landing), interval=None)
+    query.awaitTermination()
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == entries
+
+
 def test_a_late_failure_unites_two_bursts(spark, folder, landing):
     job = RejectBursts(folder, book(spark, [rule("age", "not_null")]))
     first, middle, last = (message(minute, change(after={})) for minute in (0, 30, 60))
