@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from feedgate.operators.rules import error_fields
 from feedgate.operators.typed import refusals, typed_columns
 
 # What judging and routing needed, but no output does. It is dropped before a batch is cached.
-WORKING_COLUMNS = ("rules", "settings", "fields", "custom_problems", "errors", "refusals", "before")
+WORKING_COLUMNS = ("rules", "settings", "fields", "layout", "custom_problems", "errors", "refusals", "before")
 
 # The topics of tables whose settings name none.
 DEFAULT_VALID_TOPIC = "mytopic-valid"
@@ -29,9 +30,14 @@ DISPUTE_SOURCE = "数据治理"
 DISPUTE_DESCRIPTION = "字段验证失败：[%s]"
 
 
+def dispute_description(fields: Column | str) -> Column:
+    """What a dispute says about its failing ``fields``."""
+    return F.format_string(DISPUTE_DESCRIPTION, fields)
+
+
 @cache
-def _refused_fields() -> Column:
-    refused = F.when(F.col("success") & F.col("settings.write_to_db"), refusals())
+def _refused_fields(holds_non_finite: bool) -> Column:
+    refused = F.when(F.col("success") & F.col("settings.write_to_db"), refusals(holds_non_finite))
     return once(F.coalesce(refused, F.array()))
 
 
@@ -49,26 +55,30 @@ def out_topic() -> Column:
 def _routes() -> dict[str, Column]:
     table, settings, success = F.col("table_name"), F.col("settings"), F.col("success")
     refused = F.size("refusals") > 0
+    accepted, unrouted = success & ~refused, settings.isNull() | (F.size("fields") == 0)
     target = (
         F.when(~settings["write_to_db"], None)
-        .when(settings.isNull() | (F.size("fields") == 0), F.when(success, UNROUTED_VALID).otherwise(UNROUTED_INVALID))
-        .when(success & ~refused, table)
+        .when(unrouted, F.when(success, UNROUTED_VALID).otherwise(UNROUTED_INVALID))
+        .when(accepted, table)
         .otherwise(F.concat(settings["invalid_prefix"], table))
     )
     return {
         "out_topic": out_topic(),
+        "accepted": accepted,
         "target": target,
+        "target_layout": F.concat_ws(" ", accepted.cast("string"), F.when(~unrouted, F.col("layout"))),
         "disputed_fields": F.when(refused, error_fields(F.col("refusals"))).otherwise(F.col("error_fields")),
     }
 
 
-def with_routes(verdicts: DataFrame) -> DataFrame:
+def with_routes(verdicts: DataFrame, holds_non_finite: bool = True) -> DataFrame:
     """Add each verdict's ``out_topic`` and ``target`` table; null where its table switches that output off.
 
     A change that passes the rules but does not fit its declared columns goes to quarantine, and
     ``disputed_fields`` names the columns. Changes of unknown tables go to the catch-alls.
+    ``accepted`` tells that the target is a clean table, and targets with equal columns share a ``target_layout``.
     """
-    return verdicts.withColumn("refusals", _refused_fields()).withColumns(_routes())
+    return verdicts.withColumn("refusals", _refused_fields(holds_non_finite)).withColumns(_routes())
 
 
 @cache
@@ -95,7 +105,7 @@ def verdict_json() -> Column:
         "recordId": pending,
         "dwInsertTime": F.when(rejected, seconds_text(F.col("received_at"))),
         "disputeSettlementTime": pending,
-        "ruleDescription": F.when(rejected, F.format_string(DISPUTE_DESCRIPTION, "error_fields")),
+        "ruleDescription": F.when(rejected, dispute_description("error_fields")),
         "disputeTicketNo": pending,
         "inspectionJobId": pending,
         "source": F.when(rejected, DISPUTE_SOURCE),
@@ -130,7 +140,7 @@ def _dispute_stamps() -> tuple[Column, ...]:
         "record_id": F.col("msg_id"),
         "dw_insert_time": F.col("received_at"),
         "dispute_settlement_time": F.lit(None).cast("timestamp_ntz"),
-        "rule_description": F.format_string(DISPUTE_DESCRIPTION, "disputed_fields"),
+        "rule_description": dispute_description("disputed_fields"),
         "dispute_ticket_no": pending,
         "inspection_job_id": pending,
         "source": F.lit(DISPUTE_SOURCE),
@@ -141,14 +151,14 @@ def _dispute_stamps() -> tuple[Column, ...]:
     return tuple(value.alias(name) for name, value in stamps.items())
 
 
-def clean_rows(changes: DataFrame, columns: StructType) -> DataFrame:
-    """Accepted changes in the layout of a clean table with these declared ``columns``."""
-    return changes.select(F.col("msg_id").alias("id"), *typed_columns(columns), *_clean_stamps())
+def clean_rows(changes: DataFrame, columns: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """Accepted changes in the layout of a clean table with these declared ``columns``, beside those to ``keep``."""
+    return changes.select(F.col("msg_id").alias("id"), *typed_columns(columns), *_clean_stamps(), *keep)
 
 
-def quarantine_rows(changes: DataFrame, columns: StructType) -> DataFrame:
+def quarantine_rows(changes: DataFrame, columns: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Rejected changes as open disputes. Stamps come from the message, so a rerun gives the same rows."""
-    return changes.select(F.col("msg_id").alias("id"), *typed_columns(columns), *_dispute_stamps())
+    return changes.select(F.col("msg_id").alias("id"), *typed_columns(columns), *_dispute_stamps(), *keep)
 
 
 @cache
@@ -163,6 +173,6 @@ def catch_all_columns() -> tuple[Column, ...]:
     )
 
 
-def catch_all_rows(verdicts: DataFrame) -> DataFrame:
+def catch_all_rows(verdicts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Verdicts as rows of a catch-all table."""
-    return verdicts.select(*catch_all_columns())
+    return verdicts.select(*catch_all_columns(), *keep)

@@ -103,9 +103,9 @@ class RuleBook:
     """Everything known about each table.
 
     ``tables`` has a row per table with its ``rules``, ``skip_validation``, ``settings`` (its first
-    settings entry, or null) and declared ``fields``. ``custom_fields`` lists the fields that each of
-    the user's checks is attached to. ``edits`` override rules and skip flags for spans of time.
-    ``recurses`` tells that some pattern repeats a group.
+    settings entry, or null), declared ``fields``, and a ``layout`` that tables with equal columns share.
+    ``custom_fields`` lists the fields that each of the user's checks is attached to. ``recurses`` tells
+    that some pattern repeats a group. ``edits`` override rules and skip flags for spans of time.
     """
 
     config: CheckerConfig
@@ -136,7 +136,8 @@ class RuleBook:
             else:
                 custom_fields.setdefault(check_name, []).append(field_name)
         tables = entries.groupBy("table_name").agg(*_per_table())
-        tables = tables.withColumn("rules", applicable_rules(config.all_rules))
+        layout = F.md5(F.to_json(F.struct("fields.field_name", "fields.column_type")))
+        tables = tables.withColumns({"rules": applicable_rules(config.all_rules), "layout": layout})
         return cls(config, Lookup(tables, ["table_name"], size_bytes), custom_fields, _noted(recurses, spark))
 
     def snapshot(self) -> RuleBook:

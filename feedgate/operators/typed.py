@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField, StructType
 
 from feedgate.functions.convert import COLUMN_TYPES, convert, converts
 from feedgate.functions.json_text import named_struct
+from feedgate.functions.numbers import to_finite_number
 from feedgate.functions.text import is_filled
 from feedgate.session import as_struct
 
@@ -55,16 +56,20 @@ def typed_columns(columns: StructType | str) -> list[Column]:
 
 
 @cache
-def refusals() -> Column:
+def refusals(holds_non_finite: bool = True) -> Column:
     """The declared ``fields`` that cannot be stored from the image ``after``, in column order.
 
     Each has ``field_name``, ``field_value`` and ``problem``: ``unconvertible`` for a value of the
-    wrong type, or ``missing`` for a required column that would be null.
+    wrong type, or ``missing`` for a required column that would be null. Unless the table
+    ``holds_non_finite`` numbers, NaN and infinities are of the wrong type for a double.
     """
 
     def refusal(field: Column, value: Column) -> Column:
         filled = is_filled(value)
-        refused = ~converts(value, field["column_type"]) & (filled | ~field["is_nullable"])
+        fits = converts(value, field["column_type"])
+        if not holds_non_finite:
+            fits &= (field["column_type"] != "double") | to_finite_number(value).isNotNull()
+        refused = ~fits & (filled | ~field["is_nullable"])
         problem = F.when(filled, "unconvertible").otherwise("missing")
         found = {"field_name": field["field_name"], "problem": problem, "field_value": value}
         return F.when(refused, named_struct(found))

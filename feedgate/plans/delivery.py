@@ -170,7 +170,7 @@ def broker_to_database_job(spark: SparkSession, data_dir: str, output: str | Non
 
     ``spark.feedgate.connectionFile`` names the connection file. Without a broker the landed feed
     stands in for it. Without the file, a single-process session uses two embedded databases that
-    only that process can see. The result counts the rows of each table.
+    only that process can see. The result counts each table's rows and distinct ids, so a double would show.
     """
     connections, book = _connections(spark), load_full_book(spark, data_dir)
     folder = job_folder(spark, output, "database-checker")
@@ -184,5 +184,8 @@ def broker_to_database_job(spark: SparkSession, data_dir: str, output: str | Non
     )
     rows = reduce(DataFrame.union, stored, empty_frame(spark, "database string, target string, id bigint"))
     return rows.groupBy("database", "target").agg(
-        F.count("*").alias("row_count"), F.min("id").alias("first_msg_id"), F.max("id").alias("last_msg_id")
+        F.count("*").alias("row_count"),
+        F.count_distinct("id").alias("message_count"),
+        F.min("id").alias("first_msg_id"),
+        F.max("id").alias("last_msg_id"),
     )

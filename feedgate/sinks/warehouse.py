@@ -16,11 +16,14 @@ from pyspark.sql.types import StructField, StructType
 
 from feedgate.config.model import ConfigError
 from feedgate.session import as_struct, local_frame
-from feedgate.sinks.batches import BATCH_COLUMN, BatchTable, batch_folder
+from feedgate.sinks.batches import BATCH_COLUMN, BatchTable, append_to_each, batch_folder
 from feedgate.storage import SharedPath
 
 DESCRIPTION_SCHEMA = "target string, column_no int, column_name string, column_type string, required boolean"
 
+# The column that names a row's table while several are written together. No declared column may be called so.
+TARGET = "feed_target"
+
 # A table's layouts are empty Parquet files in a batch that comes before all real ones.
 _LAYOUT_BATCH = -1
 _SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
@@ -31,12 +34,18 @@ _UNSAFE_IN_PATHS = re.compile(r"[^\w.\-\x80-\U0010ffff]")
 class Warehouse(Protocol):
     """What the checker needs of the place where clean or quarantined rows are kept."""
 
+    holds_non_finite: bool
+    """Whether a column of doubles takes NaN and infinities."""
+
     def ensure(self, name: str, layout: StructType | str) -> None:
         """Create the table if it is missing, or add the columns it lacks. Its rows stay."""
 
     def append(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Add one batch of rows. Repeating the call adds nothing twice."""
 
+    def append_all(self, names: Sequence[str], rows: DataFrame, batch_id: int) -> None:
+        """Like :meth:`append` for tables of one layout. The extra column ``TARGET`` names each row's table."""
+
     def read(self, name: str) -> DataFrame:
         """All rows of a table."""
 
@@ -56,6 +65,8 @@ def added_columns(name: str, stored: StructType, wanted: StructType) -> list[Str
 class ParquetWarehouse:
     """Tables as folders ``target=<name>`` that any Parquet reader can open."""
 
+    holds_non_finite = True
+
     def __init__(self, folder: SharedPath):
         self.folder = folder
         self.spark = folder.spark
@@ -97,6 +108,12 @@ class ParquetWarehouse:
     def append(self, name: str, rows: DataFrame, batch_id: int) -> None:
         BatchTable(self.location(name), rows.schema).append(rows, batch_id)
 
+    def append_all(self, names: Sequence[str], rows: DataFrame, batch_id: int) -> None:
+        if len(names) == 1:
+            self.append(names[0], rows.drop(TARGET), batch_id)
+        else:
+            append_to_each(rows, TARGET, self.folder, self.location, batch_id)
+
     def read(self, name: str) -> DataFrame:
         return BatchTable(self.location(name), self.layout(name)).read()
 
@@ -105,6 +122,14 @@ class ParquetWarehouse:
         reader = self.spark.read.schema(f"{columns}, target string")
         return reader.parquet(str(self.folder.make_folder())).drop(BATCH_COLUMN)
 
+    def read_all(self, names: Sequence[str], columns: StructType | str) -> DataFrame:
+        """Any ``columns`` of the named tables in one scan, with each row's table as ``TARGET``."""
+        reader = self.spark.read.schema(columns).option("recursiveFileLookup", True)
+        in_path = F.regexp_extract("_metadata.file_path", r"/target=([^/]*)/[^/]*/[^/]*\z", 1)
+        # The name was escaped once to make a folder of it, and once more to make a URI of that.
+        name = F.url_decode(F.url_decode(in_path))
+        return reader.parquet(*(str(self.location(table)) for table in names)).withColumn(TARGET, name)
+
     def describe(self, names: Sequence[str] | None = None) -> DataFrame:
         """A row per column of each table."""
         rows = (

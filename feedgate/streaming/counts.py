@@ -19,6 +19,7 @@ from feedgate.storage import SharedPath
 from feedgate.streaming.job import BatchwiseJob, CountingJob, FeedJob
 
 COUNTS_SCHEMA = "status string, message_count bigint"
+_COUNTED = ("processed_count", "valid_count", "invalid_count")
 _TOTALS = "processed_count bigint, valid_count bigint, invalid_count bigint, last_received_at timestamp_ntz"
 TASK_STATUS_SCHEMA = f"task_id string, table_count bigint, {_TOTALS}"
 POSITIONS_SCHEMA = (
@@ -27,24 +28,38 @@ POSITIONS_SCHEMA = (
 )
 
 
+def task_status(tasks: DataFrame, totals: DataFrame) -> DataFrame:
+    """Rows of ``TASK_STATUS_SCHEMA``: every task with the ``totals`` of its topic, or with zeros if it is idle."""
+    counts = (F.zeroifnull(name).alias(name) for name in _COUNTED)
+    return tasks.join(totals, "topic", "left").select(
+        F.col("topic").alias("task_id"), "table_count", *counts, "last_received_at"
+    )
+
+
 class BatchCounts:
-    """Valid and invalid totals for a job that judges inside its batches, where Spark keeps no state for it."""
+    """Totals per topic for a job that judges inside its batches, where Spark keeps no state for it."""
 
     def __init__(self, folder: SharedPath):
-        self._table = UpsertTable(folder, COUNTS_SCHEMA, self._sum)
+        self._table = UpsertTable(folder, f"topic string, {_TOTALS}", self._sum)
 
     @staticmethod
-    def _sum(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("status").agg(F.sum("message_count").alias("message_count"))
+    def _sum(totals: DataFrame) -> DataFrame:
+        counts = (F.sum(name).alias(name) for name in _COUNTED)
+        return totals.groupBy("topic").agg(*counts, F.max("last_received_at").alias("last_received_at"))
 
     def add(self, verdicts: DataFrame, batch_id: int) -> None:
         """Count a batch, unless it was counted before."""
-        self._table.upsert(statistics.status_counts(verdicts), batch_id)
+        self._table.upsert(statistics.run_totals(verdicts, "topic"), batch_id)
 
-    def read(self) -> DataFrame:
-        """The all-time ``message_count`` of each ``status``."""
+    def by_topic(self) -> DataFrame:
+        """The all-time totals of each ``topic`` that has sent anything."""
         return self._table.read()
 
+    def read(self) -> DataFrame:
+        """The all-time ``message_count`` of each ``status`` that occurs."""
+        totals = self.by_topic().agg(*(F.sum(f"{status}_count").alias(status) for status in ("valid", "invalid")))
+        return totals.unpivot([], None, "status", "message_count").where(F.col("message_count") > 0)
+
 
 class RunningCounts(CountingJob):
     """All-time counts of valid and invalid messages. ``counts`` gets the new totals after every batch."""
@@ -93,11 +108,7 @@ class Fleet(CountingJob):
         return statistics.run_totals(check_messages(messages, self.book), "topic")
 
     def store(self, batch: DataFrame, batch_id: int) -> bool:
-        counts = [F.zeroifnull(name).alias(name) for name in ("processed_count", "valid_count", "invalid_count")]
-        status = self._tasks.join(batch, "topic", "left").select(
-            F.col("topic").alias("task_id"), "table_count", *counts, "last_received_at"
-        )
-        return self._status.append(status, batch_id)
+        return self._status.append(task_status(self._tasks, batch), batch_id)
 
     def result(self) -> DataFrame:
         """Each task's latest totals, idle tasks included."""

@@ -1,5 +1,6 @@
 """The expected rows of the jobs that decode, judge and deliver messages. Each function is named after its job."""
 
+import math
 from collections import Counter
 from types import SimpleNamespace
 
@@ -212,10 +213,18 @@ def delivery_totals(world):
         yield *place, len(rows), len(rows), rows[0][0], rows[-1][0]
 
 
+def _database_target(world, c):
+    if world.target(c) == c.table and c.table in world.fields:
+        doubles = (value for value in c.typed(world.columns(c.table)) if isinstance(value, float))
+        return c.table if all(map(math.isfinite, doubles)) else world.quarantine_name(c.table)
+    return world.target(c)
+
+
 def broker_to_database_job(world):
-    for sink, target, count, _, first, last in delivery_totals(world):
-        if sink == "table":
-            yield "clean" if target in (*world.fields, "unrouted_valid") else "quarantine", target, count, first, last
+    for target, rows in grouped(world.changes, lambda c: _database_target(world, c)).items():
+        if target:
+            database = "clean" if target in (*world.fields, "unrouted_valid") else "quarantine"
+            yield database, target, len(rows), len(rows), rows[0].msg_id, rows[-1].msg_id
 
 
 def single_table_checker_job(world):

@@ -16,7 +16,7 @@ from feedgate.sinks.batches import BatchTable, DailyTable
 from feedgate.sinks.jdbc import JdbcWarehouse, embedded_database
 from feedgate.sinks.topics import TOPIC_SCHEMA, to_kafka_records
 from feedgate.sinks.upserts import UpsertTable
-from feedgate.sinks.warehouse import ParquetWarehouse
+from feedgate.sinks.warehouse import TARGET, ParquetWarehouse
 from feedgate.sources.feeds import KafkaFeed, from_kafka_records
 from feedgate.sources.message_ids import ID_COUNT, IdRanges
 from feedgate.sources.results import ResultTables
@@ -109,6 +109,33 @@ def test_a_half_done_database_write_is_retried_without_doubling_rows(spark):
     assert_same_rows(spark.read.jdbc(database.url, '"t"'), [(number, None) for number in range(20)])
 
 
+def test_a_database_table_refuses_a_repeated_id_and_a_missing_required_value(spark):
+    warehouse = JdbcWarehouse(spark, embedded_database(spark), attempts=1)
+    for _ in range(2):
+        warehouse.ensure("t", "id bigint, n int not null")
+    rows = spark.range(3, numPartitions=1).withColumn("n", F.lit(1))
+    warehouse.append("t", rows, batch_id=0)
+    with pytest.raises(Exception, match="duplicate key"):
+        warehouse.append("t", rows, batch_id=1)
+    with pytest.raises(Exception, match="(?i)null value"):
+        warehouse.append("t", local_frame(spark, [{"id": 9}], "id bigint, n int"), batch_id=2)
+    assert warehouse.read("t").count() == 3
+
+
+def test_tables_of_one_layout_take_a_batch_together_and_only_once(spark, warehouse):
+    names = ["a+b c", "订单/40%", "idle"]
+    for name in names:
+        warehouse.ensure(name, "id bigint, target string")
+    given = ({"id": number, "target": "own", TARGET: names[number % 2]} for number in range(4))
+    rows = local_frame(spark, given, f"id bigint, target string, {TARGET} string")
+    warehouse.append(names[0], rows.where("id % 2 = 0").drop(TARGET), batch_id=0)
+    for _ in range(2):
+        warehouse.append_all(names, rows, batch_id=0)
+    assert [sorted(row.id for row in warehouse.read(name).collect()) for name in names] == [[0, 2], [1, 3], []]
+    if isinstance(warehouse, ParquetWarehouse):
+        assert_same_rows(warehouse.read_all(names, "id bigint, target string"), rows)
+
+
 def test_a_failed_write_leaves_nothing_behind(spark, folder):
     table = BatchTable(folder, "id bigint")
     with pytest.raises(Exception, match="disk is full"):

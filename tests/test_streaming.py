@@ -15,14 +15,14 @@ from feedgate.plans.delivery import deliveries
 from feedgate.plans.inputs import load_full_book
 from feedgate.sources.feeds import FileFeed
 from feedgate.sources.tables import read_table
-from feedgate.streaming.checker import TARGETS_FROM_CACHE, Checker, Outputs
+from feedgate.streaming.checker import LAYOUTS_FROM_CACHE, Checker, Outputs
 from feedgate.streaming.counts import Fleet, HourlyStats, ReadPositions, RunningCounts
 from feedgate.streaming.fixed_checker import FixedChecker
 from feedgate.streaming.incidents import RejectAlerts, RejectBursts, RejectRepairs
 from feedgate.streaming.mirror import TableMirror
 from feedgate.streaming.resends import ResendFilter
 from feedgate.streaming.single_table import TableLoader
-from tests.builders import START, book, change, declared, forget_last_commit, land, message, rule, setting
+from tests.builders import START, book, change, declared, forget_last_commit, land, message, messages, rule, setting
 from tests.compare import assert_same_rows
 from tests.model import analysis_jobs, verdict_jobs
 
@@ -206,16 +206,32 @@ def test_the_loader_quarantines_what_it_cannot_load_with_the_raw_text(folder, la
     assert_same_rows(tables.read("e_t").select("rule_description", "raw_data"), zip(reasons, texts[1:]))
 
 
-def test_many_small_tables_each_get_their_own_rows_and_leave_no_scratch(spark, folder, landing):
-    tables = [f"shard {number}/40%" for number in range(TARGETS_FROM_CACHE + 4)]
+def test_many_small_layouts_each_get_their_own_rows_and_leave_no_scratch(spark, folder, landing):
+    tables = [f"shard {number}/40%" for number in range(2 * LAYOUTS_FROM_CACHE + 5)]
     settings = [setting(table, auto_create_table=False) for table in tables]
-    rules = book(spark, [], settings, [declared(table, "n", "INT") for table in tables])
+    fields = [declared(table, name, "INT") for number, table in enumerate(tables) for name in ("n", f"x{number // 2}")]
+    rules = book(spark, [], settings, fields)
     land(landing, [message(number, change(table, {"n": number})) for number, table in enumerate(tables * 2)])
     clean = Checker(folder, rules).run(FileFeed(landing)).outputs.clean
     assert_same_rows(clean.read_across("id bigint, n int"), [(n, n, table) for n, table in enumerate(tables * 2)])
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("small-targets-*"))
 
 
+def test_spark_jobs_follow_layouts_rather_than_tables(spark, folder):
+    def jobs_for(table_count):
+        tables, group = [f"t{number}" for number in range(table_count)], f"{table_count} tables"
+        fields = [declared(table, f"n{number % 3}", "INT", number % 2 == 0) for number, table in enumerate(tables)]
+        checker = Checker(folder / group, book(spark, [], map(setting, tables), fields).snapshot())
+        feed = messages(spark, [change(table, {"n0": 1, "n1": 1, "n2": 1}) for table in tables])
+        spark.sparkContext.setJobGroup(group, group)
+        checker.process(feed, batch_id=0)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert_same_rows(checker.outputs.clean.read_across("id bigint"), enumerate(tables, 1))
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert 0 < jobs_for(300) <= jobs_for(6) + 2
+
+
 def test_a_file_that_lands_with_an_old_date_is_still_read(folder, landing):
     land(landing, [message(1, "new")])
     ReadPositions(folder).run(FileFeed(landing))
