@@ -9,20 +9,17 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.config.connections import Connections, read_connections
 from feedgate.config.model import ConfigError
-from feedgate.config.rehearsal_files import read_rehearsal
 from feedgate.config.yaml_files import CONNECTION_FILE, ConfigFiles
 from feedgate.functions.identity_numbers import identity_number_problem
 from feedgate.operators.encoding import SourceTable, as_landed, encode_snapshot
 from feedgate.operators.person_profile import PERSON_FIELDS
-from feedgate.operators.rehearsal import rehearsal_messages
-from feedgate.operators.reports import dashboard_sections
+from feedgate.operators.reports import DETAIL_KEYWORDS, FIELD_KEYWORDS, dashboard_sections
 from feedgate.operators.rulebook import RuleBook
 from feedgate.operators.statistics import source_topic_names
 from feedgate.plans.catalog import JOBS
@@ -34,7 +31,7 @@ from feedgate.sources.feeds import START_POSITIONS, Feed, FileFeed, KafkaFeed
 from feedgate.sources.results import ResultTables
 from feedgate.sources.tables import TABLE_SCHEMAS
 from feedgate.storage import SharedPath, new_folder, write_table
-from feedgate.streaming.checker import Checker, Outputs, configured_checker
+from feedgate.streaming.checker import Checker, Outputs, checker_ledger, configured_checker
 from feedgate.streaming.counts import Fleet, HourlyStats, RunningCounts, hourly_table
 from feedgate.streaming.fixed_checker import FixedChecker
 from feedgate.streaming.incidents import RejectAlerts, RejectBursts, RejectRepairs
@@ -60,10 +57,10 @@ def _path(spark: SparkSession, location: str | None) -> SharedPath | None:
 def _connections(spark: SparkSession, args: argparse.Namespace) -> Connections:
     """From ``--connections``, or else from the configuration folder's own connection file."""
     if args.connections:
-        return read_connections(SharedPath(spark, args.connections))
+        return read_connections(SharedPath(spark, args.connections), dict(args.alias))
     folder = _path(spark, getattr(args, "config_dir", None))
     if folder and (folder / CONNECTION_FILE).exists():
-        return read_connections(folder / CONNECTION_FILE)
+        return read_connections(folder / CONNECTION_FILE, dict(args.alias))
     return Connections()
 
 
@@ -85,22 +82,10 @@ def _follow(job: Checker | FixedChecker, feed: Feed, args: argparse.Namespace) -
     _show(job.counts.read(), args)
 
 
-def _send(messages: DataFrame, now: datetime, args: argparse.Namespace) -> None:
-    if args.output:
-        as_landed(messages, now).write.parquet(args.output)
-    elif broker := _connections(messages.sparkSession, args).broker:
-        KafkaTopics(broker).append(messages, batch_id=0)
-    else:
-        raise ConfigError("give --output, or a connection file that names a broker")
-
-
-def _now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None, microsecond=0)
-
-
 def check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check a feed against the rules in YAML files and deliver every change."""
-    files = ConfigFiles(*(_path(spark, location) for location in (args.config_dir, args.schema, args.rules)))
+    places = (_path(spark, location) for location in (args.config_dir, args.schema, args.rules))
+    files = ConfigFiles(*places, aliases=dict(args.alias))
     connections, folder = _connections(spark, args), SharedPath(spark, args.output)
     options = {"checks": BUILT_IN_CHECKS, "all_rules": args.all_rules, "use_templates": args.templates}
     branches = {topic: F.expr(condition) for topic, condition in args.branch}
@@ -120,7 +105,8 @@ def check_people(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep counts, statistics or incidents of a feed current, under the YAML rules as they are at its start."""
-    config = replace(ConfigFiles(SharedPath(spark, args.config_dir)).load(), checks=BUILT_IN_CHECKS)
+    files = ConfigFiles(SharedPath(spark, args.config_dir), aliases=dict(args.alias))
+    config = replace(files.load(), checks=BUILT_IN_CHECKS)
     book, feed = RuleBook.compile(spark, config).snapshot(), _feed(args, _connections(spark, args))
     job = MONITORS[args.monitor](SharedPath(spark, args.output) / args.monitor, book)
     job.start(replace(feed, topics=feed.topics or source_topic_names(book)), args.follow).awaitTermination()
@@ -128,18 +114,16 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish a Parquet table as insert messages."""
-    table, now = SourceTable(args.name, args.key, args.database, topic=args.topic), _now()
-    _send(encode_snapshot(spark.read.parquet(args.table), table, now), now, args)
-
-
-def rehearse(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Make up a feed of inserts, updates and deletes with known faults."""
-    tables, now = read_rehearsal(SharedPath(spark, args.config_dir)), _now()
-    if not tables:
-        raise ConfigError("no table is enabled")
-    feeds = (rehearsal_messages(spark, table, args.rows, args.seed, now) for table in tables)
-    _send(reduce(DataFrame.union, feeds), now, args)
+    """Publish a table as insert messages."""
+    rows = spark.read.load(args.table, args.format, header=True, inferSchema=True)
+    now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+    messages = encode_snapshot(rows, SourceTable(args.name, args.key, args.database, topic=args.topic), now)
+    if args.output:
+        as_landed(messages, now).write.parquet(args.output, mode="append")
+    elif broker := _connections(spark, args).broker:
+        KafkaTopics(broker).append(messages, batch_id=0)
+    else:
+        raise ConfigError("give --output, or a connection file that names a broker")
 
 
 def _result_tables(spark: SparkSession, args: argparse.Namespace) -> ResultTables:
@@ -154,10 +138,16 @@ def _result_tables(spark: SparkSession, args: argparse.Namespace) -> ResultTable
 
 
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the dashboard of stored rejects and statistics."""
-    stored = _result_tables(spark, args).tables
-    inputs = (stored.get(name, empty_frame(spark, TABLE_SCHEMAS[name])) for name in ("invalid_data", "quality_stats"))
-    sections = dashboard_sections(*inputs)
+    """Show the dashboard of either checker's rejects, and of any hourly statistics."""
+    stored, ledger = _result_tables(spark, args).tables, checker_ledger(SharedPath(spark, args.data))
+    if ledger.folder.exists():
+        rejects, keywords = ledger.rejects(), FIELD_KEYWORDS
+    elif "invalid_data" in stored:
+        rejects, keywords = stored["invalid_data"], DETAIL_KEYWORDS
+    else:
+        raise ConfigError(f"{args.data} holds neither a checker's verdicts nor the table invalid_data")
+    stats = stored.get("quality_stats", empty_frame(spark, TABLE_SCHEMAS["quality_stats"]))
+    sections = dashboard_sections(rejects, stats, keywords)
     if unknown := set(args.section) - sections.keys():
         raise ConfigError(f"there is no section {unknown.pop()}; choose from {', '.join(sections)}")
     for name in args.section or sections:
@@ -198,7 +188,7 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(command=command)
         return own
 
-    configured, fixed, watcher, publisher, rehearsal = map(add, (check, check_people, watch, publish, rehearse))
+    configured, fixed, watcher, publisher = map(add, (check, check_people, watch, publish))
     board, query = add(dashboard), add(sql)
     runner = add(run, epilog=_job_list(), formatter_class=argparse.RawDescriptionHelpFormatter)
 
@@ -218,14 +208,13 @@ def _parser() -> argparse.ArgumentParser:
     watcher.add_argument("monitor", choices=MONITORS, help="what to keep, in a subfolder of this name")
     watcher.add_argument("-c", "--config-dir", required=True, help="the checker's configuration folder")
     fixed.add_argument("--skip", nargs="+", default=(), choices=PERSON_FIELDS, help="checks to switch off")
-    publisher.add_argument("table", help="the Parquet table")
+    publisher.add_argument("table", help="the table's file or folder")
+    publisher.add_argument("--format", default="parquet", help="a format that Spark reads; CSV needs a header")
+    publisher.add_argument("-o", "--output", help="land the messages in this folder instead of sending them")
     publisher.add_argument("--name", required=True, help="the table's name in the messages")
     publisher.add_argument("--key", required=True, help="its key column")
     publisher.add_argument("--database", default=SourceTable.database, help="its database's name")
     publisher.add_argument("-t", "--topic", help="default: NAME-topic")
-    rehearsal.add_argument("-c", "--config-dir", required=True, help="folder with table-schema.yaml")
-    rehearsal.add_argument("--rows", type=int, default=1000, help="source rows per table")
-    rehearsal.add_argument("--seed", type=int, default=0, help="the same seed gives the same rows")
     board.add_argument("--section", nargs="+", default=(), help="show only these sections")
     query.add_argument("text", nargs="?", help="Spark SQL; leave out to list the tables")
     runner.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs below")
@@ -237,10 +226,16 @@ def _parser() -> argparse.ArgumentParser:
         own.add_argument("--start", choices=START_POSITIONS, help="where a new job begins; by default the earliest")
         own.add_argument("--follow", nargs="?", const="1 second", metavar="INTERVAL", help="keep running")
         own.add_argument("-o", "--output", required=True, help="folder for outputs and saved progress")
-    for own in (publisher, rehearsal):
-        own.add_argument("-o", "--output", help="land the messages in this new folder instead of sending them")
-    for own in (configured, fixed, watcher, publisher, rehearsal, board, query):
+    for own in (configured, fixed, watcher, publisher, board, query):
         own.add_argument("--connections", help="YAML file that names the broker and the databases")
+        own.add_argument(
+            "--alias",
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("YOURS", "OURS"),
+            help="read a table setting or a section of the connection file under another name",
+        )
     for own in (board, query, runner):
         own.add_argument("--data", required=True, help="folder of Parquet tables")
     for own in (configured, fixed, watcher, board, query, runner):

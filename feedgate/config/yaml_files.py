@@ -6,8 +6,8 @@ import json
 import logging
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass
-from functools import lru_cache
+from dataclasses import dataclass, field
+from functools import lru_cache, partial
 from itertools import count, groupby, islice
 from operator import itemgetter
 from typing import Any
@@ -101,36 +101,36 @@ def _rule_entries(document: Mapping[str, Any]) -> Iterator[Entry]:
         yield {"table_name": as_text(table["name"]), "skip_validation": skip, "rules": rules}
 
 
-def _setting_entries(document: Mapping[str, Any]) -> Iterator[Entry]:
+def _setting_entries(document: Mapping[str, Any], aliases: Mapping[str, str]) -> Iterator[Entry]:
     lone_source = [{"enabled": "true", **document["source"]}] if document.get("source") else []
     for item in document.get("tables") or lone_source:
-        # The database switch may be named after the database product instead, as in write_to_mysql.
-        switch = {"write_to_db": item[key] for key in item if key.startswith("write_to_") and key not in _SETTING_KEYS}
-        yield _columns(switch | item, _SETTING_KEYS, "table_name")
+        named = {aliases.get(key, key): value for key, value in item.items()}
+        if unknown := named.keys() - _SETTING_KEYS.keys() - {"description"}:
+            logger.warning("the settings of %s have unknown keys: %s", item.get("table_name"), ", ".join(sorted(unknown)))
+        yield _columns(named, _SETTING_KEYS, "table_name")
 
 
-_READERS = {"schemas": _schema_entries, "rules": _rule_entries, "app": _setting_entries}
-
 # A running job reloads the folder on every edit, but parses only the files that changed.
 _document = lru_cache(maxsize=8192)(parse_document)
 
 
-def _entries(kind: str, path: str, text: str) -> tuple[Entry, ...]:
+def _entries(read: Callable[[Mapping[str, Any]], Iterator[Entry]], path: str, text: str) -> tuple[Entry, ...]:
     document = _document(path, text)
     try:
-        return tuple(_READERS[kind](document))
+        return tuple(read(document))
     except (AttributeError, KeyError, TypeError, ValueError) as error:
         raise ConfigError(f"{path} is unreadable: {error!r}") from error
 
 
-def config_from_texts(spark: SparkSession, texts: Texts) -> CheckerConfig:
+def config_from_texts(spark: SparkSession, texts: Texts, aliases: Mapping[str, str]) -> CheckerConfig:
     """The three configuration tables. Files load in name order, and entries are numbered as they load.
 
     A table's first entry in the rule files may say ``skip_validation``, which switches its rules off.
     """
+    readers = {"schemas": _schema_entries, "rules": _rule_entries, "app": partial(_setting_entries, aliases=aliases)}
 
     def loaded(kind: str) -> Iterator[Entry]:
-        return (entry for path, text in sorted(texts[kind].items()) for entry in _entries(kind, path, text))
+        return (entry for path, text in sorted(texts[kind].items()) for entry in _entries(readers[kind], path, text))
 
     def table(entries: Iterable[Entry], id_column: str, schema: str) -> DataFrame:
         return local_frame(spark, ({id_column: number} | entry for number, entry in enumerate(entries, 1)), schema)
@@ -157,12 +157,14 @@ class ConfigFiles:
 
     A ``folder`` holds ``app-config.yaml`` and the subfolders ``schemas/`` and ``rules/``. Without a
     subfolder, its own files with ``schema`` or ``rule`` in their names count. ``schemas`` and
-    ``rules`` each name a file or folder to use instead.
+    ``rules`` each name a file or folder to use instead. ``aliases`` map other spellings of a table's
+    settings to ours, such as ``write_to_mysql`` to ``write_to_db``. Any other unknown key causes a warning.
     """
 
     folder: SharedPath | None = None
     schemas: SharedPath | None = None
     rules: SharedPath | None = None
+    aliases: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
         if not (self.folder or self.schemas or self.rules):
@@ -208,7 +210,7 @@ class ConfigFiles:
 
     def load(self) -> CheckerConfig:
         """Read all files. A missing path or an unreadable file is a :class:`ConfigError`."""
-        return config_from_texts(self.spark, self.read())
+        return config_from_texts(self.spark, self.read(), self.aliases)
 
     def application(self) -> dict[str, Any]:
         """The ``app`` section of the application file."""

@@ -25,6 +25,8 @@ SUMMARY_KEYWORDS = {
     "住房面积错误": "housingareas",
 }
 DETAIL_KEYWORDS = {name: name.removesuffix("错误") for name in SUMMARY_KEYWORDS}
+# The configurable checker's messages do not name their subject, so there the field in brackets marks a class.
+FIELD_KEYWORDS = {name: f"[{field}]" for name, field in SUMMARY_KEYWORDS.items()}
 OTHER_CLASS = "其他错误"
 
 
@@ -35,9 +37,9 @@ def _listed(lines: DataFrame, *order: Column, limit: int | None = None) -> DataF
     return lines.withColumn("line_no", F.row_number().over(Window.orderBy(*order)))
 
 
-def invalid_total(rejects: DataFrame) -> DataFrame:
-    """One row with the number of rejects."""
-    return rejects.agg(F.count("*").alias("invalid_count"))
+def invalid_total(rejects: DataFrame, *by: str) -> DataFrame:
+    """The number of rejects: one row, or one per group of the ``by`` columns."""
+    return rejects.groupBy(*by).agg(F.count("*").alias("invalid_count"))
 
 
 def invalid_by(rejects: DataFrame, column: str, limit: int | None = None) -> DataFrame:
@@ -94,10 +96,12 @@ def recent_quality_stats(stats: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def dashboard_sections(rejects: DataFrame, stats: DataFrame) -> dict[str, DataFrame]:
+def dashboard_sections(
+    rejects: DataFrame, stats: DataFrame, keywords: Mapping[str, str] = DETAIL_KEYWORDS
+) -> dict[str, DataFrame]:
     """Each section of the dashboard by name, as lines of ``section``, ``line_no``, ``label`` and ``amount``."""
     total = invalid_total(rejects).withColumns({"line_no": F.lit(1), "label": F.lit(None).cast("string")})
-    error_types = _listed(invalid_by_error_type(rejects), F.desc("error_count"), F.asc("error_type"))
+    error_types = _listed(invalid_by_error_type(rejects, keywords), F.desc("error_count"), F.asc("error_type"))
     sections = {
         "total": (total, "label", "invalid_count"),
         "opcode": (invalid_by(rejects, "opcode"), "opcode", "invalid_count"),

@@ -166,3 +166,24 @@ def derive_changelog(
             F.get(versions, F.least(place, F.size(versions) - 1)).alias("after"),
         )
     )
+
+
+def with_change_times(history: DataFrame, start: datetime, stamped: str | None = None) -> DataFrame:
+    """Add ``changed_at`` to a derived history: whole seconds from ``start``, one more for each change of a row.
+
+    An update also writes its time to the column ``stamped``, if one is named, and later images repeat it.
+    """
+    seq_no, is_update = F.col("seq_no"), F.col("opcode") == "U"
+
+    def time_of(number: Column) -> Column:
+        return F.timestamp_add("SECOND", number - 1, moment(start.replace(microsecond=0)))
+
+    def as_of(image: str, number: Column) -> Column:
+        stamp = F.when(number > 1, time_of(number)).otherwise(F.col(image)[stamped])
+        return F.col(image).withField(quoted_name(stamped), stamp)
+
+    timed = history.withColumn("changed_at", time_of(seq_no))
+    if stamped is None:
+        return timed
+    last_update = F.when(is_update, seq_no).otherwise(seq_no - 1)
+    return timed.withColumns({"before": as_of("before", seq_no - 1), "after": as_of("after", last_update)})
