@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgate.functions.convert import convert
+from feedgate.functions.times import moment, seconds_between
 from feedgate.operators import synthetic
-from feedgate.operators.encoding import SourceTable, encode_snapshot
+from feedgate.operators.encoding import SourceTable, encode_changes, encode_snapshot
 from feedgate.operators.envelope import decode
 from feedgate.operators.person_profile import SEXES
-from feedgate.operators.synthetic import ColumnSpec, Fault
+from feedgate.operators.synthetic import ColumnSpec, Fault, OperationMix
 from feedgate.sinks.topics import FolderTopics
 from feedgate.sources.tables import read_table
 from feedgate.storage import new_folder
@@ -95,3 +98,35 @@ def derive_changelog(spark: SparkSession, data_dir: str, seed: int = SEED) -> Da
         *(f"after.{field}" for field in ORDER_UPDATES),
         *(F.col("before")[field].alias(f"before_{field}") for field in ORDER_UPDATES),
     )
+
+
+def publish_changelog_job(
+    spark: SparkSession,
+    data_dir: str,
+    table: SourceTable = SourceTable("orderinfo", "orderid"),
+    updates: Mapping[str, Sequence[object]] = ORDER_UPDATES,
+    stamped: str | None = "updatetime",
+    mix: OperationMix = OperationMix(),
+    seed: int = SEED,
+    output: str | None = None,
+) -> DataFrame:
+    """Publish a table's derived inserts, updates and deletes with before images, and decode what was published.
+
+    ``updates`` lists the values that an update may give each field, and ``stamped`` gets the update's time.
+    """
+    rows = read_table(spark, data_dir, table.name).distinct()
+    history = synthetic.derive_changelog(rows, table.key, updates, seed, mix)
+    topics = FolderTopics(new_folder(spark, output, "changelog"))
+    topics.append(encode_changes(synthetic.with_change_times(history, FEED_START, stamped), table), batch_id=0)
+    types = dict(rows.dtypes)
+    return decode(topics.read().withColumnRenamed("value", "msg_value")).select(
+        convert(F.col("row_key"), types[table.key]).alias(table.key),
+        (seconds_between(moment(FEED_START), F.col("event_time")) + 1).cast("int").alias("seq_no"),
+        "opcode",
+        F.col("event_time").alias("changed_at"),
+        *(convert(F.col("after")[field], types[field]).alias(field) for field in updates),
+        *(convert(F.col("before")[field], types[field]).alias(f"before_{field}") for field in updates),
+        F.col("topic").alias("out_topic"),
+        F.col("key").alias("out_key"),
+        F.col("msg_value").alias("out_value"),
+    )

@@ -7,16 +7,23 @@ from collections import Counter
 from datetime import datetime, time, timedelta
 from itertools import pairwise
 from statistics import correlation, fmean
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedgate.config.model import ConfigError
+from feedgate.operators.changelog import latest_state, sequence_problems
+from feedgate.operators.encoding import as_landed
+from feedgate.operators.envelope import decode
 from feedgate.operators.synthetic import ColumnSpec, Fault, derive_changelog, generate_table, inject_faults
 from feedgate.plans import producing
 from feedgate.plans.producing import FEED_START, ORDER_UPDATES, PERSON_FAULTS, PERSON_SPECS
 from feedgate.session import session_settings
-from tests.model.checking import grouped
+from feedgate.storage import materialize
+from tests.compare import assert_same_rows
+from tests.model.checking import Change, grouped
+from tests.model.verdict_jobs import ORDER
 
 
 def assert_binomial(count, trials, probability):
@@ -68,9 +75,10 @@ def test_faults_come_at_their_rates(spark):
         assert_binomial(sum(row.a == value for row in rows), size, 0.01 / 3)
 
 
-def test_derived_histories_are_consistent(spark, world):
+@pytest.mark.parametrize("job", [producing.derive_changelog, producing.publish_changelog_job])
+def test_derived_histories_are_consistent(spark, world, job):
     orders = {row.orderid: row for row in world.table("orderinfo")}
-    changes = producing.derive_changelog(spark, world.data_dir).collect()
+    changes = job(spark, world.data_dir).drop("changed_at", "out_topic", "out_key", "out_value").collect()
     histories = grouped(sorted(changes, key=lambda c: c.seq_no), lambda c: c.orderid)
     assert histories.keys() == orders.keys()
     for orderid, history in histories.items():
@@ -87,6 +95,27 @@ def test_derived_histories_are_consistent(spark, world):
     assert abs(opcodes["U"] - 0.9 * len(orders)) <= 8 * root and abs(opcodes["D"] - 0.1 * len(orders)) <= 2 * root
 
 
+def test_a_published_history_has_whole_images_and_passes_the_audits(spark, world):
+    published, live = producing.publish_changelog_job(spark, world.data_dir), []
+    orders = {row.orderid: tuple(vars(row).values()) for row in world.table("orderinfo")}
+    for orderid, rows in grouped(sorted(published.collect(), key=lambda row: row[:2]), lambda row: row.orderid).items():
+        history = [Change(SimpleNamespace(msg_id=0, msg_value=row.out_value, received_at=None)) for row in rows]
+        for row, c in zip(rows, history):
+            key = f"{orderid}:{c.opcode}:{(c.event_time - datetime(1970, 1, 1)) // timedelta(milliseconds=1)}"
+            assert (row.changed_at, row.out_topic, row.out_key) == (c.event_time, "orderinfo-topic", key)
+        assert (history[0].typed(ORDER), list(history[0].after), history[0].before) == (orders[orderid], [*ORDER], None)
+        for previous, c in pairwise(history):
+            updated = {name: c.after[name] for name in ORDER_UPDATES} | {"updatetime": str(c.event_time)}
+            images = (previous.after, previous.after | updated) if c.opcode == "U" else (None, previous.after)
+            assert (c.before, c.after) == images and previous.event_time < c.event_time
+        if history[-1].opcode != "D":
+            live += [(str(orderid), *cell) for cell in history[-1].after.items() if cell[1] is not None]
+    messages = published.select("out_topic", "out_key", "out_value").toDF("topic", "key", "value")
+    changes = decode(materialize(as_landed(messages, FEED_START), "feed"))
+    assert sequence_problems(changes).isEmpty()
+    assert_same_rows(latest_state(changes).select("row_key", "field_name", "field_value"), live)
+
+
 def test_the_same_seed_gives_the_same_data_under_any_partitioning(spark):
     def history(partitions, seed):
         with session_settings(spark, {"spark.sql.leafNodeDefaultParallelism": str(partitions)}):
