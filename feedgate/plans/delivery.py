@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,20 +10,30 @@ from pyspark.sql import functions as F
 
 from feedgate.config.connections import Connections, read_connections
 from feedgate.functions.text import quoted_name
-from feedgate.operators.layouts import QUARANTINE_COLUMNS, StoredTable, stored_tables
+from feedgate.operators.layouts import (
+    CATCH_ALLS,
+    CLEAN_COLUMNS,
+    QUARANTINE_COLUMNS,
+    UNROUTED_INVALID,
+    StoredTable,
+    stored_tables,
+)
 from feedgate.operators.profiling import column_counts
-from feedgate.operators.routing import out_topic, topic_messages
+from feedgate.operators.reports import invalid_total
+from feedgate.operators.routing import dispute_description, out_topic, topic_messages
 from feedgate.operators.statistics import source_topic_names
 from feedgate.operators.verdicts import stage_of_message, without_reason
 from feedgate.plans.inputs import load_book, load_feed, load_full_book, load_stream_book, load_verdicts
 from feedgate.session import as_struct, empty_frame
 from feedgate.sinks.jdbc import embedded_database
 from feedgate.sinks.topics import FolderTopics
-from feedgate.sinks.warehouse import ParquetWarehouse
+from feedgate.sinks.warehouse import TARGET, ParquetWarehouse
 from feedgate.sources.feeds import KafkaFeed
-from feedgate.sources.tables import ORDERS_SCHEMA, PERSON_CHANGE_SCHEMA
+from feedgate.sources.tables import DISPUTE_COLUMNS, ORDERS_SCHEMA, PERSON_CHANGE_SCHEMA, read_table, table_path
 from feedgate.storage import SharedPath, job_folder, new_folder
+from feedgate.streaming.backfill import Backfill, by_layout
 from feedgate.streaming.checker import Checker, Outputs, create_tables
+from feedgate.streaming.refresh import WatchedEdits
 from feedgate.streaming.single_table import SingleTableChecker, TableLoader
 
 DELETE_TOPIC = "mytopic-delete"
@@ -37,12 +48,76 @@ def deliveries(checker: Checker) -> DataFrame:
     return published.union(stored.select("id", F.lit("table"), "target"))
 
 
+def reconciliation(checker: Checker) -> DataFrame:
+    """Each task's totals from the status table, beside what its topics, tables and dashboard really hold."""
+    outputs = checker.outputs
+    succeeded = F.from_json("value", "success boolean")["success"]
+    copies = (
+        outputs.topics.read()
+        .select("msg_id", F.when(succeeded, "published_valid").otherwise("published_invalid").alias("place"))
+        .union(outputs.clean.read_across("id bigint").select("id", F.lit("clean_count")))
+        .union(outputs.quarantine.read_across("id bigint").select("id", F.lit("quarantine_count")))
+    )
+    places = ["published_valid", "published_invalid", "clean_count", "quarantine_count"]
+    origins = checker.verdicts.entries().select("msg_id", F.col("topic").alias("task_id"))
+    delivered = copies.join(origins, "msg_id").groupBy("task_id").pivot("place", places).count()
+    shown = invalid_total(checker.verdicts.rejects(), "topic").toDF("task_id", "dashboard_rejects")
+    status = checker.task_status().drop("table_count", "last_received_at")
+    return status.join(delivered, "task_id", "left").join(shown, "task_id", "left").fillna(0)
+
+
 def configurable_checker_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the main job on the feed as a stream, and list every topic and table that each message reached."""
     checker = Checker(job_folder(spark, output, "checker"), load_full_book(spark, data_dir)).run(load_feed(data_dir))
     return deliveries(checker).join(checker.verdicts.read().select("msg_id", "table_name", "stage"), "msg_id")
 
 
+def monitored_checker_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Check, deliver and count in one stream that follows the rule edits, and set each task's totals beside its outputs."""
+    folder = job_folder(spark, output, "monitored-checker")
+    edit_log = SharedPath(spark, table_path(data_dir, "rule_edits"))
+    config = WatchedEdits(load_book(spark, data_dir, "rules", "settings", "fields"), edit_log, folder / "edits")
+    feed = replace(load_feed(data_dir), topics=source_topic_names(config.book))
+    return reconciliation(Checker(folder, config).run(feed))
+
+
+def rule_backfill_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Correct the delivered tables under the latest rule edits, and list where every stored row was and is.
+
+    ``output`` may be the folder of an earlier checker. If it is new, the feed is first delivered to it.
+    """
+    folder, book = job_folder(spark, output, "backfill"), load_full_book(spark, data_dir)
+    if not folder.exists():
+        Checker(folder, book, replace(Outputs.under(folder), topics=None)).run(load_feed(data_dir))
+    backfill = Backfill(folder, book.with_edits(read_table(spark, data_dir, "rule_edits")))
+    decisions = backfill.run()
+    previous = F.coalesce("previous_target", "target").alias("previous_target")
+    rows = _stored_rows(backfill.outputs.clean).union(_stored_rows(backfill.outputs.quarantine))
+    return rows.join(decisions, "msg_id", "left").select(
+        "msg_id", "edit_id", previous, "target", "filled_fields", "rule_description"
+    )
+
+
+def _stored_rows(warehouse: ParquetWarehouse) -> DataFrame:
+    """Every row's id and table, the number of its declared columns that are filled, and why it is disputed."""
+
+    def of_layout(names: list[str]) -> DataFrame:
+        rows = warehouse.read_all(names, warehouse.layout(names[0]))
+        if names[0] in CATCH_ALLS:
+            reasons = F.when(F.col(TARGET) == UNROUTED_INVALID, dispute_description("error_fields"))
+            return rows.select("id", TARGET, F.lit(0), reasons)
+        declared = rows.drop("id", TARGET, *as_struct(f"{CLEAN_COLUMNS}, {DISPUTE_COLUMNS}").names).columns
+        reasons = F.col("rule_description") if "rule_description" in rows.columns else F.lit(None)
+        return rows.select("id", TARGET, _filled(declared), reasons)
+
+    none = empty_frame(warehouse.spark, "msg_id bigint, target string, filled_fields int, rule_description string")
+    return reduce(DataFrame.union, map(of_layout, by_layout(warehouse, warehouse.names())), none)
+
+
+def _filled(columns: list[str]) -> Column:
+    return sum(F.isnotnull(quoted_name(name)).cast("int") for name in columns)
+
+
 def single_table_checker_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check only the people table's changes on the mixed feed, while still reporting unreadable messages."""
     book = load_stream_book(spark, data_dir, "rules")
@@ -151,8 +226,7 @@ def quarantine_table_sink(spark: SparkSession, data_dir: str, output: str | None
     existing = set(outputs.quarantine.names())
 
     def disputes(table: StoredTable) -> DataFrame:
-        filled = sum(F.isnotnull(quoted_name(name)).cast("int") for name in table.columns.names)
-        rows = outputs.quarantine.read(table.quarantine_name)
+        rows, filled = outputs.quarantine.read(table.quarantine_name), _filled(table.columns.names)
         return rows.select("id", F.lit(table.quarantine_name), filled, *as_struct(QUARANTINE_COLUMNS).names)
 
     none = empty_frame(spark, f"id bigint, target string, filled_fields int, {QUARANTINE_COLUMNS}")

@@ -1,5 +1,6 @@
 """The expected rows of the jobs that decode, judge and deliver messages. Each function is named after its job."""
 
+import copy
 import math
 from collections import Counter
 from types import SimpleNamespace
@@ -208,6 +209,33 @@ def configurable_checker_job(world):
                 yield c.msg_id, sink, target, c.table, c.stage
 
 
+def _under_edit(world, change, edit):
+    judged = copy.copy(change)
+    judged.verdict = world.judge(change, edit)
+    judged.ok = judged.verdict.stage == "ok"
+    return judged
+
+
+def monitored_checker_job(world):
+    by_topic = grouped(world.changes, lambda c: c.topic)
+    for topic in {own.topic for own in world.settings.values() if own.enabled and own.topic is not None}:
+        seen = [_under_edit(world, c, world.latest_edit(c.table, c.received_at)) for c in by_topic.get(topic, ())]
+        judged, published = Counter(c.ok for c in seen), Counter(c.ok for c in seen if world.topic(c))
+        stored = Counter(world.target(c) in (c.table, "unrouted_valid") for c in seen if world.target(c))
+        counts = (counted[good] for counted in (judged, published, stored) for good in (True, False))
+        yield topic, len(seen), *counts, judged[False]
+
+
+def rule_backfill_job(world):
+    for before in filter(world.target, world.changes):
+        edit = world.latest_edit(before.table)
+        c = _under_edit(world, before, edit)
+        typed = () if world.target(c).startswith("unrouted_") else c.typed(world.columns(c.table))
+        fields = c.verdict.fields or (typed and ",".join(name for name, *_ in world.refusals(c)))
+        filled, description = sum(x is not None for x in typed), f"字段验证失败：[{fields}]" if fields else None
+        yield c.msg_id, edit and edit.edit_id, world.target(before), world.target(c), filled, description
+
+
 def delivery_totals(world):
     for place, rows in grouped(configurable_checker_job(world), lambda row: row[1:3]).items():
         yield *place, len(rows), len(rows), rows[0][0], rows[-1][0]

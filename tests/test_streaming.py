@@ -4,22 +4,26 @@ import os
 import random
 from dataclasses import replace
 from datetime import timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from feedgate.config.model import ConfigError
-from feedgate.plans.delivery import deliveries
+from feedgate.config.model import EDITS_SCHEMA, ConfigError
+from feedgate.operators.statistics import source_topic_names
+from feedgate.plans.delivery import deliveries, reconciliation
 from feedgate.plans.inputs import load_full_book
 from feedgate.sources.feeds import FileFeed
 from feedgate.sources.tables import read_table
+from feedgate.storage import SharedPath
 from feedgate.streaming.checker import LAYOUTS_FROM_CACHE, Checker, Outputs
 from feedgate.streaming.counts import Fleet, HourlyStats, ReadPositions, RunningCounts
 from feedgate.streaming.fixed_checker import FixedChecker
 from feedgate.streaming.incidents import RejectAlerts, RejectBursts, RejectRepairs
 from feedgate.streaming.mirror import TableMirror
+from feedgate.streaming.refresh import WatchedEdits
 from feedgate.streaming.resends import ResendFilter
 from feedgate.streaming.single_table import TableLoader
 from tests.builders import START, book, change, declared, forget_last_commit, land, message, messages, rule, setting
@@ -100,6 +104,19 @@ def test_a_crash_between_two_writes_neither_loses_nor_doubles_a_delivery(odd_wor
     assert_same_rows(kept, [(c.msg_id, c.msg_key, c.verdict.summary, c.msg_value) for c in unrouted])
 
 
+def test_task_totals_agree_with_the_outputs_across_rule_edits_and_restarts(odd_world, odd_book, folder, landing):
+    feed = FileFeed(landing, topics=source_topic_names(odd_book))
+    edit_log = SharedPath(folder.spark, landing.parent / "edits").make_folder()
+    for first, last in pairwise(START + timedelta(days=day) for day in (0, 2, 4, 9)):
+        edits = [vars(edit) for edit in odd_world.table("rule_edits") if first <= edit.saved_at < last]
+        land(landing.parent / "edits", edits, EDITS_SCHEMA)
+        land(landing, [vars(row) for row in odd_world.messages if first <= row.received_at < last])
+        checker = Checker(folder, WatchedEdits(odd_book, edit_log, folder / "edits")).run(feed)
+        if first == START:
+            forget_last_commit(folder)
+    assert_same_rows(reconciliation(checker), verdict_jobs.monitored_checker_job(odd_world))
+
+
 def test_finished_input_is_not_read_again(folder, landing):
     land(landing, [message(1, "a")])
     ReadPositions(folder).run(FileFeed(landing))
