@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import math
 import struct
+import unicodedata
 from collections.abc import Callable, Hashable, Mapping
 from functools import cached_property, lru_cache
 from itertools import pairwise
@@ -21,6 +22,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from feedgate.llm.arrays import decoded, struct_of
 from feedgate.llm.columns import utf8
@@ -65,6 +68,8 @@ class Codec:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._pattern = regex.compile(pattern)
+        if self._pattern.groups:
+            raise ValueError("the split pattern must not have capturing groups")
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         by_rank = {rank: token for token, rank in ranks.items()}
         self._spellings = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
@@ -143,9 +148,20 @@ class Codec:
         tokens = [self._ranks[piece]] if piece in self._ranks else self._backtrack(piece)
         return struct.pack(f"<{len(tokens)}I", *tokens)
 
+    def _pieces(self, text: str) -> list[str]:
+        """The pattern's matches.
+
+        ``regex`` knows letters that are newer than the Unicode tables of ``tiktoken``. The rare text that may hold
+        one is cut by the slower engine of ``tokenizers``, whose tables are the same.
+        """
+        if text.isascii() or "Cn" not in map(unicodedata.category, set(text)):
+            return self._pattern.findall(text, concurrent=False)
+        splitter = Split(Regex(self._pattern.pattern), "removed", invert=True)
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)]
+
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self._known_pieces.__getitem__, self._pattern.findall(text, concurrent=False)))
+        return b"".join(map(self._known_pieces.__getitem__, self._pieces(text)))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids spells; null for null, and if an id is null or unknown."""
