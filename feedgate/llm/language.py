@@ -52,6 +52,10 @@ class Profiler:
         if not 1 <= self.gram_length <= 3:
             raise ValueError("n-grams have one to three letters")
 
+    def letter_vector(self, letter: str) -> np.ndarray:
+        """The signs that stand for a letter of any script. They come from a hash, so no table is kept."""
+        return _letter_vector(ord(letter), self.dimensions, self.seed)
+
     def _groups(self, texts: Sequence[str], owners: Sequence[int]) -> Iterator[list[tuple[int, str]]]:
         group, size = [], 0
         for owner, text in zip(owners, texts):
@@ -86,7 +90,7 @@ class Profiler:
     def _bundle(self, passages: Sequence[str], row_of_passage: np.ndarray) -> np.ndarray:
         """Sums of n-gram vectors. Weights are whole numbers, so the sums are exact however texts are batched."""
         alphabet, grams, passage, counts = self._count_grams(passages)
-        letters = np.array([_letter_vector(code, self.dimensions, self.seed) for code in alphabet.tolist()])
+        letters = np.array([self.letter_vector(chr(code)) for code in alphabet])
         rotated = [np.roll(letters, place, axis=1) for place in range(self.gram_length)]
         new, rows = run_starts(grams), row_of_passage.max() + 1
         distinct, column = grams[new], np.cumsum(new) - 1
