@@ -28,3 +28,12 @@ def assert_same_rows(actual, expected):
 
     if extra or missing:
         raise AssertionError(f"{extra.total()} extra:{some(extra)}\n{missing.total()} missing:{some(missing)}")
+
+
+def columns_of(rows):
+    return ", ".join(map(" ".join, rows.dtypes))
+
+
+def promised_columns(file):
+    """The columns that downstream readers rely on, from lines of a job's name and its columns."""
+    return dict(line.split(": ") for line in file.read_text().splitlines())

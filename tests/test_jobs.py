@@ -1,6 +1,7 @@
 """Every job with an exact result, against the brute-force model or its plain SQL."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -13,11 +14,13 @@ from feedgate.plans.catalog import JOBS
 from feedgate.plans.inputs import load_book, load_messages, load_verdicts
 from feedgate.sources.tables import TABLE_SCHEMAS, read_table
 from feedgate.streaming.mirror import TableMirror
-from tests.compare import assert_same_rows, table_rows
+from tests.compare import assert_same_rows, columns_of, promised_columns, table_rows
 from tests.model import analysis_jobs, verdict_jobs
 
 MODELS = {name: model for name, model in (vars(verdict_jobs) | vars(analysis_jobs)).items() if name in JOBS}
 
+COLUMNS = promised_columns(Path(__file__).with_name("job_columns.txt"))
+
 STATEMENTS = {
     "changed_fields": "changed_fields",
     "check_envelope": "check_envelope",
@@ -73,7 +76,9 @@ def results(request, spark, world):
     """The future rows of each job that a selected test needs. Small jobs mostly wait, so several run at once."""
 
     def rows_of(name):
-        return table_rows(JOBS[name](spark, world.data_dir).drop(*OPEN_COLUMNS.get(name, ())))
+        result = JOBS[name](spark, world.data_dir)
+        assert columns_of(result) == COLUMNS[name]
+        return table_rows(result.drop(*OPEN_COLUMNS.get(name, ())))
 
     selected = (test.callspec.params["name"] for test in request.session.items if "results" in test.fixturenames)
     with ThreadPoolExecutor(4) as pool:
@@ -94,6 +99,11 @@ def test_job_matches_its_sql(results, world, name):
     assert_same_rows(results[name].result(), expected)
 
 
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - MODELS.keys() - STATEMENTS.keys()))
+def test_a_job_without_exact_rows_still_has_its_columns(spark, empty_dir, name):
+    assert columns_of(JOBS[name](spark, empty_dir)) == COLUMNS[name]
+
+
 def test_compacting_rejects_again_changes_nothing(spark, odd_dir):
     compacted = without_replays(read_table(spark, odd_dir, "invalid_data"))
     assert_same_rows(without_replays(compacted), compacted)

@@ -7,9 +7,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedgate.operators.components import connected_components
+from feedgate.operators.identity import duplicate_people, rekeyed_groups
 from feedgate.operators.skew import BROADCAST_LIMIT_SETTING, Fold, with_group_totals, with_running
 from feedgate.plans.catalog import JOBS
+from feedgate.plans.inputs import load_changes
 from feedgate.session import local_frame, session_settings
+from feedgate.sources.tables import read_table
 from tests.compare import assert_same_rows
 from tests.model.analysis_jobs import components
 from tests.test_jobs import MODELS
@@ -95,3 +98,9 @@ def test_components_follow_long_chains_cycles_and_hubs_across_tasks(spark):
 )
 def test_jobs_give_the_same_rows_on_the_paths_for_large_input(spark, as_if_large, odd_world, name):
     assert_same_rows(JOBS[name](spark, odd_world.data_dir), MODELS[name](odd_world))
+
+
+def test_both_graph_jobs_give_the_same_rows_in_many_slices(spark, odd_world):
+    changes, people = load_changes(spark, odd_world.data_dir), read_table(spark, odd_world.data_dir, "baseinfo")
+    assert_same_rows(rekeyed_groups(changes, edges_per_task=6), MODELS["rekeyed_row_groups"](odd_world))
+    assert_same_rows(duplicate_people(people, edges_per_task=12), MODELS["duplicate_person_groups"](odd_world))
