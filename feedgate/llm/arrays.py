@@ -6,6 +6,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# An odd multiplier that mixes well: 2**64 divided by the golden ratio.
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+
+def span_hashes(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A cheap 64-bit hash of each non-empty span of ``text``, from its length and its first and last eight bytes."""
+    eight_bytes = np.ndarray(len(text) + 9, "<u8", text.join([bytes(8)] * 2), strides=1)
+    sizes = (ends - starts).astype(np.uint64)
+    surplus = 64 - 8 * np.minimum(sizes, 8)
+    heads, tails = eight_bytes[8:][starts] << surplus, eight_bytes[ends] >> surplus
+    return ((tails * MULTIPLIER + sizes ^ heads).byteswap() * MULTIPLIER).byteswap()
+
 
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """True at each place of sorted ``keys`` where any of them differs from the place before."""
@@ -16,6 +28,12 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return starts
 
 
+def stable_order(*keys: np.ndarray) -> np.ndarray:
+    """The order that sorts by unsigned ``keys``, the first one first. NumPy sorts their 16-bit digits by radix."""
+    digits = (np.ascontiguousarray(key).view("<u2").reshape(-1, key.itemsize // 2).T.copy() for key in reversed(keys))
+    return np.lexsort([digit for of_key in digits for digit in of_key])
+
+
 def code_points(text: str) -> np.ndarray:
     """The characters of ``text`` as numbers."""
     return np.frombuffer(text.encode("utf-32-le"), "<u4")

@@ -67,11 +67,11 @@ class Network:
     temperature: float = 1.0
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, seed: int = 0) -> Network:
-        """Learn from rows in random order. Without any, every probability is one half."""
+    def fit(cls, features: np.ndarray, labels: np.ndarray, emphasis: np.ndarray | float = 1, seed: int = 0) -> Network:
+        """Learn from rows in random order, each input scaled to the spread ``emphasis``. No rows give one half."""
         calibrates = (np.arange(len(labels)) % 5 == 0) & (len(labels) >= 5 * _MIN_CALIBRATION_ROWS)
         seen = features.astype(np.float64) if len(labels) else np.zeros((1, features.shape[1]))
-        centre, scale = seen.mean(axis=0), seen.std(axis=0) + 1e-3
+        centre, scale = seen.mean(axis=0), (seen.std(axis=0) + 1e-3) / emphasis
         inputs = (features[~calibrates] - centre) / scale
         network = cls(centre, scale, _descend(inputs, labels[~calibrates], np.random.default_rng(seed)))
         if not calibrates.any():

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedgate.llm.arrays import as_lists, as_matrix
 from feedgate.llm.columns import as_column, given_columns, utf8, with_working_columns
 from feedgate.llm.network import Network
-from feedgate.llm.word_vectors import POOLED_WIDTH, WordVectors
+from feedgate.llm.word_vectors import POOLED_EMPHASIS, POOLED_WIDTH, WordVectors
 from feedgate.workers import prepare_workers
 
 MAX_TRAINING_ROWS = 20_000
@@ -46,7 +46,7 @@ class QualityModel:
 
         @F.arrow_udf("array<float>")
         def pooled_vectors(texts: pa.Array) -> pa.Array:
-            return as_lists(shared.value.pool_all(texts))
+            return as_lists(shared.value.pool(texts.to_pylist()))
 
         texts = docs.select(id_column, utf8(text)).toDF("id", "text")
         marks = labels.select(id_column, as_column(label).try_cast("double")).toDF("id", "label")
@@ -55,7 +55,8 @@ class QualityModel:
         chosen = texts.join(F.broadcast(usable.orderBy(*lot).limit(max_training_rows)), "id")
         pooled = chosen.select("id", "label", pooled_vectors("text").alias("features"))
         sample = pooled.orderBy(*lot, "features").limit(max_training_rows).toArrow()
-        return cls(words, Network.fit(as_matrix(sample["features"], POOLED_WIDTH), sample["label"].to_numpy(), seed))
+        features = as_matrix(sample["features"], POOLED_WIDTH)
+        return cls(words, Network.fit(features, sample["label"].to_numpy(), POOLED_EMPHASIS, seed))
 
     def score(self, docs: DataFrame, text: Column | str = "text") -> DataFrame:
         """Add the calibrated probability ``score``, replacing a column of that name.
@@ -68,6 +69,6 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def quality_score(texts: pa.Array) -> pa.Array:
-            return pa.array(model.value.network.probabilities(model.value.words.pool_all(texts)))
+            return pa.array(model.value.network.probabilities(model.value.words.pool(texts.to_pylist())))
 
         return given_columns(with_working_columns(docs, score=quality_score(utf8(text))), docs, "score")

@@ -7,8 +7,6 @@ Words are hashed into a fixed number of slots. No word is left out, and the tabl
 
 from __future__ import annotations
 
-import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -17,23 +15,37 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from feedgate.llm.arrays import unit_rows
+from feedgate.llm.arrays import run_starts, span_hashes, unit_rows
 from feedgate.llm.columns import utf8
 from feedgate.workers import prepare_workers
 
 SLOTS = 1 << 15
 DIMENSIONS = 64
-POOLED_WIDTH = 2 * DIMENSIONS + 3
+
+# How much each number of a pooled row should count, so that a whole vector weighs as much as one summary.
+POOLED_EMPHASIS = np.concatenate([np.full(2 * DIMENSIONS, DIMENSIONS**-0.5), np.ones(5)])
+POOLED_WIDTH = len(POOLED_EMPHASIS)
 
 _SIGNS_PER_INDEX = 4
 _SLOTS_PER_STRIPE = 128
 
-# Runs of letters and digits, runs of marks, and line breaks are words of their own. Case matters.
-_WORD = re.compile(rb"[\w\x80-\xff]+|[^\w\x80-\xff\s]+|\n")
+_LINE_BREAK = ord("\n")
+# The kind of each byte: 0 for white space, 1 for a line break, 2 for letters, digits and all beyond ASCII, 3 for marks.
+_KINDS = bytes(
+    byte == _LINE_BREAK if bytes([byte]).isspace() else 2 if byte > 127 or chr(byte).isalnum() else 3
+    for byte in range(256)
+)
 
 
-def _slots(text: bytes) -> np.ndarray:
-    return (np.fromiter(map(zlib.crc32, _WORD.findall(text)), np.uint32) % SLOTS).astype(np.int32)
+def _slots(texts: list[bytes]) -> list[np.ndarray]:
+    """The slots of each text's words. A word is a run of bytes of one kind, so marks and case count too."""
+    joined = b" ".join([b"", *texts, b""])
+    kinds = np.frombuffer(joined.translate(_KINDS), np.uint8)
+    edges = np.flatnonzero(run_starts(kinds))
+    is_word = kinds[edges[:-1]] != 0
+    starts = edges[:-1][is_word]
+    slots = (span_hashes(joined, starts, edges[1:][is_word]) & SLOTS - 1).astype(np.int32)
+    return np.split(slots, np.searchsorted(starts, np.cumsum([len(text) + 1 for text in texts])))[:-1]
 
 
 @cache
@@ -59,7 +71,7 @@ def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """One task's context vectors, cut into stripes. A following word's index vector is rotated to keep the order."""
     sums = np.zeros(SLOTS * DIMENSIONS, "<i4")
     for batch in batches:
-        texts = [_slots(text) for text in batch["text"].to_pylist()]
+        texts = _slots(batch["text"].to_pylist())
         first, second = np.concatenate([[words[:-1], words[1:]] for words in texts], axis=1)
         for places, sign in _index_entries():
             np.add.at(sums, second * DIMENSIONS + places[first], sign)
@@ -93,12 +105,7 @@ class WordVectors:
             contexts[stripe] = np.frombuffer(sums, "<i8")
         return cls(unit_rows(contexts.reshape(SLOTS, DIMENSIONS)).astype(np.float32) + unit_rows(_index_vectors()))
 
-    def pool(self, text: bytes) -> np.ndarray:
-        """The mean and spread of a text's word vectors; all zeros if it has no words.
-
-        Three numbers follow that pooling would hide: the length, and the shares of distinct words and word pairs.
-        """
-        words = _slots(text)
+    def _pooled(self, words: np.ndarray) -> np.ndarray:
         if not len(words):
             return np.zeros(POOLED_WIDTH, np.float32)
         slots, counts = np.unique(words, return_counts=True)
@@ -106,9 +113,13 @@ class WordVectors:
         mean = shares @ vectors
         spread = np.sqrt(np.maximum(shares @ np.square(vectors) - np.square(mean), 0))
         pairs = np.count_nonzero(np.diff(np.sort(words[:-1] * SLOTS + words[1:]))) + 1
-        shape = [np.log(len(words)), len(slots) / len(words), pairs / len(words)]
-        return np.concatenate([mean, spread, shape], dtype=np.float32)
+        variety = np.array([len(slots), pairs, np.count_nonzero(run_starts(words))]) / len(words)
+        return np.concatenate([mean, spread, [np.log(len(words)), np.sqrt(mean @ mean)], variety], dtype=np.float32)
 
-    def pool_all(self, texts: pa.Array) -> np.ndarray:
-        """One pooled row per text."""
-        return np.array([self.pool(text) for text in texts.to_pylist()], np.float32).reshape(-1, POOLED_WIDTH)
+    def pool(self, texts: list[bytes]) -> np.ndarray:
+        """A row per text with the mean and spread of its word vectors; all zeros if it has no words.
+
+        Five summaries follow: the lengths of the text and of its mean vector, and the shares of distinct words,
+        of distinct word pairs and of words that differ from the one before.
+        """
+        return np.array(list(map(self._pooled, _slots(texts))), np.float32).reshape(-1, POOLED_WIDTH)

@@ -30,7 +30,7 @@ def labels(spark, pairs):
 def test_words_in_the_same_company_get_similar_vectors(spark):
     texts = ["the cat purrs", "the kitten purrs", "a ship sails"] * 20
     vectors = WordVectors.fit(documents(spark, texts))
-    cat, kitten, ship = unit_rows(np.array([vectors.pool(word)[:DIMENSIONS] for word in (b"cat", b"kitten", b"ship")]))
+    cat, kitten, ship = unit_rows(vectors.pool([b"cat", b"kitten", b"ship"])[:, :DIMENSIONS])
     assert cat @ kitten > cat @ ship + 0.2
 
 
