@@ -2,9 +2,9 @@
 
 NEAREST_VECTORS = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(64 * x::DOUBLE)) AS vector
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scored AS (
     SELECT asked.vec_id AS query_id, other.vec_id, list_dot_product(asked.vector, other.vector)::BIGINT AS score
     FROM vectors asked JOIN vectors other ON asked.vec_id <> other.vec_id
