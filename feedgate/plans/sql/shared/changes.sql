@@ -5,7 +5,7 @@ strict_json AS (
                  AND NOT regexp_matches(regexp_replace(msg_value, '"([^"\\]|\\.)*"', '""', 'g'), '(?i)nan|inf|,\s*[]}]')
                 THEN CAST(msg_value AS JSON) END AS whole,
            -- Of a key that is given twice, DuckDB reads the first and the checker the last.
-           CASE WHEN len(list_filter(json_keys(whole), name -> name = 'data')) > 1
+           CASE WHEN len(list_filter(json_keys(whole), lambda name: name = 'data')) > 1
                 THEN json_object('data', json_extract(whole, '$.*')[-list_position(list_reverse(json_keys(whole)), 'data')])
                 ELSE whole END AS doc
     FROM cdc_messages
