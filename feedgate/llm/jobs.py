@@ -129,3 +129,20 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
         "doc_id", F.octet_length(utf8("text")).cast("bigint").alias("n_bytes"), counter.count("text").alias("n_tokens")
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        url_verdicts,
+        document_languages,
+        quality_scores,
+        exact_copies,
+        near_copy_groups,
+        repeated_passages,
+        mixed_sources,
+        document_token_counts,
+        bpe_round_trip,
+        nearest_vectors,
+    )
+}

@@ -106,7 +106,7 @@ class Mix:
         return laid_out.withColumn("copies", crossed)
 
     def report(self) -> DataFrame:
-        """One row per input row, with its ``size``, its source's size and ``target``, ``copies`` and words ``taken``."""
+        """Each input row's ``size``, its source's size and ``target``, ``copies`` and words ``taken``."""
         taken = (F.col("copies") * F.col("size")).alias("taken")
         return _repeated(self._drawn, "rows").select(
             "doc_id", "size", "source_size", "target", taken, "source", "copies"

@@ -84,7 +84,7 @@ def _cells(fingerprints: DataFrame, reach: int, cell_size: int) -> DataFrame:
 
 
 def unary_counts(fingerprints: np.ndarray) -> np.ndarray:
-    """Each segment's bit count, written in unary. The bits in which two of these differ are their Manhattan distance."""
+    """Each segment's bit count in unary. The bits in which two of these differ are their Manhattan distance."""
     unary, segment = np.zeros_like(fingerprints), (1 << _SEGMENT_BITS) - 1
     for shift in range(0, 64, _SEGMENT_BITS):
         unary |= ((np.uint64(1) << np.bitwise_count(fingerprints >> shift & segment)) - 1) << shift

@@ -123,7 +123,8 @@ class RankEncoder:
             *(token[key] for token in added for key in ("single_word", "lstrip", "rstrip")),
             len(added) > 1,
         ]
-        if any(extras) or (model["type"], splitter.get("type"), splitter.get("use_regex")) != ("BPE", "ByteLevel", True):
+        kind = model["type"], splitter.get("type"), splitter.get("use_regex")
+        if any(extras) or kind != ("BPE", "ByteLevel", True):
             return None
         # Such files spell a printable byte as itself, and the other bytes in turn from U+0100 on.
         hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]

@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from feedgate.llm import jobs, statements
+from feedgate.llm.__main__ import main
 from feedgate.llm.tables import CORPUS_SCHEMAS
 from feedgate.llm.vocabularies import vocabulary_path
 from tests.compare import assert_same_rows
@@ -112,3 +113,8 @@ def test_held_out_languages_are_predicted(spark, sample_dir):
     languages = dict(brute_force.table(sample_dir, "documents", "doc_id", "lang"))
     held_out = jobs.document_languages(spark, sample_dir).where("held_out").collect()
     assert fmean(row.lang_pred == languages[row.doc_id] for row in held_out) >= 0.97
+
+
+def test_the_command_line_writes_a_jobs_result(spark, odd_corpus, tmp_path):
+    main(["url_verdicts", "--data", odd_corpus, "-o", f"{tmp_path}/verdicts"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/verdicts"), jobs.url_verdicts(spark, odd_corpus))

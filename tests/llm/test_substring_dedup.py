@@ -12,7 +12,7 @@ from tests.llm.builders import ODD_TEXTS, documents, prose, with_clashing_column
 
 
 def patchwork():
-    """Texts pieced together from parts of a few passages and from a tiny vocabulary, so that many windows nearly repeat."""
+    """Texts made of parts of a few passages and of a tiny vocabulary, so that many windows nearly repeat."""
     draw = random.Random(5)
     passages = [prose(draw, 40).split() for _ in range(6)]
 
@@ -25,7 +25,8 @@ def patchwork():
 
 
 @pytest.mark.parametrize(
-    ("window", "first_length", "shard_bytes"), [(13, 4, 2000), (13, 1, 10**6), (16, 2, 9000), (3, 4, 9000), (1, 1, 9000)]
+    ("window", "first_length", "shard_bytes"),
+    [(13, 4, 2000), (13, 1, 10**6), (16, 2, 9000), (3, 4, 9000), (1, 1, 9000)],
 )
 def test_removed_words_match_a_table_of_all_windows(spark, window, first_length, shard_bytes):
     texts = patchwork()
