@@ -21,7 +21,7 @@ MIN_LANGUAGE_SCORE = 0.05
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or resemble no language that the folder's documents are labelled with."""
+    """Drop texts that are null, have no letter, or resemble no language of the folder's labelled documents."""
     model = jobs.language_model(read_corpus_table(spark, sf_dir, "documents"))
     return model.keep_recognised(docs, MIN_LANGUAGE_SCORE)
 
