@@ -106,7 +106,7 @@ def _setting_entries(document: Mapping[str, Any], aliases: Mapping[str, str]) ->
     for item in document.get("tables") or lone_source:
         named = {aliases.get(key, key): value for key, value in item.items()}
         if unknown := named.keys() - _SETTING_KEYS.keys() - {"description"}:
-            logger.warning("the settings of %s have unknown keys: %s", item.get("table_name"), ", ".join(sorted(unknown)))
+            logger.warning("the table %s has unknown keys: %s", item.get("table_name"), ", ".join(sorted(unknown)))
         yield _columns(named, _SETTING_KEYS, "table_name")
 
 

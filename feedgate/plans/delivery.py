@@ -73,7 +73,7 @@ def configurable_checker_job(spark: SparkSession, data_dir: str, output: str | N
 
 
 def monitored_checker_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Check, deliver and count in one stream that follows the rule edits, and set each task's totals beside its outputs."""
+    """Check, deliver and count in one stream under changing rules, and set each task's totals beside its outputs."""
     folder = job_folder(spark, output, "monitored-checker")
     edit_log = SharedPath(spark, table_path(data_dir, "rule_edits"))
     config = WatchedEdits(load_book(spark, data_dir, "rules", "settings", "fields"), edit_log, folder / "edits")

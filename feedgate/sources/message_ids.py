@@ -31,7 +31,7 @@ class IdRanges:
         return cls(SharedPath(spark, spark.conf.get(ID_RANGES_SETTING, default)))
 
     def reserve(self, sizes: Mapping[str, int]) -> dict[str, int]:
-        """The first id of each named source. One that is new gets so many ids; running out is a :class:`ConfigError`."""
+        """The first id of each named source. A new one gets so many ids; running out is a :class:`ConfigError`."""
         while True:
             pages, firsts, used = self.folder.children(), {}, 0
             for name, size in (entry for page in pages for entry in json.loads(page.read_bytes()).items()):

@@ -63,7 +63,7 @@ class Backfill:
         return self.spark.read.schema(DECISIONS_SCHEMA).parquet(str(plan / "decisions"))
 
     def _judged_again(self) -> DataFrame:
-        """The stored rows of the edited tables with their new routes, and whether these or their reasons ``changed``."""
+        """The stored rows of edited tables with their new routes, and whether route or reasons ``changed``."""
         edited = {row.table_name for row in self.book.edits.rows.select("table_name").distinct().collect()}
         own = (name for t in stored_tables(self.book) if t.name in edited for name in (t.name, t.quarantine_name))
         wanted = {*own, *CATCH_ALLS}
