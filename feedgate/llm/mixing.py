@@ -114,5 +114,5 @@ class Mix:
 
     def documents(self) -> DataFrame:
         """The mix itself: each input row, with all its columns and no others, once per copy."""
-        chosen = self._drawn.where(F.col("copies") > 0).select(*self._keys, "copies")
+        chosen = self._drawn.where(F.col("copies") > 0).select(*self._keys, "copies").hint("shuffle_hash")
         return given_columns(_repeated(join_on(self._rows, chosen, self._keys, "inner"), "copies"), self._docs)

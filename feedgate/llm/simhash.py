@@ -163,5 +163,5 @@ class NearCopies:
 
     def survivors(self) -> DataFrame:
         """Exactly one row of each group, the one with the smallest id, with its own columns and no others."""
-        firsts = self._labelled.groupBy("component").agg(F.min("row").alias("row"))
+        firsts = self._labelled.groupBy("component").agg(F.min("row").alias("row")).hint("shuffle_hash")
         return given_columns(top_per_group(self._rows.join(firsts, "row"), ["row"], [F.col("row")], 1), self._docs)
