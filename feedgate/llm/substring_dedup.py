@@ -23,8 +23,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.llm.arrays import run_starts
-from feedgate.llm.columns import utf8
+from feedgate.llm.arrays import MULTIPLIER, run_starts, span_hashes, stable_order
+from feedgate.llm.columns import WHITE_SPACE, utf8
 from feedgate.storage import materialize
 from feedgate.workers import prepare_workers
 
@@ -42,6 +42,8 @@ _MESSAGES = "shard int, bucket int, payload binary"
 _MESSAGE_FIELDS = pa.schema({"shard": pa.int32(), "bucket": pa.int32(), "payload": pa.binary()})
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _HASHED_AT_ONCE = 1 << 16
+_INVERSE = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
+_AS_SPACE = bytes.maketrans(WHITE_SPACE.encode(), b" " * len(WHITE_SPACE))
 
 
 def _packed(flags: np.ndarray) -> bytes:
@@ -52,18 +54,24 @@ def _unpacked(payload: bytes, count: int) -> np.ndarray:
     return np.unpackbits(np.frombuffer(payload, np.uint8), count=count).astype(bool)
 
 
+def _single_spaced(text: bytes) -> bytes:
+    spaced = text.translate(_AS_SPACE).strip()
+    return b" ".join(spaced.split()) if b"  " in spaced else spaced
+
+
 class _Shard:
     """The words of some documents in a row, in the order of their ids."""
 
     def __init__(self, rows: pa.Table):
         rows = rows.sort_by([("id", "ascending"), ("text", "ascending")])
         self.number, self.ids = rows["shard"][0].as_py(), rows["id"]
-        self.texts = [b" ".join(text.split()) for text in rows["text"].to_pylist()]
-        self.word_counts = np.array([text.count(b" ") + bool(text) for text in self.texts])
-        self.row_of_word = np.repeat(np.arange(len(rows), dtype=np.int32), self.word_counts)
-        self._doc_of_row = self.ids.fill_null(np.iinfo(np.int64).max).to_numpy()
+        self.texts = list(map(_single_spaced, rows["text"].to_pylist()))
         self._joined = b" ".join([b"", *filter(None, self.texts), b""])
         self._spaces = np.flatnonzero(np.frombuffer(self._joined, np.uint8) == ord(" "))
+        text_ends = np.cumsum([len(text) + bool(text) for text in self.texts])
+        self.word_counts = np.diff(np.searchsorted(self._spaces, text_ends), prepend=0)
+        self.row_of_word = np.repeat(np.arange(len(rows), dtype=np.int32), self.word_counts)
+        self._doc_of_row = self.ids.fill_null(np.iinfo(np.int64).max).to_numpy()
 
     def doc_at(self, starts: np.ndarray) -> np.ndarray:
         return self._doc_of_row[self.row_of_word[starts]]
@@ -72,6 +80,13 @@ class _Shard:
         """For each word, whether its document has ``length`` words from there on."""
         return np.arange(len(self.row_of_word)) + length <= np.cumsum(self.word_counts)[self.row_of_word]
 
+    def rolling_hashes(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """A cheap 64-bit hash of each window, as a polynomial in those of its words."""
+        words = span_hashes(self._joined, self._spaces[:-1] + 1, self._spaces[1:])
+        powers, inverses = (np.cumprod(np.full(len(words), base)) for base in (MULTIPLIER, _INVERSE))
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers)])
+        return (sums[starts + length] - sums[starts]) * inverses[starts]
+
     def hashes(self, starts: np.ndarray, length: int) -> np.ndarray:
         """The two halves of each window's 128-bit hash."""
         digests = bytearray()
@@ -103,12 +118,12 @@ class _Level:
             return asks
         parts = [np.frombuffer(payload, self.entry) for payload in asks["payload"].to_pylist()]
         entries = np.concatenate(parts)
-        order = np.lexsort([entries[name] for name in reversed(self.entry.names)])
+        order = stable_order(*(entries[name] for name in self.entry.names[:2]))
         entries = entries[order]
         new = run_starts(*(entries[name] for name in self.entry.names[:2]))
         group, found = np.cumsum(new) - 1, np.empty(len(order), bool)
         if self.decides:
-            found[order] = entries["first_doc"] > entries["first_doc"][new][group]
+            found[order] = entries["first_doc"] > np.minimum.reduceat(entries["first_doc"], np.flatnonzero(new))[group]
         else:
             found[order] = np.bincount(group)[group] > 1
         answers = np.split(found, np.cumsum([len(part) for part in parts])[:-1])
@@ -121,16 +136,17 @@ class _Candidates:
     def __init__(self, shard: _Shard, level: _Level, flags: np.ndarray):
         self._shard, self._level, self._flags = shard, level, flags
         starts = np.flatnonzero(flags)
-        low, high = shard.hashes(starts, level.length)
-        address = (low >> 32) % level.buckets << 32 | low & 0xFFFFFFFF
-        keys = [high, address] if level.decides else [address]
-        order = np.lexsort(keys)
+        if level.decides:
+            hashes, *checks = shard.hashes(starts, level.length)
+        else:
+            hashes, checks = shard.rolling_hashes(starts, level.length), []
+        keys = [(hashes >> 32) * level.buckets >> 32 << 32 | hashes & 0xFFFFFFFF, *checks]
+        order = stable_order(*keys)
         new = run_starts(*(key[order] for key in keys))
         self._starts, self._group = starts[order], np.cumsum(new) - 1
         self._first_doc = shard.doc_at(self._starts[new])
-        fields = {"key": address[order[new]], "check": high[order[new]], "first_doc": self._first_doc}
-        entries = np.rec.fromarrays([fields[name] for name in level.entry.names], dtype=level.entry)
-        buckets = fields["key"] >> 32
+        fields = [*(key[order[new]] for key in keys), self._first_doc]
+        entries, buckets = np.rec.fromarrays(fields[: len(level.entry)], dtype=level.entry), fields[0] >> 32
         cuts = np.flatnonzero(run_starts(buckets))
         self._entries = dict(zip(buckets[cuts].tolist(), np.split(entries, cuts[1:])))
 
@@ -275,7 +291,7 @@ def longest_shared_passages(
 
     There is a row for each ``doc_id`` that shares ``first_length`` words with another. Its longest shared
     passage has at least ``shared_words`` words and fewer than twice as many. Odd rows count as in
-    :func:`remove_repeated_passages`.
+    :func:`remove_repeated_passages`. Only short hashes are compared, so a length can be overstated.
     """
     if first_length < 1:
         raise ValueError("a window has at least one word")
