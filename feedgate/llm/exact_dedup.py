@@ -32,16 +32,21 @@ def _grouped(
 ) -> DataFrame:
     preference = F.lit(0) if prefer is None else prefer
     standing = F.struct(preference.alias("by"), F.isnull(id_column).alias("unnamed"), F.col(id_column).alias("id"))
-    rows = with_working_columns(docs, id=id_column, content=utf8(content), standing=standing)
-    salt = F.pmod(F.xxhash64("id"), F.lit(shuffle_width(docs.sparkSession)))
-    rows, keys = rows.withColumns({"hash": content_hash(F.col("content")), "salt": salt}), ["hash", "salt"]
-
-    counted = rows.groupBy(*keys).count().withColumn("shared", F.sum("count").over(Window.partitionBy("hash")) > 1)
-    shared = materialize(counted.where("shared").select(*keys, "shared"), "shared-hashes")
-    alone = join_on(rows, shared, keys, "left").where(F.col("shared").isNull())
+    salt, keys = F.pmod(F.xxhash64(id_column), F.lit(shuffle_width(docs.sparkSession))), ["hash", "salt"]
+
+    def hashed(given: DataFrame) -> DataFrame:
+        return with_working_columns(
+            given, id=id_column, content=utf8(content), hash=content_hash(utf8(content)), salt=salt, standing=standing
+        )
+
+    counted = hashed(docs).groupBy(*keys).count()
+    shared = counted.withColumn("shared", F.sum("count").over(Window.partitionBy("hash")) > 1).where("shared")
+    # Hashes grow with the corpus and so are never broadcast. They are tiny beside the texts, which need no sorting.
+    shared = materialize(shared.drop("count"), "shared-hashes").hint("shuffle_hash")
+    alone = join_on(hashed(docs), shared, keys, "left").where(F.col("shared").isNull()).drop("shared")
     alone = alone.withColumns({"keep_id": F.col("id"), "group_size": F.lit(1).cast("bigint"), "kept": F.lit(True)})
 
-    suspects = materialize(join_on(rows, shared, keys, "inner"), "suspects")
+    suspects = hashed(materialize(given_columns(join_on(hashed(docs), shared, keys, "inner"), docs), "suspects"))
     copies = with_group_totals(suspects, ["hash", "content"], "id", best=Fold.min("standing"), group_size=Fold.count())
     twin_no = F.row_number().over(Window.partitionBy("hash", F.xxhash64("content"), "standing").orderBy("id"))
     kept = F.col("standing").eqNullSafe(F.col("best")) & (twin_no == 1)
