@@ -9,6 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgate.functions.text import quoted_name
 from feedgate.operators.layouts import CATCH_ALLS, UNROUTED_INVALID, stored_tables
 from feedgate.operators.routing import WORKING_COLUMNS, dispute_description, with_routes
 from feedgate.operators.rulebook import RuleBook
@@ -117,7 +118,7 @@ def _rewrite(names: list[str], alike: Target, changes: DataFrame, corrected: Par
     stays_disputed = (F.col(TARGET) == F.col("previous_target")) & ~F.col(TARGET).isin(*CATCH_ALLS)
     own = changes.where(F.col("previous_target").isin(names))
     news = own.select("msg_id", F.when(stays_disputed, dispute_description("disputed_fields")).alias("reason"))
-    columns = {name: rows[place] for place, name in enumerate(rows.columns)}
+    columns = {name: rows[quoted_name(name)] for name in rows.columns}
     if "rule_description" in columns:
         columns["rule_description"] = F.coalesce(news.reason, columns["rule_description"])
     joined = rows.join(news, columns["id"] == news.msg_id, "left")
