@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import math
+import re
 import struct
 import unicodedata
 from collections.abc import Callable, Hashable, Mapping
@@ -33,16 +34,19 @@ from feedgate.workers import prepare_workers
 # How many encoded pieces, and how many judged pairs of tokens, a worker remembers: about 100 MB in all.
 MEMO_ENTRIES = 500_000
 
+_BEYOND_LATIN = re.compile("[^\0-\u036f]")
+
 
 class _Memo(dict):
-    """The results of a function, all forgotten when there are ``MEMO_ENTRIES`` of them."""
+    """Up to ``MEMO_ENTRIES`` results of a function. Frequent keys come early, so the latest third makes room."""
 
     def __init__(self, compute: Callable):
         self._compute = compute
 
     def __missing__(self, key: Hashable) -> object:
         if len(self) >= MEMO_ENTRIES:
-            self.clear()
+            for _ in range(MEMO_ENTRIES // 3):
+                self.popitem()
         self[key] = result = self._compute(key)
         return result
 
@@ -126,22 +130,26 @@ class Codec:
         """The one sequence of compatible tokens that spells ``piece``.
 
         Only one such sequence ends at any position, so a position that led nowhere is never entered again.
+        The automaton reads on from match to match, and is restarted when a shorter token was taken or its window ends.
         """
         lengths, next_shorter, compatible = self._lengths, self._next_shorter, self._known_pairs
-        matches, reach, id_count = self._automaton.iter_long, self._longest_token, len(lengths)
+        reach, id_count, size = self._longest_token, len(lengths), len(piece)
         tokens, dead_ends, position = [], set(), 0
-        token = next(matches(piece[:reach]))[1]
-        while True:
-            end = position + lengths[token]
-            if end not in dead_ends and (not tokens or compatible[tokens[-1] * id_count + token]):
+        while position < size:
+            begin = position
+            for last_read, token in self._automaton.iter_long(piece[begin : begin + 2 * reach]):
+                end = position + lengths[token]
+                while end in dead_ends or tokens and not compatible[tokens[-1] * id_count + token]:
+                    if (token := next_shorter[token]) is None:
+                        dead_ends.add(position)
+                        token = tokens.pop()
+                        position -= lengths[token]
+                    end = position + lengths[token]
                 tokens.append(token)
-                if end == len(piece):
-                    return tokens
-                position, token = end, next(matches(piece[end : end + reach]))[1]
-            elif (token := next_shorter[token]) is None:
-                dead_ends.add(position)
-                token = tokens.pop()
-                position -= lengths[token]
+                position = end
+                if end - begin != last_read + 1 or last_read >= reach:
+                    break
+        return tokens
 
     def _encode_piece(self, text: str) -> bytes:
         piece = text.encode().decode("latin-1")
@@ -154,14 +162,18 @@ class Codec:
         ``regex`` knows letters that are newer than the Unicode tables of ``tiktoken``. The rare text that may hold
         one is cut by the slower engine of ``tokenizers``, whose tables are the same.
         """
-        if text.isascii() or "Cn" not in map(unicodedata.category, set(text)):
+        if text.isascii() or "Cn" not in map(unicodedata.category, set(_BEYOND_LATIN.findall(text))):
             return self._pattern.findall(text, concurrent=False)
         splitter = Split(Regex(self._pattern.pattern), "removed", invert=True)
         return [piece for piece, _ in splitter.pre_tokenize_str(text)]
 
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self._known_pieces.__getitem__, self._pieces(text)))
+    def encode(self, texts: list[str]) -> pa.Array:
+        """The ids of each text as little-endian unsigned 32-bit integers. Each distinct piece is looked up once."""
+        pieces = pa.array(map(self._pieces, texts), pa.list_(pa.string()))
+        distinct = pieces.values.dictionary_encode()
+        known = map(self._known_pieces.__getitem__, distinct.dictionary.to_numpy(zero_copy_only=False))
+        packed = pa.array(known, pa.binary()).take(distinct.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, packed), b"")
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids spells; null for null, and if an id is null or unknown."""
@@ -182,9 +194,8 @@ def _codec(rank_file: bytes, pattern: str) -> Codec:
     return Codec(parse_ranks(rank_file), pattern)
 
 
-def _unpacked(packed: list[bytes]) -> pa.ListArray:
-    offsets = np.cumsum([0, *map(len, packed)]) // 4
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(packed), "<i4"))
+def _unpacked(packed: pa.Array) -> pa.ListArray:
+    return pa.array([np.frombuffer(ids, "<i4") for ids in packed.to_pylist()], pa.list_(pa.int32()))
 
 
 class ByteBpe:
@@ -205,7 +216,7 @@ class ByteBpe:
 
         @F.arrow_udf("array<int>")
         def bpe_encode(texts: pa.Array) -> pa.Array:
-            return _unpacked(list(map(codec.value.encode, decoded(texts))))
+            return _unpacked(codec.value.encode(decoded(texts)))
 
         return bpe_encode(utf8(text))
 
@@ -229,7 +240,7 @@ class ByteBpe:
 
         @F.arrow_udf("struct<packed_ids: binary, decoded: binary>")
         def bpe_round_trip(texts: pa.Array) -> pa.Array:
-            packed = list(map(codec.value.encode, decoded(texts)))
-            return struct_of(packed_ids=pa.array(packed, pa.binary()), decoded=codec.value.decode(_unpacked(packed)))
+            packed = codec.value.encode(decoded(texts))
+            return struct_of(packed_ids=packed, decoded=codec.value.decode(_unpacked(packed)))
 
         return bpe_round_trip(utf8(text))
