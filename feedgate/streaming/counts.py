@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,6 +28,10 @@ POSITIONS_SCHEMA = (
 )
 
 
+def _summed_totals() -> list[Column]:
+    return [*(F.sum(name).alias(name) for name in _COUNTED), F.max("last_received_at").alias("last_received_at")]
+
+
 def task_status(tasks: DataFrame, totals: DataFrame) -> DataFrame:
     """Rows of ``TASK_STATUS_SCHEMA``: every task with the ``totals`` of its topic, or with zeros if it is idle."""
     counts = (F.zeroifnull(name).alias(name) for name in _COUNTED)
@@ -44,8 +48,7 @@ class BatchCounts:
 
     @staticmethod
     def _sum(totals: DataFrame) -> DataFrame:
-        counts = (F.sum(name).alias(name) for name in _COUNTED)
-        return totals.groupBy("topic").agg(*counts, F.max("last_received_at").alias("last_received_at"))
+        return totals.groupBy("topic").agg(*_summed_totals())
 
     def add(self, verdicts: DataFrame, batch_id: int) -> None:
         """Count a batch, unless it was counted before."""
@@ -82,37 +85,37 @@ class RunningCounts(CountingJob):
         return self.counts.read_latest()
 
 
-class Fleet(CountingJob):
-    """A checking task for every topic of an enabled table, with each task's totals.
+class Fleet(BatchwiseJob):
+    """A checking task for every topic of an enabled table, with each task's totals in a status table.
 
     All tasks share one streaming query, so two thousand tables need no more processes than one, and
-    a busy topic spreads over the whole cluster.
+    a busy topic spreads over the whole cluster. It only counts; a checker keeps the same totals as it delivers.
     """
 
-    output_mode = "complete"
-
     def __init__(self, folder: SharedPath, book: RuleBook):
         super().__init__(folder)
         self.book = book
-        self._status = BatchTable(folder / "status", TASK_STATUS_SCHEMA)
+        self._status = UpsertTable(folder / "status", TASK_STATUS_SCHEMA, self._sum)
         tasks = statistics.source_topics(book).toArrow().sort_by("setting_id")
         self._topics = tasks["topic"].to_pylist()
         self._tasks = self.spark.createDataFrame(tasks)
 
+    @staticmethod
+    def _sum(status: DataFrame) -> DataFrame:
+        return status.groupBy("task_id").agg(F.max("table_count").alias("table_count"), *_summed_totals())
+
     def start(self, feed: Feed, interval: str | None = "1 second") -> StreamingQuery:
         """Report every task as idle if this is the first start, and read only the tasks' topics."""
-        self.store(empty_frame(self.spark, f"topic string, {_TOTALS}"), batch_id=-1)
+        self._status.load(task_status(self._tasks, empty_frame(self.spark, f"topic string, {_TOTALS}")))
         return super().start(replace(feed, topics=self._topics), interval)
 
-    def transform(self, messages: DataFrame) -> DataFrame:
-        return statistics.run_totals(check_messages(messages, self.book), "topic")
-
-    def store(self, batch: DataFrame, batch_id: int) -> bool:
-        return self._status.append(task_status(self._tasks, batch), batch_id)
+    def process(self, messages: DataFrame, batch_id: int) -> None:
+        totals = statistics.run_totals(check_messages(messages, self.book), "topic")
+        self._status.upsert(task_status(self._tasks, totals), batch_id)
 
     def result(self) -> DataFrame:
         """Each task's latest totals, idle tasks included."""
-        return self._status.read_latest()
+        return self._status.read()
 
 
 def hourly_table(folder: SharedPath) -> UpsertTable:
