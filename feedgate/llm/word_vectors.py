@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from feedgate.llm.arrays import run_starts, span_hashes, unit_rows
 from feedgate.llm.columns import utf8
@@ -27,7 +28,9 @@ POOLED_EMPHASIS = np.concatenate([np.full(2 * DIMENSIONS, DIMENSIONS**-0.5), np.
 POOLED_WIDTH = len(POOLED_EMPHASIS)
 
 _SIGNS_PER_INDEX = 4
+# The tasks' tables are added up stripe by stripe, first within crews of this many tasks and then over all crews.
 _SLOTS_PER_STRIPE = 128
+_TASKS_PER_CREW = 1000
 
 _LINE_BREAK = ord("\n")
 # The kind of each byte: 0 for white space, 1 for a line break, 2 for letters, digits and all beyond ASCII, 3 for marks.
@@ -80,11 +83,11 @@ def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield _stripes({stripe: part for stripe, part in enumerate(stripes) if part.any()})
 
 
-def _add_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_stripes(kind: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
         for stripe, part in zip(batch["stripe"].to_pylist(), batch["sums"].to_pylist()):
-            totals[stripe] = totals.get(stripe, 0) + np.frombuffer(part, "<i4").astype("<i8")
+            totals[stripe] = totals.get(stripe, 0) + np.frombuffer(part, kind).astype("<i8")
     yield _stripes(totals)
 
 
@@ -100,8 +103,10 @@ class WordVectors:
         prepare_workers(docs.sparkSession)
         schema = "stripe int, sums binary"
         parts = docs.select(utf8(text).alias("text")).mapInArrow(_sum_contexts, schema)
+        by_crew = parts.withColumn("crew", F.floor(F.spark_partition_id() / _TASKS_PER_CREW))
+        subtotals = by_crew.repartition("stripe", "crew").mapInArrow(partial(_add_stripes, "<i4"), schema)
         contexts = np.zeros((SLOTS // _SLOTS_PER_STRIPE, _SLOTS_PER_STRIPE * DIMENSIONS))
-        for stripe, sums in parts.repartition("stripe").mapInArrow(_add_stripes, schema).collect():
+        for stripe, sums in subtotals.repartition("stripe").mapInArrow(partial(_add_stripes, "<i8"), schema).collect():
             contexts[stripe] = np.frombuffer(sums, "<i8")
         return cls(unit_rows(contexts.reshape(SLOTS, DIMENSIONS)).astype(np.float32) + unit_rows(_index_vectors()))
 
