@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -93,21 +93,25 @@ def field_profile(changes: DataFrame) -> DataFrame:
     )
 
 
-def column_counts(tables: Mapping[str, DataFrame], columns: DataFrame) -> DataFrame:
-    """Rows, non-null values and exact distinct values for each ``target`` and ``column_name`` of ``columns``."""
+def column_counts(tables: Iterable[DataFrame], named_by: str, columns: DataFrame) -> DataFrame:
+    """Rows, non-null values and exact distinct values for each ``target`` and ``column_name`` of ``columns``.
+
+    Each of ``tables`` may hold the rows of many targets, which its column ``named_by`` tells apart.
+    """
 
     def comparable(column: StructField) -> Column:
         value = F.col(quoted_name(column.name))
         # Adding zero turns -0.0 into 0.0, which it equals.
         return _short_key((value + 0.0 if isinstance(column.dataType, DoubleType) else value).cast("string"))
 
-    def cells(name: str, table: DataFrame) -> DataFrame:
-        row = F.create_map(*(part for column in table.schema for part in (F.lit(column.name), comparable(column))))
+    def cells(table: DataFrame) -> DataFrame:
+        own = (column for column in table.schema if column.name != named_by)
+        row = F.create_map(*(part for column in own for part in (F.lit(column.name), comparable(column))))
         each_cell = F.explode(row).alias("column_name", "value")
-        return table.select(F.lit(name).alias("target"), each_cell, F.lit(1).alias("n"))
+        return table.select(F.col(named_by).alias("target"), each_cell, F.lit(1).alias("n"))
 
     no_rows = columns.select("target", "column_name", F.lit(None).cast("string").alias("value"), F.lit(0).alias("n"))
-    every_cell = reduce(DataFrame.union, (cells(name, table) for name, table in tables.items()), no_rows)
+    every_cell = reduce(DataFrame.union, map(cells, tables), no_rows)
     per_value = every_cell.groupBy("target", "column_name", "value").agg(F.sum("n").alias("n"))
     return per_value.groupBy("target", "column_name").agg(
         F.sum("n").alias("row_count"),

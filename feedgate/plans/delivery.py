@@ -31,7 +31,7 @@ from feedgate.sinks.warehouse import TARGET, ParquetWarehouse
 from feedgate.sources.feeds import KafkaFeed
 from feedgate.sources.tables import DISPUTE_COLUMNS, ORDERS_SCHEMA, PERSON_CHANGE_SCHEMA, read_table, table_path
 from feedgate.storage import SharedPath, job_folder, new_folder
-from feedgate.streaming.backfill import Backfill, by_layout
+from feedgate.streaming.backfill import Backfill
 from feedgate.streaming.checker import Checker, Outputs, create_tables
 from feedgate.streaming.refresh import WatchedEdits
 from feedgate.streaming.single_table import SingleTableChecker, TableLoader
@@ -100,22 +100,20 @@ def rule_backfill_job(spark: SparkSession, data_dir: str, output: str | None = N
 
 def _stored_rows(warehouse: ParquetWarehouse) -> DataFrame:
     """Every row's id and table, the number of its declared columns that are filled, and why it is disputed."""
-
-    def of_layout(names: list[str]) -> DataFrame:
-        rows = warehouse.read_all(names, warehouse.layout(names[0]))
-        if names[0] in CATCH_ALLS:
-            reasons = F.when(F.col(TARGET) == UNROUTED_INVALID, dispute_description("error_fields"))
-            return rows.select("id", TARGET, F.lit(0), reasons)
-        declared = rows.drop("id", TARGET, *as_struct(f"{CLEAN_COLUMNS}, {DISPUTE_COLUMNS}").names).columns
+    names = set(warehouse.names())
+    unrouted = warehouse.read_all(sorted(names.intersection(CATCH_ALLS)), "id bigint, error_fields string")
+    unrouted_reasons = F.when(F.col(TARGET) == UNROUTED_INVALID, dispute_description("error_fields"))
+    stored = unrouted.select("id", TARGET, F.lit(0), unrouted_reasons)
+    for rows in warehouse.read_by_layout(sorted(names.difference(CATCH_ALLS))):
         reasons = F.col("rule_description") if "rule_description" in rows.columns else F.lit(None)
-        return rows.select("id", TARGET, _filled(declared), reasons)
-
-    none = empty_frame(warehouse.spark, "msg_id bigint, target string, filled_fields int, rule_description string")
-    return reduce(DataFrame.union, map(of_layout, by_layout(warehouse, warehouse.names())), none)
+        stored = stored.union(rows.select("id", TARGET, _filled(rows), reasons))
+    return stored.toDF("msg_id", "target", "filled_fields", "rule_description")
 
 
-def _filled(columns: list[str]) -> Column:
-    return sum(F.isnotnull(quoted_name(name)).cast("int") for name in columns)
+def _filled(rows: DataFrame) -> Column:
+    """How many declared columns of a clean or quarantined row are not null."""
+    declared = rows.drop("id", TARGET, *as_struct(f"{CLEAN_COLUMNS}, {DISPUTE_COLUMNS}").names)
+    return sum(F.isnotnull(quoted_name(name)).cast("int") for name in declared.columns)
 
 
 def single_table_checker_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -216,21 +214,18 @@ def valid_table_sink(spark: SparkSession, data_dir: str, output: str | None = No
     outputs, tables = _store_in_tables(spark, data_dir, output, clean=True)
     for table in tables:
         outputs.clean.ensure(table.name, table.clean_layout)
-    stored = {table.name: outputs.clean.read(table.name) for table in tables}
-    return column_counts(stored, outputs.clean.describe(list(stored)))
+    names = [table.name for table in tables]
+    return column_counts(outputs.clean.read_by_layout(names), TARGET, outputs.clean.describe(names))
 
 
 def quarantine_table_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append rejects to a quarantine per source table, and list the disputes with their filled fields."""
     outputs, tables = _store_in_tables(spark, data_dir, output, clean=False)
-    existing = set(outputs.quarantine.names())
-
-    def disputes(table: StoredTable) -> DataFrame:
-        rows, filled = outputs.quarantine.read(table.quarantine_name), _filled(table.columns.names)
-        return rows.select("id", F.lit(table.quarantine_name), filled, *as_struct(QUARANTINE_COLUMNS).names)
-
+    names = sorted({table.quarantine_name for table in tables}.intersection(outputs.quarantine.names()))
+    stamps = as_struct(QUARANTINE_COLUMNS).names
+    disputes = (rows.select("id", TARGET, _filled(rows), *stamps) for rows in outputs.quarantine.read_by_layout(names))
     none = empty_frame(spark, f"id bigint, target string, filled_fields int, {QUARANTINE_COLUMNS}")
-    return reduce(DataFrame.union, (disputes(table) for table in tables if table.quarantine_name in existing), none)
+    return reduce(DataFrame.union, disputes, none)
 
 
 def _connections(spark: SparkSession) -> Connections:

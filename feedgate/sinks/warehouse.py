@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from typing import Protocol
 from urllib.parse import unquote
 
@@ -131,6 +132,17 @@ class ParquetWarehouse:
         name = F.url_decode(F.url_decode(in_path))
         return reader.parquet(*(str(self.location(table)) for table in names)).withColumn(TARGET, name)
 
+    def by_layout(self, names: Iterable[str]) -> list[list[str]]:
+        """The names in groups of tables that are stored with the same columns."""
+        groups = defaultdict(list)
+        for name in names:
+            groups[tuple((column.name, column.dataType) for column in self.layout(name))].append(name)
+        return list(groups.values())
+
+    def read_by_layout(self, names: Iterable[str]) -> list[DataFrame]:
+        """All columns of the named tables with one scan per layout, and each row's table as ``TARGET``."""
+        return [self.read_all(alike, self.layout(alike[0])) for alike in self.by_layout(names)]
+
     def describe(self, names: Sequence[str] | None = None) -> DataFrame:
         """A row per column of each table."""
         rows = (

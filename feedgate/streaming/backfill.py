@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -28,14 +26,6 @@ _SIDES = ("clean", "quarantine")
 _CORRECTED_BATCH = -2
 
 
-def by_layout(warehouse: ParquetWarehouse, names: Iterable[str]) -> list[list[str]]:
-    """The names in groups of tables that are stored with the same columns."""
-    groups = defaultdict(list)
-    for name in names:
-        groups[warehouse.layout(name).simpleString()].append(name)
-    return list(groups.values())
-
-
 class Backfill:
     """Judges the stored rows of edited tables again, and moves each to where ``book`` would store it now.
 
@@ -100,7 +90,7 @@ class Backfill:
                     live.ensure(name, targets[name].layout)
                     corrected.ensure(name, live.layout(name))
                 rewrites += [
-                    partial(_rewrite, alike, targets[alike[0]], changes, corrected) for alike in by_layout(live, names)
+                    partial(_rewrite, alike, targets[alike[0]], changes, corrected) for alike in live.by_layout(names)
                 ]
             run_concurrently(self.spark, rewrites)
 
