@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from itertools import chain
 
 from pyspark.sql import SparkSession
 
@@ -18,7 +19,7 @@ class IdRanges:
     """A durable table that gives every topic and every landed load a range of ids of its own.
 
     Sinks take a message's id as its identity, so all jobs that write to one sink must share the table.
-    It only grows, a file at a time, so a source keeps its ids whichever others come and go.
+    It only grows, a page at a time, so a source keeps its ids whichever others come and go.
     """
 
     def __init__(self, folder: SharedPath):
@@ -34,7 +35,7 @@ class IdRanges:
         """The first id of each named source. A new one gets so many ids; running out is a :class:`ConfigError`."""
         while True:
             pages, firsts, used = self.folder.children(), {}, 0
-            for name, size in (entry for page in pages for entry in json.loads(page.read_bytes()).items()):
+            for name, size in chain.from_iterable(map(self._entries, pages)):
                 firsts.setdefault(name, used)
                 used += size
             new = {name: size for name, size in sizes.items() if name not in firsts}
@@ -42,10 +43,17 @@ class IdRanges:
                 return {name: firsts[name] for name in sizes}
             if used + sum(new.values()) > ID_COUNT:
                 raise ConfigError(f"{self.folder} has no message ids left for {next(iter(new))}")
-            page = self.folder / f"{len(pages):08}.json"
-            try:
-                page.publish_bytes(json.dumps(new).encode())
-            except OSError:
-                # Another job that added this page first is no failure: the next look will show its entries.
-                if not page.exists():
-                    raise
+            self._try_to_add(self.folder / f"{len(pages):08}", new)
+
+    @staticmethod
+    def _entries(page: SharedPath) -> Iterable[tuple[str, int]]:
+        return json.loads((page / "sizes.json").read_bytes()).items()
+
+    @staticmethod
+    def _try_to_add(page: SharedPath, sizes: Mapping[str, int]) -> None:
+        """A page is a folder, because no rename replaces one. Of two jobs the first wins, and the other looks again."""
+        try:
+            page.publish(lambda draft: (draft / "sizes.json").write_bytes(json.dumps(sizes).encode()))
+        except OSError:
+            if not page.exists():
+                raise

@@ -1,6 +1,7 @@
 """Tables, databases and topics: creating, widening, and repeating writes."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -237,6 +238,12 @@ def test_separate_jobs_never_give_two_topics_the_same_ids(folder):
         IdRanges(folder).reserve({"greedy": ID_COUNT - 30_019})
 
 
+def test_jobs_that_start_at_the_same_moment_get_different_ids(folder):
+    with ThreadPoolExecutor(8) as pool:
+        firsts = pool.map(lambda name: IdRanges(folder).reserve({name: 1})[name], map(str, range(16)))
+    assert sorted(firsts) == list(range(16))
+
+
 def test_two_loads_share_no_id(spark):
     messages = encode_snapshot(spark.range(50, numPartitions=3), SourceTable("t", "id"), START)
     assert len({row.msg_id for _ in range(2) for row in as_landed(messages, START).collect()}) == 100
