@@ -31,8 +31,9 @@ from feedgate.llm.columns import utf8
 from feedgate.llm.vocabularies import SPLIT_PATTERN, read_vocabulary
 from feedgate.workers import prepare_workers
 
-# How many encoded pieces, and how many judged pairs of tokens, a worker remembers: about 100 MB in all.
+# How many short pieces, and how many judged pairs of tokens, a worker remembers: about 100 MB in all.
 MEMO_ENTRIES = 500_000
+LONGEST_MEMOISED = 24
 
 _BEYOND_LATIN = re.compile("[^\0-\u036f]")
 
@@ -40,14 +41,16 @@ _BEYOND_LATIN = re.compile("[^\0-\u036f]")
 class _Memo(dict):
     """Up to ``MEMO_ENTRIES`` results of a function. Frequent keys come early, so the latest third makes room."""
 
-    def __init__(self, compute: Callable):
-        self._compute = compute
+    def __init__(self, compute: Callable, worth_keeping: Callable[..., bool] = lambda key: True):
+        self._compute, self._worth_keeping = compute, worth_keeping
 
     def __missing__(self, key: Hashable) -> object:
         if len(self) >= MEMO_ENTRIES:
             for _ in range(MEMO_ENTRIES // 3):
                 self.popitem()
-        self[key] = result = self._compute(key)
+        result = self._compute(key)
+        if self._worth_keeping(key):
+            self[key] = result
         return result
 
 
@@ -111,7 +114,7 @@ class Codec:
 
     @cached_property
     def _known_pieces(self) -> _Memo:
-        return _Memo(self._encode_piece)
+        return _Memo(self._encode_piece, lambda piece: len(piece) <= LONGEST_MEMOISED)
 
     def _compatible(self, left: int, right: int) -> bool:
         """Undo the merges along the seam, latest first. At no time may a merge across it have been due earlier."""
