@@ -194,16 +194,20 @@ def count_in_chunks(encoder: Encoder, text: str, chunk: int, overlap: int) -> in
         return encoder.count(text)
     margin = encoder.longest_special + LOOK_AROUND
     left, first_uncounted, total, width = _Chunk(encoder, text, 0, chunk), 0, 0, overlap
-    spliced_at = 0
+    anchor = None
     while left.end < len(text):
-        right = _Chunk(encoder, text, max(spliced_at, left.token_start_before(left.end - width)), left.end + chunk)
+        begin = max(anchor[0] if anchor else 0, left.token_start_before(left.end - width))
+        right = _Chunk(encoder, text, begin, left.end + chunk)
         ours, theirs = (side.anchors(right.begin + margin, left.end - margin) for side in (left, right))
         if shared := sorted(ours.keys() & theirs.keys()):
             anchor = shared[len(shared) // 2]
             total += ours[anchor] - first_uncounted
-            left, first_uncounted, spliced_at, width = right, theirs[anchor], anchor[0], overlap
+            left, first_uncounted, width = right, theirs[anchor], overlap
         else:
             left, width = _Chunk(encoder, text, left.begin, left.end + width), 2 * width
+            if anchor and left.anchors(*anchor[:2]).get(anchor) != first_uncounted:
+                # The longer chunk has lost the token at which it was spliced on, so that splice is no longer proven.
+                return count_in_chunks(encoder, text, 2 * chunk, 2 * overlap)
     return total + len(left.ids) - first_uncounted
 
 
