@@ -16,8 +16,8 @@ from feedgate.llm.exact_dedup import drop_copies
 from feedgate.llm.tables import read_corpus_table
 from feedgate.storage import materialize
 
-# Text in no learned language still has a cosine of about 0.02 with some prototype, by chance.
-MIN_LANGUAGE_SCORE = 0.05
+# Text in no learned language has cosines that scatter by 0.022 around zero. Chance does not reach this one.
+MIN_LANGUAGE_SCORE = 0.1
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
