@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import count, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ QUERIES_PER_BLOCK = 1024
 
 # Distances are stored in single precision. Bounds give way by this share, which covers all rounding.
 _ROUNDING = 1e-6
+_EXACT_IN_SINGLES = 1 << 24
 _SCORES = np.iinfo(np.int64)
 _MATCH_SCHEMA = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
@@ -48,11 +50,11 @@ def _distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.array([np.linalg.norm(points - pivot, axis=1) for pivot in pivots], np.float32)
 
 
-def _spread_out(sample: np.ndarray, count: int) -> np.ndarray:
+def _spread_out(sample: np.ndarray, wanted: int) -> np.ndarray:
     """Pivots: the origin, and then always the vector that is farthest from those chosen."""
     pivots = [np.zeros(sample.shape[1])]
     nearest = np.full(len(sample), np.inf)
-    while len(pivots) < count and (nearest := np.minimum(nearest, _distances(sample, pivots[-1:])[0])).any():
+    while len(pivots) < wanted and (nearest := np.minimum(nearest, _distances(sample, pivots[-1:])[0])).any():
         pivots.append(sample[nearest.argmax()])
     return np.array(pivots, np.float64)
 
@@ -63,20 +65,23 @@ class Block:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray):
         self.ids, self._vectors, self._distances = ids, vectors, np.ascontiguousarray(distances)
         self._squares = np.square(vectors, dtype=np.float64).sum(axis=1)
+        self._singles = vectors.astype(np.float32)
         self._longest, self._farthest = math.sqrt(self._squares.max()), float(distances.max())
 
     def score_limits(self, query: np.ndarray, to_pivots: np.ndarray) -> np.ndarray:
         """A number for each candidate that its score cannot exceed."""
-        gap = np.zeros(len(self.ids), np.float32)
-        for column, distance in zip(self._distances, to_pivots):
-            np.maximum(gap, np.abs(column - distance), out=gap)
+        differences = self._distances - to_pivots[:, None]
+        gap = np.abs(differences, out=differences).max(axis=0)
         least = np.maximum(gap.astype(np.float64) - _ROUNDING * (self._farthest + float(to_pivots.max())), 0)
         squares = self._squares + np.square(query, dtype=np.float64).sum()
         return (squares * (1 + _ROUNDING) - least**2) / 2
 
     def scores(self, places: np.ndarray, query: np.ndarray) -> np.ndarray:
         """Exact inner products. Those beyond 64 bits become the nearest 64-bit integer."""
-        if self._longest * np.linalg.norm(query) < _SCORES.max / 2:
+        greatest = self._longest * np.linalg.norm(query)
+        if greatest < _EXACT_IN_SINGLES:
+            return (self._singles.take(places, axis=0) @ query.astype(np.float32)).astype(np.int64)
+        if greatest < _SCORES.max / 2:
             return self._vectors.take(places, axis=0) @ query
         exact = self._vectors[places].astype(object) @ query.astype(object)
         return np.clip(exact, _SCORES.min, _SCORES.max).astype(np.int64)
@@ -87,21 +92,19 @@ class Block:
         They are scored in the order of their limits, in batches that grow fourfold.
         """
         limits = np.maximum(self.score_limits(query, to_pivots), _SCORES.min)
-        waiting, batch = np.flatnonzero(allowed), 4 * k
+        places = np.flatnonzero(allowed)
+        cuts = list(takewhile(lambda cut: cut < len(places), (k * 4**step for step in count(1))))
         ids = scores = np.empty(0, np.int64)
-        to_beat = _SCORES.min
-        while waiting.size:
-            if batch < waiting.size:
-                waiting = waiting[np.argpartition(-limits[waiting], batch)]
-            due, waiting, batch = waiting[:batch], waiting[batch:], 4 * batch
+        for batch in np.split(places[np.argpartition(-limits[places], cuts)] if cuts else places, cuts):
+            to_beat = scores[-1] if len(scores) == k else _SCORES.min
+            due = batch[limits[batch] >= to_beat]
+            if not due.size:
+                break
             found = self.scores(due, query)
             good = found >= to_beat
             ids, scores = np.append(ids, self.ids[due[good]]), np.append(scores, found[good])
             order = np.lexsort((ids, ~scores))[:k]
             ids, scores = ids[order], scores[order]
-            if len(scores) == k:
-                to_beat = scores[-1]
-                waiting = waiting[limits[waiting] >= to_beat]
         return ids.tolist(), scores.tolist()
 
 
