@@ -4,9 +4,9 @@ A window of words can be in two documents only if both of its halves are. So sho
 first, and only those that repeat are extended to twice their length. Most text drops out at the first
 level, where a window costs four bytes of shuffle.
 
-Documents are dealt once into *shards* of a few megabytes, and window hashes into *buckets*. At each
+Documents are dealt once into *shards* of some megabytes, and window hashes into *buckets*. At each
 level a shard *asks* every bucket about its distinct candidates, in one packed message, and the bucket
-*replies* with a bit for each. A passage that a third of the corpus holds thus reaches its bucket once per
+*replies* with a flag for each. A passage that a third of the corpus holds thus reaches its bucket once per
 shard, not once per occurrence. Every step is a pure function of its input, so lost tasks are just rerun.
 """
 
@@ -19,39 +19,44 @@ from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.llm.arrays import MULTIPLIER, run_starts, span_hashes, stable_order
 from feedgate.llm.columns import WHITE_SPACE, utf8
+from feedgate.session import shuffle_width
 from feedgate.storage import materialize
 from feedgate.workers import prepare_workers
 
 WINDOW = 13
 # Nearly all shorter windows of a large corpus repeat, so looking them up would rule out nothing.
 FIRST_LENGTH = 4
-SHARD_BYTES = 4 << 20
+# A task needs about 35 times its shard's size in memory.
+MIN_SHARD_BYTES, MAX_SHARD_BYTES = 4 << 20, 64 << 20
 
 # What a shard sends about a window. A short key is enough to screen, as a false match only leaves a candidate
-# for the next level. To remove words takes 96 equal bits within one bucket, and the shard's first document.
+# for the next level. A sure match takes 96 equal bits within one bucket, and removing words the first document too.
 _SCREEN = np.dtype([("key", "<u4")])
-_DECIDE = np.dtype([("key", "<u4"), ("check", "<u8"), ("first_doc", "<i8")])
+_MATCH = np.dtype([*_SCREEN.descr, ("check", "<u8")])
+_RANK = np.dtype([*_MATCH.descr, ("first_doc", "<i8")])
 
 _MESSAGES = "shard int, bucket int, payload binary"
-_MESSAGE_FIELDS = pa.schema({"shard": pa.int32(), "bucket": pa.int32(), "payload": pa.binary()})
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _HASHED_AT_ONCE = 1 << 16
 _INVERSE = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
 _AS_SPACE = bytes.maketrans(WHITE_SPACE.encode(), b" " * len(WHITE_SPACE))
 
 
-def _packed(flags: np.ndarray) -> bytes:
-    return np.packbits(flags).tobytes()
+def _payloads(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """``values`` cut into byte strings of so many each."""
+    offsets = (np.concatenate([[0], np.cumsum(counts)]) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, *map(pa.py_buffer, (offsets, values.tobytes()))])
 
 
-def _unpacked(payload: bytes, count: int) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(payload, np.uint8), count=count).astype(bool)
+def _contents(messages: pa.Table, kind: np.dtype | type) -> np.ndarray:
+    return np.frombuffer(b"".join(messages["payload"].to_numpy()), kind)
 
 
 def _single_spaced(text: bytes) -> bytes:
@@ -102,32 +107,31 @@ class _Shard:
 
 @dataclass(frozen=True)
 class _Level:
-    """One look-up of windows. A screening level asks for any other document, a deciding one for an earlier one."""
+    """One look-up of windows. ``entry`` is what is sent about each, and so decides how sure the replies are."""
 
     length: int
     buckets: int
-    decides: bool
-
-    @property
-    def entry(self) -> np.dtype:
-        return _DECIDE if self.decides else _SCREEN
+    entry: np.dtype
 
     def reply(self, asks: pa.Table) -> pa.Table:
-        """Replace the entries that one bucket got by bits. A negative bucket holds a shard's note to itself."""
+        """Replace each entry that one bucket got by whether another shard has it; if they rank, in an earlier document.
+
+        A negative bucket holds a shard's note to itself.
+        """
         if asks["bucket"][0].as_py() < 0:
             return asks
-        parts = [np.frombuffer(payload, self.entry) for payload in asks["payload"].to_pylist()]
-        entries = np.concatenate(parts)
-        order = stable_order(*(entries[name] for name in self.entry.names[:2]))
-        entries = entries[order]
-        new = run_starts(*(entries[name] for name in self.entry.names[:2]))
+        entries = _contents(asks, self.entry)
+        keys = [entries[name] for name in self.entry.names[:2]]
+        order = stable_order(*keys)
+        new = run_starts(*(key[order] for key in keys))
         group, found = np.cumsum(new) - 1, np.empty(len(order), bool)
-        if self.decides:
-            found[order] = entries["first_doc"] > np.minimum.reduceat(entries["first_doc"], np.flatnonzero(new))[group]
+        if self.entry == _RANK:
+            first_doc = entries["first_doc"][order]
+            found[order] = first_doc > np.minimum.reduceat(first_doc, np.flatnonzero(new))[group]
         else:
             found[order] = np.bincount(group)[group] > 1
-        answers = np.split(found, np.cumsum([len(part) for part in parts])[:-1])
-        return pa.table([asks["shard"], asks["bucket"], list(map(_packed, answers))], _MESSAGE_FIELDS)
+        counts = pc.binary_length(asks["payload"]).to_numpy() // self.entry.itemsize
+        return asks.drop("payload").append_column("payload", _payloads(found, counts))
 
 
 class _Candidates:
@@ -136,51 +140,62 @@ class _Candidates:
     def __init__(self, shard: _Shard, level: _Level, flags: np.ndarray):
         self._shard, self._level, self._flags = shard, level, flags
         starts = np.flatnonzero(flags)
-        if level.decides:
-            hashes, *checks = shard.hashes(starts, level.length)
-        else:
+        if level.entry == _SCREEN:
             hashes, checks = shard.rolling_hashes(starts, level.length), []
-        keys = [(hashes >> 32) * level.buckets >> 32 << 32 | hashes & 0xFFFFFFFF, *checks]
+        else:
+            hashes, *checks = shard.hashes(starts, level.length)
+        bucket = (hashes >> 32) * level.buckets >> 32
+        keys = [bucket << 32 | hashes & 0xFFFFFFFF, *checks]
         order = stable_order(*keys)
         new = run_starts(*(key[order] for key in keys))
         self._starts, self._group = starts[order], np.cumsum(new) - 1
-        self._first_doc = shard.doc_at(self._starts[new])
-        fields = [*(key[order[new]] for key in keys), self._first_doc]
-        entries, buckets = np.rec.fromarrays(fields[: len(level.entry)], dtype=level.entry), fields[0] >> 32
-        cuts = np.flatnonzero(run_starts(buckets))
-        self._entries = dict(zip(buckets[cuts].tolist(), np.split(entries, cuts[1:])))
+        self._keys, self._first_doc = [key[order[new]] for key in keys], shard.doc_at(self._starts[new])
 
     def asks(self) -> pa.Table:
-        """A message for each bucket, and a note by which the next step finds the same candidates again."""
-        number = self._shard.number
-        payloads = {bucket: entries.tobytes() for bucket, entries in self._entries.items()}
-        payloads[~number] = _packed(self._flags)
-        return pa.table([[number] * len(payloads), list(payloads), list(payloads.values())], _MESSAGE_FIELDS)
+        """A note by which the next step finds the same candidates again, and a message for each bucket."""
+        entry, number = self._level.entry, self._shard.number
+        entries = np.rec.fromarrays([*self._keys, self._first_doc][: len(entry)], dtype=entry)
+        buckets, counts = np.unique(self._keys[0] >> 32, return_counts=True)
+        return pa.table(
+            {
+                "shard": np.full(1 + len(buckets), number, np.int32),
+                "bucket": np.insert(buckets.astype(np.int32), 0, ~number),
+                "payload": pa.chunked_array([[np.packbits(self._flags).tobytes()], _payloads(entries, counts)]),
+            }
+        )
 
     @classmethod
     def repeated(cls, shard: _Shard, level: _Level, replies: pa.Table) -> np.ndarray:
         """For each word, whether a candidate starts there that was found in another shard or in this one."""
-        payloads = dict(zip(replies["bucket"].to_pylist(), replies["payload"].to_pylist()))
-        flags = _unpacked(payloads[~shard.number], len(shard.row_of_word))
+        replies = replies.sort_by("bucket")
+        flags = np.unpackbits(_contents(replies[:1], np.uint8), count=len(shard.row_of_word)).astype(bool)
         if flags.any():
-            asked = cls(shard, level, flags)
-            found = np.concatenate([_unpacked(payloads[bucket], len(sent)) for bucket, sent in asked._entries.items()])
+            asked, found = cls(shard, level, flags), _contents(replies[1:], bool).copy()
             later = shard.doc_at(asked._starts) > asked._first_doc[asked._group]
-            if not level.decides:
+            if level.entry != _RANK:
                 found[asked._group[later]] = True
             flags[asked._starts] = found[asked._group] | later
         return flags
 
 
+def shard_bytes_for(corpus_bytes: int) -> int:
+    """A shard size at which a message still holds a dozen windows or more: 4 MB up to 300 GB, and 64 MB at 100 TB.
+
+    There are as many messages as shards times buckets, so shards must grow with the square root of the corpus.
+    """
+    return min(max(math.isqrt(50 * corpus_bytes), MIN_SHARD_BYTES), MAX_SHARD_BYTES)
+
+
 class _Corpus:
     """Documents dealt into shards. Within one query Spark shuffles them once, however many steps read them."""
 
-    def __init__(self, docs: DataFrame, id_column: str, text: Column | str, shard_bytes: int):
+    def __init__(self, docs: DataFrame, id_column: str, text: Column | str, shard_bytes: int | None):
         prepare_workers(docs.sparkSession)
         rows = docs.select(F.col(id_column).cast("bigint"), utf8(text)).toDF("id", "text")
         size = rows.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
+        shard_bytes = shard_bytes or shard_bytes_for(size)
         shards = max(math.ceil(size / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-        self.buckets = math.ceil(shards / 2)
+        self.buckets = max(math.ceil(shards / 2), shuffle_width(docs.sparkSession))
         self._shards = rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")).groupBy("shard")
 
     def after(
@@ -246,7 +261,7 @@ def remove_repeated_passages(
     id_column: str = "doc_id",
     text: Column | str = "text",
     first_length: int = FIRST_LENGTH,
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int | None = None,
 ) -> DataFrame:
     """Remove each word that lies in ``window`` consecutive words which a document with a smaller id has too.
 
@@ -264,7 +279,7 @@ def remove_repeated_passages(
     lengths = [min(first_length, window)]
     while lengths[-1] < window:
         lengths.append(min(2 * lengths[-1], window))
-    levels = [_Level(length, corpus.buckets, decides=length == window) for length in lengths]
+    levels = [_Level(length, corpus.buckets, _RANK if length == window else _SCREEN) for length in lengths]
     replies = corpus.look_up_all(levels[0])
     for level, longer in pairwise(levels):
         replies = corpus.extend(level, replies, longer)
@@ -285,18 +300,18 @@ def longest_shared_passages(
     id_column: str = "doc_id",
     text: Column | str = "text",
     first_length: int = FIRST_LENGTH,
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int | None = None,
 ) -> DataFrame:
     """Keep doubling until no window survives, to tell stock phrases from wholesale copying.
 
     There is a row for each ``doc_id`` that shares ``first_length`` words with another. Its longest shared
     passage has at least ``shared_words`` words and fewer than twice as many. Odd rows count as in
-    :func:`remove_repeated_passages`. Only short hashes are compared, so a length can be overstated.
+    :func:`remove_repeated_passages`.
     """
     if first_length < 1:
         raise ValueError("a window has at least one word")
     corpus = _Corpus(docs, id_column, text, shard_bytes)
-    level = _Level(first_length, corpus.buckets, decides=False)
+    level = _Level(first_length, corpus.buckets, _MATCH)
     replies, reached = corpus.look_up_all(level), None
     while True:
         replies = materialize(replies, "replies")
@@ -305,5 +320,5 @@ def longest_shared_passages(
         reached = found if reached is None else reached.union(found)
         if sharing.isEmpty():
             return reached.groupBy("doc_id").agg(F.max("shared_words").alias("shared_words"))
-        longer = _Level(2 * level.length, corpus.buckets, decides=False)
+        longer = _Level(2 * level.length, corpus.buckets, _MATCH)
         level, replies = longer, corpus.extend(level, replies, longer)
