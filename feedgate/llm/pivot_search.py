@@ -63,9 +63,10 @@ class Block:
     """The candidates of one task, with their ``distances`` as one row per pivot."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray):
-        self.ids, self._vectors, self._distances = ids, vectors, np.ascontiguousarray(distances)
+        self.ids, self._distances = ids, np.ascontiguousarray(distances)
+        # Candidates are fetched in no order, so the narrowest signed type pays: it keeps them in the cache.
+        self._vectors = vectors.astype(np.min_scalar_type(min(vectors.min(), ~vectors.max())))
         self._squares = np.square(vectors, dtype=np.float64).sum(axis=1)
-        self._singles = vectors.astype(np.float32)
         self._longest, self._farthest = math.sqrt(self._squares.max()), float(distances.max())
 
     def score_limits(self, query: np.ndarray, to_pivots: np.ndarray) -> np.ndarray:
@@ -78,12 +79,12 @@ class Block:
 
     def scores(self, places: np.ndarray, query: np.ndarray) -> np.ndarray:
         """Exact inner products. Those beyond 64 bits become the nearest 64-bit integer."""
-        greatest = self._longest * np.linalg.norm(query)
+        vectors, greatest = self._vectors.take(places, axis=0), self._longest * np.linalg.norm(query)
         if greatest < _EXACT_IN_SINGLES:
-            return (self._singles.take(places, axis=0) @ query.astype(np.float32)).astype(np.int64)
+            return (vectors.astype(np.float32) @ query.astype(np.float32)).astype(np.int64)
         if greatest < _SCORES.max / 2:
-            return self._vectors.take(places, axis=0) @ query
-        exact = self._vectors[places].astype(object) @ query.astype(object)
+            return vectors @ query
+        exact = vectors.astype(object) @ query.astype(object)
         return np.clip(exact, _SCORES.min, _SCORES.max).astype(np.int64)
 
     def best(self, query: np.ndarray, to_pivots: np.ndarray, allowed: np.ndarray, k: int) -> tuple[list, list]:
