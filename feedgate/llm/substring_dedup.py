@@ -196,7 +196,8 @@ class _Corpus:
         shard_bytes = shard_bytes or shard_bytes_for(size)
         shards = max(math.ceil(size / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
         self.buckets = max(math.ceil(shards / 2), shuffle_width(docs.sparkSession))
-        self._shards = rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")).groupBy("shard")
+        shard = F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(shards))
+        self._shards = rows.withColumn("shard", shard.cast("int")).groupBy("shard")
 
     def after(
         self, level: _Level, replies: DataFrame, step: Callable[[_Shard, np.ndarray], pa.Table], schema: str
