@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.llm.columns import given_columns, utf8, with_working_columns
+from feedgate.llm.columns import given_columns, or_empty, utf8, with_working_columns
 from feedgate.operators.components import connected_components, unite
 from feedgate.operators.skew import Fold, Lookup, left_join_salted, top_per_group, with_group_totals
 from feedgate.storage import materialize
@@ -163,5 +163,8 @@ class NearCopies:
 
     def survivors(self) -> DataFrame:
         """Exactly one row of each group, the one with the smallest id, with its own columns and no others."""
-        firsts = self._labelled.groupBy("component").agg(F.min("row").alias("row")).hint("shuffle_hash")
-        return given_columns(top_per_group(self._rows.join(firsts, "row"), ["row"], [F.col("row")], 1), self._docs)
+        # Flat keys without nulls let the join and the choice among repeated rows share one shuffle of the texts.
+        keys = {"id": or_empty(F.col("row.id").cast("string")), "of": F.col("row.of")}
+        firsts = self._labelled.groupBy("component").agg(F.min("row").alias("row")).withColumns(keys).drop("row")
+        chosen = self._rows.withColumns(keys).join(firsts.hint("shuffle_hash"), list(keys))
+        return given_columns(top_per_group(chosen, list(keys), [F.col("id")], 1), self._docs)
