@@ -1,7 +1,8 @@
 """Exact deduplication with DataFrame operations only.
 
-Rows are grouped by a 128-bit hash of their content. A row that is alone with its hash is settled by that.
-The others are compared byte for byte, so that a collision, even a crafted one, never costs a document.
+Rows are grouped by a 128-bit hash of their content. A row that is alone with its hash is settled by that,
+and a sieve of the shared hashes keeps most such texts out of every shuffle. The others are compared byte
+for byte, so that a collision, even a crafted one, never costs a document.
 Groups are salted by id at every step, so a text with a billion copies is spread over all tasks.
 """
 
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgate.llm.columns import given_columns, utf8, with_working_columns
+from feedgate.llm.sieve import MAX_WORDS, Sieve
 from feedgate.operators.skew import Fold, join_on, with_group_totals
 from feedgate.session import shuffle_width
 from feedgate.storage import materialize
@@ -29,6 +31,7 @@ def _grouped(
     prefer: Column | None,
     id_column: str,
     content_hash: Callable[[Column], Column],
+    sieve_words: int,
 ) -> DataFrame:
     preference = F.lit(0) if prefer is None else prefer
     standing = F.struct(preference.alias("by"), F.isnull(id_column).alias("unnamed"), F.col(id_column).alias("id"))
@@ -41,16 +44,19 @@ def _grouped(
 
     counted = hashed(docs).groupBy(*keys).count()
     shared = counted.withColumn("shared", F.sum("count").over(Window.partitionBy("hash")) > 1).where("shared")
+    shared = materialize(shared.drop("count"), "shared-hashes")
+    caught, passed = Sieve(shared, "hash", sieve_words).split(hashed(docs).drop("content"))
     # Hashes grow with the corpus and so are never broadcast. They are tiny beside the texts, which need no sorting.
-    shared = materialize(shared.drop("count"), "shared-hashes").hint("shuffle_hash")
-    alone = join_on(hashed(docs), shared, keys, "left").where(F.col("shared").isNull()).drop("shared")
+    caught = materialize(join_on(caught, shared.hint("shuffle_hash"), keys, "left"), "suspects")
+    alone = passed.unionByName(caught.where(F.col("shared").isNull()).drop("shared")).drop("salt")
     alone = alone.withColumns({"keep_id": F.col("id"), "group_size": F.lit(1).cast("bigint"), "kept": F.lit(True)})
 
-    suspects = hashed(materialize(given_columns(join_on(hashed(docs), shared, keys, "inner"), docs), "suspects"))
+    # Stored copies compress so well that their size would mislead Spark into broadcasting them.
+    suspects = hashed(given_columns(caught.where("shared"), docs)).hint("merge")
     copies = with_group_totals(suspects, ["hash", "content"], "id", best=Fold.min("standing"), group_size=Fold.count())
     twin_no = F.row_number().over(Window.partitionBy("hash", F.xxhash64("content"), "standing").orderBy("id"))
     kept = F.col("standing").eqNullSafe(F.col("best")) & (twin_no == 1)
-    return alone.drop("salt").unionByName(copies.withColumns({"keep_id": F.col("best.id"), "kept": kept}).drop("best"))
+    return alone.unionByName(copies.withColumns({"keep_id": F.col("best.id"), "kept": kept}).drop("best", "content"))
 
 
 def find_copies(
@@ -59,14 +65,16 @@ def find_copies(
     prefer: Column | None = None,
     id_column: str = "doc_id",
     content_hash: Callable[[Column], Column] = md5_bytes,
+    sieve_words: int = MAX_WORDS,
 ) -> DataFrame:
     """Add ``keep_id``, ``group_size`` and ``kept`` to every row, replacing columns of those names.
 
     Rows are copies if all of their ``content`` is equal; null counts as empty. Of each group exactly one row
     is kept: the one with the lowest value of ``prefer``, if given, and then the smallest id. A null id comes
     last, and of rows that tie in all this any one is kept. An empty table gives an empty one.
+    Neither ``content_hash`` nor ``sieve_words`` changes the result.
     """
-    rows = _grouped(docs, content, prefer, id_column, content_hash)
+    rows = _grouped(docs, content, prefer, id_column, content_hash, sieve_words)
     return given_columns(rows, docs, "keep_id", "group_size", "kept")
 
 
@@ -74,4 +82,4 @@ def drop_copies(
     docs: DataFrame, content: Column | str = "text", prefer: Column | None = None, id_column: str = "doc_id"
 ) -> DataFrame:
     """The rows that :func:`find_copies` keeps, with their own columns and no others."""
-    return given_columns(_grouped(docs, content, prefer, id_column, md5_bytes).where("kept"), docs)
+    return given_columns(_grouped(docs, content, prefer, id_column, md5_bytes, MAX_WORDS).where("kept"), docs)

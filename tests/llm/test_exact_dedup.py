@@ -18,6 +18,13 @@ def test_bytes_decide_even_if_hashes_collide(spark, content_hash):
     assert_same_rows(found.select("doc_id", "keep_id", "group_size", "kept"), expected)
 
 
+def test_unique_texts_stay_when_a_full_sieve_catches_them(spark):
+    texts = [f"text {number % 300}" for number in range(500)]
+    expected = [(n, n % 300, texts.count(text), n < 300) for n, text in enumerate(texts)]
+    found = find_copies(documents(spark, texts), sieve_words=1)
+    assert_same_rows(found.select("doc_id", "keep_id", "group_size", "kept"), expected)
+
+
 def test_one_row_stays_of_repeated_rows_and_null_ids_come_last(spark):
     rows = [(5, "a"), (5, "a"), (6, "a"), (5, "b"), (None, "c"), (9, "c"), (None, "d"), (None, "d")]
     docs = with_clashing_columns(documents(spark, [{"doc_id": doc_id, "text": text} for doc_id, text in rows]))
