@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from feedgate.config.model import RULES_SCHEMA
 from feedgate.functions.numbers import to_finite_number
+from feedgate.functions.patterns import whole_value_pattern
 from feedgate.functions.text import matches, sentence, trimmed
 from feedgate.operators.envelope import FIELD, complete, field_values
-from feedgate.operators.rules import whole_value_pattern
 from feedgate.operators.skew import Fold, Lookup, top_per_group, with_running
 from feedgate.session import as_struct
 from feedgate.storage import materialize

@@ -12,15 +12,9 @@ from pyspark.sql import functions as F
 
 from feedgate.config.model import FIELDS_SCHEMA, RULES_SCHEMA, SETTINGS_SCHEMA, CheckerConfig, ConfigError
 from feedgate.functions.convert import column_type_name
+from feedgate.functions.patterns import repeats_a_group
 from feedgate.functions.text import or_default, trimmed
-from feedgate.operators.rules import (
-    RULE_TYPES,
-    applicable_rules,
-    has_broken_pattern,
-    prepared_rule,
-    repeats_a_group,
-    rule_errors,
-)
+from feedgate.operators.rules import RULE_TYPES, applicable_rules, has_broken_pattern, prepared_rule, rule_errors
 from feedgate.operators.skew import Lookup, total_bytes
 from feedgate.session import THREAD_STACK, empty_frame, has_deep_stacks
 from feedgate.storage import materialize

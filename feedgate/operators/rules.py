@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from feedgate.functions.evaluation import first_of
 from feedgate.functions.json_text import named_struct
 from feedgate.functions.numbers import is_below, is_number, two_decimals
+from feedgate.functions.patterns import whole_value_pattern, with_flat_repeats
 from feedgate.functions.text import sentence, trimmed, utf16_length
 
 RULE_TYPES = ("enum", "range", "regex", "length", "not_null")
@@ -40,21 +41,6 @@ MESSAGES = {
 _SHALLOW_BYTES = 128
 
 
-def whole_value_pattern(pattern: Column) -> Column:
-    """``pattern`` anchored so that a matching substring is not enough; null if there is no pattern.
-
-    A quotation that the pattern leaves open is closed, and the ignored line break ends an open ``#`` comment.
-    """
-    is_quoting = F.regexp_replace(pattern, r"(?s)\\Q.*?\\E|\\[^Q]", "").contains(r"\Q")
-    closed = F.when(is_quoting, sentence(pattern, r"\E")).otherwise(pattern)
-    return F.when(pattern != "", sentence(r"\A(?:", closed, "(?x)\n", r")\z"))
-
-
-def repeats_a_group(pattern: Column) -> Column:
-    """Whether matching ``pattern`` may take stack in proportion to a value's length."""
-    return pattern.rlike(r"\)\s*(?:[*+]|\{\d+,\}|\{[\d,]*\d{3})")
-
-
 @cache
 def has_broken_pattern() -> Column:
     """Whether a row of a rule table is a regex rule whose pattern does not compile."""
@@ -75,7 +61,7 @@ def prepared_rule() -> Column:
         F.array_compact("allowed_values").alias("allowed_values"),
         "min_value",
         "max_value",
-        whole_value_pattern(F.col("regex_pattern")).alias("pattern"),
+        whole_value_pattern(with_flat_repeats(F.col("regex_pattern"))).alias("pattern"),
         "min_length",
         "max_length",
         "description",
@@ -181,7 +167,7 @@ def rule_errors(use_templates: bool, guarded: bool) -> Column:
 
     An error has ``rule_id``, ``shadowed``, ``field_name``, ``problem``, the untrimmed
     ``actual_value``, ``message``, and ``templated``, which tells that the wording is the user's own.
-    Null and blank values break only ``not_null`` rules. ``guarded`` is for rules that :func:`repeats_a_group`.
+    Null and blank values break only ``not_null`` rules. ``guarded`` is for patterns that repeat a group.
     """
 
     def errors_of(breach: Column) -> Column:

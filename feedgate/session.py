@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Java matches a repeated group, as in (a|b)+, by recursion. This is enough for values of some hundred kilobytes.
+# Java matches a repeated group, as in (ab|c)+, by recursion. This is enough for values of some hundred kilobytes.
 THREAD_STACK = "-Xss256m"
 
 DEFAULT_SETTINGS = {

@@ -105,14 +105,15 @@ def test_a_quotation_may_stay_open_to_the_end_of_a_pattern(spark, pattern):
     assert in_order(check_messages(images(spark, {"code": "a.b"}, {"code": "axb"}), rules), "success") == [True, False]
 
 
-def test_a_repeated_group_judges_long_values_whole_and_no_value_stops_a_stream(spark, folder, tmp_path):
+@pytest.mark.parametrize(("pattern", "of_huge"), [(r"(\w|\s)+", []), (r"(\w|\s|--)+", ["unchecked"])])
+def test_long_values_are_judged_whole_and_none_stops_a_stream(spark, folder, tmp_path, pattern, of_huge):
     notes = ["word " * 12_000 + "end", "word " * 12_000 + "end!", "word " * 2_000_000]
     land(tmp_path / "landing", [message(n, change(after={"note": note})) for n, note in enumerate(notes)])
-    rules = book(spark, [rule("note", "regex", regex_pattern=r"(\w|\s)+")])
+    rules = book(spark, [rule("note", "regex", regex_pattern=pattern)])
     checker = Checker(folder, rules, Outputs()).run(FileFeed(tmp_path / "landing"))
-    assert in_order(checker.verdicts.read(), "stage") == ["ok", "rules", "rules"]
+    assert in_order(checker.verdicts.read(), "stage") == ["ok", "rules", "rules" if of_huge else "ok"]
     problems = in_order(check_messages(spark.read.parquet(str(tmp_path / "landing")), rules), "errors.problem")
-    assert problems == [[], ["no_match"], ["unchecked"]]
+    assert problems == [[], ["no_match"], of_huge]
 
 
 def test_a_repeated_group_causes_a_warning_in_a_session_with_small_stacks(spark, caplog, monkeypatch):
