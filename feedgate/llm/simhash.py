@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.llm.columns import given_columns, or_empty, utf8, with_working_columns
+from feedgate.llm.sieve import MAX_WORDS, Sieve
 from feedgate.operators.components import connected_components, unite
 from feedgate.operators.skew import Fold, Lookup, left_join_salted, top_per_group, with_group_totals
 from feedgate.storage import materialize
@@ -154,17 +155,24 @@ class NearCopies:
         labelled = left_join_salted(prints, components, ["fingerprint"], spread_by="row")
         self._labelled = labelled.withColumn("component", F.coalesce("component", "fingerprint"))
 
+    def _members(self) -> DataFrame:
+        return with_group_totals(self._labelled, ["component"], "row", first=Fold.min("row"), group_size=Fold.count())
+
     def groups(self) -> DataFrame:
         """One row per input row: ``doc_id``, signed ``fingerprint``, its group's smallest id and the group's size."""
-        totals = {"first": Fold.min("row"), "group_size": Fold.count()}
-        grouped = with_group_totals(self._labelled, ["component"], "row", **totals)
-        columns = grouped.select("row.id", "fingerprint", "first.id", "group_size")
+        columns = self._members().select("row.id", "fingerprint", "first.id", "group_size")
         return columns.toDF("doc_id", "fingerprint", "component_id", "group_size")
 
-    def survivors(self) -> DataFrame:
-        """Exactly one row of each group, the one with the smallest id, with its own columns and no others."""
+    def survivors(self, sieve_words: int = MAX_WORDS) -> DataFrame:
+        """Exactly one row of each group, the one with the smallest id, with its own columns and no others.
+
+        A sieve of ``sieve_words``, which never changes the result, keeps most lone texts out of the shuffle.
+        """
+        members = materialize(self._members(), "members")
+        caught, alone = Sieve(members.where(F.col("group_size") > 1), "row", sieve_words).split(self._rows)
         # Flat keys without nulls let the join and the choice among repeated rows share one shuffle of the texts.
         keys = {"id": or_empty(F.col("row.id").cast("string")), "of": F.col("row.of")}
-        firsts = self._labelled.groupBy("component").agg(F.min("row").alias("row")).withColumns(keys).drop("row")
-        chosen = self._rows.withColumns(keys).join(firsts.hint("shuffle_hash"), list(keys))
-        return given_columns(top_per_group(chosen, list(keys), [F.col("id")], 1), self._docs)
+        firsts = members.where(F.col("row") == F.col("first")).withColumns(keys).select(*keys).distinct()
+        chosen = caught.withColumns(keys).join(firsts.hint("shuffle_hash"), list(keys))
+        chosen_once = top_per_group(chosen, list(keys), [F.col("id")], 1)
+        return given_columns(chosen_once, self._docs).union(given_columns(alone, self._docs))
