@@ -1,11 +1,14 @@
 """What the corpus operators must give, computed in the plainest way."""
 
 import base64
+import hashlib
+import math
 import re
+import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache
-from itertools import combinations
+from itertools import chain, combinations
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -46,8 +49,7 @@ def removed_words(docs, length):
 
 @cache
 def simhash(text, length=3):
-    lowered = re.sub("[A-Z]", lambda found: found[0].lower(), text or "")
-    shingles = windows(lowered, length) or [words(lowered)]
+    shingles = windows(lowered(text), length) or [words(lowered(text))]
     hashes = [xxhash.xxh64(" ".join(shingle).encode(), seed=42).intdigest() for shingle in shingles if shingle]
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
@@ -88,3 +90,73 @@ def mix_targets(sizes, weights, share=1, most=3):
         if not over:
             return {source: float(target) for source, target in targets.items()}
         full |= over
+
+
+def lowered(text):
+    return re.sub("[A-Z]", lambda found: found[0].lower(), text or "")
+
+
+def shingle_set(text, length):
+    return frozenset(windows(lowered(text), length) or [tuple(words(lowered(text)))]) - {()}
+
+
+def jaccard_links(docs, length, percent):
+    """The similarity of each linked pair of ids, the smaller first."""
+    sets = sorted((doc_id, shingle_set(text, length)) for doc_id, text in docs)
+    overlaps = ((one, other, len(a & b), len(a) + len(b)) for (one, a), (other, b) in combinations(sets, 2))
+    return {(one, other): n / (both - n) for one, other, n, both in overlaps if n and 100 * n >= percent * (both - n)}
+
+
+def jaccard_groups(docs, length, percent):
+    """Each id with its set's size, the smallest id that it reaches, and the smallest with an equal set."""
+    links, reached = jaccard_links(docs, length, percent), {doc_id: {doc_id} for doc_id, _ in docs}
+    equal = {other: one for (one, other), similarity in sorted(links.items(), reverse=True) if similarity == 1}
+    for one, other in links:
+        if reached[one] is not reached[other]:
+            united = reached[one] | reached[other]
+            reached.update(dict.fromkeys(united, united))
+    return [(n, len(shingle_set(text, length)), min(reached[n]), equal.get(n, n)) for n, text in docs]
+
+
+def terms(text):
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(text))
+
+
+def feature_buckets(text, buckets, longest):
+    own = terms(text)
+    runs = (own[start : start + n] for n in range(1, longest + 1) for start in range(len(own) - n + 1))
+    return [zlib.crc32(" ".join(run).encode()) % buckets for run in runs]
+
+
+def importance_sample(docs, target, percent, min_words, buckets=10_000, longest=3):
+    """Each pair of id and text as its id, number of features, weight, score and rank."""
+    features = [feature_buckets(text, buckets, longest) for _, text in docs]
+    raw, wanted = Counter(chain(*features)), Counter(chain(*(feature_buckets(t, buckets, longest) for t in target)))
+    raw_total, wanted_total = raw.total() + buckets, wanted.total() + buckets
+    ratios = ((wanted[bucket] + 1) * raw_total / ((raw[bucket] + 1) * wanted_total) for bucket in range(buckets))
+    gains, rows = [math.floor(1000 * math.log(ratio)) for ratio in ratios], []
+    for (doc_id, _), own in zip(docs, features):
+        drawn = int(hashlib.sha256(b"42" if doc_id is None else f"42:{doc_id}".encode()).hexdigest()[:8], 16)
+        weight, noise = sum(gains[bucket] for bucket in own), -1000 * math.log(-math.log((drawn + 0.5) / 2**32))
+        rows.append([doc_id, len(own), weight, weight + math.floor(noise), None])
+    eligible = [row for row, (_, text) in zip(rows, docs) if len(terms(text)) >= min_words]
+    eligible.sort(key=lambda row: (-row[3], row[0] is None, row[0]))
+    for rank, row in enumerate(eligible[: percent * len(eligible) // 100], 1):
+        row[4] = rank
+    return rows
+
+
+def bm25_top_k(docs, queries, k, saturation=8, length_percent=75):
+    held = [(doc_id, Counter(terms(text))) for doc_id, text in docs if terms(text)]
+    total, postings = sum(counts.total() for _, counts in held), defaultdict(list)
+    for place, (_, counts) in enumerate(held):
+        relative = 100 - length_percent + length_percent * counts.total() * len(held) // total
+        for term, frequency in counts.items():
+            postings[term].append((place, 10**9 * frequency // (1000 * frequency + saturation * relative)))
+    for query_id, text in set(queries):
+        scores = Counter()
+        for term in terms(text):
+            weight = math.floor(1000 * math.log((2 * len(held) + 2) / (2 * len(postings[term]) + 1)))
+            scores.update({place: weight * impact for place, impact in postings[term]})
+        best = sorted((-score, held[n][0]) for n, score in scores.items() if score > 0 and held[n][0] is not None)
+        yield from ((query_id, rank, doc_id, -score) for rank, (score, doc_id) in enumerate(best[:k], 1))

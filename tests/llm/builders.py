@@ -37,6 +37,7 @@ ODD_TEXTS = [
 # Names that the operators use for their own columns, and some that need quoting.
 CLASHING_NAMES = (
     "id hash salt content standing shared best row size rows words copies repeat count line_no cell fingerprint "
+    "node digest token group owner weight rank eligible weighed query_id block "
     "component prediction decision other_source given_0 Score KEPT host a.b `c`"
 ).split()
 
@@ -51,6 +52,11 @@ def documents(spark, rows):
     return local_frame(spark, ({"doc_id": n} | row for n, row in enumerate(given)), CORPUS_SCHEMAS["documents"])
 
 
+def identified(spark, pairs):
+    """Documents from pairs of id and text."""
+    return documents(spark, ({"doc_id": doc_id, "text": text} for doc_id, text in pairs))
+
+
 def with_clashing_columns(rows):
     return rows.selectExpr("*", *("map('kept', 7)" for _ in CLASHING_NAMES)).toDF(*rows.columns, *CLASHING_NAMES)
 
@@ -83,5 +89,6 @@ def write_odd_corpus(folder):
         documents=docs,
         labels=({"doc_id": doc_id, "quality": draw.choice([0, 1, 1, None])} for doc_id in [*ids[::2], 9999]),
         embeddings=({"vec_id": number - 20, "embedding": vector} for number, vector in enumerate(vectors)),
+        benchmark=({"item_id": n, "text": text} for n, text in enumerate([*texts[:9], long[:900], *ODD_TEXTS])),
         pages=({"page_id": number, "url": url} for number, url in enumerate(urls)),
     )
