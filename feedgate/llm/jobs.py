@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from feedgate.llm.bpe import ByteBpe
 from feedgate.llm.columns import fold, or_empty, utf8, without_white_space
 from feedgate.llm.exact_dedup import find_copies
+from feedgate.llm.importance import Features, ImportanceModel, Resample
+from feedgate.llm.jaccard_join import JaccardJoin
 from feedgate.llm.language import LanguageModel
+from feedgate.llm.lexical_search import Bm25, LexicalSearch
 from feedgate.llm.mixing import Mix, weights_in_turn
 from feedgate.llm.pivot_search import PivotIndex, quantize
 from feedgate.llm.quality import QualityModel
@@ -131,6 +134,25 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group, in which sets of four-word shingles link at a Jaccard similarity of 0.85."""
+    return JaccardJoin(_documents(spark, data_dir), shingle_words=4, similarity=0.85).groups()
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's importance for the benchmark, and its rank in a draw of 5% of those with 20 words or more."""
+    docs, benchmark = _documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")
+    model = ImportanceModel.fit(docs, benchmark, Features(buckets=10_000, longest=3))
+    return Resample(docs, model, share=0.05, min_words=20, seed=42).report()
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents with the highest BM25 score."""
+    search = LexicalSearch(_documents(spark, data_dir), Bm25(saturation_tenths=8, length_percent=75))
+    found = search.top_k(read_corpus_table(spark, data_dir, "benchmark"), k=10, id_column="item_id")
+    return found.withColumnRenamed("query_id", "item_id")
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -144,5 +166,8 @@ JOBS = {
         document_token_counts,
         bpe_round_trip,
         nearest_vectors,
+        similar_documents,
+        benchmark_like_sample,
+        benchmark_matches,
     )
 }

@@ -63,3 +63,61 @@ SELECT doc_id, first(doc_id) OVER (PARTITION BY content ORDER BY size DESC, doc_
        count(*) OVER (PARTITION BY content) AS group_size, doc_id = keep_id AS kept, sha256(content) AS text_sha256
 FROM docs
 """
+
+SIMILAR_DOCUMENTS = r"""
+WITH RECURSIVE docs AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), words AS (
+    SELECT doc_id, len(words) AS n_words, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM docs
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS shingle
+    FROM words
+), shingles AS (
+    SELECT DISTINCT doc_id, shingle FROM windows WHERE place = 1 OR place + 3 <= n_words
+), sizes AS (
+    SELECT doc_id, count(shingle) AS size FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), overlapping AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+), links AS (
+    SELECT one, other, 2 * shared = a.size + b.size AS is_equal
+    FROM overlapping JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 85 * (a.size + b.size - shared)
+), reached(doc_id, far) AS (
+    SELECT doc_id, doc_id FROM docs UNION SELECT doc_id, other FROM reached JOIN links ON one = far
+)
+SELECT doc_id, size AS n_shingles, min(far) AS component_id,
+       coalesce((SELECT min(other) FROM links WHERE one = doc_id AND is_equal), doc_id) AS class_id
+FROM sizes JOIN reached USING (doc_id)
+GROUP BY doc_id, size
+"""
+
+BENCHMARK_MATCHES = r"""
+WITH terms AS (
+    SELECT is_query, id, unnest(regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT false, doc_id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+        texts(is_query, id, text)
+), held AS (
+    SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE NOT is_query GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS documents, sum(tf) AS all_terms FROM held
+), postings AS (
+    SELECT doc_id, term, tf,
+           floor(1000 * ln((2 * documents + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS weight,
+           25 + 75 * sum(tf) OVER (PARTITION BY doc_id) * documents // all_terms AS relative_length
+    FROM held, corpus
+), scored AS (
+    SELECT id AS item_id, doc_id, sum(weight * (1000000000 * tf // (1000 * tf + 8 * relative_length)))::BIGINT AS score
+    FROM terms JOIN postings USING (term) WHERE is_query GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scored
+WHERE score > 0
+QUALIFY rank <= 10
+"""

@@ -32,7 +32,7 @@ def remainder(doc_id, folds):
     return zlib.crc32(str(doc_id).encode()) % folds
 
 
-@pytest.mark.parametrize("name", ["nearest_vectors", "url_verdicts", "repeated_passages", "exact_copies"])
+@pytest.mark.parametrize("name", [name for name in jobs.JOBS if hasattr(statements, name.upper())])
 def test_job_matches_its_sql(spark, corpus, name):
     with duckdb.connect() as database:
         for table in CORPUS_SCHEMAS:
@@ -67,6 +67,24 @@ def test_near_copy_groups_match_a_comparison_of_all_pairs(spark, corpus):
     assert_result(jobs.near_copy_groups(spark, corpus), columns, expected)
 
 
+def test_similar_documents_match_a_comparison_of_all_pairs(spark, corpus):
+    columns = "doc_id bigint, n_shingles bigint, component_id bigint, class_id bigint"
+    assert_result(jobs.similar_documents(spark, corpus), columns, brute_force.jaccard_groups(texts(corpus), 4, 85))
+
+
+def test_the_benchmark_like_sample_matches_a_full_sort(spark, corpus):
+    target = [text for (text,) in brute_force.table(corpus, "benchmark", "text")]
+    expected = brute_force.importance_sample(texts(corpus), target, percent=5, min_words=20)
+    columns = "doc_id bigint, n_features bigint, weight bigint, score bigint, rank bigint"
+    assert_result(jobs.benchmark_like_sample(spark, corpus), columns, expected)
+
+
+def test_benchmark_matches_are_the_best_of_all_scores(spark, corpus):
+    expected = brute_force.bm25_top_k(texts(corpus), brute_force.table(corpus, "benchmark", "item_id", "text"), 10)
+    columns = "item_id bigint, rank int, doc_id bigint, score bigint"
+    assert_result(jobs.benchmark_matches(spark, corpus), columns, expected)
+
+
 def test_every_source_is_mixed_to_within_one_document_of_its_target(spark, corpus):
     docs = brute_force.table(corpus, "documents", "doc_id", "source", "text")
     sizes = brute_force.source_sizes(doc[1:] for doc in docs)
