@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedgate.llm.arrays import as_lists, as_matrix
 from feedgate.llm.columns import as_column, given_columns, utf8, with_working_columns
 from feedgate.llm.network import Network
-from feedgate.llm.word_vectors import POOLED_EMPHASIS, POOLED_WIDTH, WordVectors
+from feedgate.llm.word_vectors import POOLED_EMPHASIS, POOLED_WIDTH, SLOTS, WordVectors
 from feedgate.workers import prepare_workers
 
 MAX_TRAINING_ROWS = 20_000
@@ -34,14 +34,16 @@ class QualityModel:
         text: Column | str = "text",
         max_training_rows: int = MAX_TRAINING_ROWS,
         seed: int = 0,
+        slots: int = SLOTS,
     ) -> QualityModel:
         """Learn word vectors from all of ``docs``, and the network from those that ``labels`` marks 0 or 1.
 
         The network sees at most ``max_training_rows`` labelled documents, chosen by a hash of their ids. Other
         labels, null ids and labels without a document are ignored. A label that is repeated counts once, and
         two that contradict each other both count. Without any label every score is one half.
+        ``slots`` is the size of the table of :class:`WordVectors`.
         """
-        words = WordVectors.fit(docs, text)
+        words = WordVectors.fit(docs, text, slots)
         shared = docs.sparkSession.sparkContext.broadcast(words)
 
         @F.arrow_udf("array<float>")

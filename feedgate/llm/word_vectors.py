@@ -2,25 +2,30 @@
 
 Every word has a sparse random *index vector*. Its *context vector* is the sum of the index vectors of the words
 beside it, over the whole corpus, so words that keep the same company get similar vectors after a single pass.
-Words are hashed into a fixed number of slots. No word is left out, and the table's size does not depend on the corpus.
+Words are hashed whole into a number of slots. No word is left out, and the table's size does not depend on the corpus.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.llm.arrays import run_starts, span_hashes, unit_rows
+from feedgate.llm.arrays import code_points, run_starts, unit_rows
 from feedgate.llm.columns import utf8
+from feedgate.llm.words import Words
 from feedgate.workers import prepare_workers
 
 SLOTS = 1 << 15
+# The table is broadcast, and every task sums up one of its own. At this many slots either takes 256 MB.
+MAX_SLOTS = 1 << 20
 DIMENSIONS = 64
 
 # How much each number of a pooled row should count, so that a whole vector weighs as much as one summary.
@@ -32,36 +37,56 @@ _SIGNS_PER_INDEX = 4
 _SLOTS_PER_STRIPE = 128
 _TASKS_PER_CREW = 1000
 
-_LINE_BREAK = ord("\n")
-# The kind of each byte: 0 for white space, 1 for a line break, 2 for letters, digits and all beyond ASCII, 3 for marks.
-_KINDS = bytes(
-    byte == _LINE_BREAK if bytes([byte]).isspace() else 2 if byte > 127 or chr(byte).isalnum() else 3
-    for byte in range(256)
-)
+# The kinds of character. Later patterns win, and whatever none matches is a mark.
+_MARK, _LETTER, _UNSPACED, _SPACE, _LINE_BREAK = range(5)
+_KIND_PATTERNS = {
+    _LETTER: r"[\p{L}\p{M}\p{N}]+",
+    _UNSPACED: r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]+",
+    _SPACE: r"\p{White_Space}+",
+    _LINE_BREAK: r"\n",
+}
 
 
-def _slots(texts: list[bytes]) -> list[np.ndarray]:
-    """The slots of each text's words. A word is a run of bytes of one kind, so marks and case count too."""
-    joined = b" ".join([b"", *texts, b""])
-    kinds = np.frombuffer(joined.translate(_KINDS), np.uint8)
-    edges = np.flatnonzero(run_starts(kinds))
-    is_word = kinds[edges[:-1]] != 0
-    starts = edges[:-1][is_word]
-    slots = (span_hashes(joined, starts, edges[1:][is_word]) & SLOTS - 1).astype(np.int32)
-    return np.split(slots, np.searchsorted(starts, np.cumsum([len(text) + 1 for text in texts])))[:-1]
+@cache
+def _kinds() -> np.ndarray:
+    """The kind of every code point."""
+    kinds = np.full(sys.maxunicode + 1, _MARK, np.uint8)
+    characters = np.arange(len(kinds), dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    for kind, pattern in _KIND_PATTERNS.items():
+        for run in regex.finditer(pattern, characters):
+            kinds[run.start() : run.end()] = kind
+    return kinds
+
+
+def _slots(texts: list[bytes], slots: int) -> list[np.ndarray]:
+    """The slots of each text's words.
+
+    A word is a run of characters of one kind, so marks, line breaks and case count too. In scripts that are
+    written without spaces every character is a word.
+    """
+    texts = [text if text.isascii() else text.decode(errors="replace").encode() for text in texts]
+    joined = b" ".join(texts)
+    kinds = _kinds()[code_points(joined.decode())]
+    begins = run_starts(kinds) | (kinds == _UNSPACED)
+    begins_at_byte = np.frombuffer(joined, np.uint8) >> 6 != 0b10
+    begins_at_byte[begins_at_byte.copy()] = begins
+    words = Words.among_pieces(texts, joined, np.flatnonzero(begins_at_byte), kinds.compress(begins) != _SPACE)
+    slot_of_code = (words.vocabulary_hashes() % slots).astype(np.int32)
+    return np.split(slot_of_code[words.codes], np.cumsum(words.counts))[:-1]
 
 
 @cache
-def _index_entries() -> list[tuple[np.ndarray, np.int32]]:
+def _index_entries(slots: int) -> list[tuple[np.ndarray, np.int32]]:
     """The index vectors, as a few pairs of a sign and the dimension at which each slot has it."""
-    places = np.random.default_rng(0).integers(DIMENSIONS, size=(_SIGNS_PER_INDEX, SLOTS), dtype=np.uint8)
+    places = np.random.default_rng(0).integers(DIMENSIONS, size=(_SIGNS_PER_INDEX, slots), dtype=np.uint8)
     return [(of_slot, np.int32((-1) ** entry)) for entry, of_slot in enumerate(places)]
 
 
-def _index_vectors() -> np.ndarray:
-    vectors = np.zeros((SLOTS, DIMENSIONS), np.float32)
-    for places, sign in _index_entries():
-        vectors[np.arange(SLOTS), places] += sign
+def index_vectors(slots: int) -> np.ndarray:
+    """The sparse random vector of each slot."""
+    vectors = np.zeros((slots, DIMENSIONS), np.float32)
+    for places, sign in _index_entries(slots):
+        vectors[np.arange(slots), places] += sign
     return vectors
 
 
@@ -70,13 +95,13 @@ def _stripes(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch({"stripe": pa.array(sums, pa.int32()), "sums": pa.array(packed, pa.binary())})
 
 
-def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sum_contexts(slots: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One task's context vectors, cut into stripes. A following word's index vector is rotated to keep the order."""
-    sums = np.zeros(SLOTS * DIMENSIONS, "<i4")
+    sums = np.zeros(slots * DIMENSIONS, "<i4")
     for batch in batches:
-        texts = _slots(batch["text"].to_pylist())
+        texts = _slots(batch["text"].to_pylist(), slots)
         first, second = np.concatenate([[words[:-1], words[1:]] for words in texts], axis=1)
-        for places, sign in _index_entries():
+        for places, sign in _index_entries(slots):
             np.add.at(sums, second * DIMENSIONS + places[first], sign)
             np.add.at(sums, first * DIMENSIONS + (places[second] + 1) % DIMENSIONS, sign)
     stripes = sums.reshape(-1, _SLOTS_PER_STRIPE * DIMENSIONS)
@@ -93,22 +118,27 @@ def _add_stripes(kind: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 @dataclass(frozen=True)
 class WordVectors:
-    """One row per slot: its context vector plus its own index vector, each of length 1. It takes 8 MB."""
+    """One row per slot: its context vector plus its own index vector, each of length 1."""
 
     table: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, text: Column | str = "text") -> WordVectors:
-        """Learn from every whole text. The sums are whole numbers, so partitioning does not change them."""
+    def fit(cls, docs: DataFrame, text: Column | str = "text", slots: int = SLOTS) -> WordVectors:
+        """Learn from every whole text. The sums are whole numbers, so partitioning does not change them.
+
+        Words that share one of the ``slots`` share a vector, so a large vocabulary wants more. Each takes 256 bytes.
+        """
+        if not 0 < slots <= MAX_SLOTS or slots % _SLOTS_PER_STRIPE:
+            raise ValueError(f"the slots must be a multiple of {_SLOTS_PER_STRIPE}, up to {MAX_SLOTS}")
         prepare_workers(docs.sparkSession)
         schema = "stripe int, sums binary"
-        parts = docs.select(utf8(text).alias("text")).mapInArrow(_sum_contexts, schema)
+        parts = docs.select(utf8(text).alias("text")).mapInArrow(partial(_sum_contexts, slots), schema)
         by_crew = parts.withColumn("crew", F.floor(F.spark_partition_id() / _TASKS_PER_CREW))
         subtotals = by_crew.repartition("stripe", "crew").mapInArrow(partial(_add_stripes, "<i4"), schema)
-        contexts = np.zeros((SLOTS // _SLOTS_PER_STRIPE, _SLOTS_PER_STRIPE * DIMENSIONS))
+        contexts = np.zeros((slots // _SLOTS_PER_STRIPE, _SLOTS_PER_STRIPE * DIMENSIONS))
         for stripe, sums in subtotals.repartition("stripe").mapInArrow(partial(_add_stripes, "<i8"), schema).collect():
             contexts[stripe] = np.frombuffer(sums, "<i8")
-        return cls(unit_rows(contexts.reshape(SLOTS, DIMENSIONS)).astype(np.float32) + unit_rows(_index_vectors()))
+        return cls(unit_rows(contexts.reshape(slots, DIMENSIONS)).astype(np.float32) + unit_rows(index_vectors(slots)))
 
     def _pooled(self, words: np.ndarray) -> np.ndarray:
         if not len(words):
@@ -117,7 +147,7 @@ class WordVectors:
         vectors, shares = self.table.take(slots, axis=0), (counts / len(words)).astype(np.float32)
         mean = shares @ vectors
         spread = np.sqrt(np.maximum(shares @ np.square(vectors) - np.square(mean), 0))
-        pairs = np.count_nonzero(np.diff(np.sort(words[:-1] * SLOTS + words[1:]))) + 1
+        pairs = np.count_nonzero(np.diff(np.sort(words[:-1] * np.int64(MAX_SLOTS) + words[1:]))) + 1
         variety = np.array([len(slots), pairs, np.count_nonzero(run_starts(words))]) / len(words)
         return np.concatenate([mean, spread, [np.log(len(words)), np.sqrt(mean @ mean)], variety], dtype=np.float32)
 
@@ -127,4 +157,5 @@ class WordVectors:
         Five summaries follow: the lengths of the text and of its mean vector, and the shares of distinct words,
         of distinct word pairs and of words that differ from the one before.
         """
-        return np.array(list(map(self._pooled, _slots(texts))), np.float32).reshape(-1, POOLED_WIDTH)
+        pooled = list(map(self._pooled, _slots(texts, len(self.table))))
+        return np.array(pooled, np.float32).reshape(-1, POOLED_WIDTH)

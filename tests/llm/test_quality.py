@@ -1,15 +1,18 @@
 """Word vectors follow their contexts, the network learns and is calibrated, and scores depend on the text alone."""
 
 import random
+from itertools import groupby, pairwise
 from statistics import fmean
 
 import numpy as np
 import pytest
+import regex
+import xxhash
 
 from feedgate.llm.arrays import unit_rows
 from feedgate.llm.network import Network, best_temperature
 from feedgate.llm.quality import QualityModel
-from feedgate.llm.word_vectors import DIMENSIONS, WordVectors
+from feedgate.llm.word_vectors import DIMENSIONS, WordVectors, index_vectors
 from feedgate.session import local_frame
 from tests.compare import assert_same_rows
 from tests.llm.builders import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -34,6 +37,38 @@ def test_words_in_the_same_company_get_similar_vectors(spark):
     assert cat @ kitten > cat @ ship + 0.2
 
 
+def plain_slots(text, slots):
+    unspaced = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}"
+    letter = r"\p{L}\p{M}\p{N}"
+    word = rf"[{unspaced}]|(?:(?![{unspaced}])[{letter}])+|\n+|[^{unspaced}{letter}\p{{White_Space}}]+"
+    return [xxhash.xxh3_64_intdigest(found.encode()) % slots for found in regex.findall(word, text or "")]
+
+
+@pytest.mark.parametrize("slots", [128, 1 << 17])
+def test_vectors_and_pools_equal_plain_sums_over_every_word(spark, slots):
+    texts = [*mixed_texts(3, 12), *ODD_TEXTS, "数据质量，很重要。ภาษาไทย—«dash»"]
+    index, contexts = index_vectors(slots), np.zeros((slots, DIMENSIONS))
+    for first, second in (pair for text in texts for pair in pairwise(plain_slots(text, slots))):
+        contexts[second] += index[first]
+        contexts[first] += np.roll(index[second], 1)
+    table, fitted = unit_rows(contexts) + unit_rows(index), WordVectors.fit(documents(spark, texts), slots=slots)
+    assert np.allclose(fitted.table, table, atol=1e-5)
+    for text, pooled in zip(texts, fitted.pool([(text or "").encode() for text in texts])):
+        if words := plain_slots(text, slots):
+            mean, kinds = table[words].mean(axis=0), (set(words), set(pairwise(words)) or [()], list(groupby(words)))
+            summaries = [np.log(len(words)), np.linalg.norm(mean), *(len(kind) / len(words) for kind in kinds)]
+            assert np.allclose(pooled, [*mean, *table[words].std(axis=0), *summaries], atol=2e-3)
+        else:
+            assert not pooled.any()
+
+
+def test_the_middle_of_an_unspaced_text_and_of_a_long_word_counts(spark):
+    varied = "".join(map(chr, random.Random(4).choices(range(0x4E00, 0x5A00), k=5000)))
+    texts = [f"数据质量{middle}检查通过" for middle in (varied, "哈" * 5000)] + [f"{'a' * 99}{c}{'a' * 99}" for c in "bc"]
+    model = QualityModel.fit(documents(spark, mixed_texts(1, 99)), labels(spark, ((n, n % 2) for n in range(99))))
+    assert len({row.score for row in model.score(documents(spark, texts)).collect()}) == 4
+
+
 def test_the_network_learns_what_no_line_separates_and_is_as_sure_as_it_is_right():
     generator = np.random.default_rng(1)
     features = generator.normal(size=(8000, 2))
