@@ -25,9 +25,13 @@ def whole_value_pattern(pattern: Column) -> Column:
     return F.when(pattern != "", sentence(r"\A(?:", closed, "(?x)\n", r")\z"))
 
 
-def repeats_a_group(pattern: Column) -> Column:
-    """Whether matching ``pattern`` may take stack in proportion to a value's length."""
-    return pattern.rlike(r"\)\s*(?:[*+]|\{\d+,\}|\{[\d,]*\d{3})")
+def may_recurse(pattern: Column) -> Column:
+    """Whether matching ``pattern`` may take stack in proportion to a value's length.
+
+    That takes a group or another piece of varying width that is repeated without a small bound, counted repeats
+    that may nest, or comments, which may hide either.
+    """
+    return pattern.rlike(r"(?s)(?:\)|\\[RX])(?:[*+]|\{[\d,]*\d{3})|\{\d+,(?:\d{4,})?\}|\)\{.*\)\{|\(\?[a-zA-Z]*x")
 
 
 def with_flat_repeats(pattern: Column) -> Column:

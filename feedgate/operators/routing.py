@@ -19,12 +19,15 @@ from feedgate.operators.rules import error_fields
 from feedgate.operators.typed import refusals, typed_columns
 
 # What judging and routing needed, but no output does. It is dropped before a batch is cached.
-WORKING_COLUMNS = ("rules", "settings", "fields", "layout", "custom_problems", "errors", "refusals", "before")
+WORKING_COLUMNS = "rules settings fields layout long_mismatches custom_problems errors refusals before".split()
 
 # The topics of tables whose settings name none.
 DEFAULT_VALID_TOPIC = "mytopic-valid"
 DEFAULT_INVALID_TOPIC = "mytopic-invalid"
 
+# The stage that a catch-all shows for a row that a database refused.
+REFUSED_STAGE = "storage"
+
 # What data stewards see on every reject: who raised it, and the failing fields.
 DISPUTE_SOURCE = "数据治理"
 DISPUTE_DESCRIPTION = "字段验证失败：[%s]"
@@ -56,16 +59,17 @@ def _routes() -> dict[str, Column]:
     table, settings, success = F.col("table_name"), F.col("settings"), F.col("success")
     refused = F.size("refusals") > 0
     accepted, unrouted = success & ~refused, settings.isNull() | (F.size("fields") == 0)
+    quarantine = F.when(unrouted, UNROUTED_INVALID).otherwise(F.concat(settings["invalid_prefix"], table))
     target = (
         F.when(~settings["write_to_db"], None)
-        .when(unrouted, F.when(success, UNROUTED_VALID).otherwise(UNROUTED_INVALID))
-        .when(accepted, table)
-        .otherwise(F.concat(settings["invalid_prefix"], table))
+        .when(accepted, F.when(unrouted, UNROUTED_VALID).otherwise(table))
+        .otherwise(quarantine)
     )
     return {
         "out_topic": out_topic(),
         "accepted": accepted,
         "target": target,
+        "quarantine": quarantine,
         "target_layout": F.concat_ws(" ", accepted.cast("string"), F.when(~unrouted, F.col("layout"))),
         "disputed_fields": F.when(refused, error_fields(F.col("refusals"))).otherwise(F.col("error_fields")),
     }
@@ -81,6 +85,27 @@ def with_routes(verdicts: DataFrame, holds_non_finite: bool = True) -> DataFrame
     return verdicts.withColumn("refusals", _refused_fields(holds_non_finite)).withColumns(_routes())
 
 
+def rerouted(routed: DataFrame, refused: DataFrame, target: str) -> DataFrame:
+    """Routed verdicts, with the next place as the ``target`` of each whose row a database has ``refused``.
+
+    A clean row goes to its table's quarantine, which names the fields. A row that the quarantine refuses too goes to
+    the catch-all, which has no declared columns to object to, with the database's own words.
+    """
+    reasons = refused.select(F.col("id").alias("msg_id"), "refused_fields", "refusal")
+    was_accepted, fields = F.col("accepted"), F.col("refused_fields")
+    onward = {
+        "accepted": F.lit(False),
+        target: F.when(was_accepted, F.col("quarantine")).otherwise(UNROUTED_INVALID),
+        "target_layout": F.when(was_accepted, F.regexp_replace("target_layout", "^true", "false")).otherwise("false"),
+        "disputed_fields": fields,
+        "error_fields": F.concat_ws(",", "error_fields", F.when(F.col("stage") != REFUSED_STAGE, fields)),
+        "error_summary": F.concat_ws("; ", "error_summary", F.format_string("[%s] %s", fields, "refusal")),
+        "stage": F.lit(REFUSED_STAGE),
+    }
+    changed = {name: F.when(fields.isNotNull(), value).otherwise(F.col(name)) for name, value in onward.items()}
+    return routed.join(reasons, "msg_id", "left").withColumns(changed).drop("refused_fields", "refusal")
+
+
 @cache
 def verdict_json() -> Column:
     """The whole verdict as the JSON object that is published."""

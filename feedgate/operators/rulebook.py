@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from feedgate.config.model import FIELDS_SCHEMA, RULES_SCHEMA, SETTINGS_SCHEMA, CheckerConfig, ConfigError
 from feedgate.functions.convert import column_type_name
-from feedgate.functions.patterns import repeats_a_group
 from feedgate.functions.text import or_default, trimmed
+from feedgate.operators.matching import Patterns, pattern_of
 from feedgate.operators.rules import RULE_TYPES, applicable_rules, has_broken_pattern, prepared_rule, rule_errors
 from feedgate.operators.skew import Lookup, total_bytes
-from feedgate.session import THREAD_STACK, empty_frame, has_deep_stacks
+from feedgate.session import empty_frame
 from feedgate.storage import materialize
 
 logger = logging.getLogger(__name__)
@@ -68,20 +68,10 @@ def _inspection() -> tuple[Column, ...]:
         F.min(F.when(F.col("broken"), F.struct("rule.rule_id", "table_name", "rule.field_name"))),
         F.collect_set(kind),
         F.collect_set(F.when(kind == "custom", F.struct("rule.check_name", "rule.field_name"))),
-        F.bool_or(_may_recurse(rule)),
+        F.collect_set(pattern_of(rule)),
     )
 
 
-def _may_recurse(rule: Column) -> Column:
-    return (rule["rule_type"] == "regex") & repeats_a_group(rule["pattern"])
-
-
-def _noted(recurses: bool | None, spark: SparkSession) -> bool:
-    if recurses and not has_deep_stacks(spark):
-        logger.warning("a pattern repeats a group: without %s, very long values are rejected unchecked", THREAD_STACK)
-    return bool(recurses)
-
-
 @cache
 def _per_table() -> tuple[Column, ...]:
     return (
@@ -98,14 +88,14 @@ class RuleBook:
 
     ``tables`` has a row per table with its ``rules``, ``skip_validation``, ``settings`` (its first
     settings entry, or null), declared ``fields``, and a ``layout`` that tables with equal columns share.
-    ``custom_fields`` lists the fields that each of the user's checks is attached to. ``recurses`` tells
-    that some pattern repeats a group. ``edits`` override rules and skip flags for spans of time.
+    ``custom_fields`` lists the fields that each of the user's checks is attached to. ``patterns`` says
+    how regex rules are matched. ``edits`` override rules and skip flags for spans of time.
     """
 
     config: CheckerConfig
     tables: Lookup
     custom_fields: Mapping[str, Sequence[str]]
-    recurses: bool
+    patterns: Patterns
     edits: Lookup | None = None
 
     @classmethod
@@ -116,7 +106,7 @@ class RuleBook:
         Rules of unknown types check nothing and cause a warning.
         """
         entries = _entries(spark, config)
-        size_bytes, broken, rule_types, custom_rules, recurses = entries.agg(*_inspection()).first()
+        size_bytes, broken, rule_types, custom_rules, patterns = entries.agg(*_inspection()).first()
         if broken:
             raise ConfigError(f"rule {broken.rule_id} on {broken.table_name}.{broken.field_name} has a broken pattern")
         for unknown in sorted(set(rule_types) - {*RULE_TYPES, "custom"}):
@@ -132,7 +122,8 @@ class RuleBook:
         tables = entries.groupBy("table_name").agg(*_per_table())
         layout = F.md5(F.to_json(F.struct("fields.field_name", "fields.column_type")))
         tables = tables.withColumns({"rules": applicable_rules(config.all_rules), "layout": layout})
-        return cls(config, Lookup(tables, ["table_name"], size_bytes), custom_fields, _noted(recurses, spark))
+        patterns = Patterns().including(patterns, entries.select(pattern_of(F.col("rule"))))
+        return cls(config, Lookup(tables, ["table_name"], size_bytes), custom_fields, patterns)
 
     def snapshot(self) -> RuleBook:
         """This book computed once and stored, for jobs that use it often or outlive the configuration's files."""
@@ -171,13 +162,14 @@ class RuleBook:
         )
         if not as_of_arrival:
             spans = spans.where(F.col("replaced_at").isNull()).drop("saved_at", "replaced_at")
-        size_bytes, recurses = spans.agg(total_bytes(), F.bool_or(F.exists("edited_rules", _may_recurse))).first()
-        recurses = self.recurses or _noted(recurses, edits.sparkSession)
-        return replace(self, edits=Lookup(spans, ["table_name"], size_bytes), recurses=recurses)
+        used = F.array_compact(F.transform("edited_rules", pattern_of))
+        size_bytes, distinct = spans.agg(total_bytes(), F.array_distinct(F.flatten(F.collect_set(used)))).first()
+        patterns = self.patterns.including(distinct, spans.select(F.explode(used)))
+        return replace(self, edits=Lookup(spans, ["table_name"], size_bytes), patterns=patterns)
 
     def errors(self) -> Column:
         """The :func:`rule_errors` of a change to which this book is attached."""
-        return rule_errors(self.config.use_templates, guarded=self.recurses)
+        return rule_errors(self.config.use_templates, self.patterns.literal, bool(self.patterns.recursive))
 
     def attach(self, changes: DataFrame, spread_by: str = "msg_id") -> DataFrame:
         """Add to each change its table's entry, the ``edit_id`` that applies and its ``custom_problems``."""
@@ -186,7 +178,7 @@ class RuleBook:
             known = known.withColumn("edit_id", F.lit(None).cast("bigint"))
         else:
             known = self._edited(known, spread_by)
-        return known.withColumn("custom_problems", self._custom_problems())
+        return self.patterns.with_long_mismatches(known).withColumn("custom_problems", self._custom_problems())
 
     def _edited(self, changes: DataFrame, spread_by: str) -> DataFrame:
         in_span = None

@@ -7,7 +7,7 @@ evaluates that array. The plan is thus the same size for two tables as for two t
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cache, reduce
+from functools import cache, lru_cache, reduce
 from operator import or_
 from typing import NamedTuple
 
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from feedgate.functions.evaluation import first_of
 from feedgate.functions.json_text import named_struct
 from feedgate.functions.numbers import is_below, is_number, two_decimals
-from feedgate.functions.patterns import whole_value_pattern, with_flat_repeats
+from feedgate.functions.patterns import may_recurse, whole_value_pattern, with_flat_repeats
 from feedgate.functions.text import sentence, trimmed, utf16_length
+from feedgate.operators.matching import mismatch
 
 RULE_TYPES = ("enum", "range", "regex", "length", "not_null")
 
@@ -29,7 +30,6 @@ MESSAGES = {
     "below": "值%s 小于最小值%s",
     "above": "值%s 大于最大值%s",
     "no_match": "值'%s'不符合格式要求：%s",
-    "unchecked": "值'%s'过长，无法检查格式：%s",
     "short": "长度%d 小于最小长度%d",
     "long": "长度%d 大于最大长度%d",
     "missing": "不能为空",
@@ -37,9 +37,6 @@ MESSAGES = {
     "custom": "值'%s'未通过检查%s：%s",
 }
 
-# Java matches a repeated group by recursion. Values up to this many bytes are safe on the smallest usual stack.
-_SHALLOW_BYTES = 128
-
 
 @cache
 def has_broken_pattern() -> Column:
@@ -62,6 +59,7 @@ def prepared_rule() -> Column:
         "min_value",
         "max_value",
         whole_value_pattern(with_flat_repeats(F.col("regex_pattern"))).alias("pattern"),
+        ((F.col("rule_type") == "regex") & may_recurse(F.col("regex_pattern"))).alias("recurses"),
         "min_length",
         "max_length",
         "description",
@@ -94,25 +92,7 @@ class _Test(NamedTuple):
     arguments: tuple[Column, ...] = ()
 
 
-def _pattern_tests(rule: Column, text: Column, guarded: bool) -> list[_Test]:
-    """A stack overflow inside Spark's own matcher ends the JVM, but reflection catches it and gives null.
-
-    So if ``guarded``, long values are matched through reflection, and one that overflows is rejected as
-    ``unchecked``. Spark pushes no filter past reflection, which is why it is not always used.
-    """
-    pattern, arguments = rule["pattern"], (text, rule["description"])
-    differs = F.regexp_instr(text, pattern) == 0
-    if not guarded:
-        return [_Test("no_match", differs, arguments)]
-    is_deep = pattern.isNotNull() & (F.octet_length(text) > _SHALLOW_BYTES)
-    unmatched = F.try_reflect(F.lit("org.apache.commons.lang3.RegExUtils"), F.lit("removeFirst"), text, pattern)
-    return [
-        _Test("no_match", F.when(is_deep, unmatched != "").otherwise(differs), arguments),
-        _Test("unchecked", is_deep & unmatched.isNull(), arguments),
-    ]
-
-
-def _tests(rule: Column, value: Column, guarded: bool) -> dict[str, list[_Test]]:
+def _tests(rule: Column, value: Column, unmatched: Column) -> dict[str, list[_Test]]:
     """The tests of each type of rule. Bounds are tested independently, so both can fail."""
     text, length = trimmed(value), utf16_length(value)
     numeric, number = is_number(value), value.try_cast("double")
@@ -127,7 +107,7 @@ def _tests(rule: Column, value: Column, guarded: bool) -> dict[str, list[_Test]]
             _Test("above", is_below(highest, number) & numeric, (two_decimals(number), two_decimals(highest))),
         ],
         "enum": [_Test("not_allowed", unlisted, (text, F.array_join(allowed, ",")))],
-        "regex": _pattern_tests(rule, text, guarded),
+        "regex": [_Test("no_match", unmatched, (text, rule["description"]))],
         "length": [
             _Test("short", length < shortest, (length, shortest)),
             _Test("long", length > longest, (length, longest)),
@@ -146,9 +126,9 @@ def _by_type(rule: Column, results: Mapping[str, Column]) -> Column:
     return first_of(*((kind == rule_type, result) for rule_type, result in results.items()))
 
 
-def _findings(rule: Column, value: Column, guarded: bool) -> Column:
+def _findings(rule: Column, value: Column, unmatched: Column) -> Column:
     """The rule with its value and what is wrong with it; null if nothing is, which allocates nothing."""
-    tests = _tests(rule, value, guarded)
+    tests = _tests(rule, value, unmatched)
 
     def finding(test: _Test) -> Column:
         problem = _custom_problem(rule) if test.problem == "custom" else F.lit(test.problem)
@@ -161,13 +141,13 @@ def _findings(rule: Column, value: Column, guarded: bool) -> Column:
     return F.when(broken & applies, named_struct({"rule": rule, "value": value, "findings": findings}))
 
 
-@cache
-def rule_errors(use_templates: bool, guarded: bool) -> Column:
+@lru_cache(maxsize=32)
+def rule_errors(use_templates: bool, literal: tuple[str, ...], recurses: bool) -> Column:
     """All errors of the image ``after`` under ``rules``, in rule order.
 
     An error has ``rule_id``, ``shadowed``, ``field_name``, ``problem``, the untrimmed
     ``actual_value``, ``message``, and ``templated``, which tells that the wording is the user's own.
-    Null and blank values break only ``not_null`` rules. ``guarded`` is for patterns that repeat a group.
+    Null and blank values break only ``not_null`` rules. ``literal`` and ``recurses`` are for :func:`mismatch`.
     """
 
     def errors_of(breach: Column) -> Column:
@@ -183,8 +163,11 @@ def rule_errors(use_templates: bool, guarded: bool) -> Column:
 
         return F.transform(F.filter(breach["findings"], F.isnotnull), error)
 
+    def findings(rule: Column, value: Column) -> Column:
+        return _findings(rule, value, mismatch(rule, trimmed(value), literal, recurses))
+
     values = F.transform("rules", lambda rule: F.col("after")[rule["field_name"]])
-    breaches = F.zip_with("rules", values, lambda rule, value: _findings(rule, value, guarded))
+    breaches = F.zip_with("rules", values, findings)
     return F.flatten(F.transform(F.filter(breaches, F.isnotnull), errors_of))
 
 

@@ -6,7 +6,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Java matches a repeated group, as in (ab|c)+, by recursion. This is enough for values of some hundred kilobytes.
+# Java matches a repeated group, as in (ab|c)+, by recursion. This keeps values of some 100 kB in the JVM.
 THREAD_STACK = "-Xss256m"
 
 DEFAULT_SETTINGS = {
@@ -32,6 +32,8 @@ DEFAULT_SETTINGS = {
 
 CONCURRENT_JOBS = 8
 
+Result = TypeVar("Result")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -39,9 +41,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the tasks run in the session's own process."""
+    return bool(re.fullmatch(r"local(\[.*])?", spark.sparkContext.master))
+
+
 def has_deep_stacks(spark: SparkSession) -> bool:
     """Whether the JVMs that run tasks were given a thread stack size."""
-    process = "driver" if re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) else "executor"
+    process = "driver" if runs_in_one_process(spark) else "executor"
     return any("-Xss" in spark.conf.get(f"spark.{process}.{kind}JavaOptions", "") for kind in ("default", "extra"))
 
 
@@ -92,9 +99,8 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], None]]) -> None:
-    """Run independent Spark actions side by side, wait for all of them and raise the first failure."""
+def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions side by side and wait for all. Gives their results, or raises the first failure."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+    return [action.result() for action in running]

@@ -1,10 +1,13 @@
-"""Flattening a pattern's repeats never changes which values it accepts."""
+"""Neither flattening a pattern's repeats nor respelling it ever changes which values it accepts."""
 
+import re
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
-from feedgate.functions.patterns import whole_value_pattern, with_flat_repeats
+from feedgate.functions.patterns import may_recurse, whole_value_pattern, with_flat_repeats
+from feedgate.functions.portable_patterns import UnportablePattern, portable_pattern
 from feedgate.session import local_frame
 
 FLATTENED = [
@@ -53,3 +56,44 @@ def test_a_flattened_pattern_accepts_the_same_values(spark):
     for pattern, flat, before, after in results.collect():
         assert (flat != pattern) == (pattern in FLATTENED), pattern
         assert before == after, pattern
+
+
+DIALECT = [
+    r"\w+( \w+)*",
+    r"(?U)(\w|\d\s)+",
+    r"(?i)(a|é)+(?-i)a?",
+    r"(?iu:É+)|(?iU)(?-u)É\W",
+    r"([\p{L}&&[^a]]|[^\D1]{2})*",
+    r"(\Qa\E\x61?é?\0141?\cJ?😀?)+",
+    r"(?<first>.)(\k<first>|\1 )*",
+    r"(?sm)(^a|.$|\s)+",
+    r"(?smd)(.^|a$)+.?",
+    r"a*$\s*|A\Z(?s:.)*",
+    r"(?d)(.+$\n?)+",
+    r"(.(?<!aA))*?(?>1|1a)?",
+    "(?x)( a [ A1 ] # a comment ) \n | \\  )+",
+]
+
+
+def test_a_respelled_pattern_accepts_what_java_accepts(spark):
+    values = ["".join(letters) for length in range(5) for letters in product("aAb1٣é́ \r\n(😀", repeat=length)]
+    patterns = [pattern for pattern in DIALECT + FLATTENED + LEFT_ALONE if not re.search(r"\\[Rb]", pattern)]
+    rows = ({"pattern": pattern, "values": values} for pattern in patterns)
+    cases = local_frame(spark, rows, "pattern string, values array<string>")
+    cases = cases.withColumn("pattern", whole_value_pattern(with_flat_repeats(F.col("pattern"))))
+    accepted = F.filter("values", lambda value: F.regexp_instr(value, F.col("pattern")) > 0)
+    for pattern, by_java in cases.select("pattern", accepted).collect():
+        assert list(filter(re.compile(portable_pattern(spark._jvm, pattern)).match, values)) == by_java, pattern
+
+
+@pytest.mark.parametrize("pattern", [r"(a|\R)+", r"(a|\b)+", r"\X*", r"(?i)(a)\1+", r"(?c)(é|b)+"])
+def test_what_the_second_matcher_lacks_is_not_guessed(spark, pattern):
+    with pytest.raises(UnportablePattern):
+        portable_pattern(spark._jvm, pattern)
+
+
+def test_patterns_whose_depth_follows_the_value_are_recognised(spark):
+    deep = [r"(ab|c)+", r"(ab|c){2,}", r"(ab|c){1,500}", r"((ab|c){1,99}-){1,99}", r".{2,}", r"\R*", "(?x)(a|bc) +"]
+    shallow = [r"^1[3-9]\d{9}$", r"(ab|c)?\d+", r"(\d{1,3}\.){3}\d{1,3}", r"[^@]+@.*"]
+    patterns = local_frame(spark, ({"pattern": pattern} for pattern in deep + shallow), "pattern string")
+    assert [row.pattern for row in patterns.where(may_recurse(F.col("pattern"))).collect()] == deep
