@@ -17,7 +17,15 @@ _STRICT = {
 }
 
 # Drawn anew in every process, so that no sender can write it.
-_END_MARKER = secrets.token_hex(16)
+_END_MARKER, _NUMBER_MARKER = secrets.token_hex(16), secrets.token_hex(16)
+
+# In valid JSON: all strings and other tokens up to the next number, and then that number.
+_UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([-+.\deE]++)'
+
+
+def wrapper_schema(members: str) -> str:
+    """The members of what :func:`parse_strictly` gives for an object of these ``members``."""
+    return f"items array<struct<{members}, end_of_text string>>, unreadable string"
 
 
 def parse_strictly(text: Column, members: str) -> Column:
@@ -28,7 +36,7 @@ def parse_strictly(text: Column, members: str) -> Column:
     parser arrives at that marker.
     """
     wrapped = sentence('{"items":[', text, ',{"end_of_text":"', _END_MARKER, '"}]}')
-    return F.from_json(wrapped, f"items array<struct<{members}, end_of_text string>>, unreadable string", _STRICT)
+    return F.from_json(wrapped, wrapper_schema(members), _STRICT)
 
 
 def is_strict(parsed: Column) -> Column:
@@ -43,9 +51,33 @@ def parsed_object(parsed: Column) -> Column:
     return F.get(parsed["items"], 0)
 
 
-def compact_items(text: Column, member: str) -> Column:
-    """The items of an object's array ``member`` as compact JSON, read as :func:`parse_strictly` reads them."""
-    return F.from_json(text, f"{member} array<string>", _STRICT)[member]
+def with_shielded_numbers(text: Column) -> Column:
+    """Valid JSON in which every number is a marked string, so that a parser hands it on as it was written.
+
+    Spark's reader otherwise takes a number through a double or a long, which loses digits and the sign of ``-0``,
+    and makes a string of one that overflows.
+    """
+    return F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_NUMBER_MARKER}$2"')
+
+
+def has_shielded_numbers(part: Column) -> Column:
+    """Whether a value that was read from :func:`with_shielded_numbers` is or holds a number."""
+    return part.contains(_NUMBER_MARKER)
+
+
+def is_shielded_number(part: Column) -> Column:
+    """Whether such a value is itself a number."""
+    return part.startswith(_NUMBER_MARKER)
+
+
+def unshielded(part: Column) -> Column:
+    """Such a value with its numbers as they were written."""
+    return F.regexp_replace(part, f'"{_NUMBER_MARKER}([^"]*+)"|{_NUMBER_MARKER}', "$1")
+
+
+def first_compact_item(text: Column, member: str) -> Column:
+    """The first item of a valid object's array ``member`` as compact JSON. Numbers stay as they were written."""
+    return unshielded(F.get(F.from_json(with_shielded_numbers(text), f"{member} array<string>", _STRICT)[member], 0))
 
 
 def named_struct(members: Mapping[str, Column]) -> Column:

@@ -54,6 +54,12 @@ def shortest_scientific(number: Column) -> Column:
     return F.regexp_replace(F.get(exact, 0), r"E\+?(-?)0*(?=\d)", "E$1")
 
 
+def shortest_text(number: Column) -> Column:
+    """A double in its shortest form with at least one decimal, scientific from ten million up and below 0.001."""
+    plain = number.cast("string")
+    return F.when(plain.contains("E"), shortest_scientific(number)).otherwise(plain)
+
+
 def two_decimals(number: Column) -> Column:
     """A double's shortest decimal form, rounded half away from zero to two decimals."""
 

@@ -6,14 +6,26 @@ images before and after the change, which map field names to cells ``{"type": ta
 
 from __future__ import annotations
 
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.evaluation import using
-from feedgate.functions.json_text import compact_items, is_strict, named_struct, parse_strictly, parsed_object
-from feedgate.functions.numbers import shortest_scientific
+from feedgate.functions.json_text import (
+    first_compact_item,
+    has_shielded_numbers,
+    is_shielded_number,
+    is_strict,
+    named_struct,
+    parse_strictly,
+    parsed_object,
+    unshielded,
+    with_shielded_numbers,
+    wrapper_schema,
+)
+from feedgate.functions.numbers import INTEGER_PATTERN, shortest_text
 from feedgate.functions.text import has_visible_text, matches, null_if_blank, sentence
 from feedgate.functions.times import to_event_time
 
@@ -40,40 +52,63 @@ FIELD = ("table_name", "field_name")
 CHANGE_ORDER = ("changed_at", "msg_id")
 
 
-def _envelope_schema(values: bool) -> str:
-    cell = "struct<value string>" if values else "struct<>"
-    images = ", ".join(f"{name} map<string, {cell}>" for name in AFTER_IMAGE + BEFORE_IMAGE)
+def _envelope_schema(cell_members: tuple[str, ...]) -> str:
+    cell = ", ".join(f"{name} string" for name in cell_members)
+    images = ", ".join(f"{name} map<string, struct<{cell}>>" for name in AFTER_IMAGE + BEFORE_IMAGE)
     metadata = ", ".join(f"`{name}` string" for name in METADATA.values())
     return f"data array<struct<{metadata}, allfields struct<{images}>>>"
 
 
-def _with_signed_zeros(text: Column) -> Column:
-    """The JSON reader turns the integer ``-0`` into ``0``. As a string it stays as written."""
-    return F.regexp_replace(text, r'"value"[ \t\n\r]*+:[ \t\n\r]*+-0(?=\s*+[,}])', '"value":"-0"')
+def _cells(record: Column, spellings: tuple[str, ...]) -> Column:
+    return F.coalesce(*(record["allfields"][name] for name in spellings))
 
 
-def _repaired(value: Column) -> Column:
-    """The JSON reader puts quotes around a number that overflows, and gives some others too many digits.
+def _may_be_misread(record: Column) -> Column:
+    """Whether a value looks like an array, an object, or a number that the JSON reader does not hand on faithfully."""
 
-    Only values that look like that are examined, and a string that the message spells that way is left alone.
-    """
-    text = F.col("msg_value")
-    overflowed = value.isin('"Infinity"', '"-Infinity"') & ~text.contains(r"Infinity\"")
-    is_long = value.contains("E") & matches(value, r"-?\d\.\d{15,}E-?\d+") & ~text.contains(sentence('"', value, '"'))
-    shortened = F.coalesce(shortest_scientific(value.try_cast("double")), value)
-    return F.when(overflowed, F.btrim(value, F.lit('"'))).when(is_long, shortened).otherwise(value)
+    def in_image(spellings: tuple[str, ...]) -> Column:
+        values = F.map_values(_cells(record, spellings))["value"]
+        is_odd = sentence("\n", F.array_join(values, "\n")).rlike(r'\n(?:[\[{]|"-?Infinity|-?\d\.\d{15,}+E)')
+        return is_odd | F.array_contains(values, "0") & F.col("msg_value").rlike(r"-0[\s,}]")
+
+    return in_image(AFTER_IMAGE) | in_image(BEFORE_IMAGE)
+
+
+def _parsed(cell_members: tuple[str, ...]) -> Column:
+    """The parsed message. The rare one whose values may be misread is parsed again, with its numbers shielded."""
+    text, schema = F.col("msg_value"), _envelope_schema(cell_members)
+    if "value" not in cell_members:
+        return parse_strictly(text, schema)
+
+    def attempt(earlier: Column, is_second: Column) -> Column:
+        is_doubtful = is_strict(earlier) & F.exists(parsed_object(earlier)["data"], _may_be_misread)
+        parsed = parse_strictly(F.when(is_second, with_shielded_numbers(text)).otherwise(text), schema)
+        return F.when(~is_second | is_doubtful, parsed).otherwise(earlier)
 
+    return F.aggregate(F.lit([False, True]), F.lit(None).cast(f"struct<{wrapper_schema(schema)}>"), attempt)
 
-def _image(record: Column, spellings: tuple[str, ...], values: bool) -> Column:
-    cells = F.coalesce(*(record["allfields"][name] for name in spellings))
-    unread = F.lit(None).cast("string")
-    return F.transform_values(cells, lambda _, cell: _repaired(cell["value"]) if values else unread)
+
+def _as_value(read: Column) -> Column:
+    """What was read, as a value: integers and the numbers within arrays and objects as written, others as doubles."""
+
+    def restored(written: Column) -> Column:
+        is_fraction = is_shielded_number(read) & ~matches(written, INTEGER_PATTERN)
+        return F.when(is_fraction, shortest_text(written.try_cast("double"))).otherwise(written)
+
+    return F.when(has_shielded_numbers(read), using(unshielded(read), restored)).otherwise(read)
 
 
 @cache
-def _records(every_record: bool, values: bool) -> Column:
+def _records(every_record: bool, values: bool, tags: bool) -> Column:
     """A generator of each message's records. Being one, it is evaluated once whatever filters follow."""
 
+    def image(cells: Column) -> Column:
+        unread = F.lit(None).cast("string")
+        return F.transform_values(cells, lambda _, cell: _as_value(cell["value"]) if values else unread)
+
+    def as_written(member: Column) -> Column:
+        return F.when(has_shielded_numbers(member), unshielded(member)).otherwise(member) if values else member
+
     def records_of(parsed: Column) -> Column:
         strict, data = is_strict(parsed), parsed_object(parsed)["data"]
         readable = strict & F.get(data, 0).isNotNull()
@@ -85,15 +120,16 @@ def _records(every_record: bool, values: bool) -> Column:
                 "record_count": F.when(readable, F.size(data)),
                 "malformed": F.when(record.isNull(), fault),
             }
-            metadata = {column: record[member] for column, member in METADATA.items()}
-            images = {"after": _image(record, AFTER_IMAGE, values), "before": _image(record, BEFORE_IMAGE, values)}
+            metadata = {column: as_written(record[member]) for column, member in METADATA.items()}
+            images = {"after": image(_cells(record, AFTER_IMAGE)), "before": image(_cells(record, BEFORE_IMAGE))}
+            if tags:
+                images["tags"] = F.map_values(_cells(record, AFTER_IMAGE))["type"]
             return named_struct(about | metadata | images)
 
         wanted = data if every_record else F.array(F.get(data, 0))
         return F.transform(F.when(readable, wanted).otherwise(F.array(F.lit(None))), flat)
 
-    text = _with_signed_zeros(F.col("msg_value")) if values else F.col("msg_value")
-    return F.inline(using(parse_strictly(text, _envelope_schema(values)), records_of))
+    return F.inline(using(_parsed(("value",) * values + ("type",) * tags), records_of))
 
 
 @cache
@@ -107,7 +143,7 @@ def _derived_columns() -> dict[str, Column]:
     }
 
 
-def decode(messages: DataFrame, every_record: bool = False, values: bool = True) -> DataFrame:
+def decode(messages: DataFrame, every_record: bool = False, values: bool = True, tags: bool = False) -> DataFrame:
     """Parse ``msg_value`` once and add the columns of its first record. No message is dropped.
 
     Beside the ``METADATA`` columns these are:
@@ -123,18 +159,19 @@ def decode(messages: DataFrame, every_record: bool = False, values: bool = True)
 
     With ``every_record`` there is a row for each record of a message, not only for the first.
     Without ``values`` all fields read as null, which is faster for jobs that only need metadata or names.
+    With ``tags``, a column of that name lists the type tags of the after image's cells, in their order.
     """
-    return messages.select("*", _records(every_record, values)).withColumns(_derived_columns())
+    return messages.select("*", _records(every_record, values, tags)).withColumns(_derived_columns())
 
 
-def decode_table(messages: DataFrame, table: str) -> DataFrame:
-    """The decoded changes of one table.
+def decode_table(messages: DataFrame, *tables: str) -> DataFrame:
+    """The decoded changes of one table, or of a few.
 
-    A message can only be for that table if it spells the name out or escapes some character, and
+    A message can only be for a table if it spells the name out or escapes some character, and
     searching the text for either is far cheaper than parsing it.
     """
-    text = F.col("msg_value")
-    return decode(messages.where(text.contains(table) | text.contains("\\"))).where(F.col("table_name") == table)
+    may_concern = reduce(or_, map(F.col("msg_value").contains, [*tables, "\\"]))
+    return decode(messages.where(may_concern)).where(F.col("table_name").isin(*tables))
 
 
 def well_formed(changes: DataFrame) -> DataFrame:
@@ -179,8 +216,9 @@ def record_json() -> Column:
     """The record that :func:`decode` read, as JSON on one line; null for malformed messages.
 
     A one-line message that holds nothing else has it cut out as written. Only other messages are parsed again.
+    Either way every number keeps its digits.
     """
     text = F.col("msg_value")
     cut_out = F.when(F.col("record_count") == 1, F.regexp_extract(text, r'\A\{"data": ?\[([^\]\n\r]*+)\]\}\z', 1))
-    record = using(cut_out, lambda part: F.when(part != "", part).otherwise(F.get(compact_items(text, "data"), 0)))
+    record = using(cut_out, lambda part: F.when(part != "", part).otherwise(first_compact_item(text, "data")))
     return F.when(F.col("malformed").isNull(), record)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedgate.config.model import ConfigError
+from feedgate.operators.envelope import decode, record_json
 from feedgate.operators.person_profile import check_people
 from feedgate.operators.verdicts import check_messages, check_table, split_verdicts
 from feedgate.session import local_frame
@@ -105,21 +106,47 @@ def test_a_quotation_may_stay_open_to_the_end_of_a_pattern(spark, pattern):
     assert in_order(check_messages(images(spark, {"code": "a.b"}, {"code": "axb"}), rules), "success") == [True, False]
 
 
-@pytest.mark.parametrize(("pattern", "of_huge"), [(r"(\w|\s)+", []), (r"(\w|\s|--)+", ["unchecked"])])
-def test_long_values_are_judged_whole_and_none_stops_a_stream(spark, folder, tmp_path, pattern, of_huge):
-    notes = ["word " * 12_000 + "end", "word " * 12_000 + "end!", "word " * 2_000_000]
+@pytest.mark.parametrize("pattern", [r"(\w|\s)+", r"(\w|\s|--)+", r"\w+( \w+)*"])
+def test_long_values_are_judged_whole_and_none_stops_a_stream(spark, folder, tmp_path, pattern):
+    notes = ["word " * words + end for words in (1, 12_000, 2_000_000) for end in ("end", "end!")]
     land(tmp_path / "landing", [message(n, change(after={"note": note})) for n, note in enumerate(notes)])
     rules = book(spark, [rule("note", "regex", regex_pattern=pattern)])
     checker = Checker(folder, rules, Outputs()).run(FileFeed(tmp_path / "landing"))
-    assert in_order(checker.verdicts.read(), "stage") == ["ok", "rules", "rules" if of_huge else "ok"]
+    assert in_order(checker.verdicts.read(), "stage") == ["ok", "rules"] * 3
     problems = in_order(check_messages(spark.read.parquet(str(tmp_path / "landing")), rules), "errors.problem")
-    assert problems == [[], ["no_match"], of_huge]
-
-
-def test_a_repeated_group_causes_a_warning_in_a_session_with_small_stacks(spark, caplog, monkeypatch):
-    monkeypatch.setattr("feedgate.operators.rulebook.has_deep_stacks", lambda spark: False)
-    assert not book(spark, [rule("note", "regex", regex_pattern=r"(\w{3})?\d+")]).recurses and not caplog.text
-    assert book(spark, [rule("note", "regex", regex_pattern="(a|b)*")]).recurses and "-Xss" in caplog.text
+    assert problems == [[], ["no_match"]] * 3
+
+
+def test_a_repeat_that_only_java_can_match_is_refused_in_a_session_with_small_stacks(spark, monkeypatch):
+    assert book(spark, [rule("note", "regex", regex_pattern=r"(\X|--)+")]).patterns.recursive
+    monkeypatch.setattr("feedgate.operators.matching.has_deep_stacks", lambda spark: False)
+    assert not book(spark, [rule("note", "regex", regex_pattern=r"(\X{3})?\d+")]).patterns.recursive
+    assert book(spark, [rule("note", "regex", regex_pattern="(a|bc)*")]).patterns.recursive
+    with pytest.raises(ConfigError, match="-Xss"):
+        book(spark, [rule("note", "regex", regex_pattern=r"(\X|--)+")])
+
+
+@pytest.mark.parametrize(("room", "literal"), [(128, 5), (3, 2), (1, 1), (0, 0)])
+def test_verdicts_do_not_depend_on_which_patterns_are_literals(spark, monkeypatch, room, literal):
+    monkeypatch.setattr("feedgate.operators.matching.MAX_LITERAL_PATTERNS", room)
+    letters = ["a", "a", "a", "😀", "😀", "￮", "B", "é"]
+    rules = book(spark, [rule("code", "regex", f"t{n}", regex_pattern=f"{own}+") for n, own in enumerate(letters)])
+    cases = [(f"t{n}", sent, sent == own) for n, own in enumerate(letters) for sent in letters]
+    verdicts = check_messages(messages(spark, [change(table, {"code": sent * 2}) for table, sent, _ in cases]), rules)
+    assert len(rules.patterns.literal) == literal and in_order(verdicts, "success") == [case[2] for case in cases]
+
+
+@pytest.mark.parametrize("gap", ["", "\n  "], ids=["compact", "indented"])
+def test_numbers_keep_their_kind_and_digits_in_nested_values_and_published_records(spark, gap):
+    nested = ['{"value":~-0}', "[-0]", "[1e999,~-1E+2]", '{"a":~[1.50,~"1.50",~"\\\\",~"\\" 7",~true],~"-0":~0.10}']
+    values = {written: written.replace("~", "") for written in nested}
+    values |= {"1e999": "Infinity", "12345678901234567890.12": "1.2345678901234567E19", "-0": "-0", '"[-0]"': "[-0]"}
+    cells = '"x":~{"value":~%s~},~"y":~{"value":~1.50},~"z":~{"value":~"7"}'
+    record = '{"tablename":~"t",~"pos":~12,~"allfields":~{"afterData":~{%s}}}' % cells
+    decoded = decode(messages(spark, [('{"data":[%s]}' % record % written).replace("~", gap) for written in values]))
+    assert in_order(decoded, "after") == [{"x": value, "y": "1.5", "z": "7"} for value in values.values()]
+    published = decoded.where("pos = '12'").withColumn("record", record_json())
+    assert in_order(published, "record") == [(record % written).replace("~", "") for written in values]
 
 
 def test_numbers_read_and_print_in_their_shortest_form(spark):
