@@ -89,14 +89,14 @@ def encode_snapshot(rows: DataFrame, table: SourceTable, taken_at: datetime) ->
     return encode_changes(inserts.withColumns({"opcode": F.lit("I"), "changed_at": moment(taken_at)}), table)
 
 
-def as_landed(messages: DataFrame, received_at: datetime) -> DataFrame:
+def as_landed(messages: DataFrame, received_at: datetime, ids: IdRanges | None = None) -> DataFrame:
     """Encoded messages as rows of a landed feed, for a checker that reads files rather than a broker.
 
-    Every call reserves ids of its own, so two loads never share one.
+    Every call reserves a range of its own in ``ids``, by default the session's, so two loads never share an id.
     """
     partitions, position = max(1, messages.rdd.getNumPartitions()), F.monotonically_increasing_id()
     load = f"load {uuid.uuid4()}"
-    first_id = IdRanges.of(messages.sparkSession).reserve({load: partitions * _IDS_PER_PARTITION})[load]
+    first_id = (ids or IdRanges.of(messages.sparkSession)).reserve({load: partitions * _IDS_PER_PARTITION})[load]
     return messages.coalesce(partitions).select(
         (position + first_id).alias("msg_id"),
         "topic",

@@ -14,7 +14,7 @@ from feedgate.config.model import ConfigError
 from feedgate.operators.rulebook import RuleBook
 from feedgate.operators.typed import PRIMARY_KEY, declared_columns
 from feedgate.sinks.batches import BATCH_COLUMN
-from feedgate.sinks.warehouse import TARGET
+from feedgate.sinks.warehouse import FILE, LOG_DATE, TARGET
 from feedgate.sources.tables import DISPUTE_COLUMNS
 
 ID_COLUMN = "id bigint not null"
@@ -75,7 +75,8 @@ class StoredTable:
 
     def _layout(self, declared: list[StructField], added: str) -> StructType:
         layout = StructType([*_added(ID_COLUMN), *declared, *_added(added)])
-        _refuse_repeats((name.lower() for name in [*layout.names, TARGET, BATCH_COLUMN]), f"columns of {self.name}")
+        taken = [*layout.names, TARGET, BATCH_COLUMN, LOG_DATE, FILE]
+        _refuse_repeats((name.lower() for name in taken), f"columns of {self.name}")
         return layout
 
 

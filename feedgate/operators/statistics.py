@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.numbers import percentage
@@ -36,16 +36,20 @@ def stage_counts(verdicts: DataFrame, *by: str) -> DataFrame:
     return verdicts.groupBy(*by, "stage").agg(F.count("*").alias("message_count"))
 
 
-def run_totals(verdicts: DataFrame, *by: str) -> DataFrame:
-    """Processed, valid and invalid totals and the latest arrival, overall or per group of the ``by`` columns."""
-    return verdicts.groupBy(*by).agg(
+def message_counts() -> tuple[Column, ...]:
+    """The aggregates that count processed, valid and invalid verdicts."""
+    return (
         F.count("*").alias("processed_count"),
         F.count_if("success").alias("valid_count"),
         F.count_if(~F.col("success")).alias("invalid_count"),
-        F.max("received_at").alias("last_received_at"),
     )
 
 
+def run_totals(verdicts: DataFrame, *by: str) -> DataFrame:
+    """Processed, valid and invalid totals and the latest arrival, overall or per group of the ``by`` columns."""
+    return verdicts.groupBy(*by).agg(*message_counts(), F.max("received_at").alias("last_received_at"))
+
+
 def source_topics(book: RuleBook) -> DataFrame:
     """Each ``topic`` that an enabled table reads, with its ``table_count`` and first ``setting_id``."""
     settings = book.tables.rows.select("settings.*").where(F.col("enabled") & F.col("topic").isNotNull())

@@ -9,18 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.config.connections import Connections, read_connections
-from feedgate.functions.text import quoted_name
-from feedgate.operators.layouts import (
-    CATCH_ALLS,
-    CLEAN_COLUMNS,
-    QUARANTINE_COLUMNS,
-    UNROUTED_INVALID,
-    StoredTable,
-    stored_tables,
-)
+from feedgate.operators.layouts import QUARANTINE_COLUMNS, StoredTable, stored_tables
 from feedgate.operators.profiling import column_counts
 from feedgate.operators.reports import invalid_total
-from feedgate.operators.routing import dispute_description, out_topic, topic_messages
+from feedgate.operators.routing import out_topic, topic_messages
 from feedgate.operators.statistics import source_topic_names
 from feedgate.operators.verdicts import stage_of_message, without_reason
 from feedgate.plans.inputs import load_book, load_feed, load_full_book, load_stream_book, load_verdicts
@@ -29,10 +21,11 @@ from feedgate.sinks.jdbc import embedded_database
 from feedgate.sinks.topics import FolderTopics
 from feedgate.sinks.warehouse import TARGET, ParquetWarehouse
 from feedgate.sources.feeds import KafkaFeed
-from feedgate.sources.tables import DISPUTE_COLUMNS, ORDERS_SCHEMA, PERSON_CHANGE_SCHEMA, read_table, table_path
+from feedgate.sources.tables import ORDERS_SCHEMA, PERSON_CHANGE_SCHEMA, read_table, table_path
 from feedgate.storage import SharedPath, job_folder, new_folder
 from feedgate.streaming.backfill import Backfill
 from feedgate.streaming.checker import Checker, Outputs, create_tables
+from feedgate.streaming.inventory import filled_fields, stored_rows
 from feedgate.streaming.refresh import WatchedEdits
 from feedgate.streaming.single_table import SingleTableChecker, TableLoader
 
@@ -84,36 +77,16 @@ def monitored_checker_job(spark: SparkSession, data_dir: str, output: str | None
 def rule_backfill_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Correct the delivered tables under the latest rule edits, and list where every stored row was and is.
 
-    ``output`` may be the folder of an earlier checker. If it is new, the feed is first delivered to it.
+    The feed is first delivered to ``output``. An earlier delivery there is resumed, so that it is complete.
     """
     folder, book = job_folder(spark, output, "backfill"), load_full_book(spark, data_dir)
-    if not folder.exists():
-        Checker(folder, book, replace(Outputs.under(folder), topics=None)).run(load_feed(data_dir))
-    backfill = Backfill(folder, book.with_edits(read_table(spark, data_dir, "rule_edits")))
-    decisions = backfill.run()
+    outputs = Outputs.under(folder)
+    outputs = outputs if outputs.topics.folder.exists() else replace(outputs, topics=None)
+    Checker(folder, book, outputs).run(load_feed(data_dir))
+    decisions = Backfill(folder, book.with_edits(read_table(spark, data_dir, "rule_edits"))).run()
     previous = F.coalesce("previous_target", "target").alias("previous_target")
-    rows = _stored_rows(backfill.outputs.clean).union(_stored_rows(backfill.outputs.quarantine))
-    return rows.join(decisions, "msg_id", "left").select(
-        "msg_id", "edit_id", previous, "target", "filled_fields", "rule_description"
-    )
-
-
-def _stored_rows(warehouse: ParquetWarehouse) -> DataFrame:
-    """Every row's id and table, the number of its declared columns that are filled, and why it is disputed."""
-    names = set(warehouse.names())
-    unrouted = warehouse.read_all(sorted(names.intersection(CATCH_ALLS)), "id bigint, error_fields string")
-    unrouted_reasons = F.when(F.col(TARGET) == UNROUTED_INVALID, dispute_description("error_fields"))
-    stored = unrouted.select("id", TARGET, F.lit(0), unrouted_reasons)
-    for rows in warehouse.read_by_layout(sorted(names.difference(CATCH_ALLS))):
-        reasons = F.col("rule_description") if "rule_description" in rows.columns else F.lit(None)
-        stored = stored.union(rows.select("id", TARGET, _filled(rows), reasons))
-    return stored.toDF("msg_id", "target", "filled_fields", "rule_description")
-
-
-def _filled(rows: DataFrame) -> Column:
-    """How many declared columns of a clean or quarantined row are not null."""
-    declared = rows.drop("id", TARGET, *as_struct(f"{CLEAN_COLUMNS}, {DISPUTE_COLUMNS}").names)
-    return sum(F.isnotnull(quoted_name(name)).cast("int") for name in declared.columns)
+    rows = stored_rows(outputs).withColumnRenamed("id", "msg_id").join(decisions, "msg_id", "left")
+    return rows.select("msg_id", "edit_id", previous, "target", "filled_fields", "rule_description")
 
 
 def single_table_checker_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -223,7 +196,8 @@ def quarantine_table_sink(spark: SparkSession, data_dir: str, output: str | None
     outputs, tables = _store_in_tables(spark, data_dir, output, clean=False)
     names = sorted({table.quarantine_name for table in tables}.intersection(outputs.quarantine.names()))
     stamps = as_struct(QUARANTINE_COLUMNS).names
-    disputes = (rows.select("id", TARGET, _filled(rows), *stamps) for rows in outputs.quarantine.read_by_layout(names))
+    layouts = outputs.quarantine.read_by_layout(names)
+    disputes = (rows.select("id", TARGET, filled_fields(rows), *stamps) for rows in layouts)
     none = empty_frame(spark, f"id bigint, target string, filled_fields int, {QUARANTINE_COLUMNS}")
     return reduce(DataFrame.union, disputes, none)
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from feedgate.operators.person_profile import audit_rows, check_people, person_verdict_json, with_record
 from feedgate.operators.verdicts import split_verdicts, without_reason
 from feedgate.plans.inputs import load_feed, load_messages
-from feedgate.sinks.batches import BatchTable
 from feedgate.sinks.reject_log import RejectLog
+from feedgate.sinks.warehouse import ParquetWarehouse
 from feedgate.sources.tables import INVALID_AUDIT_SCHEMA, VALID_AUDIT_SCHEMA
 from feedgate.storage import job_folder, new_folder
 from feedgate.streaming.fixed_checker import FixedChecker
@@ -45,20 +45,24 @@ def fixed_verdict_json(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _audited(rows: DataFrame, table: str, layout: str, output: str | None) -> DataFrame:
+    """Store ``rows`` as the fixed checker does, filed by log date, and read them back."""
+    audit = ParquetWarehouse(new_folder(rows.sparkSession, output, "audit") / "audit")
+    audit.ensure(table, layout)
+    audit.append(table, rows, batch_id=0)
+    return audit.read(table)
+
+
 def valid_audit_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store passing changes in one audit table, with metadata, nine business columns and the raw message."""
     valid, _ = split_verdicts(_verdicts(spark, data_dir))
-    table = BatchTable(new_folder(spark, output, "valid-data"), VALID_AUDIT_SCHEMA)
-    table.append(audit_rows(valid, with_reasons=False), batch_id=0)
-    return table.read()
+    return _audited(audit_rows(valid, with_reasons=False), "valid_data", VALID_AUDIT_SCHEMA, output)
 
 
 def invalid_audit_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store rejects, with their reasons and raw message, in the audit table that the reports read."""
     _, invalid = split_verdicts(_verdicts(spark, data_dir))
-    table = BatchTable(new_folder(spark, output, "invalid-data"), INVALID_AUDIT_SCHEMA)
-    table.append(audit_rows(invalid, with_reasons=True), batch_id=0)
-    return table.read()
+    return _audited(audit_rows(invalid, with_reasons=True), "invalid_data", INVALID_AUDIT_SCHEMA, output)
 
 
 def reject_log_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

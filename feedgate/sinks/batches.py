@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, timedelta
 from functools import partial
 from urllib.parse import unquote
@@ -44,23 +45,23 @@ class BatchTable:
 
     def read_latest(self) -> DataFrame:
         """The rows of the newest batch."""
-        stored = (int(child.name.removeprefix(f"{BATCH_COLUMN}=")) for child in self.folder.children())
-        return self.read(max(stored, default=None))
+        return self.read(max(batch_numbers(self.folder), default=None))
 
 
-def append_to_each(
-    rows: DataFrame, column: str, folder: SharedPath, table_of: Callable[[str], SharedPath], batch_id: int
-) -> None:
-    """Add a batch to many tables under ``folder`` with one Spark job. ``column`` names each row's table.
+def batch_numbers(table: SharedPath) -> list[int]:
+    """The batches that ``table`` has a partition for."""
+    return [int(child.name.removeprefix(f"{BATCH_COLUMN}=")) for child in table.children()]
 
-    Each table's part appears whole, and a table that has the batch already keeps what it has.
+
+@contextmanager
+def written_by_value(rows: DataFrame, folder: SharedPath, *columns: str) -> Iterator[dict[str, SharedPath]]:
+    """Write ``rows`` by ``columns`` to a draft in ``folder``, with one Spark job.
+
+    Gives the part of each value of the first column. Parts that the block does not move elsewhere are dropped.
     """
     with folder.drafting() as draft:
-        rows.write.parquet(str(draft), partitionBy=column)
-        for part in draft.children():
-            _, is_partition, value = part.name.partition("=")
-            if is_partition and not (batch := batch_folder(table_of(unquote(value)).make_folder(), batch_id)).exists():
-                part.rename_to(batch)
+        rows.write.parquet(str(draft), partitionBy=list(columns))
+        yield {unquote(part.name.partition("=")[2]): part for part in draft.children() if "=" in part.name}
 
 
 class DailyTable:
@@ -75,7 +76,10 @@ class DailyTable:
 
     def append(self, rows: DataFrame, time: str, batch_id: int) -> None:
         """Store a batch under the days of its column ``time``. Repeating the call adds nothing twice."""
-        append_to_each(rows.withColumn("day", F.col(time).cast("date")), "day", self.folder, self._day, batch_id)
+        with written_by_value(rows.withColumn("day", F.col(time).cast("date")), self.folder, "day") as parts:
+            for day, part in parts.items():
+                if not (batch := batch_folder(self._day(day), batch_id)).exists():
+                    part.move_to(batch)
 
     def read(self, first: date, last: date) -> DataFrame:
         """The rows of the days from ``first`` to ``last``."""

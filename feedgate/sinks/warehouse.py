@@ -5,29 +5,40 @@ from __future__ import annotations
 import json
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
+from functools import partial
 from typing import Protocol
 from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from feedgate.config.model import ConfigError
-from feedgate.session import as_struct, local_frame
-from feedgate.sinks.batches import BATCH_COLUMN, BatchTable, append_to_each, batch_folder
-from feedgate.storage import SharedPath
+from feedgate.session import as_struct, local_frame, run_concurrently
+from feedgate.sinks.batches import BATCH_COLUMN, BatchTable, batch_folder, batch_numbers, written_by_value
+from feedgate.sinks.writers import BATCHES_PER_WRITER
+from feedgate.storage import FolderRegister, Register, SharedPath
 
 DESCRIPTION_SCHEMA = "target string, column_no int, column_name string, column_type string, required boolean"
 
 # The column that names a row's table while several are written together. No declared column may be called so.
 TARGET = "feed_target"
+# Within a batch, rows are filed under this partition column by the date of their ``log_timestamp``.
+LOG_DATE = "feed_log_date"
+# The column that gives a row's file, from its table's location on.
+FILE = "feed_file"
 
-# A table's layouts are empty Parquet files in a batch that comes before all real ones.
-_LAYOUT_BATCH = -1
+# The batches that no stream uses. They hold a table's layouts as empty files, each day's merged file that is not
+# full yet, the full files, and the rows that a backfill brought from other tables.
+_LAYOUT_BATCH, MERGED_BATCH, FULL_BATCH, MOVED_BATCH = -1, -2, -3, -4
+
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+_PARTITION_COLUMNS = [StructField(BATCH_COLUMN, LongType()), StructField(LOG_DATE, DateType())]
 _SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
 
 _UNSAFE_IN_PATHS = re.compile(r"[^\w.\-\x80-\U0010ffff]")
@@ -39,14 +50,23 @@ class Warehouse(Protocol):
     holds_non_finite: bool
     """Whether a column of doubles takes NaN and infinities."""
 
+    may_refuse: bool
+    """Whether a table can object to a row that fits its declared columns."""
+
+    writers: Register
+    """The jobs that have been let in."""
+
     def ensure(self, name: str, layout: StructType | str) -> None:
         """Create the table if it is missing, or add the columns it lacks. Its rows stay."""
 
-    def append(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        """Add one batch of rows. Repeating the call adds nothing twice."""
+    def append(self, name: str, rows: DataFrame, batch_id: int) -> object:
+        """Add one batch of rows. A writer's batch numbers rise, and repeating a call adds nothing twice."""
 
-    def append_all(self, names: Sequence[str], rows: DataFrame, batch_id: int) -> None:
-        """Like :meth:`append` for tables of one layout. The extra column ``TARGET`` names each row's table."""
+    def append_all(self, names: Sequence[str], rows: DataFrame, batch_id: int) -> list[DataFrame]:
+        """Like :meth:`append` for tables of one layout. The extra column ``TARGET`` names each row's table.
+
+        Rows that a table refuses are no error: they are left out, and returned with the reasons.
+        """
 
     def read(self, name: str) -> DataFrame:
         """All rows of a table."""
@@ -64,14 +84,43 @@ def added_columns(name: str, stored: StructType, wanted: StructType) -> list[Str
     return [StructField(column.name, column.dataType) for column in wanted if column.name not in types]
 
 
+def with_log_date(rows: DataFrame) -> DataFrame:
+    """``rows`` with their ``LOG_DATE``, unless they bring one. It is null in a table without log times."""
+    logged_at = F.col("log_timestamp") if "log_timestamp" in rows.columns else F.lit(None)
+    return rows if LOG_DATE in rows.columns else rows.withColumn(LOG_DATE, logged_at.cast("date"))
+
+
+def logged_between(rows: DataFrame, since: date | None, until: date | None = None) -> DataFrame:
+    """The rows whose ``LOG_DATE`` is within the bounds that are given."""
+    rows = rows if since is None else rows.where(F.col(LOG_DATE) >= F.lit(str(since)).cast("date"))
+    return rows if until is None else rows.where(F.col(LOG_DATE) <= F.lit(str(until)).cast("date"))
+
+
+def partition_path(batch_id: int, *day: date | None) -> str:
+    """Where in a table a batch lies, or one log date of it."""
+    return "/".join([f"{BATCH_COLUMN}={batch_id}", *(f"{LOG_DATE}={value or _NO_DATE}" for value in day)])
+
+
+def _partition_value(path: Column, place: int) -> Column:
+    return F.substring_index(F.substring_index(F.substring_index(path, "/", place), "/", 1), "=", -1)
+
+
+def batch_of_file() -> Column:
+    """The batch in which a row's ``FILE`` lies."""
+    return _partition_value(F.col(FILE), -3).cast("bigint")
+
+
 class ParquetWarehouse:
-    """Tables as folders ``target=<name>`` that any Parquet reader can open."""
+    """Tables as folders ``target=<name>`` that any Parquet reader can open, filed by batch and then by log date."""
 
     holds_non_finite = True
+    may_refuse = False
 
     def __init__(self, folder: SharedPath):
         self.folder = folder
         self.spark = folder.spark
+        self.writers = FolderRegister(folder / ".writers")
+        self._merged = FolderRegister(folder / ".merged")
 
     def location(self, name: str) -> SharedPath:
         return self.folder / ("target=" + _UNSAFE_IN_PATHS.sub(lambda found: f"%{ord(found[0]):02X}", name))
@@ -80,7 +129,7 @@ class ParquetWarehouse:
         return [unquote(child.name.removeprefix("target=")) for child in self.folder.children()]
 
     def _layout_files(self, name: str) -> list[SharedPath]:
-        return batch_folder(self.location(name), _LAYOUT_BATCH).children()
+        return (self.location(name) / partition_path(_LAYOUT_BATCH, None)).children()
 
     def version(self, name: str) -> int:
         """How many layouts the table has had; 0 if it does not exist."""
@@ -104,33 +153,84 @@ class ParquetWarehouse:
             layout = StructType(stored.fields + added)
         content = pa.BufferOutputStream()
         pq.ParquetWriter(content, to_arrow_schema(layout).with_metadata({_SPARK_SCHEMA_KEY: layout.json()})).close()
-        file = batch_folder(self.location(name), _LAYOUT_BATCH) / f"layout-{version + 1:05}.parquet"
+        file = self.location(name) / partition_path(_LAYOUT_BATCH, None) / f"layout-{version + 1:05}.parquet"
         file.publish_bytes(content.getvalue().to_pybytes())
 
-    def append(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        BatchTable(self.location(name), rows.schema).append(rows, batch_id)
+    def _high_water_marks(self) -> dict[str, dict[str, int]]:
+        return next(iter(self._merged.entries(start=-1)), {})
 
-    def append_all(self, names: Sequence[str], rows: DataFrame, batch_id: int) -> None:
-        if len(names) == 1:
-            self.append(names[0], rows.drop(TARGET), batch_id)
-        else:
-            append_to_each(rows, TARGET, self.folder, self.location, batch_id)
+    def _lacking(self, names: Iterable[str], batch_id: int) -> list[str]:
+        """Those of the tables that never got this batch. A mark is set before a folder goes, so it is read after."""
+        absent = [name for name in names if not batch_folder(self.location(name), batch_id).exists()]
+        marks, writer = self._high_water_marks(), str(batch_id // BATCHES_PER_WRITER)
+        return [name for name in absent if batch_id > marks.get(name, {}).get(writer, -1)]
 
-    def read(self, name: str) -> DataFrame:
-        return BatchTable(self.location(name), self.layout(name)).read()
+    def append(self, name: str, rows: DataFrame, batch_id: int) -> bool:
+        """Add one batch of rows, unless the table got it before. Tells whether ``rows`` were written."""
+        table = BatchTable(self.location(name), rows.schema, [LOG_DATE])
+        return bool(self._lacking([name], batch_id)) and table.append(with_log_date(rows), batch_id)
 
-    def read_across(self, columns: str) -> DataFrame:
+    def append_all(self, names: Sequence[str], rows: DataFrame, batch_id: int) -> list[DataFrame]:
+        if len(names) == 1:
+            self.append(names[0], rows.drop(TARGET), batch_id)
+            return []
+        with written_by_value(with_log_date(rows), self.folder, TARGET, LOG_DATE) as parts:
+            places = {name: batch_folder(self.location(name), batch_id) for name in self._lacking(parts, batch_id)}
+            run_concurrently(self.spark, (partial(parts[name].move_to, place) for name, place in places.items()))
+        return []
+
+    def loose_batches(self) -> dict[str, list[int]]:
+        """Each table that has batches which are not merged yet, with their numbers."""
+        names = self.names()
+        listed = run_concurrently(self.spark, (partial(batch_numbers, self.location(name)) for name in names))
+        loose = (sorted(set(numbers) - {_LAYOUT_BATCH, MERGED_BATCH, FULL_BATCH}) for numbers in listed)
+        return {name: numbers for name, numbers in zip(names, loose) if numbers}
+
+    def remember(self, batches: Mapping[str, Iterable[int]]) -> None:
+        """Go on skipping these batches of each table, and their writers' earlier ones, once their folders are gone."""
+        marks = self._high_water_marks()
+        for name, numbers in batches.items():
+            for number in (number for number in numbers if number >= 0):
+                own, writer = marks.setdefault(name, {}), str(number // BATCHES_PER_WRITER)
+                own[writer] = max(number, own.get(writer, 0))
+        if marks != self._high_water_marks():
+            self._merged.try_to_add(len(self._merged.folder.children()), marks)
+            self.remember(batches)
+
+    def columns_on_disk(self, name: str) -> StructType:
+        """The table's layout, followed by its partition columns."""
+        return StructType(self.layout(name).fields + _PARTITION_COLUMNS)
+
+    def read(self, name: str, since: date | None = None, until: date | None = None) -> DataFrame:
+        """All rows of a table, or those logged from ``since`` to ``until``. No file of another date is opened."""
+        rows = BatchTable(self.location(name), self.columns_on_disk(name)).read()
+        return logged_between(rows, since, until).drop(LOG_DATE)
+
+    def read_across(self, columns: str, since: date | None = None, until: date | None = None) -> DataFrame:
         """DDL ``columns`` of all tables in one scan, with each row's table as ``target``."""
-        reader = self.spark.read.schema(f"{columns}, target string")
-        return reader.parquet(str(self.folder.make_folder())).drop(BATCH_COLUMN)
-
-    def read_all(self, names: Sequence[str], columns: StructType | str) -> DataFrame:
-        """Any ``columns`` of the named tables in one scan, with each row's table as ``TARGET``."""
+        reader = self.spark.read.schema(f"{columns}, target string, {LOG_DATE} date")
+        rows = reader.parquet(str(self.folder.make_folder()))
+        return logged_between(rows, since, until).drop(BATCH_COLUMN, LOG_DATE)
+
+    def read_parts(
+        self, paths: Mapping[str, Iterable[str]], columns: StructType | str, with_file: bool = False
+    ) -> DataFrame:
+        """Any ``columns`` of some files or folders of each table in one scan, with ``TARGET`` and ``LOG_DATE``."""
         reader = self.spark.read.schema(columns).option("recursiveFileLookup", True)
-        in_path = F.regexp_extract("_metadata.file_path", r"/target=([^/]*)/[^/]*/[^/]*\z", 1)
+        rows = reader.parquet(*(str(self.location(name) / path) for name, own in paths.items() for path in own))
+        file = F.substring_index("_metadata.file_path", "/", -3)
         # The name was escaped once to make a folder of it, and once more to make a URI of that.
-        name = F.url_decode(F.url_decode(in_path))
-        return reader.parquet(*(str(self.location(table)) for table in names)).withColumn(TARGET, name)
+        name = F.url_decode(F.url_decode(_partition_value(F.col("_metadata.file_path"), -4)))
+        places = {TARGET: name, LOG_DATE: _partition_value(file, -2).try_cast("date")}
+        return rows.withColumns(places | {FILE: file} if with_file else places)
+
+    def read_files(self, names: Iterable[str], columns: StructType | str) -> DataFrame:
+        """Any ``columns`` of the named tables in one scan, with each row's ``TARGET``, ``LOG_DATE`` and ``FILE``."""
+        return self.read_parts(dict.fromkeys(names, [""]), columns, with_file=True)
+
+    def read_all(self, names: Iterable[str], columns: StructType | str) -> DataFrame:
+        """Any ``columns`` of the named tables in one scan, with each row's table as ``TARGET``."""
+        return self.read_files(names, columns).drop(LOG_DATE, FILE)
 
     def by_layout(self, names: Iterable[str]) -> list[list[str]]:
         """The names in groups of tables that are stored with the same columns."""

@@ -30,9 +30,6 @@ KAFKA_MESSAGES_PER_CORE = 250_000
 # How many tasks may share the messages of one input partition.
 MAX_SPREAD = 3
 
-# A Kafka message's msg_id is its topic's first id plus its partition and offset, packed into so many bits.
-_PARTITION_BITS, _OFFSET_BITS = 11, 40
-
 
 def _expected_cores(spark: SparkSession) -> int:
     """The cluster's cores. One that grows on demand has few at the start, so there the shuffle width stands in."""
@@ -46,10 +43,13 @@ class Feed(ABC):
     """A source of rows with ``MESSAGE_SCHEMA``.
 
     ``start`` only matters on a job's first start; after that its saved progress wins. ``options``
-    go to the Spark source unchanged and override the defaults.
+    go to the Spark source unchanged and override the defaults. ``partitions`` narrows every topic to a
+    job's share. Messages that bring no id get one from ``ids``, by default the session's id table.
     """
 
     topics: Sequence[str] | None = None
+    partitions: Sequence[int] | None = None
+    ids: IdRanges | None = None
     start: str = "earliest"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
@@ -62,6 +62,10 @@ class Feed(ABC):
         """Whether a new job must itself skip what the source already holds."""
         return False
 
+    def id_source(self, spark: SparkSession) -> str:
+        """Names the whole within which this feed's ids are unique."""
+        return (self.ids or IdRanges.of(spark)).identity()
+
     @abstractmethod
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a streaming DataFrame."""
@@ -77,13 +81,18 @@ class FileFeed(Feed):
     def has_unwanted_backlog(self) -> bool:
         return self.start == "latest"
 
+    def id_source(self, spark: SparkSession) -> str:
+        return f"the feed in {SharedPath(spark, self.path).uri()}"
+
     def stream(self, spark: SparkSession) -> DataFrame:
         # By default Spark ignores a file that lands with a modification time a week behind the newest.
         options = {"maxFileAge": "36500d", **self.options}
         if "maxFilesPerTrigger" not in options:
             options.setdefault("maxBytesPerTrigger", FILE_BYTES_PER_CORE * _expected_cores(spark))
         messages = spark.readStream.schema(MESSAGE_SCHEMA).options(**options).parquet(self._pattern(spark))
-        return messages if self.topics is None else messages.where(F.col("topic").isin(list(self.topics)))
+        for column, wanted in (("topic", self.topics), ("partition_no", self.partitions)):
+            messages = messages if wanted is None else messages.where(F.col(column).isin(list(wanted)))
+        return messages
 
     def _pattern(self, spark: SparkSession) -> str:
         path = SharedPath(spark, self.path)
@@ -93,6 +102,19 @@ class FileFeed(Feed):
         return str(path).removesuffix(path.name) + "{" + path.name + "}"
 
 
+@dataclass(frozen=True)
+class RecordFeed(FileFeed):
+    """A broker's records landed as Parquet. They have no ``msg_id``, and are numbered by position as Kafka's are."""
+
+    def id_source(self, spark: SparkSession) -> str:
+        return Feed.id_source(self, spark)
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        if self.topics is None:
+            raise ConfigError("a feed of broker records needs its topics named")
+        return super().stream(spark).withColumn("msg_id", (self.ids or IdRanges.of(spark)).id_of_position(self.topics))
+
+
 @dataclass(frozen=True)
 class KafkaFeed(Feed):
     """Messages of Kafka topics. Needs the ``spark-sql-kafka`` package."""
@@ -103,9 +125,12 @@ class KafkaFeed(Feed):
         """Options for Spark's Kafka source. A busy partition is split over all ``cores``."""
         if not self.topics:
             raise ConfigError("a Kafka feed needs at least one topic")
+        wanted = {"subscribe": ",".join(self.topics)}
+        if self.partitions is not None:
+            wanted = {"assign": json.dumps(dict.fromkeys(self.topics, list(self.partitions)))}
         return {
             **self.broker.options(),
-            "subscribe": ",".join(self.topics),
+            **wanted,
             "startingOffsets": self.start,
             "minPartitions": str(cores),
             "maxOffsetsPerTrigger": str(KAFKA_MESSAGES_PER_CORE * cores),
@@ -114,22 +139,17 @@ class KafkaFeed(Feed):
 
     def stream(self, spark: SparkSession) -> DataFrame:
         options = self.source_options(_expected_cores(spark))
-        return from_kafka_records(spark.readStream.format("kafka").options(**options).load(), self.topics)
+        return from_kafka_records(spark.readStream.format("kafka").options(**options).load(), self.topics, self.ids)
 
 
-def from_kafka_records(records: DataFrame, topics: Sequence[str]) -> DataFrame:
-    """Rows of Spark's Kafka source as messages. ``msg_id`` rises with the offset and is unique by :class:`IdRanges`."""
-    firsts = IdRanges.of(records.sparkSession).reserve(dict.fromkeys(topics, 1 << _PARTITION_BITS + _OFFSET_BITS))
-    first_id = F.from_json(F.lit(json.dumps(firsts)), "map<string, bigint>")[F.col("topic")]
-    partition, offset = F.col("partition"), F.col("offset")
-    fits = (partition < 1 << _PARTITION_BITS) & (offset < 1 << _OFFSET_BITS)
-    packed = first_id + F.shiftleft(partition.cast("bigint"), _OFFSET_BITS) + offset
+def from_kafka_records(records: DataFrame, topics: Sequence[str], ids: IdRanges | None = None) -> DataFrame:
+    """Rows of Spark's Kafka source as messages, each with the id that ``ids`` gives its position."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return records.select(
-        F.when(fits, packed).otherwise(F.raise_error("a Kafka position does not fit a message id")).alias("msg_id"),
+    return records.withColumnsRenamed({"partition": "partition_no", "offset": "offset_no"}).select(
+        (ids or IdRanges.of(records.sparkSession)).id_of_position(topics).alias("msg_id"),
         "topic",
-        partition.alias("partition_no"),
-        offset.alias("offset_no"),
+        "partition_no",
+        "offset_no",
         F.timestamp_add("MICROSECOND", F.unix_micros("timestamp"), epoch).alias("received_at"),
         F.make_valid_utf8(F.col("key").cast("string")).alias("msg_key"),
         F.make_valid_utf8(F.col("value").cast("string")).alias("msg_value"),

@@ -1,59 +1,100 @@
-"""Message ids that are unique among all jobs and loads of a deployment."""
+"""Message ids that are unique among all jobs and loads of a deployment, and that tell where a message came from."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
-from itertools import chain
+import uuid
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from feedgate.config.model import ConfigError
-from feedgate.storage import SharedPath
+from feedgate.functions.json_text import named_struct
+from feedgate.session import runs_in_one_process
+from feedgate.storage import FolderRegister, SharedPath
 
 ID_RANGES_SETTING = "spark.feedgate.idRanges"
 ID_COUNT = 1 << 63
 
+# A broker's message has its topic's first id plus its partition and offset, packed into so many bits.
+_PARTITION_BITS, _OFFSET_BITS = 11, 40
+_TOPIC_BITS = _PARTITION_BITS + _OFFSET_BITS
+
+
+def _literal(value: object, sql_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), sql_type)
+
 
 class IdRanges:
     """A durable table that gives every topic and every landed load a range of ids of its own.
 
-    Sinks take a message's id as its identity, so all jobs that write to one sink must share the table.
-    It only grows, a page at a time, so a source keeps its ids whichever others come and go.
+    It only grows, so a source keeps its ids whichever others come and go. Ids from two such tables may clash.
+    Each therefore has an :meth:`identity`, which saved progress and sinks record and insist on.
     """
 
     def __init__(self, folder: SharedPath):
         self.folder = folder
+        self._sizes = FolderRegister(folder)
 
     @classmethod
     def of(cls, spark: SparkSession) -> IdRanges:
-        """The table that ``spark.feedgate.idRanges`` names; by default one in Spark's warehouse folder."""
-        default = f"{spark.conf.get('spark.sql.warehouse.dir')}/feedgate-id-ranges"
-        return cls(SharedPath(spark, spark.conf.get(ID_RANGES_SETTING, default)))
+        """The table that ``spark.feedgate.idRanges`` names; by default one in Spark's warehouse folder.
+
+        On a cluster, a default on the local disk is a :class:`ConfigError`: the next start may be on another machine.
+        """
+        if named := spark.conf.get(ID_RANGES_SETTING, None):
+            return cls(SharedPath(spark, named))
+        default = SharedPath(spark, spark.conf.get("spark.sql.warehouse.dir")) / "feedgate-id-ranges"
+        if default.uri().startswith("file:") and not runs_in_one_process(spark):
+            raise ConfigError(f"set {ID_RANGES_SETTING} to a folder that all machines share; {default} is local")
+        return cls(default)
+
+    def identity(self) -> str:
+        """A name that no other table has, and that stays with this one if it is moved."""
+        names = FolderRegister(self.folder / ".identity")
+        names.try_to_add(0, uuid.uuid4().hex)
+        return f"id table {names.entries()[0]}"
+
+    def _ranges(self) -> tuple[dict[str, range], int]:
+        """Every source's ids, and the number of entries that they come from."""
+        entries, ranges, used = self._sizes.entries(), {}, 0
+        for name, size in (item for entry in entries for item in entry.items()):
+            ranges[name], used = range(used, used + size), used + size
+        return ranges, len(entries)
 
     def reserve(self, sizes: Mapping[str, int]) -> dict[str, int]:
         """The first id of each named source. A new one gets so many ids; running out is a :class:`ConfigError`."""
         while True:
-            pages, firsts, used = self.folder.children(), {}, 0
-            for name, size in chain.from_iterable(map(self._entries, pages)):
-                firsts.setdefault(name, used)
-                used += size
-            new = {name: size for name, size in sizes.items() if name not in firsts}
+            ranges, entry_count = self._ranges()
+            new = {name: size for name, size in sizes.items() if name not in ranges}
             if not new:
-                return {name: firsts[name] for name in sizes}
-            if used + sum(new.values()) > ID_COUNT:
+                return {name: ranges[name].start for name in sizes}
+            if max((ids.stop for ids in ranges.values()), default=0) + sum(new.values()) > ID_COUNT:
                 raise ConfigError(f"{self.folder} has no message ids left for {next(iter(new))}")
-            self._try_to_add(self.folder / f"{len(pages):08}", new)
-
-    @staticmethod
-    def _entries(page: SharedPath) -> Iterable[tuple[str, int]]:
-        return json.loads((page / "sizes.json").read_bytes()).items()
-
-    @staticmethod
-    def _try_to_add(page: SharedPath, sizes: Mapping[str, int]) -> None:
-        """A page is a folder, because no rename replaces one. Of two jobs the first wins, and the other looks again."""
-        try:
-            page.publish(lambda draft: (draft / "sizes.json").write_bytes(json.dumps(sizes).encode()))
-        except OSError:
-            if not page.exists():
-                raise
+            self._sizes.try_to_add(entry_count, new)
+
+    def id_of_position(self, topics: Sequence[str]) -> Column:
+        """The id of the message at ``topic``, ``partition_no`` and ``offset_no``. It rises with the offset."""
+        firsts = self.reserve(dict.fromkeys(topics, 1 << _TOPIC_BITS))
+        partition, offset = F.col("partition_no").cast("bigint"), F.col("offset_no")
+        fits = partition.between(0, (1 << _PARTITION_BITS) - 1) & offset.between(0, (1 << _OFFSET_BITS) - 1)
+        packed = _literal(firsts, "map<string, bigint>")[F.col("topic")] + F.shiftleft(partition, _OFFSET_BITS) + offset
+        return F.when(fits, packed).otherwise(F.raise_error("a broker position does not fit a message id"))
+
+    def position_of_id(self, message_id: Column) -> Column:
+        """Undo :meth:`id_of_position` for all topics that are known by now. Other ids give null."""
+        ranges, _ = self._ranges()
+        topics = {name: ids.start for name, ids in ranges.items() if ids.stop - ids.start == 1 << _TOPIC_BITS}
+        by_block = {first >> _TOPIC_BITS: {"topic": name, "first": first} for name, first in topics.items()}
+        starting_in = _literal(by_block, "map<string, struct<topic string, first bigint>>")
+        # A topic's range is one block long, so it starts in the id's own block or in the one before.
+        own, earlier = (starting_in[(F.shiftright(message_id, _TOPIC_BITS) - back).cast("string")] for back in (0, 1))
+        source = F.when(own["first"] <= message_id, own).otherwise(earlier)
+        packed = message_id - source["first"]
+        position = {
+            "topic": source["topic"],
+            "partition_no": F.shiftright(packed, _OFFSET_BITS).cast("int"),
+            "offset_no": packed % (1 << _OFFSET_BITS),
+        }
+        return F.when(packed < 1 << _TOPIC_BITS, named_struct(position))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import tempfile
 import uuid
@@ -9,6 +10,7 @@ from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import cache, cached_property, lru_cache
+from typing import Any, Protocol
 
 from py4j.java_gateway import JavaClass, JavaObject, JVMView
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +55,10 @@ class SharedPath:
     def name(self) -> str:
         return self._location.rpartition("/")[2]
 
+    def uri(self) -> str:
+        """This path with its file system, so that it means the same from any working folder."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -92,6 +98,11 @@ class SharedPath:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"cannot rename {self} to {target}")
 
+    def move_to(self, target: SharedPath) -> None:
+        """Rename this path to one whose folder may not exist yet."""
+        self._file_system.mkdirs(target._path.getParent())
+        self.rename_to(target)
+
     def publish(self, write: Callable[[SharedPath], None]) -> Published | None:
         """Make this file or folder appear whole or not at all; do nothing if it is already there.
 
@@ -119,8 +130,16 @@ class SharedPath:
             draft.withdraw()
 
     def publish_bytes(self, content: bytes) -> None:
-        """Create this file whole, unless it exists."""
-        self.publish(lambda draft: draft.write_bytes(content))
+        """Create this file whole, unless it exists or another job creates it meanwhile."""
+        self.publish_unless_beaten(lambda draft: draft.write_bytes(content))
+
+    def publish_unless_beaten(self, write: Callable[[SharedPath], None]) -> None:
+        """Like :meth:`publish`, for a path that another job may publish at the same moment."""
+        try:
+            self.publish(write)
+        except OSError:
+            if not self.exists():
+                raise
 
 
 class Published:
@@ -133,6 +152,33 @@ class Published:
         self.path._file_system.delete(self.path._path, True)
 
 
+class Register(Protocol):
+    """A short list of JSON values that only grows, and that several jobs may add to at the same moment."""
+
+    def entries(self) -> list[Any]:
+        """All entries in order."""
+
+    def try_to_add(self, number: int, entry: Any) -> None:
+        """Make ``entry`` the one with this number, unless another has it. The caller looks again to find out."""
+
+
+class FolderRegister:
+    """A :class:`Register` with a folder per entry, because no rename replaces a folder."""
+
+    def __init__(self, folder: SharedPath):
+        self.folder = folder
+
+    def __str__(self) -> str:
+        return str(self.folder)
+
+    def entries(self, start: int = 0) -> list[Any]:
+        return [json.loads((page / "entry.json").read_bytes()) for page in self.folder.children()[start:]]
+
+    def try_to_add(self, number: int, entry: Any) -> None:
+        page, content = self.folder / f"{number:08}", json.dumps(entry).encode()
+        page.publish_unless_beaten(lambda draft: (draft / "entry.json").write_bytes(content))
+
+
 _scoped_copies: ContextVar[list[Published] | None] = ContextVar("scoped_copies", default=None)
 
 

@@ -2,109 +2,119 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgate.config.model import ConfigError
 from feedgate.functions.text import quoted_name
 from feedgate.operators.layouts import CATCH_ALLS, UNROUTED_INVALID, stored_tables
 from feedgate.operators.routing import WORKING_COLUMNS, dispute_description, with_routes
 from feedgate.operators.rulebook import RuleBook
 from feedgate.operators.verdicts import check_messages
 from feedgate.session import run_concurrently
-from feedgate.sinks.warehouse import TARGET, ParquetWarehouse
+from feedgate.sinks.batches import BATCH_COLUMN
+from feedgate.sinks.rewrites import Rewrite, Rewrites
+from feedgate.sinks.warehouse import FILE, MOVED_BATCH, TARGET, batch_of_file, with_log_date
 from feedgate.storage import SharedPath, materialize, temporary_copies
 from feedgate.streaming.checker import Outputs, Target, checker_ledger, table_targets
+from feedgate.streaming.cluster import CheckerCluster
+from feedgate.streaming.job import has_unfinished_batch
 
 DECISIONS_SCHEMA = "msg_id bigint, edit_id bigint, previous_target string"
 
 _STORED = "id bigint, raw_data string, log_timestamp timestamp_ntz, rule_description string, error_summary string"
-_SIDES = ("clean", "quarantine")
-
-# A corrected table holds all its rows in a batch of this number, which no stream uses.
-_CORRECTED_BATCH = -2
 
 
 class Backfill:
-    """Judges the stored rows of edited tables again, and moves each to where ``book`` would store it now.
+    """Judges stored rows again, and moves each to where ``book`` would store it now.
 
-    ``folder`` is that of a checker with Parquet outputs, which has stopped after a whole batch. A row that
-    stays in quarantine gets its new reasons and keeps what stewards entered. Nothing is published again,
-    and the checker's ledger and totals go on showing what it decided at the time.
+    If the book has edits, only the rows of the edited tables are judged; otherwise all are. ``folder`` is that of
+    a checker, or of a cluster of them, with Parquet outputs. A row that stays in quarantine gets its new reasons
+    and keeps what stewards entered. Nothing is published again, and the ledger and the totals go on showing what
+    was decided at the time.
 
-    Every table with a changed row is first written anew beside the live ones, all or none of them. They are
-    then swapped in by renames, which a rerun completes if they are interrupted. The tables that they replace
-    are kept under ``backfills``.
+    Only the files that hold a changed row are written anew, each within its own batch, so a replay of that batch
+    is still recognised. An interrupted run is completed by the next.
     """
 
     def __init__(self, folder: SharedPath, book: RuleBook):
         self.folder, self.book, self.spark = folder, book, folder.spark
         self.outputs = Outputs.under(folder)
+        self.rewrites = Rewrites(folder)
 
     def run(self) -> DataFrame:
-        """Finish an interrupted backfill, or else do a new one. Gives a row of ``DECISIONS_SCHEMA`` per row judged."""
-        earlier = (self.folder / "backfills").children()
-        is_pending = earlier and not (earlier[-1] / "done").exists()
-        plan = earlier[-1] if is_pending else self.folder / "backfills" / f"{len(earlier):06}"
-        plan.publish(self._prepare)
-        for side in _SIDES:
-            self._swap_in(plan, side)
-        (plan / "done").publish_bytes(b"")
-        return self.spark.read.schema(DECISIONS_SCHEMA).parquet(str(plan / "decisions"))
+        """Finish an interrupted backfill, or else do a new one. Gives a row of ``DECISIONS_SCHEMA`` per row judged.
+
+        A half-delivered batch is a :class:`ConfigError`, because its other half would escape the correction.
+        """
+        done = self.rewrites.finish_interrupted()
+        if not (done and (done / "decisions").exists()):
+            for checker in (self.folder, *CheckerCluster(self.folder).member_folders()):
+                if has_unfinished_batch(checker):
+                    raise ConfigError(f"the checker in {checker} is within a batch; let it finish that first")
+            done = self.rewrites.run(self._prepare)
+        return self.spark.read.schema(DECISIONS_SCHEMA).parquet(str(done / "decisions"))
+
+    def _concerned_targets(self) -> set[str]:
+        tables = stored_tables(self.book)
+        if self.book.edits:
+            edited = {row.table_name for row in self.book.edits.rows.select("table_name").distinct().collect()}
+            tables = [table for table in tables if table.name in edited]
+        return {*CATCH_ALLS, *(name for table in tables for name in (table.name, table.quarantine_name))}
 
     def _judged_again(self) -> DataFrame:
-        """The stored rows of edited tables with their new routes, and whether route or reasons ``changed``."""
-        edited = {row.table_name for row in self.book.edits.rows.select("table_name").distinct().collect()}
-        own = (name for t in stored_tables(self.book) if t.name in edited for name in (t.name, t.quarantine_name))
-        wanted = {*own, *CATCH_ALLS}
-        warehouses = (self.outputs.clean, self.outputs.quarantine)
-        stored = (side.read_all([name for name in side.names() if name in wanted], _STORED) for side in warehouses)
-        messages = reduce(DataFrame.union, stored).toDF(
-            "msg_id", "msg_value", "received_at", "previous_description", "previous_summary", "previous_target"
-        )
-        routed = with_routes(check_messages(messages, self.book))
+        """The stored rows with their files and new routes, and whether route or reasons ``changed``."""
+        concerned, sides = self._concerned_targets(), (self.outputs.clean, self.outputs.quarantine)
+        stored = (side.read_files(concerned.intersection(side.names()), _STORED) for side in sides)
+        names = {
+            "id": "msg_id",
+            "raw_data": "msg_value",
+            "log_timestamp": "received_at",
+            "rule_description": "previous_description",
+            "error_summary": "previous_summary",
+            TARGET: "previous_target",
+        }
+        routed = with_routes(check_messages(reduce(DataFrame.union, stored).withColumnsRenamed(names), self.book))
         new_reasons = (
             F.when(F.col("accepted"), False)
             .when(F.col("target") == UNROUTED_INVALID, ~F.col("error_summary").eqNullSafe(F.col("previous_summary")))
             .otherwise(~dispute_description("disputed_fields").eqNullSafe(F.col("previous_description")))
         )
-        judged = routed.where(F.col("edit_id").isNotNull() & F.col("target").isNotNull())
+        judged = routed.dropna(subset=["target", "edit_id"] if self.book.edits else ["target"])
         changed = (F.col("target") != F.col("previous_target")) | new_reasons
-        only_if_changed = {name: F.when(F.col("changed"), F.col(name)) for name in ("msg_value", "after")}
+        only_if_changed = {name: F.when(F.col("changed"), F.col(name)) for name in ("msg_value", "after", FILE)}
         return judged.withColumn("changed", changed).withColumns(only_if_changed).drop(*WORKING_COLUMNS)
 
-    def _prepare(self, plan: SharedPath) -> None:
+    def _prepare(self, rewrite: Rewrite) -> None:
         with temporary_copies():
             judged = materialize(self._judged_again(), "judged-again")
-            judged.select("msg_id", "edit_id", "previous_target").write.parquet(str(plan / "decisions"))
+            judged.select("msg_id", "edit_id", "previous_target").write.parquet(str(rewrite.folder / "decisions"))
             keys = checker_ledger(self.folder).entries().select("msg_id", "msg_key")
             changes = judged.where("changed").join(keys, "msg_id", "left").withColumnRenamed("target", TARGET)
-            changes = materialize(changes, "changes")
-            touched = {name for pair in changes.select("previous_target", TARGET).distinct().collect() for name in pair}
-            targets, rewrites = table_targets(self.book, self.outputs), []
-            for side in _SIDES:
-                live, corrected = getattr(self.outputs, side), ParquetWarehouse(plan / "corrected" / side)
-                names = [name for name in touched if targets[name].warehouse is live]
+            changes, files = materialize(changes, "changes"), defaultdict(set)
+            for source, file, destination in changes.select("previous_target", FILE, TARGET).distinct().collect():
+                files[source].add(file)
+                files.setdefault(destination, set())
+            targets, corrections = table_targets(self.book, self.outputs), []
+            for side in (self.outputs.clean, self.outputs.quarantine):
+                names = [name for name in files if targets[name].warehouse is side]
                 for name in names:
-                    live.ensure(name, targets[name].layout)
-                    corrected.ensure(name, live.layout(name))
-                rewrites += [
-                    partial(_rewrite, alike, targets[alike[0]], changes, corrected) for alike in live.by_layout(names)
-                ]
-            run_concurrently(self.spark, rewrites)
-
-    def _swap_in(self, plan: SharedPath, side: str) -> None:
-        for corrected in (plan / "corrected" / side).children():
-            live, replaced = self.folder / side / corrected.name, (plan / "replaced" / side / corrected.name)
-            if live.exists():
-                live.rename_to(replaced.make_folder() / str(len(replaced.children())))
-            corrected.rename_to(live)
-
-
-def _rewrite(names: list[str], alike: Target, changes: DataFrame, corrected: ParquetWarehouse) -> None:
-    """Write tables of one layout anew, without the rows that leave them and with those that arrive."""
-    rows = alike.warehouse.read_all(names, alike.warehouse.layout(names[0]))
+                    side.ensure(name, targets[name].layout)
+                    rewrite.retire(side, name, files[name])
+                for alike in side.by_layout(names):
+                    rows = _corrected({name: files[name] for name in alike}, targets[alike[0]], changes)
+                    corrections.append(partial(rewrite.add, side, rows))
+            run_concurrently(self.spark, corrections)
+
+
+def _corrected(files: dict[str, set[str]], alike: Target, changes: DataFrame) -> DataFrame:
+    """For tables of one layout: the rows of some ``files`` without those that leave, and the rows that arrive."""
+    names = list(files)
+    rows = alike.warehouse.read_parts(files, alike.warehouse.layout(names[0]), with_file=True)
+    rows = rows.withColumn(BATCH_COLUMN, batch_of_file()).drop(FILE)
     stays_disputed = (F.col(TARGET) == F.col("previous_target")) & ~F.col(TARGET).isin(*CATCH_ALLS)
     own = changes.where(F.col("previous_target").isin(names))
     news = own.select("msg_id", F.when(stays_disputed, dispute_description("disputed_fields")).alias("reason"))
@@ -114,4 +124,5 @@ def _rewrite(names: list[str], alike: Target, changes: DataFrame, corrected: Par
     joined = rows.join(news, columns["id"] == news.msg_id, "left")
     staying = joined.where(news.msg_id.isNull() | news.reason.isNotNull()).select(*columns.values()).toDF(*columns)
     arriving = alike.shape(changes.where(F.col(TARGET).isin(names) & ~stays_disputed), keep=[TARGET])
-    corrected.append_all(names, staying.unionByName(arriving, allowMissingColumns=True), _CORRECTED_BATCH)
+    arriving = with_log_date(arriving).withColumn(BATCH_COLUMN, F.lit(MOVED_BATCH))
+    return staying.unionByName(arriving, allowMissingColumns=True)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,6 +41,23 @@ def task_status(tasks: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class BatchTotals:
+    """What a running job reports of one batch. A batch that is redone after a crash is reported again."""
+
+    batch_id: int
+    processed_count: int
+    valid_count: int
+    invalid_count: int
+
+    @classmethod
+    def observed(cls, verdicts: DataFrame, batch_id: int, write: Callable[[DataFrame], bool]) -> BatchTotals:
+        """Count ``verdicts`` as ``write`` reads them. If it tells that it skipped them, count them apart."""
+        counts, observation = statistics.message_counts(), Observation()
+        seen = observation.get if write(verdicts.observe(observation, *counts)) else None
+        return cls(batch_id, **(seen or verdicts.agg(*counts).first().asDict()))
+
+
 class BatchCounts:
     """Totals per topic for a job that judges inside its batches, where Spark keeps no state for it."""
 
@@ -65,7 +83,10 @@ class BatchCounts:
 
 
 class RunningCounts(CountingJob):
-    """All-time counts of valid and invalid messages. ``counts`` gets the new totals after every batch."""
+    """All-time counts of valid and invalid messages. ``counts`` gets the new totals after every batch.
+
+    Each batch's own totals are in the query's progress, as the observed metrics ``totals``.
+    """
 
     output_mode = "complete"
 
@@ -75,7 +96,8 @@ class RunningCounts(CountingJob):
         self.counts = BatchTable(folder / "counts", COUNTS_SCHEMA)
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return statistics.status_counts(check_messages(messages, self.book))
+        verdicts = check_messages(messages, self.book).select("success")
+        return statistics.status_counts(verdicts.observe("totals", *statistics.message_counts()))
 
     def store(self, batch: DataFrame, batch_id: int) -> bool:
         return self.counts.append(batch, batch_id)

@@ -12,9 +12,10 @@ from feedgate.operators.person_profile import PERSON_FIELDS, audit_rows, check_p
 from feedgate.operators.routing import DEFAULT_INVALID_TOPIC, DEFAULT_VALID_TOPIC, topic_messages
 from feedgate.operators.verdicts import split_verdicts
 from feedgate.session import persisted, run_concurrently
+from feedgate.sinks.refusals import RefusalLog
 from feedgate.sinks.reject_log import RejectLog
 from feedgate.sinks.topics import FolderTopics, Topics
-from feedgate.sinks.warehouse import ParquetWarehouse, Warehouse
+from feedgate.sinks.warehouse import TARGET, ParquetWarehouse, Warehouse
 from feedgate.sources.tables import INVALID_AUDIT_SCHEMA, VALID_AUDIT_SCHEMA
 from feedgate.storage import SharedPath
 from feedgate.streaming.counts import BatchCounts
@@ -24,7 +25,8 @@ from feedgate.streaming.job import BatchwiseJob
 class FixedChecker(BatchwiseJob):
     """Applies the person checks of ``fields`` and fills two audit tables, a reject log and two topics.
 
-    The tables ``valid_data`` and ``invalid_data`` lie in ``audit``, which may be a database.
+    The tables ``valid_data`` and ``invalid_data`` lie in ``audit``, which may be a database. A row that
+    it refuses is kept in ``refusals`` instead.
     """
 
     def __init__(
@@ -42,6 +44,7 @@ class FixedChecker(BatchwiseJob):
         self.valid_topic, self.invalid_topic = valid_topic, invalid_topic
         self.reject_log = RejectLog(folder / "reject_log")
         self.counts = BatchCounts(folder / "counts")
+        self.refusals = RefusalLog(folder / "refusals")
         self.audit = audit or ParquetWarehouse(folder / "audit")
         self.audit.ensure("valid_data", VALID_AUDIT_SCHEMA)
         self.audit.ensure("invalid_data", INVALID_AUDIT_SCHEMA)
@@ -58,8 +61,12 @@ class FixedChecker(BatchwiseJob):
             published = topic_messages(verdicts, topic, person_verdict_json())
             writes = [
                 partial(self.topics.append, published, batch_id),
-                partial(self.audit.append, "valid_data", audit_rows(valid, with_reasons=False), batch_id),
-                partial(self.audit.append, "invalid_data", audit_rows(invalid, with_reasons=True), batch_id),
+                partial(self._store, "valid_data", audit_rows(valid, with_reasons=False), batch_id),
+                partial(self._store, "invalid_data", audit_rows(invalid, with_reasons=True), batch_id),
                 partial(self.reject_log.append, invalid, batch_id),
             ]
             run_concurrently(self.spark, writes)
+
+    def _store(self, table: str, rows: DataFrame, batch_id: int) -> None:
+        named, number = rows.withColumn(TARGET, F.lit(table)), self.batch_in(self.audit, batch_id)
+        self.refusals.of_step(table, batch_id, partial(self.audit.append_all, [table], named, number))

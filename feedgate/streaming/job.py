@@ -15,15 +15,29 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedgate.config.model import ConfigError
 from feedgate.session import session_settings
+from feedgate.sinks.warehouse import Warehouse
+from feedgate.sinks.writers import Writer
 from feedgate.sources.feeds import Feed, on_all_cores
 from feedgate.storage import SharedPath
 
 _OWNER_FILE = ".owner"
+_ID_SOURCE_FILE = ".id-source"
 
 # A query copies the session's settings as it starts, so jobs with settings of their own start one at a time.
 _LAUNCHING = threading.Lock()
 
 
+def triggered(writer: DataStreamWriter, interval: str | None) -> DataStreamWriter:
+    """``writer`` set to look for input every ``interval``; with None, to stop at the input's present end."""
+    return writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
+
+
+def has_unfinished_batch(folder: SharedPath) -> bool:
+    """Whether the job in ``folder`` has begun a batch that it has not yet saved its progress for."""
+    begun, finished = ({int(f.name) for f in (folder / "progress" / log).children()} for log in ("offsets", "commits"))
+    return max(begun, default=-1) > max(finished, default=-1)
+
+
 class FeedJob(ABC):
     """A job that follows a feed in batches and keeps its progress and outputs under ``folder``.
 
@@ -37,6 +51,7 @@ class FeedJob(ABC):
     def __init__(self, folder: SharedPath):
         self.folder = folder
         self.spark = folder.spark
+        self._first_batches: dict[Warehouse, int] = {}
 
     def transform(self, messages: DataFrame) -> DataFrame:
         """The part of the work that is planned once, on the stream."""
@@ -59,7 +74,7 @@ class FeedJob(ABC):
         messages = feed.stream(self.spark)
         if feed.has_unwanted_backlog and not (self.folder / _OWNER_FILE).exists():
             self._skip_backlog(messages)
-        self._claim_folders()
+        self._claim_outputs(feed)
         return self._launch(self.transform(messages).writeStream.foreachBatch(self.write_batch), interval)
 
     def run(self, feed: Feed) -> Self:
@@ -67,20 +82,32 @@ class FeedJob(ABC):
         self.start(feed, interval=None).awaitTermination()
         return self
 
-    def _claim_folders(self) -> None:
-        """Tie each output folder to this job's saved progress.
+    def batch_in(self, warehouse: Warehouse, batch_id: int) -> int:
+        """The number that one of this job's batches has among those of all writers of ``warehouse``."""
+        return self._first_batches.get(warehouse, 0) + batch_id
+
+    def _claim_outputs(self, feed: Feed) -> None:
+        """Tie the outputs and the source of ids to this job's saved progress, or fail before anything is written.
 
-        A folder skips the batch numbers it has seen. A second job, or one that lost its progress,
-        counts from zero again, and its rows would silently go missing there.
+        A folder skips the batch numbers it has seen. A second job, or one that lost its progress, counts from zero
+        again, and its rows would silently go missing there. Warehouses take several jobs, if no ids can clash.
         """
-        identity = self.folder / "progress" / _OWNER_FILE
+        identity, recorded = self.folder / "progress" / _OWNER_FILE, self.folder / "progress" / _ID_SOURCE_FILE
         identity.publish_bytes(uuid.uuid4().hex.encode())
-        job_id = identity.read_bytes()
-        for folder in (self.folder, *(output.folder for output in self.given_outputs() if hasattr(output, "folder"))):
+        job_id, id_source = identity.read_bytes(), feed.id_source(self.spark)
+        if recorded.exists() and (earlier := recorded.read_bytes().decode()) != id_source:
+            raise ConfigError(f"the job in {self.folder} took its ids from {earlier}, not from {id_source}")
+        warehouses = list(dict.fromkeys(output for output in self.given_outputs() if hasattr(output, "writers")))
+        own = (output for output in self.given_outputs() if hasattr(output, "folder") and output not in warehouses)
+        for folder in (self.folder, *(output.folder for output in own)):
             owner = folder / _OWNER_FILE
             owner.publish_bytes(job_id)
             if owner.read_bytes() != job_id:
                 raise ConfigError(f"{folder} holds the output of another job, or of one whose progress is gone")
+        share = (None if wanted is None else sorted(wanted) for wanted in (feed.topics, feed.partitions))
+        firsts = Writer(job_id.decode(), id_source, *share).enrol([warehouse.writers for warehouse in warehouses])
+        self._first_batches = dict(zip(warehouses, firsts))
+        recorded.publish_bytes(id_source.encode())
 
     def _skip_backlog(self, messages: DataFrame) -> None:
         """Mark the files that are there as read. The filter is on file metadata, so none is opened."""
@@ -88,7 +115,7 @@ class FeedJob(ABC):
         self._launch(self.transform(nothing).writeStream.format("noop"), None).awaitTermination()
 
     def _launch(self, writer: DataStreamWriter, interval: str | None) -> StreamingQuery:
-        writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
+        writer = triggered(writer, interval)
         with _LAUNCHING, session_settings(self.spark, self.stream_settings()):
             return writer.start(outputMode=self.output_mode, checkpointLocation=str(self.folder / "progress"))
 

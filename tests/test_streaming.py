@@ -2,7 +2,7 @@
 
 import os
 import random
-from dataclasses import replace
+from dataclasses import astuple, replace
 from datetime import timedelta
 from itertools import pairwise
 from pathlib import Path
@@ -19,7 +19,7 @@ from feedgate.sources.feeds import FileFeed
 from feedgate.sources.tables import read_table
 from feedgate.storage import SharedPath
 from feedgate.streaming.checker import LAYOUTS_FROM_CACHE, Checker, Outputs
-from feedgate.streaming.counts import Fleet, HourlyStats, ReadPositions, RunningCounts
+from feedgate.streaming.counts import BatchTotals, Fleet, HourlyStats, ReadPositions, RunningCounts
 from feedgate.streaming.fixed_checker import FixedChecker
 from feedgate.streaming.incidents import RejectAlerts, RejectBursts, RejectRepairs
 from feedgate.streaming.mirror import TableMirror
@@ -157,6 +157,33 @@ def test_counts_are_emitted_after_every_batch(spark, folder, landing):
     assert_same_rows(job.counts.read(), [("valid", 1), ("valid", 2), ("valid", 3)])
 
 
+def test_each_batch_reports_its_own_totals_and_they_add_up_to_the_stored_counts(spark, folder, landing):
+    land(landing, [message(1, change(after={})), message(2, "junk"), message(3, None)])
+    land(landing, [message(4, change(after={}))])
+    land(landing, [])
+    feed, reports = FileFeed(landing, options={"maxFilesPerTrigger": "1"}), []
+    checker = Checker(folder / "checker", book(spark), Outputs(), on_batch=reports.append).run(feed)
+    expected = [(3, 1, 2), (1, 1, 0), (0, 0, 0)]
+    assert [report.batch_id for report in reports] == [0, 1, 2]
+    assert_same_rows((astuple(report)[1:] for report in reports), expected)
+    assert_same_rows(checker.counts.read(), [("valid", 2), ("invalid", 2)])
+    query = RunningCounts(folder / "counter", book(spark)).start(feed, interval=None)
+    query.awaitTermination()
+    assert_same_rows((progress.observedMetrics["totals"] for progress in query.recentProgress), expected)
+
+
+def test_totals_come_from_the_write_that_reads_the_verdicts_anyway(spark, tmp_path):
+    land(tmp_path, [{"success": True}], "success boolean")
+
+    def write_and_lose_the_input(verdicts):
+        verdicts.write.format("noop").mode("append").save()
+        next(tmp_path.glob("*.parquet")).write_bytes(b"no longer readable")
+        return True
+
+    verdicts = spark.read.parquet(str(tmp_path))
+    assert BatchTotals.observed(verdicts, 5, write_and_lose_the_input) == BatchTotals(5, 1, 1, 0)
+
+
 def test_a_fleet_reports_its_tasks_before_any_message_comes(spark, folder, landing):
     fleet = Fleet(folder, book(spark, [], [setting("a"), setting("b"), setting("c", topic="other", enabled=None)]))
     assert_same_rows(fleet.run(FileFeed(landing)).result(), [("mixed-topic", 2, 0, 0, 0, None)])
