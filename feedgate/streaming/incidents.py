@@ -86,8 +86,8 @@ class RejectBursts(BatchwiseJob):
 class RejectRepairs(BatchwiseJob):
     """Keeps in ``repairs`` each rejected change with the first valid change of its row within ``horizon``.
 
-    A batch can only matter to rejects from one horizon before it up to its end. Only those are matched
-    again, from a slim log of arrivals that is filed by day, so the work does not grow with the past.
+    A batch can only matter to rejects of its own rows, from one horizon before it up to its end. Only those are
+    matched again, from a slim log of arrivals that is filed by day, so the work does not grow with the past.
     """
 
     def __init__(self, folder: SharedPath, book: RuleBook, horizon: timedelta = timedelta(hours=24)):
@@ -104,14 +104,16 @@ class RejectRepairs(BatchwiseJob):
             first, last = arrivals.agg(F.min("received_at"), F.max("received_at")).first()
             if first is None:
                 return
-            rejects = self._arrived(first - self.horizon, last).where(~F.col("success"))
-            valid = self._arrived(first, last + self.horizon).where("success")
+            own_rows = Lookup.measured(arrivals.select(*ROW).distinct(), ROW)
+            rejects = self._arrived(own_rows, first - self.horizon, last).where(~F.col("success"))
+            valid = self._arrived(own_rows, first, last + self.horizon).where("success")
             is_news = (F.col("received_at") >= moment(first)) | F.col("repaired_at").isNotNull()
             self.repairs.upsert(incidents.match_repairs(rejects, valid, self.horizon).where(is_news), batch_id)
 
-    def _arrived(self, start: datetime, end: datetime) -> DataFrame:
+    def _arrived(self, rows: Lookup, start: datetime, end: datetime) -> DataFrame:
         on_days = self._arrivals.read(start.date(), end.date())
-        return on_days.where(F.col("received_at").between(moment(start), moment(end)))
+        in_time = on_days.where(F.col("received_at").between(moment(start), moment(end)))
+        return rows.attach(in_time, spread_by="msg_id", how="left_semi")
 
     def result(self) -> DataFrame:
         """Every reject with its ``repair_msg_id`` and ``wait_ms``, which are null while it has no repair."""
