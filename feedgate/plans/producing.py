@@ -15,9 +15,11 @@ from feedgate.operators.encoding import SourceTable, encode_changes, encode_snap
 from feedgate.operators.envelope import decode
 from feedgate.operators.person_profile import SEXES
 from feedgate.operators.synthetic import ColumnSpec, Fault, OperationMix
+from feedgate.plans.inputs import load_config
 from feedgate.sinks.topics import FolderTopics
 from feedgate.sources.tables import read_table
-from feedgate.storage import new_folder
+from feedgate.storage import SharedPath, job_folder, new_folder, write_table
+from feedgate.streaming.rehearsal import FaultPlan, Rehearsal, fault_report
 
 FEED_START = datetime(2025, 3, 3)
 SEED = 20250303
@@ -88,6 +90,24 @@ def inject_faults(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataF
     return corrupted.select("idcard", "picked", "faults", *(fault.field for fault in PERSON_FAULTS))
 
 
+def fault_rehearsal_job(
+    spark: SparkSession, data_dir: str, plan: FaultPlan = FaultPlan(PERSON_FAULTS, SEED), output: str | None = None
+) -> DataFrame:
+    """Send the people, with injected faults, through a live feed and the checker, and show what it caught.
+
+    The result is stored as ``report/rows`` in the job's folder, and each field's totals as ``report/fields``.
+    """
+    folder, config = job_folder(spark, output, "rehearsal"), load_config(spark, data_dir, "rules", "settings")
+    people = read_table(spark, data_dir, "baseinfo")
+    outcomes = Rehearsal(folder, config, SourceTable("baseinfo", "idcard"), people, plan, FEED_START).run().outcomes()
+
+    def write_report(draft: SharedPath) -> None:
+        write_table(fault_report(write_table(outcomes, draft / "rows"), plan.faults), draft / "fields")
+
+    (folder / "report").publish(write_report)
+    return spark.read.schema(outcomes.schema).parquet(str(folder / "report" / "rows"))
+
+
 def derive_changelog(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """The orders expanded into a consistent history of inserts, updates and deletes."""
     orders = read_table(spark, data_dir, "orderinfo").select("orderid", *ORDER_UPDATES).distinct()
