@@ -8,13 +8,14 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.config.connections import Connections, read_connections
-from feedgate.config.model import ConfigError
+from feedgate.config.model import CheckerConfig, ConfigError
 from feedgate.config.yaml_files import CONNECTION_FILE, ConfigFiles
 from feedgate.functions.identity_numbers import identity_number_problem
 from feedgate.operators.encoding import SourceTable, as_landed, encode_snapshot
@@ -26,15 +27,20 @@ from feedgate.plans.catalog import JOBS
 from feedgate.session import build_session, empty_frame
 from feedgate.sinks.jdbc import JdbcWarehouse
 from feedgate.sinks.topics import KafkaTopics
-from feedgate.sinks.warehouse import ParquetWarehouse
+from feedgate.sinks.warehouse import ParquetWarehouse, logged_between, with_log_date
 from feedgate.sources.feeds import START_POSITIONS, Feed, FileFeed, KafkaFeed
-from feedgate.sources.results import ResultTables
+from feedgate.sources.results import ResultTable, ResultTables
 from feedgate.sources.tables import TABLE_SCHEMAS
 from feedgate.storage import SharedPath, new_folder, write_table
+from feedgate.streaming.backfill import Backfill
 from feedgate.streaming.checker import Checker, Outputs, checker_ledger, configured_checker
+from feedgate.streaming.cluster import CheckerCluster
+from feedgate.streaming.compaction import Compaction
 from feedgate.streaming.counts import Fleet, HourlyStats, RunningCounts, hourly_table
 from feedgate.streaming.fixed_checker import FixedChecker
 from feedgate.streaming.incidents import RejectAlerts, RejectBursts, RejectRepairs
+from feedgate.streaming.publisher import TablePublisher, utc_now
+from feedgate.streaming.rehearsal import FaultPlan, Rehearsal, fault_report
 
 BUILT_IN_CHECKS = {"identity_number": identity_number_problem}
 
@@ -67,12 +73,22 @@ def _connections(spark: SparkSession, args: argparse.Namespace) -> Connections:
 def _feed(args: argparse.Namespace, connections: Connections) -> Feed:
     subscription = {"topics": [args.topic] if args.topic else None, "start": args.start or Feed.start}
     if args.feed:
-        return FileFeed(args.feed, **subscription)
+        return FileFeed(args.feed, options={"recursiveFileLookup": "true"}, **subscription)
     if connections.broker:
         return KafkaFeed(connections.broker, **subscription)
     raise ConfigError("give --feed, or a connection file that names a broker")
 
 
+def _rule_options(args: argparse.Namespace) -> dict[str, Any]:
+    return {"checks": BUILT_IN_CHECKS, "all_rules": args.all_rules, "use_templates": args.templates}
+
+
+def _config(spark: SparkSession, args: argparse.Namespace) -> CheckerConfig:
+    """The configuration folder as it is now."""
+    files = ConfigFiles(SharedPath(spark, args.config_dir), aliases=dict(args.alias))
+    return replace(files.load(), **_rule_options(args))
+
+
 def _show(rows: DataFrame, args: argparse.Namespace) -> None:
     rows.show(args.show, truncate=False)
 
@@ -87,11 +103,15 @@ def check(spark: SparkSession, args: argparse.Namespace) -> None:
     places = (_path(spark, location) for location in (args.config_dir, args.schema, args.rules))
     files = ConfigFiles(*places, aliases=dict(args.alias))
     connections, folder = _connections(spark, args), SharedPath(spark, args.output)
-    options = {"checks": BUILT_IN_CHECKS, "all_rules": args.all_rules, "use_templates": args.templates}
-    branches = {topic: F.expr(condition) for topic, condition in args.branch}
-    outputs = replace(Outputs.under(folder, connections), branches=branches)
-    feed = _feed(args, connections)
-    _follow(*configured_checker(files, feed, folder, args.topic, outputs, args.start, **options), args)
+    feed, outputs = _feed(args, connections), Outputs.under(folder, connections)
+    if args.member:
+        cluster = CheckerCluster(folder, connections)
+        folder, feed, outputs = cluster.member_folder(args.member), cluster.share(feed), cluster.outputs(args.member)
+    outputs = replace(outputs, branches={topic: F.expr(condition) for topic, condition in args.branch})
+    checker, feed = configured_checker(files, feed, folder, args.topic, outputs, args.start, **_rule_options(args))
+    if args.follow:
+        checker.on_batch = print
+    _follow(checker, replace(feed, partitions=args.partitions), args)
 
 
 def check_people(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -105,25 +125,50 @@ def check_people(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep counts, statistics or incidents of a feed current, under the YAML rules as they are at its start."""
-    files = ConfigFiles(SharedPath(spark, args.config_dir), aliases=dict(args.alias))
-    config = replace(files.load(), checks=BUILT_IN_CHECKS)
-    book, feed = RuleBook.compile(spark, config).snapshot(), _feed(args, _connections(spark, args))
+    book, feed = RuleBook.compile(spark, _config(spark, args)).snapshot(), _feed(args, _connections(spark, args))
     job = MONITORS[args.monitor](SharedPath(spark, args.output) / args.monitor, book)
     job.start(replace(feed, topics=feed.topics or source_topic_names(book)), args.follow).awaitTermination()
     _show(job.result(), args)
 
 
+def _source(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return spark.read.load(args.table, args.format, header=True, inferSchema=True)
+
+
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish a table as insert messages."""
-    rows = spark.read.load(args.table, args.format, header=True, inferSchema=True)
-    now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
-    messages = encode_snapshot(rows, SourceTable(args.name, args.key, args.database, topic=args.topic), now)
-    if args.output:
-        as_landed(messages, now).write.parquet(args.output, mode="append")
-    elif broker := _connections(spark, args).broker:
-        KafkaTopics(broker).append(messages, batch_id=0)
+    """Publish a table as insert messages, once or as files are added to it."""
+    rows, table = _source(spark, args), SourceTable(args.name, args.key, args.database, topic=args.topic)
+    broker, now = _connections(spark, args).broker, utc_now()
+    if not args.output and (args.follow or not broker):
+        raise ConfigError("give --output" if args.follow else "give --output, or a connection file that names a broker")
+    if args.follow:
+        publisher = TablePublisher(SharedPath(spark, args.output), table, broker and KafkaTopics(broker))
+        growing = spark.readStream.load(args.table, args.format, rows.schema, header=True)
+        publisher.start(growing, args.follow).awaitTermination()
+    elif args.output:
+        as_landed(encode_snapshot(rows, table, now), now).write.parquet(args.output, mode="append")
     else:
-        raise ConfigError("give --output, or a connection file that names a broker")
+        KafkaTopics(broker).append(encode_snapshot(rows, table, now), batch_id=0)
+
+
+def rehearse(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Send a table with injected faults through the checker, and count per field what the rules caught."""
+    plan, table = FaultPlan.read(SharedPath(spark, args.faults)), SourceTable(args.name, args.key)
+    folder, rows = SharedPath(spark, args.output), _source(spark, args)
+    outcomes = Rehearsal(folder, _config(spark, args), table, rows, plan, utc_now()).run().outcomes()
+    _show(fault_report(outcomes, plan.faults), args)
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the batches in a checker's Parquet tables into a few files per day. The checker may keep running."""
+    merged = Compaction(SharedPath(spark, args.data)).run()
+    print(f"merged {merged.batches} batch folders into {merged.days} days of tables")
+
+
+def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Judge a checker's stored rows again under the YAML rules as they are now, and move those that changed."""
+    book = RuleBook.compile(spark, _config(spark, args)).snapshot()
+    print(f"judged {Backfill(SharedPath(spark, args.data), book).run().count()} stored rows again")
 
 
 def _result_tables(spark: SparkSession, args: argparse.Namespace) -> ResultTables:
@@ -133,20 +178,24 @@ def _result_tables(spark: SparkSession, args: argparse.Namespace) -> ResultTable
     audit = ParquetWarehouse(folder / "audit")
     results = ResultTables.in_folder(spark, args.data, outputs.clean, outputs.quarantine, audit)
     if (folder / "hourly").exists():
-        results.tables["quality_stats"] = hourly_table(folder / "hourly").read()
+        results.tables["quality_stats"] = ResultTable(hourly_table(folder / "hourly").read)
     return results
 
 
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the dashboard of either checker's rejects, and of any hourly statistics."""
-    stored, ledger = _result_tables(spark, args).tables, checker_ledger(SharedPath(spark, args.data))
+    folder, stored = SharedPath(spark, args.data), _result_tables(spark, args).tables
+    ledger, audit = checker_ledger(folder), ParquetWarehouse(folder / "audit")
     if ledger.folder.exists():
-        rejects, keywords = ledger.rejects(), FIELD_KEYWORDS
+        rejects, keywords = ledger.rejects(args.since), FIELD_KEYWORDS
+    elif "invalid_data" in audit.names():
+        rejects, keywords = audit.read("invalid_data", args.since), DETAIL_KEYWORDS
     elif "invalid_data" in stored:
-        rejects, keywords = stored["invalid_data"], DETAIL_KEYWORDS
+        rejects, keywords = logged_between(with_log_date(stored["invalid_data"].read()), args.since), DETAIL_KEYWORDS
     else:
         raise ConfigError(f"{args.data} holds neither a checker's verdicts nor the table invalid_data")
-    stats = stored.get("quality_stats", empty_frame(spark, TABLE_SCHEMAS["quality_stats"]))
+    has_stats = "quality_stats" in stored
+    stats = stored["quality_stats"].read() if has_stats else empty_frame(spark, TABLE_SCHEMAS["quality_stats"])
     sections = dashboard_sections(rejects, stats, keywords)
     if unknown := set(args.section) - sections.keys():
         raise ConfigError(f"there is no section {unknown.pop()}; choose from {', '.join(sections)}")
@@ -189,14 +238,14 @@ def _parser() -> argparse.ArgumentParser:
         return own
 
     configured, fixed, watcher, publisher = map(add, (check, check_people, watch, publish))
-    board, query = add(dashboard), add(sql)
+    rehearser, compactor, corrector, board, query = map(add, (rehearse, compact, backfill, dashboard, sql))
     runner = add(run, epilog=_job_list(), formatter_class=argparse.RawDescriptionHelpFormatter)
 
     configured.add_argument("-c", "--config-dir", help="folder with app-config.yaml, schemas/ and rules/")
     configured.add_argument("-s", "--schema", help="schema file or folder to use instead")
     configured.add_argument("-r", "--rules", help="rule file or folder to use instead")
-    configured.add_argument("--all-rules", action="store_true", help="apply every enabled rule on a field")
-    configured.add_argument("--templates", action="store_true", help="word errors with the rules' own messages")
+    configured.add_argument("--member", help="this checker's name among several that share the output folder")
+    configured.add_argument("--partitions", nargs="+", type=int, help="read only these partitions of each topic")
     configured.add_argument(
         "--branch",
         nargs=2,
@@ -206,28 +255,38 @@ def _parser() -> argparse.ArgumentParser:
         help="also publish the verdicts that meet a SQL condition to this topic",
     )
     watcher.add_argument("monitor", choices=MONITORS, help="what to keep, in a subfolder of this name")
-    watcher.add_argument("-c", "--config-dir", required=True, help="the checker's configuration folder")
     fixed.add_argument("--skip", nargs="+", default=(), choices=PERSON_FIELDS, help="checks to switch off")
-    publisher.add_argument("table", help="the table's file or folder")
-    publisher.add_argument("--format", default="parquet", help="a format that Spark reads; CSV needs a header")
     publisher.add_argument("-o", "--output", help="land the messages in this folder instead of sending them")
-    publisher.add_argument("--name", required=True, help="the table's name in the messages")
-    publisher.add_argument("--key", required=True, help="its key column")
     publisher.add_argument("--database", default=SourceTable.database, help="its database's name")
     publisher.add_argument("-t", "--topic", help="default: NAME-topic")
+    rehearser.add_argument("--faults", required=True, help="YAML file with the seed and each field's bad values")
+    rehearser.add_argument("-o", "--output", required=True, help="folder for the feed and the verdicts")
+    board.add_argument("--since", type=date.fromisoformat, metavar="DATE", help="read only rejects from this day on")
     board.add_argument("--section", nargs="+", default=(), help="show only these sections")
     query.add_argument("text", nargs="?", help="Spark SQL; leave out to list the tables")
     runner.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs below")
     runner.add_argument("-o", "--output", help="folder for the job's outputs, or for its result if it writes none")
 
+    for own in (publisher, rehearser):
+        own.add_argument("table", help="the table's file or folder")
+        own.add_argument("--format", default="parquet", help="a format that Spark reads; CSV needs a header")
+        own.add_argument("--name", required=True, help="the table's name in the messages")
+        own.add_argument("--key", required=True, help="its key column")
+    for own in (watcher, rehearser, corrector):
+        own.add_argument("-c", "--config-dir", required=True, help="the checker's configuration folder")
+    for own in (configured, watcher, rehearser, corrector):
+        own.add_argument("--all-rules", action="store_true", help="apply every enabled rule on a field")
+        own.add_argument("--templates", action="store_true", help="word errors with the rules' own messages")
+    for own in (configured, fixed, watcher, publisher):
+        own.add_argument("--follow", nargs="?", const="1 second", metavar="INTERVAL", help="keep running")
     for own in (configured, fixed, watcher):
         own.add_argument("--feed", help="landed Parquet messages to read instead of a broker")
         own.add_argument("-t", "--topic", help="read only this topic")
         own.add_argument("--start", choices=START_POSITIONS, help="where a new job begins; by default the earliest")
-        own.add_argument("--follow", nargs="?", const="1 second", metavar="INTERVAL", help="keep running")
         own.add_argument("-o", "--output", required=True, help="folder for outputs and saved progress")
     for own in (configured, fixed, watcher, publisher, board, query):
         own.add_argument("--connections", help="YAML file that names the broker and the databases")
+    for own in (configured, fixed, watcher, publisher, rehearser, corrector, board, query):
         own.add_argument(
             "--alias",
             nargs=2,
@@ -236,9 +295,9 @@ def _parser() -> argparse.ArgumentParser:
             metavar=("YOURS", "OURS"),
             help="read a table setting or a section of the connection file under another name",
         )
-    for own in (board, query, runner):
+    for own in (compactor, corrector, board, query, runner):
         own.add_argument("--data", required=True, help="folder of Parquet tables")
-    for own in (configured, fixed, watcher, board, query, runner):
+    for own in (configured, fixed, watcher, rehearser, board, query, runner):
         own.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
     return parser
 

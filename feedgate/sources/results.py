@@ -1,38 +1,129 @@
-"""Stored result tables, offered to SQL under their own names."""
+"""Stored result tables, offered to SQL under their own names through Spark's session catalog."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+import threading
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from feedgate.functions.text import quoted_name
-from feedgate.sinks.warehouse import Warehouse
-from feedgate.sources.tables import read_table, table_path
-from feedgate.storage import SharedPath
+from feedgate.session import as_struct, run_concurrently
+from feedgate.sinks.warehouse import ParquetWarehouse, Warehouse
+from feedgate.sources.tables import TABLE_SCHEMAS, read_table, table_path
+from feedgate.storage import SharedPath, work_folder
 
 RESULT_TABLES = ("valid_data", "invalid_data", "e_baseinfo", "quality_stats")
 
+# The names that a catalog takes and keeps as they are.
+_CATALOG_NAME = re.compile(r"[a-z0-9_]+")
+
+# The current database and temporary views belong to the whole session, so one statement is resolved at a time.
+_RESOLVING = threading.Lock()
+
+
+@dataclass(frozen=True)
+class ResultTable:
+    """How to ``read`` a table once it is wanted. One that is plain Parquet also has a ``location`` and ``columns``."""
+
+    read: Callable[[], DataFrame]
+    location: SharedPath | None = None
+    columns: Callable[[], StructType] | None = None
+
+    @classmethod
+    def in_warehouse(cls, warehouse: Warehouse, name: str) -> ResultTable:
+        if not isinstance(warehouse, ParquetWarehouse):
+            return cls(partial(warehouse.read, name))
+        return cls(partial(warehouse.read, name), warehouse.location(name), partial(warehouse.columns_on_disk, name))
+
 
 class ResultTables:
-    """A set of named tables that a user's SQL can read."""
+    """Named tables that a user's SQL can read. None is listed or opened before a statement names it.
 
-    def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame]):
+    Parquet tables become external tables of ``database``, by default a new one. They show their partition columns,
+    so a filter on ``feed_log_date`` skips the other dates. With a metastore they outlive the session, and dropping
+    them deletes no file. A database's tables, whose credentials belong in no catalog, and tables with names that a
+    catalog refuses are temporary views for the length of a statement.
+    """
+
+    def __init__(self, spark: SparkSession, tables: Mapping[str, ResultTable], database: str | None = None):
         self.spark = spark
         self.tables = dict(tables)
+        self.database = database or f"feedgate_{uuid.uuid4().hex}"
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, data_dir: str, *warehouses: Warehouse) -> ResultTables:
+    def in_folder(
+        cls, spark: SparkSession, data_dir: str, *warehouses: Warehouse, database: str | None = None
+    ) -> ResultTables:
         """Those of ``RESULT_TABLES`` that ``data_dir`` has, and all tables of the ``warehouses``."""
-        present = [name for name in RESULT_TABLES if SharedPath(spark, table_path(data_dir, name)).exists()]
-        stored = {name: warehouse.read(name) for warehouse in warehouses for name in warehouse.names()}
-        return cls(spark, {name: read_table(spark, data_dir, name) for name in present} | stored)
+        given = {
+            name: ResultTable(partial(read_table, spark, data_dir, name), path, partial(as_struct, TABLE_SCHEMAS[name]))
+            for name in RESULT_TABLES
+            if (path := SharedPath(spark, table_path(data_dir, name))).exists()
+        }
+        stored = {name: ResultTable.in_warehouse(own, name) for own in warehouses for name in own.names()}
+        return cls(spark, given | stored, database)
 
     def names(self) -> list[str]:
         return sorted(self.tables)
 
+    def register(self, names: Iterable[str] | None = None) -> None:
+        """Enter the Parquet tables, or those with the given ``names``, in the catalog for any SQL to use."""
+        unused = work_folder(self.spark, "catalog").uri()
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [quoted_name(self.database), unused])
+        wanted = filter(self._fits_catalog, self.tables if names is None else names)
+        run_concurrently(self.spark, (partial(self._create, name) for name in wanted))
+
     def sql(self, text: str, **parameters: object) -> DataFrame:
-        """Run Spark SQL, with the tables as temporary views. ``parameters`` fill markers such as ``:day``."""
-        for name, table in self.tables.items():
-            table.createOrReplaceTempView(quoted_name(name))
-        return self.spark.sql(text, args=parameters)
+        """Run Spark SQL with ``database`` as the current one. ``parameters`` fill markers such as ``:day``."""
+        with _RESOLVING, self._in_database() as offer:
+            if re.match(r"\s*SHOW\s+TABLE", text, re.IGNORECASE):
+                offer(self.names())
+            waiting = {quoted_name(name): name for name in self.tables}
+            while True:
+                try:
+                    return self.spark.sql(text, args=parameters)
+                except AnalysisException as error:
+                    missing = (error.getMessageParameters() or {}).get("relationName", "")
+                    missing = missing.removeprefix(f"{quoted_name(self.database)}.")
+                    found = [known for known in waiting if known.lower() == missing.lower()]
+                    if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND" or not found:
+                        raise
+                    offer([waiting.pop(missing if missing in found else found[0])])
+
+    def _fits_catalog(self, name: str) -> bool:
+        return bool(self.tables[name].location and _CATALOG_NAME.fullmatch(name))
+
+    def _create(self, name: str) -> None:
+        table, qualified = self.tables[name], f"{quoted_name(self.database)}.{quoted_name(name)}"
+        columns = table.columns().toNullable().toDDL()
+        statement = f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}) USING parquet LOCATION ?"
+        self.spark.sql(statement, [table.location.uri()])
+
+    @contextmanager
+    def _in_database(self) -> Iterator[Callable[[list[str]], None]]:
+        """Inside the block the database is current, and the yielded function makes more tables known."""
+        catalog, views = self.spark.catalog, []
+
+        def offer(names: list[str]) -> None:
+            self.register(names)
+            for name in (name for name in names if not self._fits_catalog(name)):
+                self.tables[name].read().createOrReplaceTempView(quoted_name(name))
+                views.append(name)
+
+        earlier = catalog.currentDatabase()
+        self.register([])
+        catalog.setCurrentDatabase(quoted_name(self.database))
+        try:
+            yield offer
+        finally:
+            catalog.setCurrentDatabase(earlier)
+            for name in views:
+                catalog.dropTempView(name)
