@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgate.operators import changelog, identity
+from feedgate.operators.envelope import decode_table
+from feedgate.operators.references import Reference, audit_references
+from feedgate.operators.verdicts import judge
 from feedgate.plans.inputs import load_book, load_changes, load_feed, load_messages, load_stream_book, load_verdicts
 from feedgate.sources.tables import read_table
 from feedgate.storage import job_folder, new_folder, write_table
 from feedgate.streaming.mirror import TableMirror
 
+ORDER_BUYER = Reference("orderinfo", "userid", parent_table="baseinfo", parent_field="idcard")
+
 
 def latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log of all tables folded into the fields of the rows that are live at the end."""
@@ -62,3 +67,12 @@ def rekeyed_row_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_person_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """People who are registered more than once, a fault that no rule on a single row can see."""
     return identity.duplicate_people(read_table(spark, data_dir, "baseinfo"))
+
+
+def referential_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each accepted order's buyer existed in the clean people data when the order changed."""
+    changes = decode_table(load_messages(spark, data_dir), ORDER_BUYER.table, ORDER_BUYER.parent_table)
+    people = read_table(spark, data_dir, ORDER_BUYER.parent_table)
+    audited = audit_references(judge(changes, load_book(spark, data_dir)), ORDER_BUYER, people)
+    orders = audited.toDF("msg_id", "userid", "buyer_state", "buyer_msg_id", "held_back")
+    return orders.replace("unset", "no_buyer", "buyer_state")

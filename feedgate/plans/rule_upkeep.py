@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgate.config.model import CheckerConfig
 from feedgate.config.yaml_files import write_config
-from feedgate.operators import estimates, learning, profiling, rule_reports
-from feedgate.plans.inputs import load_book, load_changes, load_verdicts
+from feedgate.operators import estimates, learning, profiling, rule_reports, schema_learning
+from feedgate.operators.envelope import decode
+from feedgate.plans.inputs import load_book, load_changes, load_messages, load_verdicts
 from feedgate.sources.tables import read_table
 from feedgate.storage import materialize, new_folder
 
@@ -80,3 +81,12 @@ def learn_enum_rules(spark: SparkSession, data_dir: str, output: str | None = No
 def learn_regex_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Propose patterns for code-like fields such as parcel numbers, and write them as disabled YAML rules."""
     return _written_as_rules(learning.propose_patterns(load_changes(spark, data_dir)), "regex", output)
+
+
+def learn_table_schemas(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Propose each table's types, required columns and key from its changes, and write them as schema files."""
+    changes = decode(load_messages(spark, data_dir), tags=True)
+    proposals = materialize(schema_learning.propose_schemas(changes), "proposals")
+    config = CheckerConfig(fields=schema_learning.as_declared_fields(proposals))
+    write_config(config, new_folder(spark, output, "proposed-schemas"), stem="learned")
+    return proposals

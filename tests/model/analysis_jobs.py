@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
 from itertools import pairwise
+from statistics import multimode
 
 from tests.model import values as v
 from tests.model.checking import fields_of, grouped, rule_errors
@@ -315,3 +316,41 @@ def learn_enum_rules(world):
         common = {value: count for value, count in counts.items() if count * 20 >= total}
         if total >= 40 and sum(common.values()) * 10 >= total * 9:
             yield from ((*key, value, count, total, total - sum(common.values())) for value, count in common.items())
+
+
+def referential_integrity_audit(world):
+    people = (c for c in world.changes if c.table == "baseinfo" and c.stage in ("ok", "rules"))
+    histories = grouped(sorted(people, key=lambda c: c.order), lambda c: c.value("idcard"))
+    at_start = {person.idcard for person in world.table("baseinfo")}
+    for order in (c for c in world.changes if c.table == "orderinfo" and c.ok and c.opcode != "D"):
+        buyer = order.value("userid")
+        if not v.trim(buyer):
+            yield order.msg_id, buyer, "no_buyer", None, False
+            continue
+        state, last_accepted, held_back = "present" if buyer in at_start else "unknown", None, False
+        for c in (c for c in histories.get(buyer, ()) if c.order < order.order):
+            held_back = not c.ok
+            if c.ok:
+                state, last_accepted = "deleted" if c.opcode == "D" else "present", c.msg_id
+        yield order.msg_id, buyer, state, last_accepted, held_back
+
+
+def _vote(change, field):
+    images = change.record["allfields"]
+    tag = v.text_of((images.get("afterData") or images["after_data"])[field].get("type")) or ""
+    if tag.endswith(("Timestamp:INT64", "Timestamp:STRING")):
+        return "TIMESTAMP"
+    exact = {"null:INT64": "BIGINT", "null:INT32": "INT", "null:FLOAT64": "DOUBLE", "null:BYTES": "BYTES"}
+    return "DECIMAL" if tag.endswith("Decimal:BYTES") else exact.get(tag, "STRING")
+
+
+def learn_table_schemas(world):
+    for table, changes in grouped((c for c in world.changes if c.complete), lambda c: c.table).items():
+        fields, named = {field for c in changes for field in c.after}, Counter(c.key_field for c in changes)
+        key = min(fields & named.keys(), key=lambda field: (-named[field], field), default=None)
+        for field in fields:
+            filled = [c for c in changes if v.trim(c.value(field))]
+            leaders = multimode(_vote(c, field) for c in filled)
+            kind, missing = leaders[0] if len(leaders) == 1 else "STRING", len(changes) - len(filled)
+            unconvertible = sum(v.convert(c.value(field), v.COLUMN_TYPES.get(kind, "string")) is None for c in filled)
+            yield table, field, kind, field == key, field != key and missing > 0, missing, unconvertible

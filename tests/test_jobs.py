@@ -41,6 +41,7 @@ STATEMENTS = {
     "offset_gap_audit": "offset_gaps",
     "recent_invalid": "recent_invalid",
     "recent_quality_stats": "recent_quality_stats",
+    "referential_integrity_audit": "buyers_at_order_time",
     "results_sql": "person_rejects_and_disputes",
     "route_by_opcode": "route_by_opcode",
     "row_version_history": "row_version_history",
