@@ -58,6 +58,10 @@ class Sets:
         is_first = run_starts(owners, tokens)
         return cls(tokens[is_first], np.bincount(owners[is_first], minlength=len(texts)))
 
+    @classmethod
+    def chained(cls, parts: Sequence[Sets]) -> Sets:
+        return cls(np.concatenate([part.tokens for part in parts]), np.concatenate([part.sizes for part in parts]))
+
     @classmethod
     def from_arrow(cls, lists: pa.Array | pa.ChunkedArray) -> Sets:
         return cls(pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).to_numpy().astype(np.int64))

@@ -29,7 +29,9 @@ GROUP_MEMBERS = 512
 # A group holds at most this many tokens, unless one set alone has more.
 GROUP_TOKENS = 1 << 17
 # The queries of a group are split into parts of about this many tokens, each with its own copy of the group.
-VISIT_TOKENS = 1 << 20
+VISIT_TOKENS = 1 << 18
+# A row of the matrix is read in stripes of about this many groups.
+STRIPE_GROUPS = 256
 
 # A query's number, the numbers of the members that it is linked with, and how many tokens it shares with each.
 Match = tuple[int, np.ndarray, np.ndarray]
@@ -131,9 +133,9 @@ class TokenGroups:
         node = self._node_type = sets.schema["node"].dataType.simpleString()
         # Tokens are hashes, so the smallest few are a min-hash signature, by which similar sets sort side by side.
         likeness = [*(F.get("tokens", place) for place in range(3)), F.size("tokens"), F.col("node")]
-        schema = f"nodes array<{node}>, union array<bigint>, places array<int>, sizes array<bigint>"
+        self._group_columns = f"nodes array<{node}>, union array<bigint>, places array<int>, sizes array<bigint>"
         in_order = sets.repartitionByRange(*likeness).sortWithinPartitions(*likeness)
-        groups = in_order.mapInArrow(partial(_packed, group_members), schema)
+        groups = in_order.mapInArrow(partial(_packed, group_members), self._group_columns)
         self.groups = materialize(groups.withColumn("group", F.monotonically_increasing_id()), "token-groups")
         self.matrix = materialize(self._shared_entries(), "token-group-matrix")
         self._probes = materialize(self._chosen_probes(), "probes")
@@ -161,18 +163,21 @@ class TokenGroups:
         by_group = self.groups.groupBy("group").cogroup(self.matrix.groupBy("group"))
         return by_group.applyInArrow(of_group, f"node {self._node_type}, token bigint, home bigint, first bigint")
 
-    def _candidates(self, ranks: DataFrame) -> DataFrame:
-        """Each ``node`` and other ``group`` that holds one of its probes and a member of a higher ``rank``.
+    def _lookups(self, ranks: DataFrame) -> DataFrame:
+        """Each probe with the ``hosts``: the groups that hold its token and a member of a higher ``rank``.
 
-        Probes find a link from either end, so the lower end is enough. Nodes of one rank look a token up together.
+        Probes find a link from either end, so the lower end is enough. A probe reads its row of the matrix as one
+        list, or as one per ``stripe`` if the row is long, and skips a list without any higher member.
         """
         members = self.groups.select("group", F.explode("nodes").alias("node")).join(ranks, "node")
-        highest = self.matrix.join(members.groupBy("group").agg(F.max("rank").alias("highest")), "group")
-        probes = materialize(self._probes.join(ranks, "node"), "ranked-probes")
-        asked = probes.select("token", "rank").distinct()
-        found = left_join_salted(asked, highest.select("token", "group", "highest"), ["token"], spread_by="rank")
-        higher = found.where(F.col("rank") < F.col("highest")).drop("highest")
-        return left_join_salted(probes, higher, ["token", "rank"], "node").where(F.col("group") != F.col("home"))
+        entries = self.matrix.join(members.groupBy("group").agg(F.max("rank").alias("highest")), "group")
+        stripe = F.pmod(F.xxhash64("group"), F.ceil(F.col("spread") / STRIPE_GROUPS)).alias("stripe")
+        rows = entries.groupBy("token", stripe).agg(
+            F.collect_list(F.struct("group", "highest")).alias("row"), F.max("highest").alias("highest")
+        )
+        found = left_join_salted(self._probes.join(ranks, "node"), rows, ["token"], spread_by="home")
+        hosts = F.filter("row", lambda entry: F.col("rank") < entry["highest"])["group"]
+        return found.where(F.col("rank") < F.col("highest")).withColumn("hosts", hosts)
 
     def _at_home(self, report: Report, columns: str) -> DataFrame:
         """The links within each group. Its union holds all tokens of its own members, so they always qualify."""
@@ -186,32 +191,53 @@ class TokenGroups:
 
         return self.groups.mapInArrow(opened, columns).where(F.col("one") != F.col("other"))
 
-    def _visited(self, candidates: DataFrame, report: Report, columns: str) -> DataFrame:
-        """The links of each candidate ``node`` in its ``group``. A group with many visitors is shared among tasks."""
+    def _parties(self, lookups: DataFrame) -> DataFrame:
+        """For each ``host``, its visitors from one home, packed like a group. Being alike, they share most tokens."""
+
+        def by_host(visitors: pa.Table) -> pa.Table:
+            nodes, sets = visitors["node"].combine_chunks(), Sets.from_arrow(visitors["tokens"]).each()
+            wanted = Sets.from_arrow(visitors["hosts"])
+            hosts, sizes = np.unique(wanted.tokens, return_counts=True)
+            parties = Sets(wanted.owners()[np.argsort(wanted.tokens)], sizes).each()
+            rows = (Group.of(nodes.take(party), [sets[number] for number in party]).as_row() for party in parties)
+            return pa.Table.from_batches(rows).combine_chunks().append_column("host", pa.array(hosts))
+
+        away = lookups.withColumn("hosts", F.array_remove("hosts", F.col("home"))).where(F.size("hosts") > 0)
+        hosts = F.array_distinct(F.flatten(F.collect_set("hosts"))).alias("hosts")
+        visitors = away.groupBy("node", "home", "stripe").agg(hosts).join(self._sets.hint("merge"), "node")
+        return visitors.groupBy("home", "stripe").applyInArrow(by_host, f"{self._group_columns}, host bigint")
+
+    def _visited(self, lookups: DataFrame, report: Report, columns: str) -> DataFrame:
+        """The links of each ``node`` in its ``hosts``. A group with many visitors is shared among tasks."""
         threshold = self._threshold
 
-        def opened(visitors: pa.Table, group_row: pa.Table) -> pa.Table:
-            group, queries = Group.in_row(group_row, 0), Sets.from_arrow(visitors["tokens"])
+        def opened(parties: pa.Table, group_row: pa.Table) -> pa.Table:
+            if not len(parties):
+                return pa.table({})
+            group, guests = Group.in_row(group_row, 0), [Group.in_row(parties, row) for row in range(len(parties))]
+            queries = Sets.chained([party.own_sets() for party in guests])
             no_match = 0, np.zeros(0, np.int64), np.zeros(0, np.int64)
             matches = [no_match, *group.matches(queries, threshold)]
-            return pa.Table.from_batches(report(group, visitors["node"].combine_chunks(), queries, matches))
+            nodes = pa.concat_arrays([party.nodes for party in guests])
+            return pa.Table.from_batches(report(group, nodes, queries, matches))
 
         # A visitor costs its tokens, and may be linked with every member.
-        costs = self._sets.groupBy("node").agg(F.sum(F.size("tokens") + GROUP_MEMBERS).alias("cost"))
-        visits = materialize(candidates.select("node", "group").distinct().join(costs, "node"), "visits")
-        part = F.pmod(F.xxhash64("node"), F.ceil(F.col("load") / VISIT_TOKENS)).alias("part")
-        loaded = with_group_totals(visits, ["group"], "node", load=Fold.sum("cost"))
-        visits = materialize(loaded.select("node", "group", part), "visits")
-        copies = left_join_salted(visits.select("group", "part").distinct(), self.groups, ["group"], spread_by="part")
-        visitors = visits.join(self._sets, "node").withColumnsRenamed({"group": "host", "part": "host_part"})
+        cost = F.size("places") + F.size("nodes") * GROUP_MEMBERS
+        numbered = self._parties(lookups).withColumns({"party": F.monotonically_increasing_id(), "cost": cost})
+        parties = materialize(numbered, "parties")
+        loads = parties.groupBy("host").agg(F.ceil(F.sum("cost") / VISIT_TOKENS).alias("parts"))
+        part = F.pmod(F.xxhash64("party"), F.col("parts"))
+        visitors = left_join_salted(parties, loads, ["host"], spread_by="party").withColumn("host_part", part)
+        copies = self.groups.hint("merge").join(loads.withColumnRenamed("host", "group"), "group")
+        copies = copies.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
         together = visitors.groupBy("host", "host_part").cogroup(copies.groupBy("group", "part"))
         return together.applyInArrow(opened, columns)
 
     def pairs(self) -> DataFrame:
         """Every link once: the smaller node ``one``, the ``other`` and their ``similarity``."""
         columns = f"one {self._node_type}, other {self._node_type}, similarity double"
-        candidates = self._candidates(self._sets.select("node", F.col("node").alias("rank")).distinct())
-        links = self._at_home(_every_link, columns).union(self._visited(candidates, _every_link, columns))
+        lookups = self._lookups(self._sets.select("node", F.col("node").alias("rank")).distinct())
+        links = self._at_home(_every_link, columns).union(self._visited(lookups, _every_link, columns))
         ascending = links.where(F.col("one") < F.col("other"))
         return ascending.groupBy("one", "other").agg(F.max("similarity").alias("similarity"))
 
@@ -222,13 +248,14 @@ class TokenGroups:
         crowd of near copies. Then all other candidates are visited, but only from the smaller of two components.
         So the members of a crowd, however large, are not compared with each other again.
         """
-        columns, home = f"one {self._node_type}, other {self._node_type}", F.col("home")
-        nearest = self._probes.withColumnRenamed("first", "group").where(F.col("group") != home)
+        columns = f"one {self._node_type}, other {self._node_type}"
+        nearest = self._probes.withColumns({"hosts": F.array("first"), "stripe": F.lit(0)})
         links = self._at_home(_spanning_links, columns).union(self._visited(nearest, _spanning_links, columns))
         pieces = connected_components(links)
         sized = with_group_totals(pieces, ["component"], "node", size=Fold.count())
         rank = F.struct(F.coalesce("size", F.lit(1)).alias("size"), F.coalesce("component", "node").alias("component"))
         ranks = self._sets.select("node").distinct().join(sized, "node", "left").select("node", rank.alias("rank"))
-        remaining = self._candidates(materialize(ranks, "ranks")).where(F.col("group") != F.col("first"))
+        unvisited = F.array_remove("hosts", F.col("first"))
+        remaining = self._lookups(materialize(ranks, "ranks")).withColumn("hosts", unvisited)
         bridges = self._visited(remaining, _spanning_links, columns)
         return connected_components(pieces.toDF("one", "other").union(bridges))
