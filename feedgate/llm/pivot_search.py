@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from feedgate.llm.arrays import as_lists, as_matrix
 from feedgate.llm.columns import as_column
-from feedgate.operators.skew import top_per_group
+from feedgate.operators.skew import Fold, Lookup, top_per_group, with_running
 from feedgate.storage import materialize
 from feedgate.workers import prepare_workers
 
@@ -30,6 +30,8 @@ PIVOTS = 32
 PIVOT_SAMPLE = 2048
 VALUES_PER_BLOCK = 1 << 20
 QUERIES_PER_BLOCK = 1024
+# The zones are broadcast. This many take 1 MB with the default number of pivots.
+MAX_ZONES = 4096
 
 # Distances are stored in single precision. Bounds give way by this share, which covers all rounding.
 _ROUNDING = 1e-6
@@ -87,8 +89,10 @@ class Block:
         exact = vectors.astype(object) @ query.astype(object)
         return np.clip(exact, _SCORES.min, _SCORES.max).astype(np.int64)
 
-    def best(self, query: np.ndarray, to_pivots: np.ndarray, allowed: np.ndarray, k: int) -> tuple[list, list]:
-        """The ids and scores of the ``k`` best allowed candidates.
+    def best(
+        self, query: np.ndarray, to_pivots: np.ndarray, allowed: np.ndarray, k: int, floor: int = _SCORES.min
+    ) -> tuple[list, list]:
+        """The ids and scores of the ``k`` best allowed candidates that score at least ``floor``.
 
         They are scored in the order of their limits, in batches that grow fourfold.
         """
@@ -97,7 +101,7 @@ class Block:
         cuts = list(takewhile(lambda cut: cut < len(places), (k * 4**step for step in count(1))))
         ids = scores = np.empty(0, np.int64)
         for batch in np.split(places[np.argpartition(-limits[places], cuts)] if cuts else places, cuts):
-            to_beat = scores[-1] if len(scores) == k else _SCORES.min
+            to_beat = scores[-1] if len(scores) == k else floor
             due = batch[limits[batch] >= to_beat]
             if not due.size:
                 break
@@ -116,10 +120,50 @@ def _usable(rows: DataFrame, id_column: str, vector: Column | str) -> DataFrame:
     return materialize(complete.groupBy("id").agg(F.min("vector").alias("vector")), "vectors")
 
 
-def _dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-    """Each row in one block of its own side, once for every block of the other side."""
-    block = F.pmod(F.xxhash64("id"), F.lit(own_blocks)).cast("int")
-    return rows.withColumn(own, block).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
+@dataclass(frozen=True)
+class Zones:
+    """The ``nearest`` and ``farthest`` distance to every pivot in each run of blocks from ``first`` to ``last``.
+
+    A zone holds vectors of one nearest pivot. There are at most ``MAX_ZONES`` more of them than pivots.
+    """
+
+    first: np.ndarray
+    last: np.ndarray
+    nearest: np.ndarray
+    farthest: np.ndarray
+
+    @classmethod
+    def of(cls, blocks: DataFrame, block_count: int, pivot_count: int) -> Zones:
+        run = F.floor(F.col("block") / math.ceil(max(1, block_count) / MAX_ZONES))
+        ends = (F.array(*(end(F.col("distances")[pivot]) for pivot in range(pivot_count))) for end in (F.min, F.max))
+        zones = blocks.groupBy(run, "cell").agg(F.min("block"), F.max("block"), *ends).toArrow()
+        first, last, nearest, farthest = zones.columns[2:]
+        return cls(first.to_numpy(), last.to_numpy(), as_matrix(nearest, pivot_count), as_matrix(farthest, pivot_count))
+
+    def score_limits(self, to_pivots: np.ndarray) -> np.ndarray:
+        """A number for each zone that no score in it can exceed. The first pivot, the origin, gives the lengths."""
+        nearest, farthest, own = (part.astype(np.float64) for part in (self.nearest, self.farthest, to_pivots))
+        gaps = np.maximum(nearest - own, own - farthest) - _ROUNDING * (farthest + own)
+        return ((farthest[:, 0] ** 2 + own[0] ** 2) * (1 + _ROUNDING) - gaps.max(axis=1, initial=0) ** 2) / 2
+
+    def likeliest_block(self, to_pivots: np.ndarray) -> np.ndarray:
+        """A block of the zone whose distances are most like the query's; none if there are no zones."""
+        unlikeness = np.abs(self.nearest + self.farthest - 2 * to_pivots).sum(axis=1)
+        return self.first[np.lexsort((self.first, unlikeness))[:1]]
+
+    def blocks_reaching(self, to_pivots: np.ndarray, score: int) -> np.ndarray:
+        """All blocks but the likeliest in which the query may get this score."""
+        due = np.maximum(self.score_limits(to_pivots), _SCORES.min) >= score
+        blocks = np.concatenate([self.first[:0], *map(np.arange, self.first[due], self.last[due] + 1)])
+        return np.setdiff1d(blocks, self.likeliest_block(to_pivots))
+
+
+def _with_distances(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+    @F.arrow_udf("array<float>")
+    def pivot_distances(lists: pa.Array) -> pa.Array:
+        return as_lists(_distances(as_matrix(lists, pivots.shape[1]), pivots).T)
+
+    return vectors.withColumn("distances", pivot_distances("vector"))
 
 
 @dataclass(frozen=True)
@@ -150,12 +194,11 @@ class PivotIndex:
         size, width = vectors.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
         sample = vectors.orderBy(F.xxhash64("id"), "id").limit(pivot_sample).toArrow()
         chosen = _spread_out(as_matrix(sample["vector"], width), pivots)
-
-        @F.arrow_udf("array<float>")
-        def pivot_distances(lists: pa.Array) -> pa.Array:
-            return as_lists(_distances(as_matrix(lists, width), chosen).T)
-
-        return cls(materialize(vectors.withColumn("distances", pivot_distances("vector")), "pivots"), chosen, size)
+        to_vectors = F.slice("distances", 2, len(chosen))
+        nearest = {"cell": F.array_position(to_vectors, F.array_min(to_vectors)), "reach": F.array_min(to_vectors)}
+        placed = materialize(_with_distances(vectors, chosen).withColumns(nearest), "pivots")
+        in_order = with_running(placed, [], [*nearest, "id"], earlier={"place": Fold.count()})
+        return cls(materialize(in_order.drop("reach"), "pivot-index"), chosen, size)
 
     def search(
         self,
@@ -169,34 +212,57 @@ class PivotIndex:
     ) -> DataFrame:
         """Each query's ``k`` highest inner products: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-        Ties go to the smaller id. Neither side is broadcast. Both are cut into blocks by a hash of
-        their ids, a task searches one block with one block of queries, and the blocks' best are merged.
+        Ties go to the smaller id. The index is cut into even blocks, in the order of each vector's nearest pivot.
+        A query first searches its likeliest block. With the k-th score from there it then goes only to the blocks
+        whose :class:`Zones` can reach that score, so that on clustered vectors it never meets most of them.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
-        pivots, width = self.pivots, self.pivots.shape[1]
-        asked = _usable(queries, id_column, vector).withColumn("vector", F.slice("vector", 1, width))
-        query_blocks = math.ceil(asked.count() / queries_per_block) or 1
-        blocks = math.ceil(self.size * width / values_per_block) or 1
+        pivot_count, width = self.pivots.shape
+        block_rows = max(1, values_per_block // width)
+        blocks = self.table.withColumn("block", F.call_function("div", F.col("place"), F.lit(block_rows)))
+        zones = Zones.of(blocks, math.ceil(self.size / block_rows), pivot_count)
+        shared = queries.sparkSession.sparkContext.broadcast(zones)
+
+        @F.arrow_udf("array<bigint>")
+        def due_blocks(distances: pa.Array, to_beat: pa.Array) -> pa.Array:
+            known, asked = shared.value, zip(as_matrix(distances, pivot_count), to_beat.to_pylist())
+            due = [known.likeliest_block(own) if to is None else known.blocks_reaching(own, to) for own, to in asked]
+            return pa.array(due, pa.list_(pa.int64()))
+
+        def matches(asked: DataFrame) -> DataFrame:
+            visits = materialize(asked.withColumn("block", F.explode(due_blocks("distances", "to_beat"))), "visits")
+            return self._searched(blocks, visits, k, skip_own_id, queries_per_block)
+
+        usable = _usable(queries, id_column, vector).withColumn("vector", F.slice("vector", 1, width))
+        asked = _with_distances(usable, self.pivots)
+        first = materialize(matches(asked.withColumn("to_beat", F.lit(None).cast("bigint"))), "first-matches")
+        kth_score = F.when(F.count("*") == k, F.min("score")).alias("to_beat")
+        thresholds = first.groupBy(F.col("query_id").alias("id")).agg(kth_score)
+        further = asked.join(thresholds, "id", "left").withColumn("to_beat", F.coalesce("to_beat", F.lit(_SCORES.min)))
+        ranked = top_per_group(first.union(matches(further)), ["query_id"], [F.desc("score"), F.asc("vec_id")], k)
+        return ranked.select("query_id", F.col("line_no").alias("rank"), "vec_id", "score")
+
+    def _searched(self, blocks: DataFrame, visits: DataFrame, k: int, skip_own_id: bool, at_once: int) -> DataFrame:
+        """The best matches of each visit in its block. A block is copied once per ``at_once`` of its visits."""
+        pivot_count, width = self.pivots.shape
 
         def search_block(wanted: pa.Table, candidates: pa.Table) -> pa.Table:
             matches = {name: [] for name in _MATCH_SCHEMA.names}
-            if len(wanted) and len(candidates):
-                distances = as_matrix(candidates["distances"], len(pivots)).T
+            if len(wanted):
+                distances = as_matrix(candidates["distances"], pivot_count).T
                 block = Block(candidates["id"].to_numpy(), as_matrix(candidates["vector"], width), distances)
-                points = as_matrix(wanted["vector"], width)
-                for query_id, query, to_pivots in zip(wanted["id"].to_pylist(), points, _distances(points, pivots).T):
-                    ids, scores = block.best(query, to_pivots, ~(skip_own_id & (block.ids == query_id)), k)
+                points, to_pivots = as_matrix(wanted["vector"], width), as_matrix(wanted["distances"], pivot_count)
+                floors = wanted["to_beat"].fill_null(_SCORES.min).to_pylist()
+                for query_id, query, own, floor in zip(wanted["id"].to_pylist(), points, to_pivots, floors):
+                    ids, scores = block.best(query, own, ~(skip_own_id & (block.ids == query_id)), k, floor)
                     for name, values in zip(matches, ([query_id] * len(ids), ids, scores)):
                         matches[name] += values
             return pa.table(matches, _MATCH_SCHEMA)
 
-        task = "query_block", "block"
-        matches = (
-            _dealt(asked, "query_block", query_blocks, "block", blocks)
-            .groupBy(*task)
-            .cogroup(_dealt(self.table, "block", blocks, "query_block", query_blocks).groupBy(*task))
-            .applyInArrow(search_block, "query_id bigint, vec_id bigint, score bigint")
-        )
-        ranked = top_per_group(matches, ["query_id"], [F.desc("score"), F.asc("vec_id")], k)
-        return ranked.select("query_id", F.col("line_no").alias("rank"), "vec_id", "score")
+        loads = Lookup.measured(visits.groupBy("block").agg(F.ceil(F.count("*") / at_once).alias("parts")), ["block"])
+        part, every_part = F.pmod(F.xxhash64("id"), "parts"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+        wanted = loads.attach(visits, "id", "inner").withColumn("part", part).drop("parts")
+        copies = loads.attach(blocks, "id", "inner").withColumn("part", every_part).drop("parts", "cell", "place")
+        together = wanted.groupBy("block", "part").cogroup(copies.groupBy("block", "part"))
+        return together.applyInArrow(search_block, "query_id bigint, vec_id bigint, score bigint")

@@ -6,6 +6,7 @@ import pytest
 from feedgate.llm.pivot_search import Block, PivotIndex
 from feedgate.session import local_frame
 from tests.compare import assert_same_rows
+from tests.llm.brute_force import best_of_all
 from tests.llm.builders import with_clashing_columns
 
 
@@ -14,13 +15,6 @@ def vectors(spark, rows):
     return with_clashing_columns(local_frame(spark, given, "vec_id bigint, vector array<bigint>"))
 
 
-def best_of_all(queries, candidates, k, skip_own_id=False):
-    for query_id, query in queries:
-        others = [(vec_id, vector) for vec_id, vector in candidates if not (skip_own_id and vec_id == query_id)]
-        scored = sorted((-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in others)
-        yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scored[:k], 1))
-
-
 def clustered(count, spread):
     random = np.random.default_rng(4)
     centres = random.integers(-100, 100, (12, 16))
@@ -52,6 +46,20 @@ def test_most_candidates_of_clustered_vectors_are_never_scored():
     assert block.scored < 0.3 * 20 * len(points)
 
 
+def test_a_query_is_never_sent_to_most_blocks_of_clustered_vectors(spark, monkeypatch):
+    rows, searched, visits = list(enumerate(clustered(2400, 2).tolist())), PivotIndex._searched, []
+
+    def counted(index, blocks, sent, *settings):
+        visits.append(sent.count())
+        return searched(index, blocks, sent, *settings)
+
+    monkeypatch.setattr(PivotIndex, "_searched", counted)
+    monkeypatch.setattr("feedgate.llm.pivot_search.MAX_ZONES", 20)
+    found = PivotIndex.build(vectors(spark, rows)).search(vectors(spark, rows[::60]), 10, values_per_block=16 * 40)
+    assert_same_rows(found, best_of_all(rows[::60], rows, 10))
+    assert visits[0] == 40 and sum(visits) < 0.25 * 40 * 60
+
+
 def test_odd_rows_have_their_defined_results(spark):
     usable = [(1, [1, 2, 3]), (2, [5]), (3, []), (4, [-1, 0, 2])]
     rows = [*usable, usable[0], (4, [9, 9, 9]), (5, None), (6, [1, None]), (None, [7, 7, 7])]
