@@ -21,8 +21,14 @@ MIN_LANGUAGE_SCORE = 0.1
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or resemble no language of the folder's labelled documents."""
+    """Drop texts that are null, have no letter, or resemble no language of the folder's labelled documents.
+
+    Repeated rows stay or go together. It is an error if there are texts but no labels to learn from, since all
+    of them would go.
+    """
     model = jobs.language_model(read_corpus_table(spark, sf_dir, "documents"))
+    if not model.languages and not docs.where(docs["text"].rlike(r"\p{L}")).isEmpty():
+        raise ValueError(f"the documents in {sf_dir} have no language labels to learn from")
     return model.keep_recognised(docs, MIN_LANGUAGE_SCORE)
 
 
@@ -32,7 +38,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of linked SimHash fingerprints keep one row, the one with the smallest id."""
+    """Of each group of linked SimHash fingerprints keep one row, the one with the smallest id, and that only once."""
     return jobs.near_copies(docs).survivors()
 
 
