@@ -1,6 +1,8 @@
 """Every corpus job on odd rows, on the sample and on empty tables."""
 
 import hashlib
+import math
+import re
 import struct
 import zlib
 from collections import Counter
@@ -8,15 +10,20 @@ from itertools import cycle
 from statistics import fmean
 
 import duckdb
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from feedgate.llm import jobs, statements
 from feedgate.llm.__main__ import main
+from feedgate.llm.language import Profiler
 from feedgate.llm.tables import CORPUS_SCHEMAS
 from feedgate.llm.vocabularies import vocabulary_path
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
+from tests.llm.builders import write_corpus
+from tests.model.checking import grouped
 
 
 def assert_result(result, columns, expected):
@@ -43,6 +50,36 @@ def test_job_matches_its_sql(spark, corpus, name):
         assert_result(getattr(jobs, name)(spark, corpus), columns, expected.fetchall())
 
 
+def test_nearest_vectors_are_the_best_of_all_pairs(spark, corpus):
+    given = brute_force.table(corpus, "embeddings", "vec_id", "embedding")
+    usable = ((n, own) for n, own in given if own is not None and None not in own and all(map(math.isfinite, own)))
+    vectors = [(vec_id, [math.floor(64 * x) for x in vector]) for vec_id, vector in usable]
+    expected = brute_force.best_of_all([row for row in vectors if row[0] % 20 == 0], vectors, 20, skip_own_id=True)
+    assert_same_rows(jobs.nearest_vectors(spark, corpus), expected)
+
+
+def test_url_verdicts_follow_the_longest_fitting_rule(spark, corpus):
+    def row(page_id, url):
+        host, path = next(iter(re.findall("://([^/?#]*)([^?#]*)", url or "")), ("", ""))
+        host, fitting = brute_force.lowered(host), []
+        for verdict, rule in map(str.split, jobs.URL_RULES):
+            domain, _, start = rule.partition("/")
+            if f".{host}".endswith(f".{domain}") and path.startswith(f"/{start}"):
+                fitting.append((rule, verdict))
+        return page_id, host, path, *max(fitting, key=lambda found: len(found[0]), default=(None, "allow"))
+
+    pages = brute_force.table(corpus, "pages", "page_id", "url")
+    assert_same_rows(jobs.url_verdicts(spark, corpus), [row(*page) for page in pages])
+
+
+def test_exact_copies_match_a_grouping_by_text(spark, corpus):
+    expected = []
+    for content, copies in grouped(texts(corpus), lambda doc: "".join(brute_force.words(doc[1]))).items():
+        kept, digest = min(copies, key=lambda doc: (-len(doc[1]), doc[0]))[0], hashlib.sha256(content.encode())
+        expected += [(doc_id, kept, len(copies), doc_id == kept, digest.hexdigest()) for doc_id, _ in copies]
+    assert_same_rows(jobs.exact_copies(spark, corpus), expected)
+
+
 def test_encoding_matches_merging_and_decoding_restores_the_text(spark, corpus):
     def row(doc_id, text):
         ids = brute_force.merging_encoder().encode_ordinary(text)
@@ -127,6 +164,28 @@ def test_every_document_with_a_letter_gets_a_learned_language(spark, corpus):
     assert_result(result, "doc_id bigint, held_out boolean, lang_pred string, score double", expected)
 
 
+def test_a_language_is_that_of_the_nearest_sum_of_profiles(spark, odd_corpus):
+    docs = brute_force.table(odd_corpus, "documents", "doc_id", "lang", "text")
+    profiles = {doc_id: Profiler().profiles([text or ""])[0].astype(float) for doc_id, _, text in docs}
+    taught = grouped((doc for doc in docs if doc[1] and remainder(doc[0], 4) != 2), lambda doc: doc[1])
+    prototypes = {language: sum(profiles[doc[0]] for doc in own) for language, own in taught.items()}
+    for row in jobs.document_languages(spark, odd_corpus).where("lang_pred != 'und'").collect():
+        own = profiles[row.doc_id] / np.linalg.norm(profiles[row.doc_id])
+        cosine, language = max((own @ sums / np.linalg.norm(sums), name) for name, sums in prototypes.items())
+        assert (row.lang_pred, row.score) == (language, pytest.approx(max(cosine, 0), abs=1e-5))
+
+
+def test_held_out_labels_change_no_output(spark, odd_corpus, tmp_path):
+    def changed(table, folds, held_out, **wrong):
+        rows = pq.read_table(f"{odd_corpus}/{table}.parquet").to_pylist()
+        return [row | wrong if remainder(row["doc_id"], folds) == held_out else row for row in rows]
+
+    docs, labels = changed("documents", 4, 2, lang="other"), changed("labels", 5, 0, quality=0)
+    misled = write_corpus(tmp_path, documents=docs, labels=labels)
+    for job in (jobs.quality_scores, jobs.document_languages):
+        assert_same_rows(job(spark, misled), job(spark, odd_corpus))
+
+
 def test_held_out_languages_are_predicted(spark, sample_dir):
     languages = dict(brute_force.table(sample_dir, "documents", "doc_id", "lang"))
     held_out = jobs.document_languages(spark, sample_dir).where("held_out").collect()
