@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from feedgate.functions.draws import Draw
 from feedgate.llm.mixing import Mix, weights_by_name, weights_in_turn
 from feedgate.operators.skew import BROADCAST_LIMIT_SETTING
 from feedgate.session import session_settings
@@ -57,3 +58,14 @@ def test_the_mix_holds_odd_and_repeated_rows_as_often_as_reported_and_needs_no_p
     assert_same_rows(mix.documents().select("doc_id", "source"), reported.elements())
     mix.documents().explain()
     assert "Python" not in capsys.readouterr().out
+
+
+def test_the_draw_is_one_offset_and_a_copy_per_whole_number_that_the_running_sum_crosses(spark):
+    docs, parts = documents(spark, lopsided()), 10**12
+    lot, offset = Draw(0) / F.col("doc_id") / F.xxhash64("text"), Draw(0) / "offset" / F.col("source")
+    chances = docs.select("doc_id", lot.bits().alias("lot"), offset.integer(0, parts - 1).alias("offset"))
+    rows, reached = Mix(docs, weights_by_name(WEIGHTS)).report().join(chances, "doc_id").collect(), {}
+    for row in sorted(rows, key=lambda row: (row.size, row.lot)):
+        before = reached.get(row.source, row.offset / parts)
+        reached[row.source] = before + row.target / row.source_size
+        assert row.copies == math.floor(reached[row.source]) - math.floor(before)
