@@ -5,12 +5,12 @@ from __future__ import annotations
 import re
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
+from itertools import filterfalse
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -83,20 +83,23 @@ class ResultTables:
 
     def sql(self, text: str, **parameters: object) -> DataFrame:
         """Run Spark SQL with ``database`` as the current one. ``parameters`` fill markers such as ``:day``."""
-        with _RESOLVING, self._in_database() as offer:
-            if re.match(r"\s*SHOW\s+TABLE", text, re.IGNORECASE):
-                offer(self.names())
-            waiting = {quoted_name(name): name for name in self.tables}
-            while True:
-                try:
-                    return self.spark.sql(text, args=parameters)
-                except AnalysisException as error:
-                    missing = (error.getMessageParameters() or {}).get("relationName", "")
-                    missing = missing.removeprefix(f"{quoted_name(self.database)}.")
-                    found = [known for known in waiting if known.lower() == missing.lower()]
-                    if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND" or not found:
-                        raise
-                    offer([waiting.pop(missing if missing in found else found[0])])
+        catalog, wanted = self.spark.catalog, self._named_in(" ".join([text, *map(str, parameters.values())]))
+        self.register(wanted)
+        with _RESOLVING, ExitStack() as afterwards:
+            for name in filterfalse(self._fits_catalog, wanted):
+                self.tables[name].read().createOrReplaceTempView(quoted_name(name))
+                afterwards.callback(catalog.dropTempView, name)
+            afterwards.callback(catalog.setCurrentDatabase, catalog.currentDatabase())
+            catalog.setCurrentDatabase(quoted_name(self.database))
+            return self.spark.sql(text, args=parameters)
+
+    def _named_in(self, statement: str) -> list[str]:
+        """The tables whose names occur as whole words, in any case. A listing of tables names them all."""
+        if re.search(r"\bSHOW\s+TABLE", statement, re.IGNORECASE):
+            return self.names()
+        words = statement.replace("``", "`").lower()
+        occurring = (name for name in self.tables if name.lower() in words)
+        return [name for name in occurring if re.search(rf"(?<!\w){re.escape(name.lower())}(?!\w)", words)]
 
     def _fits_catalog(self, name: str) -> bool:
         return bool(self.tables[name].location and _CATALOG_NAME.fullmatch(name))
@@ -106,24 +109,3 @@ class ResultTables:
         columns = table.columns().toNullable().toDDL()
         statement = f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}) USING parquet LOCATION ?"
         self.spark.sql(statement, [table.location.uri()])
-
-    @contextmanager
-    def _in_database(self) -> Iterator[Callable[[list[str]], None]]:
-        """Inside the block the database is current, and the yielded function makes more tables known."""
-        catalog, views = self.spark.catalog, []
-
-        def offer(names: list[str]) -> None:
-            self.register(names)
-            for name in (name for name in names if not self._fits_catalog(name)):
-                self.tables[name].read().createOrReplaceTempView(quoted_name(name))
-                views.append(name)
-
-        earlier = catalog.currentDatabase()
-        self.register([])
-        catalog.setCurrentDatabase(quoted_name(self.database))
-        try:
-            yield offer
-        finally:
-            catalog.setCurrentDatabase(earlier)
-            for name in views:
-                catalog.dropTempView(name)
