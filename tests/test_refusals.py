@@ -12,7 +12,8 @@ from feedgate.sinks.refusals import bisect_refusals
 from feedgate.sinks.warehouse import TARGET
 from feedgate.sources.feeds import FileFeed
 from feedgate.streaming.checker import Checker, Outputs
-from tests.builders import book, change, declared, forget_last_commit, land, message, setting
+from feedgate.streaming.fixed_checker import FixedChecker
+from tests.builders import book, change, declared, forget_last_commit, land, message, messages, setting
 from tests.compare import assert_same_rows
 
 
@@ -51,6 +52,26 @@ def test_refused_rows_go_to_quarantine_once_even_if_the_database_takes_them_on_a
     assert_same_rows(log, [(1, "t", False), (1, "e_t", False), (2, "t", True)])
 
 
+def test_a_parquet_quarantine_takes_what_a_clean_database_refuses_beside_its_own_rejects(spark, folder):
+    database = embedded_database(spark)
+    execute(spark, database, 'CREATE TABLE "t" ("id" BIGINT NOT NULL, "city" VARCHAR(5))')
+    rules = book(spark, [], [setting("t")], [declared("t", "city", nullable=False)])
+    checker = Checker(folder, rules, Outputs.under(folder, Connections(clean=database)))
+    checker.process(messages(spark, [change("t", {"city": city}) for city in ("Bern", "Amsterdam", None)]), batch_id=0)
+    disputes = checker.outputs.quarantine.read("e_t").select("id", "city", "rule_description")
+    assert_same_rows(disputes, [(2, "Amsterdam", "字段验证失败：[city]"), (3, None, "字段验证失败：[city]")])
+    assert_same_rows(checker.outputs.clean.read("t").select("id"), [(1,)])
+
+
+def test_the_fixed_checker_sets_aside_what_its_audit_database_refuses(spark, folder):
+    audit = JdbcWarehouse(spark, embedded_database(spark))
+    execute(spark, audit.database, 'CREATE TABLE "valid_data" ("id" BIGINT NOT NULL, "name" VARCHAR(3))')
+    checker, texts = FixedChecker(folder, audit=audit), [change(after={"name": name}) for name in ("Kim", "Robin")]
+    checker.process(messages(spark, texts), batch_id=0)
+    assert_same_rows(audit.read("valid_data").select("id"), [(1,)])
+    assert_same_rows(checker.refusals.read().select("id", "refused_fields", "raw_data"), [(2, "name", texts[1])])
+
+
 def test_bisection_takes_few_writes_however_the_ids_are_spread(spark):
     rows, bad, stored, writes = spark.range(60).selectExpr("shiftleft(1L, int(id)) AS id"), 1 << 20, [], []
 
