@@ -65,7 +65,8 @@ class Rewrites:
     """The numbered rewrites of the tables under ``root``. One runs at a time, while checkers may go on appending.
 
     The files that a rewrite takes out are kept in its folder ``replaced``, for their owner to expire. A query that
-    runs during the renames of a table may fail or miss the rows that are being moved.
+    runs during the renames of a table may fail or miss the rows that are being moved. ``kind`` is the class
+    that carries a rewrite out.
     """
 
     def __init__(self, root: SharedPath, kind: type[Rewrite] = Rewrite):

@@ -118,6 +118,7 @@ def test_long_values_are_judged_whole_and_none_stops_a_stream(spark, folder, tmp
 
 
 def test_a_repeat_that_only_java_can_match_is_refused_in_a_session_with_small_stacks(spark, monkeypatch):
+    monkeypatch.setattr("feedgate.operators.matching.has_deep_stacks", lambda spark: True)
     assert book(spark, [rule("note", "regex", regex_pattern=r"(\X|--)+")]).patterns.recursive
     monkeypatch.setattr("feedgate.operators.matching.has_deep_stacks", lambda spark: False)
     assert not book(spark, [rule("note", "regex", regex_pattern=r"(\X{3})?\d+")]).patterns.recursive
