@@ -23,6 +23,12 @@ from feedgate.storage import SharedPath
 _OWNER_FILE = ".owner"
 _ID_SOURCE_FILE = ".id-source"
 
+# A cached batch is mostly long, distinct texts: they do not compress, and make large blocks.
+TEXT_CACHE_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.inMemoryColumnarStorage.batchSize": "1000",
+}
+
 # A query copies the session's settings as it starts, so jobs with settings of their own start one at a time.
 _LAUNCHING = threading.Lock()
 
@@ -128,11 +134,7 @@ class BatchwiseJob(FeedJob):
         """Do all the work for one batch of raw messages. It can also be called on messages that are no stream."""
 
     def stream_settings(self) -> dict[str, str]:
-        """A cached batch is mostly long, distinct texts: they do not compress, and make large blocks."""
-        return {
-            "spark.sql.inMemoryColumnarStorage.compressed": "false",
-            "spark.sql.inMemoryColumnarStorage.batchSize": "1000",
-        }
+        return dict(TEXT_CACHE_SETTINGS)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.process(on_all_cores(batch), batch_id)

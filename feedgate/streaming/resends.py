@@ -1,52 +1,73 @@
-"""Removing producer resends from a live feed."""
+"""Removing producer resends from a live feed.
 
-from __future__ import annotations
+Spark's streaming deduplication has no map-side step: it shuffles every text, and a flood of copies meets in one
+task. A streaming count has one. So the stream only counts digests, and each batch picks its messages by the counts.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.text import fingerprint
+from feedgate.operators.skew import Lookup
+from feedgate.session import persisted
 from feedgate.sinks.batches import BatchTable
 from feedgate.sources.feeds import MESSAGE_SCHEMA
-from feedgate.storage import SharedPath
-from feedgate.streaming.job import StatefulJob
-from feedgate.workers import prepare_workers
+from feedgate.storage import SharedPath, temporary_copies
+from feedgate.streaming.job import TEXT_CACHE_SETTINGS, FeedJob
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One message per digest of each few thousand that lie together."""
-    return (batch.filter(~batch["digest"].to_pandas().duplicated().to_numpy()) for batch in batches)
+def first_arrivals(messages: DataFrame, repeated: Lookup) -> DataFrame:
+    """Of a batch's ``messages``, the one with the lowest id for each ``digest`` that no earlier batch had.
 
+    ``repeated`` holds the digests that have come more than once, with their ``copies_ever``, this batch included.
+    Any other message is new and needs no grouping. A repeated one is new if all its copies are in this batch.
+    """
+    columns = [name for name in messages.columns if name != "digest"]
+    marked, is_lone = repeated.attach(messages, spread_by="msg_id"), F.col("copies_ever").isNull()
+    firsts = (
+        marked.where(~is_lone)
+        .groupBy("digest", "copies_ever")
+        .agg(F.count("*").alias("copies_now"), F.min_by(F.struct(*columns), "msg_id").alias("first"))
+        .where(F.col("copies_now") == F.col("copies_ever"))
+    )
+    return marked.where(is_lone).select(*columns).unionByName(firsts.select("first.*"))
 
-class ResendFilter(StatefulJob):
+
+class ResendFilter(FeedJob):
     """Passes on to ``cleaned`` one message of each topic, key and text, however far apart the copies arrive.
 
-    The state is one digest per distinct message. It never expires, so it is kept in RocksDB rather than on the heap.
+    The state is a digest and a count per distinct message. It never expires, so it is kept in RocksDB rather than
+    on the heap. A batch looks up only its own digests, and reads its messages twice: to count and to pick them.
     """
 
+    output_mode = "update"
+
     def __init__(self, folder: SharedPath):
         super().__init__(folder)
         self.cleaned = BatchTable(folder / "cleaned", MESSAGE_SCHEMA)
 
     def stream_settings(self) -> dict[str, str]:
-        return {
+        return TEXT_CACHE_SETTINGS | {
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         }
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        """Streaming deduplication has no map-side step, so a flood of copies is thinned out before the one shuffle."""
-        prepare_workers(self.spark)
+        """The messages with their ``digest``, and beside them a row with the ``copies_ever`` of each repeated one."""
         keyed = messages.withColumn("digest", fingerprint(F.col("topic"), F.col("msg_key"), F.col("msg_value")))
-        return keyed.mapInArrow(_thinned, keyed.schema).dropDuplicates(["digest"]).drop("digest")
+        counts = keyed.groupBy("digest").agg(F.count("*").alias("copies_ever"))
+        return keyed.unionByName(counts.where(F.col("copies_ever") > 1), allowMissingColumns=True)
 
-    def store(self, batch: DataFrame, batch_id: int) -> bool:
-        return self.cleaned.append(batch, batch_id)
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """The counts are computed even if the batch's output is there already, since only that advances the state."""
+        is_count = F.col("copies_ever").isNotNull()
+        with persisted(batch), temporary_copies():
+            repeated = Lookup.measured(batch.where(is_count).select("digest", "copies_ever"), ["digest"])
+            self.cleaned.append(first_arrivals(batch.where(~is_count).drop("copies_ever"), repeated), batch_id)
 
     def result(self) -> DataFrame:
         """The messages that were passed on."""
