@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, timedelta
 from functools import partial
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedgate.session import run_concurrently
-from feedgate.storage import SharedPath
+from feedgate.storage import Published, SharedPath
 
 BATCH_COLUMN = "feed_batch"
+MERGED_AT_ONCE = 16
 
 
 def batch_folder(table: SharedPath, batch_id: int) -> SharedPath:
@@ -64,28 +66,80 @@ def written_by_value(rows: DataFrame, folder: SharedPath, *columns: str) -> Iter
         yield {unquote(part.name.partition("=")[2]): part for part in draft.children() if "=" in part.name}
 
 
+class _Span(NamedTuple):
+    """A folder with a day's rows of the batches from ``first`` to ``last``, which were merged ``level`` times."""
+
+    first: int
+    last: int
+    level: int = 0
+
+    @classmethod
+    def named(cls, name: str) -> _Span:
+        return cls(*map(int, name.split("-")))
+
+    @property
+    def name(self) -> str:
+        return f"{self.first:012}-{self.last:012}-{self.level}"
+
+
+def _live_spans(day: SharedPath) -> list[_Span]:
+    """The spans of ``day`` in order, without those that have been merged into another."""
+    live: list[_Span] = []
+    spans = (_Span.named(child.name) for child in day.children())
+    for span in sorted(spans, key=lambda span: (span.first, -span.last)):
+        if not live or span.first > live[-1].last:
+            live.append(span)
+    return live
+
+
 class DailyTable:
-    """A Parquet table filed by ``day`` and then by batch, so that reading some days lists no others."""
+    """A job's own Parquet log, filed by ``day`` and then by batch, so that reading some days lists no others.
+
+    Every ``merged_at_once`` folders of a day become one, and so on upwards. Both a day's folders and the times
+    that a row is rewritten thus grow with the logarithm of the number of batches. A merged folder replaces its
+    parts the moment it appears. Those that this run wrote are then removed, so finish reading before appending.
+    """
 
-    def __init__(self, folder: SharedPath, schema: StructType | str):
+    def __init__(self, folder: SharedPath, schema: StructType | str, merged_at_once: int = MERGED_AT_ONCE):
+        if merged_at_once < 2:
+            raise ValueError("a merge takes at least two folders")
         self.folder = folder
         self.schema = schema
+        self.merged_at_once = merged_at_once
+        self._written: dict[str, Published] = {}
 
     def _day(self, day: object) -> SharedPath:
         return self.folder / f"day={day}"
 
     def append(self, rows: DataFrame, time: str, batch_id: int) -> None:
-        """Store a batch under the days of its column ``time``. Repeating the call adds nothing twice."""
+        """Store a batch under the days of its column ``time``. Batches come in order, and a repeat adds nothing."""
+        own = _Span(batch_id, batch_id)
         with written_by_value(rows.withColumn("day", F.col(time).cast("date")), self.folder, "day") as parts:
-            for day, part in parts.items():
-                if not (batch := batch_folder(self._day(day), batch_id)).exists():
-                    part.move_to(batch)
+            for day, part in zip(map(self._day, parts), parts.values()):
+                spans = _live_spans(day)
+                if not spans or spans[-1].last < batch_id:
+                    part.move_to(day / own.name)
+                    self._written[str(day / own.name)] = Published(day / own.name)
+                    spans.append(own)
+                while len(spans) >= self.merged_at_once and spans[-self.merged_at_once].level == spans[-1].level:
+                    spans[-self.merged_at_once :] = [self._merge(day, spans[-self.merged_at_once :])]
 
     def read(self, first: date, last: date) -> DataFrame:
         """The rows of the days from ``first`` to ``last``."""
         days = (self._day(first + timedelta(days=number)) for number in range((last - first).days + 1))
-        reader = self.folder.spark.read.schema(self.schema)
-        return reader.parquet(*(str(day) for day in days if day.exists()), recursiveFileLookup=True)
+        return self._scan([day / span.name for day in days for span in _live_spans(day)])
+
+    def _scan(self, parts: Sequence[SharedPath]) -> DataFrame:
+        return self.folder.spark.read.schema(self.schema).parquet(*map(str, parts), recursiveFileLookup=True)
+
+    def _merge(self, day: SharedPath, spans: Sequence[_Span]) -> _Span:
+        merged, parts = _Span(spans[0].first, spans[-1].last, spans[0].level + 1), [day / span.name for span in spans]
+        rows = self._scan(parts).hint("rebalance")
+        if written := (day / merged.name).publish(lambda draft: rows.write.parquet(str(draft))):
+            self._written[str(written.path)] = written
+        for replaced in self._written.keys() & map(str, parts):
+            self._written.pop(replaced).withdraw()
+        return merged
 
 
 def write_split(rows: DataFrame, folder: SharedPath, flag: str, if_true: str, if_false: str) -> DataFrame:

@@ -201,6 +201,38 @@ def test_a_daily_table_opens_only_the_days_that_are_asked_for(spark, folder):
     assert table.read(date(2025, 4, 1), date(2025, 4, 2)).isEmpty()
 
 
+def append_numbered(spark, table, batch_ids):
+    for batch_id in batch_ids:
+        table.append(local_frame(spark, [{"number": batch_id, "at": START}], table.schema), "at", batch_id)
+    return table.read(START.date(), START.date())
+
+
+def test_a_days_batches_are_merged_level_by_level(spark, folder):
+    table = DailyTable(folder, "number int, at timestamp_ntz", merged_at_once=3)
+    stored = append_numbered(spark, table, [*range(9), 8, 9])
+    assert_same_rows(stored.select("number"), zip(range(10)))
+    assert len(stored.inputFiles()) == len(folder.children()[0].children()) == 2
+
+
+def test_merged_folders_of_an_earlier_run_stay_but_are_not_read(spark, folder):
+    earlier, later = (DailyTable(folder, "number int, at timestamp_ntz", merged_at_once=3) for _ in range(2))
+    kept = append_numbered(spark, earlier, [0, 1])
+    stored = append_numbered(spark, later, [1, 5])
+    assert_same_rows(stored.select("number"), zip([0, 1, 5]))
+    assert len(stored.inputFiles()) == 1 and kept.count() == 2
+
+
+def test_a_failed_merge_loses_nothing_and_is_made_up_for_by_the_replay(spark, folder, monkeypatch):
+    table = DailyTable(folder, "number int, at timestamp_ntz", merged_at_once=2)
+    with monkeypatch.context() as broken, pytest.raises(Exception, match="the disk is full"):
+        broken.setattr(table, "_scan", lambda parts: failing(spark.range(1)))
+        append_numbered(spark, table, [0, 1])
+    assert_same_rows(append_numbered(spark, table, []).select("number"), zip([0, 1]))
+    stored = append_numbered(spark, table, [1])
+    assert_same_rows(stored.select("number"), zip([0, 1]))
+    assert len(stored.inputFiles()) == 1
+
+
 def test_work_folders_are_new_and_lie_under_the_checkpoint_setting(spark):
     one, other = (str(work_folder(spark, "x")) for _ in range(2))
     assert one != other and one.startswith(spark.conf.get("spark.checkpoint.dir"))
