@@ -12,9 +12,10 @@ import math
 import re
 import struct
 import unicodedata
-from collections.abc import Callable, Hashable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from functools import cached_property, lru_cache
-from itertools import pairwise
+from itertools import islice, pairwise
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -31,11 +32,22 @@ from feedgate.llm.columns import utf8
 from feedgate.llm.vocabularies import SPLIT_PATTERN, read_vocabulary
 from feedgate.workers import prepare_workers
 
-# How many short pieces, and how many judged pairs of tokens, a worker remembers: about 100 MB in all.
-MEMO_ENTRIES = 500_000
+# How many short pieces, and how many judged pairs of tokens, a worker remembers: about 70 MB in all.
+MEMO_ENTRIES = 300_000
 LONGEST_MEMOISED = 24
+# A piece takes many times its size as a Python string, so a long text is encoded this many pieces at a time.
+PIECES_AT_ONCE = 1 << 16
 
-_BEYOND_LATIN = re.compile("[^\0-\u036f]")
+_DECODED_AT_ONCE = 64
+_LATIN = re.compile("[\0-\u036f]+")
+
+
+def _has_unassigned(text: str) -> bool:
+    """Whether ``text`` holds a character that Python's Unicode tables do not know."""
+    if text.isascii():
+        return False
+    stretches = (text[begin : begin + PIECES_AT_ONCE] for begin in range(0, len(text), PIECES_AT_ONCE))
+    return any("Cn" in map(unicodedata.category, set(_LATIN.sub("", stretch))) for stretch in stretches)
 
 
 class _Memo(dict):
@@ -159,32 +171,41 @@ class Codec:
         tokens = [self._ranks[piece]] if piece in self._ranks else self._backtrack(piece)
         return struct.pack(f"<{len(tokens)}I", *tokens)
 
-    def _pieces(self, text: str) -> list[str]:
-        """The pattern's matches.
+    def _slices(self, text: str) -> Iterable[list[str]]:
+        """The pattern's matches, in lists of at most ``PIECES_AT_ONCE``. The pattern always sees the whole text.
 
         ``regex`` knows letters that are newer than the Unicode tables of ``tiktoken``. The rare text that may hold
-        one is cut by the slower engine of ``tokenizers``, whose tables are the same.
+        one is cut, all at once, by the slower engine of ``tokenizers``, whose tables are the same.
         """
-        if text.isascii() or "Cn" not in map(unicodedata.category, set(_BEYOND_LATIN.findall(text))):
-            return self._pattern.findall(text, concurrent=False)
-        splitter = Split(Regex(self._pattern.pattern), "removed", invert=True)
-        return [piece for piece, _ in splitter.pre_tokenize_str(text)]
+        if _has_unassigned(text):
+            matches = Split(Regex(self._pattern.pattern), "removed", invert=True).pre_tokenize_str(text)
+        elif len(text) > PIECES_AT_ONCE:
+            matches = self._pattern.finditer(text, concurrent=False)
+        else:
+            return [self._pattern.findall(text, concurrent=False)]
+        pieces = map(itemgetter(0), matches)
+        return iter(lambda: list(islice(pieces, PIECES_AT_ONCE)), [])
+
+    def _encode_text(self, text: str) -> bytes:
+        ids_of = self._known_pieces.__getitem__
+        return b"".join([b"".join(map(ids_of, pieces)) for pieces in self._slices(text)])
 
     def encode(self, texts: list[str]) -> pa.Array:
-        """The ids of each text as little-endian unsigned 32-bit integers. Each distinct piece is looked up once."""
-        pieces = pa.array(map(self._pieces, texts), pa.list_(pa.string()))
-        distinct = pieces.values.dictionary_encode()
-        known = map(self._known_pieces.__getitem__, distinct.dictionary.to_numpy(zero_copy_only=False))
-        packed = pa.array(known, pa.binary()).take(distinct.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, packed), b"")
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        return pa.array([self._encode_text(text) for text in texts], pa.binary())
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The bytes that each list of ids spells; null for null, and if an id is null or unknown."""
-        flat = ids.values
+    def _decode_rows(self, ids: pa.ListArray) -> pa.Array:
+        offsets = ids.offsets.to_numpy()
+        flat = ids.values[offsets[0] : offsets[-1]]
         known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self._spellings)))
-        spelled = pa.ListArray.from_arrays(ids.offsets, self._spellings.take(pc.if_else(known, flat, None)))
+        spelled = pa.ListArray.from_arrays(offsets - offsets[0], self._spellings.take(pc.if_else(known, flat, None)))
         return pc.if_else(ids.is_valid(), pc.binary_join(spelled, b""), None)
 
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes that each list of ids spells; null for null, and if an id is null or unknown."""
+        parts = [self._decode_rows(ids.slice(row, _DECODED_AT_ONCE)) for row in range(0, len(ids), _DECODED_AT_ONCE)]
+        return pa.chunked_array(parts, pa.binary()).combine_chunks()
+
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
     """A rank file, in which each line holds a token in base 64 and its rank."""
