@@ -18,6 +18,7 @@ from feedgate.llm.quality import QualityModel
 from feedgate.llm.simhash import NearCopies
 from feedgate.llm.substring_dedup import remove_repeated_passages
 from feedgate.llm.tables import read_corpus_table
+from feedgate.llm.term_index import TermIndex
 from feedgate.llm.token_counts import TokenCounter
 from feedgate.llm.url_filter import UrlRule, judge_urls
 from feedgate.llm.vocabularies import vocabulary_path
@@ -148,7 +149,8 @@ def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each benchmark item, the ten documents with the highest BM25 score."""
-    search = LexicalSearch(_documents(spark, data_dir), Bm25(saturation_tenths=8, length_percent=75))
+    index = TermIndex.of_texts(_documents(spark, data_dir))
+    search = LexicalSearch(index, Bm25(saturation_tenths=8, length_percent=75))
     found = search.top_k(read_corpus_table(spark, data_dir, "benchmark"), k=10, id_column="item_id")
     return found.withColumnRenamed("query_id", "item_id")
 

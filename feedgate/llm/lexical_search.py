@@ -23,11 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.llm.columns import utf8
-from feedgate.llm.words import ALPHANUMERIC, Words
+from feedgate.llm.term_index import ANY_TERM, Pack, Postings, TermIndex
+from feedgate.llm.words import word_hashes
 from feedgate.operators.skew import Fold, top_per_group, with_running
 from feedgate.session import empty_frame
-from feedgate.storage import materialize
-from feedgate.workers import prepare_workers
+from feedgate.storage import materialize, work_folder
 
 SKETCH_WIDTH = 4096
 # A block of queries is broadcast and its results are kept in every task. Both together take about this much at most.
@@ -40,8 +40,6 @@ _SKETCH_BYTES = 32 << 20
 _RESULT_BYTES = 16
 # The tasks' best rows are thinned within crews of this many tasks first, so that no reducer meets all tasks.
 _TASKS_PER_CREW = 1000
-# Beside the terms' numbers, the keys under which documents with terms, and all terms, are counted.
-_DOCUMENTS, _TERMS = -1, -2
 
 
 @dataclass(frozen=True)
@@ -62,23 +60,14 @@ class Bm25:
         return self.saturation_tenths * np.array(relative, np.int64)
 
 
-class _Postings:
-    """Each distinct pair of a text (``owners``) and a word (``codes``), in that order, with its ``frequencies``."""
-
-    def __init__(self, words: Words):
-        self.width = max(1, len(words.vocabulary))
-        self.keys, self.frequencies = np.unique(words.owners() * self.width + words.codes, return_counts=True)
-        self.owners, self.codes = np.divmod(self.keys, self.width)
-
-
 def _places_in(vocabulary: pa.Array, terms: pa.Array) -> np.ndarray:
     """The place of each of ``terms`` in ``vocabulary``, by its bytes; -1 if it has none."""
     return pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()
 
 
-def _coordinates(words: Words, width: int) -> np.ndarray:
-    """Two coordinates of the sketch for each distinct word. A lookup takes the smaller of their values."""
-    return (words.vocabulary_hashes().view(np.uint32).reshape(-1, 2).T % width).astype(np.int64)
+def _coordinates(vocabulary: pa.Array, width: int) -> np.ndarray:
+    """Two coordinates of the sketch for each term. A lookup takes the smaller of their values."""
+    return (word_hashes(vocabulary).view(np.uint32).reshape(-1, 2).T % width).astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -99,16 +88,15 @@ class QueryBlock:
     corpus_terms: int
 
     @classmethod
-    def prepare(cls, texts: list[bytes], docs: DataFrame, sketch_width: int) -> QueryBlock:
-        """Weigh the terms of the query ``texts`` by one pass over the column ``text`` of all ``docs``."""
-        words = Words.split(texts, ALPHANUMERIC)
-        *holding, terms, documents = _corpus_counts(docs, words.vocabulary).tolist()
+    def prepare(cls, texts: list[bytes], index: TermIndex, sketch_width: int) -> QueryBlock:
+        """Weigh the terms of the query ``texts`` by one pass over the counts of ``index``."""
+        asked = Postings.of(texts)
+        *holding, documents, terms = _corpus_counts(index, asked.vocabulary).tolist()
         rarity = [math.floor(1000 * math.log((2 * documents + 2) / (2 * count + 1))) for count in holding]
-        asked = _Postings(words)
-        starts = np.searchsorted(asked.owners, np.arange(len(texts) + 1))
+        starts = np.append(0, np.cumsum(asked.sizes))
         weights = np.array(rarity, np.int64)[asked.codes] * asked.frequencies
-        coordinates = _coordinates(words, sketch_width)
-        return cls(words.vocabulary, coordinates, sketch_width, starts, asked.codes, weights, documents, terms)
+        coordinates = _coordinates(asked.vocabulary, sketch_width)
+        return cls(asked.vocabulary, coordinates, sketch_width, starts, asked.codes, weights, documents, terms)
 
     def __len__(self) -> int:
         return len(self.starts) - 1
@@ -119,21 +107,21 @@ class QueryBlock:
         return self.terms[own], self.weights[own]
 
 
-def _corpus_counts(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    """The number of documents that hold each term, followed by those under ``_TERMS`` and ``_DOCUMENTS``."""
-    shared, size = docs.sparkSession.sparkContext.broadcast(vocabulary), len(vocabulary) + 2
+def _corpus_counts(index: TermIndex, vocabulary: pa.Array) -> np.ndarray:
+    """The number of documents that hold each term, then that of those with any term, and last that of all terms."""
+    wanted = pa.concat_arrays([vocabulary, pa.array([ANY_TERM])])
+    shared, size = index.term_counts.rows.sparkSession.sparkContext.broadcast(wanted), len(wanted) + 1
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
         for batch in batches:
-            words = Words.split(batch["text"].to_pylist(), ALPHANUMERIC)
-            held = _places_in(shared.value, words.vocabulary)[_Postings(words).codes]
-            counts += np.bincount(held[held >= 0], minlength=size)
-            counts[[_DOCUMENTS, _TERMS]] += np.count_nonzero(words.counts), len(words.codes)
+            places = _places_in(shared.value, batch["term"])
+            np.add.at(counts, places[places >= 0], batch["documents"].to_numpy()[places >= 0])
+            counts[-1] += batch["occurrences"].filter(pc.equal(batch["term"], ANY_TERM)).to_numpy().sum()
         used = np.flatnonzero(counts)
         yield pa.record_batch({"term": used, "count": counts[used]})
 
-    parts = docs.select("text").mapInArrow(count_in_task, "term bigint, count bigint")
+    parts = index.term_counts.per_task(count_in_task, "term bigint, count bigint")
     terms, sums = parts.groupBy("term").sum("count").toArrow().columns
     shared.destroy()
     totals = np.zeros(size, np.int64)
@@ -144,16 +132,17 @@ def _corpus_counts(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
 class SketchedDocuments:
     """A batch of documents as exact impacts, and as sketches with a row per coordinate and a column per document."""
 
-    def __init__(self, texts: list[bytes], block: QueryBlock, scoring: Bm25):
-        words, self._block = Words.split(texts, ALPHANUMERIC), block
-        held = self._held = _Postings(words)
-        damping = scoring.damping(words.counts, block.corpus_documents, block.corpus_terms)[held.owners]
+    def __init__(self, held: Postings, block: QueryBlock, scoring: Bm25):
+        owners, count = held.owners(), len(held.sizes)
+        self._block, self._width = block, len(held.vocabulary)
+        self._keys = owners * self._width + held.codes
+        damping = scoring.damping(held.lengths(), block.corpus_documents, block.corpus_terms)[owners]
         self._impacts = 1000 * FULL_IMPACT * held.frequencies // (1000 * held.frequencies + damping)
-        self._codes = _places_in(words.vocabulary, block.vocabulary)
+        self._codes = _places_in(held.vocabulary, block.vocabulary)
         steps = (-(-self._impacts // _IMPACT_STEP)).astype(np.uint8)
-        self._sketches = np.zeros((block.sketch_width, len(texts)), np.uint8)
-        for coordinates in _coordinates(words, block.sketch_width):
-            np.maximum.at(self._sketches.ravel(), coordinates[held.codes] * len(texts) + held.owners, steps)
+        self._sketches = np.zeros((block.sketch_width, count), np.uint8)
+        for coordinates in _coordinates(held.vocabulary, block.sketch_width):
+            np.maximum.at(self._sketches.ravel(), coordinates[held.codes] * count + owners, steps)
 
     def bounds(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """For every document, a number that its score for this query cannot exceed."""
@@ -165,8 +154,8 @@ class SketchedDocuments:
 
     def scores(self, documents: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """The exact scores of some documents."""
-        codes, keys = self._codes[terms], self._held.keys
-        wanted = documents[:, None] * self._held.width + codes[codes >= 0]
+        codes, keys = self._codes[terms], self._keys
+        wanted = documents[:, None] * self._width + codes[codes >= 0]
         places = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
         return np.where(keys[places] == wanted, self._impacts[places], 0) @ weights[codes >= 0]
 
@@ -198,27 +187,17 @@ class Leaders:
 
 
 class LexicalSearch:
-    """Ranks all of ``docs`` for any number of queries.
+    """Ranks all documents of ``index`` for any number of queries, whose terms are found like the documents'.
 
-    A term is a run of ASCII letters, digits and characters beyond ASCII, and A to Z count as lower case. Texts
-    are read whole. Null and empty texts have no terms: as documents they are not counted or found, and as queries
-    they find nothing. Every row of ``docs`` is a document, repeated or not. One whose integer id is null counts
-    in the statistics but is never returned. ``sketch_width`` changes only the work, never the result.
+    Null and empty texts have no terms: as documents they are not counted or found, and as queries they find
+    nothing, as does any query in an empty corpus. A repeated row is found as often as it occurs. One whose id is
+    null counts in the statistics but is never returned. ``sketch_width`` changes only the work, never the result.
     """
 
-    def __init__(
-        self,
-        docs: DataFrame,
-        scoring: Bm25 = Bm25(),
-        id_column: str = "doc_id",
-        text: Column | str = "text",
-        sketch_width: int = SKETCH_WIDTH,
-    ):
+    def __init__(self, index: TermIndex, scoring: Bm25 = Bm25(), sketch_width: int = SKETCH_WIDTH):
         if not 0 < sketch_width <= _SKETCH_BYTES:
             raise ValueError(f"a sketch has from 1 to {_SKETCH_BYTES} coordinates")
-        prepare_workers(docs.sparkSession)
-        self._docs = docs.select(F.col(id_column).cast("bigint"), utf8(text)).toDF("doc_id", "text")
-        self._scoring, self._sketch_width = scoring, sketch_width
+        self._index, self._scoring, self._sketch_width = index, scoring, sketch_width
 
     def top_k(
         self,
@@ -231,7 +210,8 @@ class LexicalSearch:
         """``query_id``, ``rank``, ``doc_id`` and ``score`` of each query's ``k`` best documents with a score above 0.
 
         Equal scores go to the smaller id. Repeated query rows count once, and different texts under one id, null
-        included, are ranked each on its own. The corpus is read twice per ``block_bytes`` of queries.
+        included, are ranked each on its own. The index is read once per ``block_bytes`` of queries. If there is
+        more than one such block, an index that was never saved goes to a work folder first, so texts are split once.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
@@ -241,25 +221,27 @@ class LexicalSearch:
         blocks = materialize(numbered.withColumn("block", F.floor(F.col("offset") / block_bytes)), "queries", "block")
         schema = f"query_id {asked.schema[0].dataType.simpleString()}, rank int, doc_id bigint, score bigint"
         numbers = [number for (number,) in blocks.select("block").distinct().collect()]
+        if len(numbers) > 1 and not self._index.is_saved:
+            self._index = self._index.save(work_folder(queries.sparkSession, "term-index"))
         found = (self._search(blocks.where(F.col("block") == number), k) for number in numbers)
         return reduce(DataFrame.union, found, empty_frame(queries.sparkSession, schema))
 
     def _search(self, queries: DataFrame, k: int) -> DataFrame:
         asked, scoring = queries.toArrow(), self._scoring
-        prepared = QueryBlock.prepare(asked["text"].to_pylist(), self._docs, self._sketch_width)
+        prepared = QueryBlock.prepare(asked["text"].to_pylist(), self._index, self._sketch_width)
         shared = queries.sparkSession.sparkContext.broadcast((prepared, asked["query_id"].combine_chunks()))
 
-        def best_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def best_of_task(packs: Iterator[Pack]) -> Iterator[pa.RecordBatch]:
             block, query_ids = shared.value
-            leaders = _leaders(batches, block, scoring, k)
+            leaders = _leaders(packs, block, scoring, k)
             numbers = np.repeat(np.arange(len(block)), [len(own.ids) for own in leaders])
             ids, scores = np.concatenate([[own.ids, own.scores] for own in leaders], axis=1)
             about_query = {"query_no": numbers, "query_id": query_ids.take(numbers)}
             yield pa.record_batch(about_query | {"doc_id": ids, "score": scores})
 
         id_type = queries.schema["query_id"].dataType.simpleString()
-        findable = self._docs.where(F.col("doc_id").isNotNull() & F.lit(prepared.corpus_terms > 0))
-        rows = findable.mapInArrow(best_of_task, f"query_no bigint, query_id {id_type}, doc_id bigint, score bigint")
+        columns = f"query_no bigint, query_id {id_type}, doc_id bigint, score bigint"
+        rows = self._index.packs.per_task(best_of_task, columns)
         rows = rows.withColumn("crew", F.floor(F.spark_partition_id() / _TASKS_PER_CREW))
         for keys in (["query_no", "crew"], ["query_no"]):
             rows = top_per_group(rows, keys, [F.desc("score"), F.asc("doc_id")], k)
@@ -268,13 +250,12 @@ class LexicalSearch:
         return found
 
 
-def _leaders(batches: Iterator[pa.RecordBatch], block: QueryBlock, scoring: Bm25, k: int) -> list[Leaders]:
-    """Each query's best among one task's documents. Its threshold rises from batch to batch."""
+def _leaders(packs: Iterator[Pack], block: QueryBlock, scoring: Bm25, k: int) -> list[Leaders]:
+    """Each query's best among one task's documents. Its threshold rises from pack to pack."""
     leaders, at_once = [Leaders(k) for _ in range(len(block))], _SKETCH_BYTES // block.sketch_width
-    for batch in batches:
-        for first in range(0, len(batch), at_once):
-            ids, texts = batch.slice(first, at_once).columns
-            sketched, ids = SketchedDocuments(texts.to_pylist(), block, scoring), ids.to_numpy()
+    for pack in (pack for pack in packs if len(pack.postings.codes)):
+        for ids, held in pack.named_slices(at_once):
+            sketched = SketchedDocuments(held, block, scoring)
             for number, own in enumerate(leaders):
                 own.challenge(sketched, ids, *block.query(number))
     return leaders

@@ -19,6 +19,11 @@ BETWEEN_SPACES = bytes(_SPACE if chr(byte) in WHITE_SPACE else byte for byte in
 ALPHANUMERIC = bytes(byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in range(256)).lower()
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of all bytes of each word."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64)
+
+
 @dataclass(frozen=True)
 class Words:
     """All words of some texts in order, as ``codes`` into the distinct ``vocabulary``. ``counts`` is per text."""
@@ -44,8 +49,8 @@ class Words:
         return cls(encoded.dictionary, encoded.indices.to_numpy(), np.diff(ends, prepend=0))
 
     def vocabulary_hashes(self) -> np.ndarray:
-        """A 64-bit hash of all bytes of each distinct word."""
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, self.vocabulary.to_numpy(zero_copy_only=False)), np.uint64)
+        """The hash of each distinct word."""
+        return word_hashes(self.vocabulary)
 
     def owners(self) -> np.ndarray:
         """For each word, the number of its text."""

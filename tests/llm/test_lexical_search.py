@@ -4,9 +4,9 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from feedgate.llm.lexical_search import SKETCH_WIDTH, Bm25, Leaders, LexicalSearch, QueryBlock, SketchedDocuments
+from feedgate.llm.term_index import Postings, TermIndex
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.builders import ODD_TEXTS, documents, identified, prose, with_clashing_columns
@@ -15,9 +15,10 @@ from tests.llm.builders import ODD_TEXTS, documents, identified, prose, with_cla
 def sketched(spark, width):
     draw = random.Random(width)
     texts = [prose(draw, draw.randrange(200)) for _ in range(2000)]
-    corpus = documents(spark, texts).select(F.col("text").cast("binary"))
+    corpus = TermIndex.of_texts(documents(spark, texts))
     block = QueryBlock.prepare([prose(draw, 12).encode() for _ in range(20)], corpus, width)
-    return SketchedDocuments([text.encode() for text in texts], block, Bm25()), list(map(block.query, range(20)))
+    held = Postings.of([text.encode() for text in texts])
+    return SketchedDocuments(held, block, Bm25()), list(map(block.query, range(20)))
 
 
 @pytest.mark.parametrize("width", [1, 7, SKETCH_WIDTH])
@@ -33,7 +34,7 @@ def test_few_documents_are_scored_exactly(spark):
 
 @pytest.mark.parametrize(
     ("k", "width", "block_bytes", "scoring"),
-    [(3, 5, 10**6, (8, 75)), (1, 4096, 500, (12, 0)), (500, 64, 10**6, (0, 100))],
+    [(3, 5, 10**6, (8, 75)), (1, 4096, 500, (12, 0)), (500, 64, 10**6, (0, 100)), (4, 1 << 21, 10**6, (8, 75))],
 )
 def test_odd_rows_ties_and_blocks_give_the_best_of_all_scores(spark, k, width, block_bytes, scoring):
     draw = random.Random(k)
@@ -41,10 +42,24 @@ def test_odd_rows_ties_and_blocks_give_the_best_of_all_scores(spark, k, width, b
     docs = [*zip(draw.sample(range(-500, 500), len(texts)), texts), (None, "ka ka"), (777, "lo lo"), (777, "lo lo")]
     queries = [*enumerate([*texts[:6], *ODD_TEXTS]), (50, "KA, ka; Lo"), (50, "KA, ka; Lo"), (50, "mi"), (None, "lo")]
     corpus, asked = (with_clashing_columns(identified(spark, rows)).repartition(3) for rows in (docs, queries))
-    found = LexicalSearch(corpus, Bm25(*scoring), sketch_width=width).top_k(asked, k, "doc_id", block_bytes=block_bytes)
+    search = LexicalSearch(TermIndex.of_texts(corpus), Bm25(*scoring), sketch_width=width)
+    found = search.top_k(asked, k, "doc_id", block_bytes=block_bytes)
     assert_same_rows(found, brute_force.bm25_top_k(docs, queries, k, *scoring))
 
 
 @pytest.mark.parametrize("texts", [[], [None, "", "?!"], ["ka"] * 3000])
 def test_nothing_is_found_without_terms_or_by_a_term_that_all_have(spark, texts):
-    assert LexicalSearch(documents(spark, texts)).top_k(documents(spark, ["ka"]), id_column="doc_id").isEmpty()
+    search = LexicalSearch(TermIndex.of_texts(documents(spark, texts)))
+    assert search.top_k(documents(spark, ["ka"]), id_column="doc_id").isEmpty()
+
+
+def test_parts_that_were_saved_apart_are_searched_as_one_corpus(spark, folder):
+    draw = random.Random(2)
+    docs = [*enumerate([*(prose(draw, draw.randrange(60)) for _ in range(80)), *ODD_TEXTS]), (None, "ka"), (3, "ka")]
+    parts, queries = {"old": docs[:50], "empty": [], "new": docs[50:]}, docs[::7]
+    for name, part in parts.items():
+        saved = TermIndex.of_texts(identified(spark, part).coalesce(2)).save(folder / name)
+    search = LexicalSearch(TermIndex.load(*(folder / name for name in parts)))
+    assert_same_rows(search.top_k(identified(spark, queries), 5, "doc_id"), brute_force.bm25_top_k(docs, queries, 5))
+    with pytest.raises(FileExistsError):
+        saved.save(folder / "old")
