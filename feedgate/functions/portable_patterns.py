@@ -2,7 +2,7 @@
 
 Groups, choices and repeats are written alike in both. What differs is which characters a class, an escape or a
 letter stands for under the flags in force. None of that is translated here: Java is asked, and the answer is
-written out as ranges of code points.
+written out as ranges of code points. A pattern that looks behind by a varying width is left to ``regex``.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import re
 import sys
 from functools import lru_cache
 
+import regex
 from py4j.java_gateway import JavaObject, JVMView
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import IllegalArgumentException
@@ -20,12 +21,15 @@ _PIECE = re.compile(
     r"""(?P<flags>\(\?(?P<on>[a-zA-Z]*)(?:-(?P<off>[a-zA-Z]*))?[:)])
       | (?P<group>\((?:\?(?:[=!>]|<[=!]|<\w+>))?)
       | (?P<operator>[)|*+?]|\{\d+(?:,\d*)?\})
-      | (?P<unsupported>\\[RXbB]|\\[1-9]\d|\{)
+      | (?P<unsupported>\\[RX]|\\b\{g\}|\\[1-9]\d|\{)
+      | (?P<boundary>\\[bB])
       | (?P<anchor>[\^$]|\\[AGZz])
       | (?P<reference>\\[1-9]|\\k<(?P<name>\w+)>)
       | (?P<character>\\(?:[pPxN]\{.*?\}|[pPc].|x..|u[dD][89abAB]..\\u[dD][c-fC-F]..|u....|0[0-3]?[0-7][0-7]?|.)|.)""",
     re.VERBOSE | re.DOTALL,
 )
+# Java matches a look-behind forwards and ``regex`` backwards. Back references and atomic parts could tell them apart.
+_TELLS_DIRECTION = re.compile(r"\\[1-9]|\(\?(?:P=|>)|[*+?}]\+")
 _SURROGATES = range(0xD800, 0xE000)
 _LINE_ENDS = r"\n\r\x85\u2028\u2029"
 
@@ -67,6 +71,23 @@ def _anchor(piece: str, flags: str) -> str:
     return f"(?:{spellings[piece]})"
 
 
+def _word_boundary(jvm: JVMView, piece: str, flags: str) -> str:
+    """Where a word starts or ends, or for ``\\B`` where none does. Accents belong to the letter or digit before them.
+
+    Whether letters beyond ASCII make words depends on Java's version. It looks for an accent's letter only among
+    characters of one UTF-16 unit.
+    """
+    unicode = "U" if "U" in flags else ""
+    takes_all_letters = not unicode and jvm.java.util.regex.Pattern.matches(r"\b.", "é")
+    word = _characters(jvm, r"[_\p{javaLetterOrDigit}]" if takes_all_letters else r"\w", unicode)
+    letter, accent = (_characters(jvm, rf"[\p{{{kind}}}&&[\x00-\uffff]]", "") for kind in ("javaLetterOrDigit", "Mn"))
+    any_accent = _characters(jvm, r"\p{Mn}", "")
+    behind, ahead = f"{word}|{letter}{accent}+", f"{word}|(?<={letter}{accent}*){any_accent}"
+    if piece == r"\B":
+        return f"(?:(?<={behind})(?={ahead})|(?<!{behind})(?!{ahead}))"
+    return f"(?:(?<={behind})(?!{ahead})|(?<!{behind})(?={ahead}))"
+
+
 def _with_flags(flags: str, on: str, off: str) -> str:
     """Unicode classes imply Unicode case. A flag that is off is spelled out where leaving it out would not do."""
     on, off = (letters.replace("U", "Uu") for letters in (on, off))
@@ -82,7 +103,7 @@ def _unquoted(found: re.Match) -> str:
 
 @lru_cache(maxsize=4096)
 def portable_pattern(jvm: JVMView, java_pattern: str) -> str:
-    """A pattern with which ``re`` matches from the start of a text exactly what Java's valid one does."""
+    """A pattern whose :func:`matcher` matches from the start of a text exactly what Java's valid one does."""
     pattern, place, scopes, spelled = _QUOTATION.sub(_unquoted, java_pattern), 0, [""], []
     while place < len(pattern):
         flags = scopes[-1]
@@ -99,6 +120,8 @@ def portable_pattern(jvm: JVMView, java_pattern: str) -> str:
             spelled.append(piece.replace("<", "P<") if piece[3:].endswith(">") else piece)
         elif kind == "anchor":
             spelled.append(_anchor(piece, flags))
+        elif kind == "boundary":
+            spelled.append(_word_boundary(jvm, piece, flags))
         elif kind == "reference" and "i" not in flags:
             spelled.append(f"(?P={found['name']})" if found["name"] else f"(?:{piece})")
         elif kind == "character":
@@ -111,3 +134,14 @@ def portable_pattern(jvm: JVMView, java_pattern: str) -> str:
         elif kind:
             raise UnportablePattern(piece)
     return "".join(spelled)
+
+
+@lru_cache(maxsize=512)
+def matcher(portable: str) -> re.Pattern | regex.Pattern:
+    """A :func:`portable_pattern` compiled by ``re``, which needs less memory per repeat, or else by ``regex``."""
+    try:
+        return re.compile(portable)
+    except re.error as error:
+        if "look-behind" not in error.msg or _TELLS_DIRECTION.search(portable):
+            raise UnportablePattern(error.msg) from None
+    return regex.compile(portable, regex.VERSION0)

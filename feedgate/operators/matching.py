@@ -10,7 +10,6 @@ do overflow leave the JVM, for a matcher that needs no stack.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feedgate.config.model import ConfigError
 from feedgate.functions.json_text import named_struct
-from feedgate.functions.portable_patterns import UnportablePattern, portable_pattern
+from feedgate.functions.portable_patterns import UnportablePattern, matcher, portable_pattern
 from feedgate.functions.text import trimmed
 from feedgate.session import THREAD_STACK, has_deep_stacks
 from feedgate.workers import prepare_workers
@@ -111,8 +110,8 @@ def _guarded_attempt(rule: Column) -> Column:
 
 def _respelled(spark: SparkSession, pattern: str) -> str | None:
     try:
-        return re.compile(portable_pattern(spark._jvm, pattern)).pattern
-    except (UnportablePattern, re.error) as error:
+        return matcher(portable_pattern(spark._jvm, pattern)).pattern
+    except UnportablePattern as error:
         if has_deep_stacks(spark):
             return None
         raise ConfigError(f"the pattern {pattern!r} needs {THREAD_STACK}: it repeats a group and has {error}") from None
@@ -122,6 +121,6 @@ def _broken_rules(attempts: list[dict], spellings: Mapping[str, str | None]) ->
     def matches(pattern: str, text: str) -> bool:
         if spellings[pattern] is None:
             raise RuntimeError(f"a value of {len(text)} characters needs a larger -Xss under the pattern {pattern!r}")
-        return re.match(spellings[pattern], text) is not None
+        return matcher(spellings[pattern]).match(text) is not None
 
     return [attempt["rule_id"] for attempt in attempts if not matches(attempt["pattern"], attempt["text"])]

@@ -1,13 +1,12 @@
 """Neither flattening a pattern's repeats nor respelling it ever changes which values it accepts."""
 
-import re
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedgate.functions.patterns import may_recurse, whole_value_pattern, with_flat_repeats
-from feedgate.functions.portable_patterns import UnportablePattern, portable_pattern
+from feedgate.functions.portable_patterns import UnportablePattern, matcher, portable_pattern
 from feedgate.session import local_frame
 
 FLATTENED = [
@@ -75,21 +74,47 @@ DIALECT = [
 ]
 
 
-def test_a_respelled_pattern_accepts_what_java_accepts(spark):
-    values = ["".join(letters) for length in range(5) for letters in product("aAb1٣é́ \r\n(😀", repeat=length)]
-    patterns = [pattern for pattern in DIALECT + FLATTENED + LEFT_ALONE if not re.search(r"\\[Rb]", pattern)]
+LOOKING_BEHIND = [
+    r"(\b\w+\b ?)+",
+    r"(?s)(.\b)+",
+    r"(?s)(.\B)+.\b",
+    r"(?sU)(.\b|..\B)+",
+    r"(?si)\B(..\b)*.?",
+    r"(.(?<!a|_1))+",
+    r"(.(?<=^.|[a ]{1,2}.))+",
+    r"(.(?<!\ba{1,2}))*",
+]
+
+
+def assert_respelled_like_java(spark, patterns, alphabet):
+    values = ["".join(letters) for length in range(5) for letters in product(alphabet, repeat=length)]
     rows = ({"pattern": pattern, "values": values} for pattern in patterns)
     cases = local_frame(spark, rows, "pattern string, values array<string>")
     cases = cases.withColumn("pattern", whole_value_pattern(with_flat_repeats(F.col("pattern"))))
     accepted = F.filter("values", lambda value: F.regexp_instr(value, F.col("pattern")) > 0)
     for pattern, by_java in cases.select("pattern", accepted).collect():
-        assert list(filter(re.compile(portable_pattern(spark._jvm, pattern)).match, values)) == by_java, pattern
+        assert list(filter(matcher(portable_pattern(spark._jvm, pattern)).match, values)) == by_java, pattern
+
+
+def test_a_respelled_pattern_accepts_what_java_accepts(spark):
+    patterns = [pattern for pattern in DIALECT + FLATTENED + LEFT_ALONE if r"\R" not in pattern]
+    assert_respelled_like_java(spark, patterns, "aAb1٣é\u0301 \r\n(😀")
+
+
+def test_word_boundaries_and_varying_look_behinds_lie_where_java_sees_them(spark):
+    assert_respelled_like_java(spark, LOOKING_BEHIND, "a_1é数 ‿\u0301𠮷\U000e0100")
+
+
+@pytest.mark.parametrize("pattern", [r"(\b\w+\b ?)+\z", r"\w+( \w+(?<!no|not))*\z"])
+def test_a_pattern_that_looks_behind_needs_no_stack_for_a_long_value(spark, pattern):
+    compiled = matcher(portable_pattern(spark._jvm, pattern))
+    assert [bool(compiled.match("word " * 12_000 + end)) for end in ("end", "end!")] == [True, False]
 
 
-@pytest.mark.parametrize("pattern", [r"(a|\R)+", r"(a|\b)+", r"\X*", r"(?i)(a)\1+", r"(?c)(é|b)+"])
+@pytest.mark.parametrize("pattern", [r"(a|\R)+", r"(a|\b{g})+", r"\X*", r"(?i)(a)\1+", r"(?c)(é|b)+", r"(.(?<=a?+b))+"])
 def test_what_the_second_matcher_lacks_is_not_guessed(spark, pattern):
     with pytest.raises(UnportablePattern):
-        portable_pattern(spark._jvm, pattern)
+        matcher(portable_pattern(spark._jvm, pattern))
 
 
 def test_patterns_whose_depth_follows_the_value_are_recognised(spark):
