@@ -35,8 +35,8 @@ from feedgate.storage import SharedPath, new_folder, write_table
 from feedgate.streaming.backfill import Backfill
 from feedgate.streaming.checker import Checker, Outputs, checker_ledger, configured_checker
 from feedgate.streaming.cluster import CheckerCluster
-from feedgate.streaming.compaction import Compaction
-from feedgate.streaming.counts import Fleet, HourlyStats, RunningCounts, hourly_table
+from feedgate.streaming.compaction import Compaction, LogCompaction, PeriodicCompaction
+from feedgate.streaming.counts import BatchTotals, Fleet, HourlyStats, RunningCounts, hourly_table
 from feedgate.streaming.fixed_checker import FixedChecker
 from feedgate.streaming.incidents import RejectAlerts, RejectBursts, RejectRepairs
 from feedgate.streaming.publisher import TablePublisher, utc_now
@@ -93,7 +93,23 @@ def _show(rows: DataFrame, args: argparse.Namespace) -> None:
     rows.show(args.show, truncate=False)
 
 
+def _after_each_batch(folder: SharedPath, args: argparse.Namespace) -> Callable[[BatchTotals], None]:
+    steps = [print] if args.follow else []
+    if args.compact_every is not None:
+        logs = [] if args.compact_logs is None else [LogCompaction(folder, args.compact_logs)]
+        steps.append(PeriodicCompaction(args.compact_every, Compaction(folder), *logs))
+    elif args.compact_logs is not None:
+        raise ConfigError("--compact-logs needs --compact-every")
+
+    def on_batch(totals: BatchTotals) -> None:
+        for step in steps:
+            step(totals)
+
+    return on_batch
+
+
 def _follow(job: Checker | FixedChecker, feed: Feed, args: argparse.Namespace) -> None:
+    job.on_batch = _after_each_batch(SharedPath(job.spark, args.output), args)
     job.start(feed, args.follow).awaitTermination()
     _show(job.counts.read(), args)
 
@@ -109,8 +125,6 @@ def check(spark: SparkSession, args: argparse.Namespace) -> None:
         folder, feed, outputs = cluster.member_folder(args.member), cluster.share(feed), cluster.outputs(args.member)
     outputs = replace(outputs, branches={topic: F.expr(condition) for topic, condition in args.branch})
     checker, feed = configured_checker(files, feed, folder, args.topic, outputs, args.start, **_rule_options(args))
-    if args.follow:
-        checker.on_batch = print
     _follow(checker, replace(feed, partitions=args.partitions), args)
 
 
@@ -161,8 +175,11 @@ def rehearse(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the batches in a checker's Parquet tables into a few files per day. The checker may keep running."""
-    merged = Compaction(SharedPath(spark, args.data)).run()
+    folder = SharedPath(spark, args.data)
+    merged = Compaction(folder).run()
     print(f"merged {merged.batches} batch folders into {merged.days} days of tables")
+    if args.compact_logs is not None:
+        print(f"merged {LogCompaction(folder, args.compact_logs).run()} batch folders of topics and reject logs")
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -277,6 +294,17 @@ def _parser() -> argparse.ArgumentParser:
     for own in (configured, watcher, rehearser, corrector):
         own.add_argument("--all-rules", action="store_true", help="apply every enabled rule on a field")
         own.add_argument("--templates", action="store_true", help="word errors with the rules' own messages")
+    for own in (configured, fixed):
+        own.add_argument("--compact-every", type=int, metavar="BATCHES", help="merge the tables' batches this often")
+    for own in (configured, fixed, compactor):
+        own.add_argument(
+            "--compact-logs",
+            nargs="?",
+            type=int,
+            const=0,
+            metavar="KEEP",
+            help="also merge topic folders and the reject log, but for so many of their newest batches",
+        )
     for own in (configured, fixed, watcher, publisher):
         own.add_argument("--follow", nargs="?", const="1 second", metavar="INTERVAL", help="keep running")
     for own in (configured, fixed, watcher):

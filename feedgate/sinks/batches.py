@@ -56,13 +56,15 @@ def batch_numbers(table: SharedPath) -> list[int]:
 
 
 @contextmanager
-def written_by_value(rows: DataFrame, folder: SharedPath, *columns: str) -> Iterator[dict[str, SharedPath]]:
+def written_by_value(
+    rows: DataFrame, folder: SharedPath, *columns: str, file_format: str = "parquet"
+) -> Iterator[dict[str, SharedPath]]:
     """Write ``rows`` by ``columns`` to a draft in ``folder``, with one Spark job.
 
     Gives the part of each value of the first column. Parts that the block does not move elsewhere are dropped.
     """
     with folder.drafting() as draft:
-        rows.write.parquet(str(draft), partitionBy=list(columns))
+        rows.write.save(str(draft), file_format, partitionBy=list(columns))
         yield {unquote(part.name.partition("=")[2]): part for part in draft.children() if "=" in part.name}
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.operators.person_profile import reject_log_entry, with_record
-from feedgate.sinks.batches import BATCH_COLUMN, batch_folder
+from feedgate.sinks.batches import BATCH_COLUMN
+from feedgate.sinks.logs import BatchLog
 from feedgate.storage import SharedPath
 
 ENTRY_SCHEMA = (
@@ -20,13 +21,14 @@ class RejectLog:
 
     def __init__(self, folder: SharedPath):
         self.folder = folder
+        self.lines = BatchLog(folder, "value string", key="log_date", file_format="text")
 
     def append(self, verdicts: DataFrame, batch_id: int) -> None:
         """Log the rejects among the fixed checker's ``verdicts``, unless this batch was logged before."""
         lines = with_record(verdicts.where(~F.col("success"))).select(
             reject_log_entry().alias("value"), F.col("received_at").cast("date").alias("log_date")
         )
-        batch_folder(self.folder, batch_id).publish(lambda draft: lines.write.partitionBy("log_date").text(str(draft)))
+        self.lines.append(lines, batch_id)
 
     def read(self) -> DataFrame:
         """All entries. ``record`` and ``qualityResult`` stay JSON text."""

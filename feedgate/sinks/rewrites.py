@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from feedgate.session import run_concurrently
 from feedgate.sinks.batches import BATCH_COLUMN, written_by_value
+from feedgate.sinks.logs import BatchLog
 from feedgate.sinks.warehouse import LOG_DATE, TARGET, ParquetWarehouse
 from feedgate.storage import SharedPath
 
@@ -21,20 +22,26 @@ class Rewrite:
         self.root, self.folder = root, folder
         self._retired: dict[str, list[str]] = {}
 
-    def _table(self, warehouse: ParquetWarehouse, name: str) -> str:
-        table = str(warehouse.location(name)).removeprefix(f"{self.root}/")
+    def _table(self, location: SharedPath) -> str:
+        table = str(location).removeprefix(f"{self.root}/")
         self._retired.setdefault(table, [])
         return table
 
-    def retire(self, warehouse: ParquetWarehouse, name: str, paths: Iterable[str]) -> None:
-        """Plan to take files or folders out of a table. ``paths`` start at its location."""
-        self._retired[self._table(warehouse, name)].extend(paths)
+    def retire(self, location: SharedPath, paths: Iterable[str]) -> None:
+        """Plan to take files or folders out of a table or log. ``paths`` start at its ``location``."""
+        self._retired[self._table(location)].extend(paths)
 
     def add(self, warehouse: ParquetWarehouse, rows: DataFrame) -> None:
         """Write new files for tables of one layout. ``TARGET``, ``BATCH_COLUMN`` and ``LOG_DATE`` place each row."""
         with written_by_value(rows, self.folder, TARGET, BATCH_COLUMN, LOG_DATE) as parts:
             for name, part in parts.items():
-                part.move_to(self.folder / "new" / self._table(warehouse, name))
+                part.move_to(self.folder / "new" / self._table(warehouse.location(name)))
+
+    def add_to_log(self, log: BatchLog, rows: DataFrame) -> None:
+        """Write new files for ``log``. ``BATCH_COLUMN`` and its key place each row."""
+        with written_by_value(rows, self.folder, BATCH_COLUMN, log.key, file_format=log.file_format) as parts:
+            for part in parts.values():
+                part.move_to(self.folder / "new" / self._table(log.folder) / part.name)
 
     def save(self) -> None:
         (self.folder / "retired.json").write_bytes(json.dumps(self._retired).encode())

@@ -9,23 +9,38 @@ from pyspark.sql import functions as F
 
 from feedgate.config.connections import Broker
 from feedgate.sinks.batches import BatchTable
+from feedgate.sinks.logs import BatchLog
 from feedgate.storage import SharedPath
 
-TOPIC_SCHEMA = "msg_id bigint, key string, value string, topic string"
+_MESSAGE = "msg_id bigint, key string, value string"
+TOPIC_SCHEMA = f"{_MESSAGE}, topic string"
 
 
 class Topics(Protocol):
     """What a job needs of the place where it publishes messages."""
 
-    def append(self, messages: DataFrame, batch_id: int) -> object:
-        """Send each row of ``TOPIC_SCHEMA`` to the topic it names, all in one pass."""
+    def append(self, messages: DataFrame, batch_id: int) -> bool:
+        """Send each row of ``TOPIC_SCHEMA`` to the topic it names, all in one pass. Tells whether they were read."""
 
 
-class FolderTopics(BatchTable):
+class FolderTopics(BatchLog):
     """A folder per topic within each batch. Every message is delivered exactly once."""
 
     def __init__(self, folder: SharedPath):
-        super().__init__(folder, TOPIC_SCHEMA, partition_by=["topic"])
+        super().__init__(folder, _MESSAGE, key="topic")
+
+    def read(self) -> DataFrame:
+        """All messages. A filter on ``topic`` opens no other topic's files."""
+        return BatchTable(self.folder, TOPIC_SCHEMA).read()
+
+    def census(self) -> DataFrame:
+        """Each topic's ``message_count``, first and last id, and ``file_count``, which shows when to compact."""
+        return self.read().groupBy("topic").agg(
+            F.count("*").alias("message_count"),
+            F.min("msg_id").alias("first_msg_id"),
+            F.max("msg_id").alias("last_msg_id"),
+            F.count_distinct("_metadata.file_path").alias("file_count"),
+        )
 
 
 class KafkaTopics:
@@ -34,9 +49,10 @@ class KafkaTopics:
     def __init__(self, broker: Broker):
         self.broker = broker
 
-    def append(self, messages: DataFrame, batch_id: int) -> None:
+    def append(self, messages: DataFrame, batch_id: int) -> bool:
         options = {"kafka.acks": "all", **self.broker.options()}
         to_kafka_records(messages).write.format("kafka").options(**options).mode("append").save()
+        return True
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:

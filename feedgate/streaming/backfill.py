@@ -103,7 +103,7 @@ class Backfill:
                 names = [name for name in files if targets[name].warehouse is side]
                 for name in names:
                     side.ensure(name, targets[name].layout)
-                    rewrite.retire(side, name, files[name])
+                    rewrite.retire(side.location(name), files[name])
                 for alike in side.by_layout(names):
                     rows = _corrected({name: files[name] for name in alike}, targets[alike[0]], changes)
                     corrections.append(partial(rewrite.add, side, rows))

@@ -1,4 +1,4 @@
-"""Keeping a long-running checker's tables usable, by merging its batches into a few files per log date."""
+"""Keeping a long-running checker's outputs usable, by merging its batches into a few files per log date or topic."""
 
 from __future__ import annotations
 
@@ -6,16 +6,22 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from feedgate.config.model import ConfigError
 from feedgate.functions.text import quoted_name
 from feedgate.operators.skew import Lookup
 from feedgate.session import local_frame, run_concurrently
 from feedgate.sinks.batches import BATCH_COLUMN
+from feedgate.sinks.logs import PART, BatchLog
+from feedgate.sinks.reject_log import RejectLog
 from feedgate.sinks.rewrites import Rewrite, Rewrites
+from feedgate.sinks.topics import FolderTopics
 from feedgate.sinks.warehouse import FULL_BATCH, LOG_DATE, MERGED_BATCH, TARGET, ParquetWarehouse, partition_path
 from feedgate.storage import SharedPath
+from feedgate.streaming.cluster import CheckerCluster
+from feedgate.streaming.counts import BatchTotals
 
 # A file is full with this much raw message text, which takes about a tenth of that in Parquet, or this many rows.
 FILE_BYTES = 1 << 30
@@ -24,7 +30,7 @@ FILE_ROWS = 20_000_000
 # The folders in which the checkers and the loader keep their tables.
 WAREHOUSES = ("clean", "quarantine", "verdicts", "audit", "tables")
 
-_DAY_PLAN = f"{TARGET} string, {LOG_DATE} date, {BATCH_COLUMN} bigint, first_file bigint, files bigint"
+_FILE_PLAN = f"{BATCH_COLUMN} bigint, first_file bigint, files bigint"
 
 
 @dataclass(frozen=True)
@@ -74,28 +80,95 @@ class Compaction:
             if (warehouse.location(name) / partition_path(MERGED_BATCH, day)).exists():
                 sources[name].append(partition_path(MERGED_BATCH, day))
         for name, paths in sources.items():
-            rewrite.retire(warehouse, name, paths)
-        fill = F.greatest(F.sum(F.octet_length("raw_data")) / self.file_bytes, F.count("*") / FILE_ROWS)
+            rewrite.retire(warehouse.location(name), paths)
+        fill = _files_filled("raw_data", self.file_bytes)
         days = warehouse.read_parts(sources, "raw_data string").groupBy(TARGET, LOG_DATE).agg(fill).collect()
         if days:
             rows = warehouse.read_parts(sources, warehouse.layout(days[0][TARGET]))
-            rewrite.add(warehouse, self._dealt_to_files(rows, days))
+            rewrite.add(warehouse, _dealt_to_files(rows, days, [TARGET, BATCH_COLUMN, LOG_DATE]))
         return len(days)
 
-    def _dealt_to_files(self, rows: DataFrame, days: list[Row]) -> DataFrame:
-        """Deal a day's rows evenly to as many files as they fill, at least one. A task writes about one full file."""
-        plan, file_count = [], 0
-        for name, day, fill in sorted(days, key=lambda day: day[2]):
-            batch, files = (FULL_BATCH, int(fill)) if fill >= 1 else (MERGED_BATCH, 1)
-            plan.append({TARGET: name, LOG_DATE: day, BATCH_COLUMN: batch, "first_file": file_count, "files": files})
-            file_count += files
-        tasks = min(file_count, int(sum(day[2] for day in days)) + self.spark.sparkContext.defaultParallelism)
-        stored = rows.drop(TARGET, LOG_DATE).columns
-        packed = rows.select(TARGET, LOG_DATE, F.struct(*map(quoted_name, stored)).alias("row"))
-        packed = packed.withColumn("lot", F.xxhash64(F.col("row")[stored[0]]))
-        lookup = Lookup(local_frame(self.spark, plan, _DAY_PLAN), [TARGET, LOG_DATE], len(repr(plan).encode()))
-        file_no = F.col("first_file") + F.pmod("lot", "files")
-        dealt = lookup.attach(packed, spread_by="lot").repartitionById(tasks, (file_no % tasks).cast("int"))
-        # In the order of their ids, a file's rows compress better and a search by id skips most row groups.
-        in_order = dealt.sortWithinPartitions(TARGET, BATCH_COLUMN, LOG_DATE, F.col("row")[stored[0]])
-        return in_order.select("row.*", TARGET, BATCH_COLUMN, LOG_DATE)
+
+class LogCompaction:
+    """Merges the batches of the topic folders and the reject log under ``folder``, its cluster members' included.
+
+    It does for each topic, and each day of the reject log, what :class:`Compaction` does for a table's day. Whoever
+    follows a log batch by batch needs its folders for a while, so the newest ``keep_batches`` of each stay as they are.
+    """
+
+    def __init__(self, folder: SharedPath, keep_batches: int = 0, file_bytes: int = FILE_BYTES):
+        if keep_batches < 0:
+            raise ConfigError("the number of batches to keep cannot be negative")
+        self.folder, self.keep_batches, self.file_bytes = folder, keep_batches, file_bytes
+        self.rewrites = Rewrites(folder)
+
+    def _logs(self) -> list[BatchLog]:
+        jobs = self.folder, *CheckerCluster(self.folder).member_folders()
+        return [RejectLog(self.folder / "reject_log").lines, *(FolderTopics(job / "topics") for job in jobs)]
+
+    def run(self) -> int:
+        """Merge the batches that are due now, and tell how many. Without any, nothing is written."""
+        self.rewrites.finish_interrupted()
+        due = {log: batches for log in self._logs() if (batches := log.loose_batches()[: -self.keep_batches or None])}
+
+        def prepare(rewrite: Rewrite) -> None:
+            run_concurrently(self.folder.spark, (partial(self._merge, *item, rewrite) for item in due.items()))
+
+        if due:
+            self.rewrites.run(prepare)
+        return sum(map(len, due.values()))
+
+    def _merge(self, log: BatchLog, batches: list[int], rewrite: Rewrite) -> None:
+        log.remember(batches[-1])
+        sources, merged = list(map(partition_path, batches)), partition_path(MERGED_BATCH)
+        grown = {part for (part,) in log.read_parts(sources).select(PART).distinct().collect()}
+        sources += [f"{merged}/{part.name}" for part in (log.folder / merged).children() if part.name in grown]
+        rewrite.retire(log.folder, sources)
+        if grown:
+            rows = log.read_parts(sources).drop(PART)
+            parts = rows.groupBy(log.key).agg(_files_filled("value", self.file_bytes)).collect()
+            rewrite.add_to_log(log, _dealt_to_files(rows, parts, [BATCH_COLUMN, log.key]))
+
+
+class PeriodicCompaction:
+    """A checker's ``on_batch`` that runs ``compactions`` after ``every`` so many batches, so no scheduler is needed.
+
+    They run before the batch's progress is saved. After a crash the batch comes again, adds nothing, and completes
+    them. Of several checkers that share a folder, only one may compact it.
+    """
+
+    def __init__(self, every: int, *compactions: Compaction | LogCompaction):
+        if every < 1:
+            raise ConfigError("there must be at least one batch between two compactions")
+        self.every, self.compactions = every, compactions
+
+    def __call__(self, totals: BatchTotals) -> None:
+        if (totals.batch_id + 1) % self.every == 0:
+            for compaction in self.compactions:
+                compaction.run()
+
+
+def _files_filled(text: str, file_bytes: int) -> Column:
+    return F.greatest(F.sum(F.octet_length(text)) / file_bytes, F.count("*") / FILE_ROWS).alias("fill")
+
+
+def _dealt_to_files(rows: DataFrame, groups: list[Row], filed_by: list[str]) -> DataFrame:
+    """Deal each group's rows evenly to as many files as they ``fill``, at least one. A task writes about one full file.
+
+    The columns ``filed_by`` are the groups' keys and ``BATCH_COLUMN``, which is added.
+    """
+    spark, keys = rows.sparkSession, [name for name in filed_by if name != BATCH_COLUMN]
+    plan, file_count = [], 0
+    for group in sorted(groups, key=lambda group: group.fill):
+        batch, files = (FULL_BATCH, int(group.fill)) if group.fill >= 1 else (MERGED_BATCH, 1)
+        plan.append({key: group[key] for key in keys} | {BATCH_COLUMN: batch, "first_file": file_count, "files": files})
+        file_count += files
+    tasks = min(file_count, int(sum(group.fill for group in groups)) + spark.sparkContext.defaultParallelism)
+    stored = rows.drop(*keys).columns
+    packed = rows.select(*keys, F.struct(*map(quoted_name, stored)).alias("row"))
+    packed = packed.withColumn("lot", F.xxhash64(F.col("row")[stored[0]]))
+    planned = local_frame(spark, plan, f"{rows.select(keys).schema.toDDL()}, {_FILE_PLAN}")
+    lookup, file_no = Lookup(planned, keys, len(repr(plan).encode())), F.col("first_file") + F.pmod("lot", "files")
+    dealt = lookup.attach(packed, spread_by="lot").repartitionById(tasks, (file_no % tasks).cast("int"))
+    # In the order of their ids, a file's rows compress better and a search by id skips most row groups.
+    return dealt.sortWithinPartitions(*filed_by, F.col("row")[stored[0]]).select("row.*", *filed_by)

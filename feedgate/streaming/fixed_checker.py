@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+import logging
+from collections.abc import Callable, Collection, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,15 +19,17 @@ from feedgate.sinks.topics import FolderTopics, Topics
 from feedgate.sinks.warehouse import TARGET, ParquetWarehouse, Warehouse
 from feedgate.sources.tables import INVALID_AUDIT_SCHEMA, VALID_AUDIT_SCHEMA
 from feedgate.storage import SharedPath
-from feedgate.streaming.counts import BatchCounts
+from feedgate.streaming.counts import BatchCounts, BatchTotals
 from feedgate.streaming.job import BatchwiseJob
 
+logger = logging.getLogger(__name__)
+
 
 class FixedChecker(BatchwiseJob):
     """Applies the person checks of ``fields`` and fills two audit tables, a reject log and two topics.
 
     The tables ``valid_data`` and ``invalid_data`` lie in ``audit``, which may be a database. A row that
-    it refuses is kept in ``refusals`` instead.
+    it refuses is kept in ``refusals`` instead. ``on_batch`` gets each batch's totals once it is delivered.
     """
 
     def __init__(
@@ -37,9 +40,11 @@ class FixedChecker(BatchwiseJob):
         audit: Warehouse | None = None,
         valid_topic: str = DEFAULT_VALID_TOPIC,
         invalid_topic: str = DEFAULT_INVALID_TOPIC,
+        on_batch: Callable[[BatchTotals], None] = logger.info,
     ):
         super().__init__(folder)
         self.fields = fields
+        self.on_batch = on_batch
         self.topics = topics or FolderTopics(folder / "topics")
         self.valid_topic, self.invalid_topic = valid_topic, invalid_topic
         self.reject_log = RejectLog(folder / "reject_log")
@@ -57,15 +62,18 @@ class FixedChecker(BatchwiseJob):
         with persisted(judged.drop("before", "row_key", "event_time")) as verdicts:
             self.counts.add(verdicts, batch_id)
             valid, invalid = split_verdicts(verdicts)
-            topic = F.when(F.col("success"), self.valid_topic).otherwise(self.invalid_topic)
-            published = topic_messages(verdicts, topic, person_verdict_json())
             writes = [
-                partial(self.topics.append, published, batch_id),
+                partial(BatchTotals.observed, verdicts, batch_id, partial(self._publish, batch_id=batch_id)),
                 partial(self._store, "valid_data", audit_rows(valid, with_reasons=False), batch_id),
                 partial(self._store, "invalid_data", audit_rows(invalid, with_reasons=True), batch_id),
                 partial(self.reject_log.append, invalid, batch_id),
             ]
-            run_concurrently(self.spark, writes)
+            totals, *_ = run_concurrently(self.spark, writes)
+        self.on_batch(totals)
+
+    def _publish(self, verdicts: DataFrame, batch_id: int) -> bool:
+        topic = F.when(F.col("success"), self.valid_topic).otherwise(self.invalid_topic)
+        return self.topics.append(topic_messages(verdicts, topic, person_verdict_json()), batch_id)
 
     def _store(self, table: str, rows: DataFrame, batch_id: int) -> None:
         named, number = rows.withColumn(TARGET, F.lit(table)), self.batch_in(self.audit, batch_id)
