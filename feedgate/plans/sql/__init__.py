@@ -5,12 +5,12 @@ from importlib.resources import files
 
 
 def statement(name: str) -> str:
-    """The SQL in ``<name>.sql``. It reads the tables of a data folder as views of the same names.
+    """The SQL in ``<name>.sql``. It reads the tables of a data folder as views of the same names."""
+    return with_shared(files(__name__).joinpath(f"{name}.sql").read_text("utf-8"))
 
-    A first line such as ``-- with: changes, verdicts`` puts the common table expressions of those
-    files in ``shared/`` in front of it.
-    """
-    text = files(__name__).joinpath(f"{name}.sql").read_text("utf-8")
+
+def with_shared(text: str) -> str:
+    """SQL whose first line, such as ``-- with: changes, verdicts``, is replaced by those files of ``shared/``."""
     if wanted := re.match(r"-- with: (.*)\n", text):
         shared = ",\n".join(statement(f"shared/{part}").strip() for part in wanted[1].split(", "))
         return f"WITH {shared}\n{text[wanted.end() :]}"
