@@ -96,6 +96,51 @@ FROM sizes JOIN reached USING (doc_id)
 GROUP BY doc_id, size
 """
 
+# 3988292384 is CRC-32's polynomial, and 4294967295 the bits with which a checksum starts and ends.
+BENCHMARK_LIKE_SAMPLE = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS text_no, is_target, doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT false, doc_id, text FROM documents UNION ALL SELECT true, NULL, text FROM benchmark)
+        given(is_target, doc_id, text)
+), words AS (
+    SELECT text_no, is_target, doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM texts
+), runs AS (
+    SELECT *, word || ' ' || lead(word) OVER own AS two, lead(word, 2) OVER own AS third
+    FROM words WINDOW own AS (PARTITION BY text_no ORDER BY place)
+), features AS (
+    FROM (SELECT is_target, doc_id, place, unnest([word, two, two || ' ' || third]) AS feature FROM runs)
+    WHERE feature IS NOT NULL
+), spelled AS (
+    SELECT feature, list_transform(regexp_extract_all(hex(feature), '..'), lambda byte: ('0x' || byte)::BIGINT) AS bytes
+    FROM (SELECT DISTINCT feature FROM features)
+), hashed AS (
+    SELECT feature, xor(4294967295, list_reduce(
+        flatten(list_transform(bytes, lambda byte: [byte, 0, 0, 0, 0, 0, 0, 0])),
+        lambda crc, fed: xor(xor(crc, fed) >> 1, (xor(crc, fed) & 1) * 3988292384), 4294967295)) % 10000 AS bucket
+    FROM spelled
+), counts AS (
+    SELECT bucket, count_if(NOT is_target) AS raw, count_if(is_target) AS wanted
+    FROM features JOIN hashed USING (feature) GROUP BY bucket
+), gains AS (
+    SELECT bucket, floor(1000 * ln(
+        (wanted + 1) * (sum(raw) OVER () + 10000) / ((raw + 1) * (sum(wanted) OVER () + 10000))))::BIGINT AS gain
+    FROM counts
+), scored AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight, max(place) >= 20 AS eligible,
+           weight + floor(-1000 * ln(-ln(
+               (('0x' || sha256('42:' || doc_id)[:8])::BIGINT + 0.5::DOUBLE) / 4294967296)))::BIGINT AS score
+    FROM documents LEFT JOIN (features JOIN hashed USING (feature) JOIN gains USING (bucket)) USING (doc_id)
+    GROUP BY doc_id
+), placed AS (
+    SELECT *, row_number() OVER (PARTITION BY eligible ORDER BY score DESC, doc_id) AS place,
+           5 * count(*) OVER (PARTITION BY eligible) // 100 AS drawn
+    FROM scored
+)
+SELECT doc_id, n_features, weight, score, CASE WHEN eligible AND place <= drawn THEN place END AS rank FROM placed
+"""
+
 BENCHMARK_MATCHES = r"""
 WITH terms AS (
     SELECT is_query, id, unnest(regexp_extract_all(
