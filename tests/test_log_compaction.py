@@ -67,6 +67,18 @@ def test_full_files_quiet_topics_and_the_newest_batches_are_left_alone(folder, t
     assert_same_rows(topics.read().select("msg_id"), zip([*range(350), 400, 500, 600]))
 
 
+def test_a_stream_that_follows_the_loose_batches_sees_each_message_once(spark, folder, topics):
+    seen = str(folder / "seen")
+    for ids in (range(3), range(3, 5)):
+        for batch in ids:
+            deliver(topics, batch, "plain", [batch])
+        assert LogCompaction(folder, keep_batches=3).run() == ids[-1] - 2
+        follower = spark.readStream.schema(topics.columns).parquet(f"{topics.folder}/feed_batch=[0-9]*/topic=plain")
+        writer = follower.writeStream.trigger(availableNow=True)
+        writer.start(seen, checkpointLocation=str(folder / "follower")).awaitTermination()
+    assert_same_rows(spark.read.parquet(seen).select("msg_id"), zip(range(5)))
+
+
 def test_an_interrupted_merge_of_the_members_topics_is_completed(spark, folder):
     class LosesItsMachine(Rewrite):
         def _swap(self, table, retired):

@@ -172,6 +172,15 @@ def test_each_batch_reports_its_own_totals_and_they_add_up_to_the_stored_counts(
     assert_same_rows((progress.observedMetrics["totals"] for progress in query.recentProgress), expected)
 
 
+def test_the_fixed_checker_reports_each_batch_even_an_empty_one(folder, tmp_path):
+    reports = []
+    for ages in ([30, -1, -1], []):
+        land(tmp_path / "people", [message(n, change(after={"age": age})) for n, age in enumerate(ages)])
+        checker = FixedChecker(folder, on_batch=reports.append).run(FileFeed(tmp_path / "people"))
+    assert list(map(astuple, reports)) == [(0, 3, 1, 2), (1, 0, 0, 0)]
+    assert_same_rows(checker.counts.read(), [("valid", 1), ("invalid", 2)])
+
+
 def test_totals_come_from_the_write_that_reads_the_verdicts_anyway(spark, tmp_path):
     land(tmp_path, [{"success": True}], "success boolean")
 
