@@ -24,6 +24,8 @@ from feedgate.workers import prepare_workers
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+# A decoded set takes several times the bytes of its text, so a task writes and reads only this many together.
+SETS_AT_ONCE = 512
 
 
 class JaccardJoin:
@@ -53,7 +55,8 @@ class JaccardJoin:
         self._rows = materialize(_summaries(texts, shingle_words, threshold), "set-summaries")
         self._classes = materialize(_classes(self._rows), "set-classes")
         sets = _sets_of(texts, self._classes.where("may_link"), shingle_words)
-        self._index = TokenGroups(materialize(sets, "shingle-sets"), threshold, group_members)
+        stored = materialize(sets, "shingle-sets", rows_at_once=SETS_AT_ONCE)
+        self._index = TokenGroups(stored, threshold, group_members)
 
     def _per_document(self, classes: DataFrame) -> DataFrame:
         """Each row with the columns of its class. Those without a class are of a ``class_id`` of their own."""

@@ -32,6 +32,8 @@ GROUP_TOKENS = 1 << 17
 VISIT_TOKENS = 1 << 18
 # A row of the matrix is read in stripes of about this many groups.
 STRIPE_GROUPS = 256
+# A stored group takes up to 1.5 MB, so a task writes and reads only this many together.
+GROUPS_AT_ONCE = 16
 
 # A query's number, the numbers of the members that it is linked with, and how many tokens it shares with each.
 Match = tuple[int, np.ndarray, np.ndarray]
@@ -123,6 +125,17 @@ def _packed(most_members: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield Group.of(pa.array(nodes), sets).as_row()
 
 
+def _by_host(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack one home's visitors for each of their hosts. Any group may be a host, so parties are given one by one."""
+    visitors = pa.Table.from_batches(batches)
+    nodes, sets = visitors["node"].combine_chunks(), Sets.from_arrow(visitors["tokens"]).each()
+    wanted = Sets.from_arrow(visitors["hosts"])
+    hosts, sizes = np.unique(wanted.tokens, return_counts=True)
+    for host, party in zip(hosts, Sets(wanted.owners()[np.argsort(wanted.tokens)], sizes).each()):
+        row = Group.of(nodes.take(party), [sets[number] for number in party]).as_row()
+        yield row.append_column("host", pa.array([host]))
+
+
 class TokenGroups:
     """The index of stored ``sets``: rows of a ``node`` and its non-empty, ascending ``tokens``."""
 
@@ -136,7 +149,8 @@ class TokenGroups:
         self._group_columns = f"nodes array<{node}>, union array<bigint>, places array<int>, sizes array<bigint>"
         in_order = sets.repartitionByRange(*likeness).sortWithinPartitions(*likeness)
         groups = in_order.mapInArrow(partial(_packed, group_members), self._group_columns)
-        self.groups = materialize(groups.withColumn("group", F.monotonically_increasing_id()), "token-groups")
+        numbered = groups.withColumn("group", F.monotonically_increasing_id())
+        self.groups = materialize(numbered, "token-groups", rows_at_once=GROUPS_AT_ONCE)
         self.matrix = materialize(self._shared_entries(), "token-group-matrix")
         self._probes = materialize(self._chosen_probes(), "probes")
 
@@ -193,19 +207,10 @@ class TokenGroups:
 
     def _parties(self, lookups: DataFrame) -> DataFrame:
         """For each ``host``, its visitors from one home, packed like a group. Being alike, they share most tokens."""
-
-        def by_host(visitors: pa.Table) -> pa.Table:
-            nodes, sets = visitors["node"].combine_chunks(), Sets.from_arrow(visitors["tokens"]).each()
-            wanted = Sets.from_arrow(visitors["hosts"])
-            hosts, sizes = np.unique(wanted.tokens, return_counts=True)
-            parties = Sets(wanted.owners()[np.argsort(wanted.tokens)], sizes).each()
-            rows = (Group.of(nodes.take(party), [sets[number] for number in party]).as_row() for party in parties)
-            return pa.Table.from_batches(rows).combine_chunks().append_column("host", pa.array(hosts))
-
         away = lookups.withColumn("hosts", F.array_remove("hosts", F.col("home"))).where(F.size("hosts") > 0)
         hosts = F.array_distinct(F.flatten(F.collect_set("hosts"))).alias("hosts")
         visitors = away.groupBy("node", "home", "stripe").agg(hosts).join(self._sets.hint("merge"), "node")
-        return visitors.groupBy("home", "stripe").applyInArrow(by_host, f"{self._group_columns}, host bigint")
+        return visitors.groupBy("home", "stripe").applyInArrow(_by_host, f"{self._group_columns}, host bigint")
 
     def _visited(self, lookups: DataFrame, report: Report, columns: str) -> DataFrame:
         """The links of each ``node`` in its ``hosts``. A group with many visitors is shared among tasks."""
@@ -224,7 +229,7 @@ class TokenGroups:
         # A visitor costs its tokens, and may be linked with every member.
         cost = F.size("places") + F.size("nodes") * GROUP_MEMBERS
         numbered = self._parties(lookups).withColumns({"party": F.monotonically_increasing_id(), "cost": cost})
-        parties = materialize(numbered, "parties")
+        parties = materialize(numbered, "parties", rows_at_once=GROUPS_AT_ONCE)
         loads = parties.groupBy("host").agg(F.ceil(F.sum("cost") / VISIT_TOKENS).alias("parts"))
         part = F.pmod(F.xxhash64("party"), F.col("parts"))
         visitors = left_join_salted(parties, loads, ["host"], spread_by="party").withColumn("host_part", part)
