@@ -20,12 +20,12 @@ from feedgate.sinks.warehouse import TARGET, ParquetWarehouse, Warehouse
 from feedgate.sources.tables import INVALID_AUDIT_SCHEMA, VALID_AUDIT_SCHEMA
 from feedgate.storage import SharedPath
 from feedgate.streaming.counts import BatchCounts, BatchTotals
-from feedgate.streaming.job import BatchwiseJob
+from feedgate.streaming.job import CachingJob
 
 logger = logging.getLogger(__name__)
 
 
-class FixedChecker(BatchwiseJob):
+class FixedChecker(CachingJob):
     """Applies the person checks of ``fields`` and fills two audit tables, a reject log and two topics.
 
     The tables ``valid_data`` and ``invalid_data`` lie in ``audit``, which may be a database. A row that

@@ -7,6 +7,7 @@ from feedgate.sinks.warehouse import TARGET
 from feedgate.sources import feeds
 from feedgate.sources.feeds import FileFeed
 from feedgate.streaming.checker import Checker, _rows_by_layout
+from feedgate.streaming.fixed_checker import FixedChecker
 from tests.builders import book, change, land, message
 from tests.compare import assert_same_rows
 
@@ -55,3 +56,9 @@ def test_a_small_table_is_written_by_one_task_that_does_not_read_the_whole_batch
     rare.explain()
     assert "Coalesce" not in capsys.readouterr().out
     assert sum(sizes := partition_sizes(rare)) == 2000 and len(sizes) < 20
+
+
+def test_the_fixed_checker_caches_a_large_row_group_in_small_parts(folder, backlog, cached_sizes):
+    checker = FixedChecker(folder).run(backlog)
+    assert max(cached_sizes) <= 60
+    assert_same_rows(checker.topics.read().select("msg_id"), IDS)
