@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.text import fingerprint
 from feedgate.operators.skew import Lookup
-from feedgate.session import persisted
 from feedgate.sinks.batches import BatchTable
 from feedgate.sources.feeds import MESSAGE_SCHEMA
-from feedgate.storage import SharedPath, temporary_copies
-from feedgate.streaming.job import TEXT_CACHE_SETTINGS, FeedJob
+from feedgate.storage import SharedPath, materialize, temporary_copies
+from feedgate.streaming.job import FeedJob
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -51,7 +50,7 @@ class ResendFilter(FeedJob):
         self.cleaned = BatchTable(folder / "cleaned", MESSAGE_SCHEMA)
 
     def stream_settings(self) -> dict[str, str]:
-        return TEXT_CACHE_SETTINGS | {
+        return {
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         }
@@ -63,9 +62,13 @@ class ResendFilter(FeedJob):
         return keyed.unionByName(counts.where(F.col("copies_ever") > 1), allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """The counts are computed even if the batch's output is there already, since only that advances the state."""
+        """The counts are computed even if the batch's output is there already, since only that advances the state.
+
+        The batch is kept as files, which are read in splits. A cache would hold each input partition as one block.
+        """
         is_count = F.col("copies_ever").isNotNull()
-        with persisted(batch), temporary_copies():
+        with temporary_copies():
+            batch = materialize(batch, "counted-batch")
             repeated = Lookup.measured(batch.where(is_count).select("digest", "copies_ever"), ["digest"])
             self.cleaned.append(first_arrivals(batch.where(~is_count).drop("copies_ever"), repeated), batch_id)
 

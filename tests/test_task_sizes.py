@@ -8,6 +8,7 @@ from feedgate.sources import feeds
 from feedgate.sources.feeds import FileFeed
 from feedgate.streaming.checker import Checker, _rows_by_layout
 from feedgate.streaming.fixed_checker import FixedChecker
+from feedgate.streaming.resends import ResendFilter
 from tests.builders import book, change, land, message
 from tests.compare import assert_same_rows
 
@@ -62,3 +63,8 @@ def test_the_fixed_checker_caches_a_large_row_group_in_small_parts(folder, backl
     checker = FixedChecker(folder).run(backlog)
     assert max(cached_sizes) <= 60
     assert_same_rows(checker.topics.read().select("msg_id"), IDS)
+
+
+def test_the_resend_filter_caches_no_texts(folder, backlog, cached_sizes):
+    assert_same_rows(ResendFilter(folder).run(backlog).result().select("msg_id"), IDS)
+    assert not cached_sizes
