@@ -68,3 +68,11 @@ def test_the_fixed_checker_caches_a_large_row_group_in_small_parts(folder, backl
 def test_the_resend_filter_caches_no_texts(folder, backlog, cached_sizes):
     assert_same_rows(ResendFilter(folder).run(backlog).result().select("msg_id"), IDS)
     assert not cached_sizes
+
+
+def test_a_batch_whose_splits_are_mostly_empty_is_shared_by_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    splits = spark.range(4000 * cores, numPartitions=cores).toDF("msg_id").withColumn("msg_value", F.lit("x" * 10_000))
+    sizes = partition_sizes(feeds.in_bounded_tasks(splits.where("msg_id < 4000")))
+    assert sum(sizes) == 4000 and len(sizes) >= min(cores, 8)
+    assert feeds.in_bounded_tasks(splits) is splits
