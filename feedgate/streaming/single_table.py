@@ -20,10 +20,10 @@ from feedgate.session import as_struct, persisted, run_concurrently
 from feedgate.sinks.batches import BatchTable
 from feedgate.sinks.warehouse import ParquetWarehouse
 from feedgate.storage import SharedPath
-from feedgate.streaming.job import BatchwiseJob
+from feedgate.streaming.job import CachingJob
 
 
-class SingleTableChecker(BatchwiseJob):
+class SingleTableChecker(CachingJob):
     """Checks one table. Passing changes go to ``valid`` as typed rows, and rejects to ``invalid``.
 
     Other tables' changes are dropped, but a message that is unreadable or has bad metadata is always
@@ -45,7 +45,7 @@ class SingleTableChecker(BatchwiseJob):
             self.invalid.append(catch_all_rows(invalid), batch_id)
 
 
-class TableLoader(BatchwiseJob):
+class TableLoader(CachingJob):
     """Logs one table's changes into a typed table in ``warehouse``, without field rules.
 
     ``columns`` is the table's schema, or a function that gives each batch its schema. When that

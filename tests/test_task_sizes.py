@@ -9,6 +9,7 @@ from feedgate.sources.feeds import FileFeed
 from feedgate.streaming.checker import Checker, _rows_by_layout
 from feedgate.streaming.fixed_checker import FixedChecker
 from feedgate.streaming.resends import ResendFilter
+from feedgate.streaming.single_table import SingleTableChecker, TableLoader
 from tests.builders import book, change, land, message
 from tests.compare import assert_same_rows
 
@@ -76,3 +77,11 @@ def test_a_batch_whose_splits_are_mostly_empty_is_shared_by_all_cores(spark):
     sizes = partition_sizes(feeds.in_bounded_tasks(splits.where("msg_id < 4000")))
     assert sum(sizes) == 4000 and len(sizes) >= min(cores, 8)
     assert feeds.in_bounded_tasks(splits) is splits
+
+
+def test_single_table_jobs_cache_a_large_row_group_in_small_parts(spark, folder, backlog, cached_sizes):
+    checker = SingleTableChecker(folder / "checker", book(spark), "t", "n int").run(backlog)
+    loader = TableLoader(folder / "loader", "t", "n int").run(backlog)
+    assert max(cached_sizes) <= 60
+    assert_same_rows(checker.valid.read().select("id"), IDS)
+    assert_same_rows(loader.warehouse.read("t").select("id"), IDS)
