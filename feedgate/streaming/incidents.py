@@ -101,20 +101,24 @@ class RejectRepairs(BatchwiseJob):
         changes = rule_checked(check_messages(messages, self.book)).where(F.col("row_key").isNotNull())
         with temporary_copies():
             arrivals = materialize(changes.select("msg_id", *ROW, "received_at", "success"), "arrivals")
-            self._arrivals.append(arrivals, "received_at", batch_id)
             first, last = arrivals.agg(F.min("received_at"), F.max("received_at")).first()
             if first is None:
                 return
-            own_rows = Lookup.measured(arrivals.select(*ROW).distinct(), ROW)
-            rejects = self._arrived(own_rows, first - self.horizon, last).where(~F.col("success"))
-            valid = self._arrived(own_rows, first, last + self.horizon).where("success")
+            known = self._with_earlier(arrivals, first - self.horizon, last + self.horizon)
+            rejects = known.where(~F.col("success") & (F.col("received_at") <= moment(last)))
+            valid = known.where(F.col("success") & (F.col("received_at") >= moment(first)))
             is_news = (F.col("received_at") >= moment(first)) | F.col("repaired_at").isNotNull()
             self.repairs.upsert(incidents.match_repairs(rejects, valid, self.horizon).where(is_news), batch_id)
+            self._arrivals.append(arrivals, "received_at", batch_id)
 
-    def _arrived(self, rows: Lookup, start: datetime, end: datetime) -> DataFrame:
+    def _with_earlier(self, arrivals: DataFrame, start: datetime, end: datetime) -> DataFrame:
+        """A batch's ``arrivals``, and what earlier batches logged for the same rows from ``start`` to ``end``."""
         on_days = self._arrivals.read(start.date(), end.date())
         in_time = on_days.where(F.col("received_at").between(moment(start), moment(end)))
-        return rows.attach(in_time, spread_by="msg_id", how="left_semi")
+        if in_time.isEmpty():
+            return arrivals
+        own_rows = Lookup.measured(arrivals.select(*ROW).distinct(), ROW)
+        return arrivals.unionByName(materialize(own_rows.matching(in_time, spread_by="msg_id"), "earlier-arrivals"))
 
     def result(self) -> DataFrame:
         """Every reject with its ``repair_msg_id`` and ``wait_ms``, which are null while it has no repair."""
