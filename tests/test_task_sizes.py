@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from feedgate.sinks.warehouse import TARGET
+from feedgate.operators.layouts import UNROUTED_VALID
+from feedgate.sinks.warehouse import FILE, TARGET
 from feedgate.sources import feeds
 from feedgate.sources.feeds import FileFeed
 from feedgate.streaming.checker import Checker, _rows_by_layout
@@ -60,6 +61,17 @@ def test_a_small_table_is_written_by_one_task_that_does_not_read_the_whole_batch
     assert sum(sizes := partition_sizes(rare)) == 2000 and len(sizes) < 20
 
 
+def test_a_table_of_few_but_long_messages_is_not_gathered_in_one_task(spark, folder, tmp_path, monkeypatch):
+    text = change("t", {"note": "x" * 5000})
+    land(tmp_path / "landing", [message(number, text) for (number,) in IDS])
+    monkeypatch.setattr(feeds, "TASK_BYTES", 100 * len(text))
+    clean = Checker(folder, book(spark)).run(FileFeed(tmp_path / "landing")).outputs.clean
+    stored = clean.read_files([UNROUTED_VALID], "id bigint, raw_data string")
+    # All rows are of one day, so a file holds all that its task wrote.
+    assert max(size for _, size in stored.groupBy(FILE).count().collect()) <= 100
+    assert_same_rows(stored.select("id", "raw_data"), [(number, text) for (number,) in IDS])
+
+
 def test_the_fixed_checker_caches_a_large_row_group_in_small_parts(folder, backlog, cached_sizes):
     checker = FixedChecker(folder).run(backlog)
     assert max(cached_sizes) <= 60
