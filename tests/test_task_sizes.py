@@ -1,20 +1,25 @@
 """No task holds or reads a share of a batch that grows with the batch."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from feedgate.operators.layouts import UNROUTED_VALID
-from feedgate.sinks.warehouse import FILE, TARGET
+from feedgate.sinks.warehouse import FILE, TARGET, ParquetWarehouse
 from feedgate.sources import feeds
 from feedgate.sources.feeds import FileFeed
+from feedgate.sources.tables import TABLE_SCHEMAS, table_path
 from feedgate.streaming.checker import Checker, _rows_by_layout
 from feedgate.streaming.fixed_checker import FixedChecker
 from feedgate.streaming.resends import ResendFilter
 from feedgate.streaming.single_table import SingleTableChecker, TableLoader
-from tests.builders import book, change, land, message
+from tests.builders import START, book, change, declared, land, message, numbered, setting, write_parquet
 from tests.compare import assert_same_rows
 
 IDS = [(number,) for number in range(600)]
+TARGETS = [(number, "e_t" if number % 2 else "t") for (number,) in IDS]
+LONG_MESSAGES_PER_TASK = 30
 
 
 def partition_sizes(rows):
@@ -44,6 +49,39 @@ def cached_sizes(spark, monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def long_messages(spark, tmp_path, monkeypatch):
+    """A data folder with a week of long, made-up messages. Every second one lacks a required field."""
+    texts = [change("t", {"note": "x" * 5000, field: "1"}) for field in ("n", "m")]
+    tables = {
+        "cdc_messages": [
+            message(n, texts[n % 2], partition_no=n // 2 % 2, received_at=START + timedelta(minutes=15 * n))
+            for (n,) in IDS
+        ],
+        "table_settings": numbered([setting("t")], "setting_id"),
+        "table_fields": numbered([declared("t", "n", nullable=False), declared("t", "note")], "field_id"),
+        "validation_rules": [],
+        "rule_edits": [],
+    }
+    for name, rows in tables.items():
+        write_parquet(table_path(tmp_path, name), rows, TABLE_SCHEMAS[name])
+    monkeypatch.setattr(feeds, "TASK_BYTES", LONG_MESSAGES_PER_TASK * len(texts[0]))
+    return str(tmp_path)
+
+
+@pytest.fixture
+def written_sizes(monkeypatch):
+    """The rows of every partition that gets appended to a table."""
+    append_all, sizes = ParquetWarehouse.append_all, []
+
+    def measured(warehouse, names, rows, batch_id):
+        sizes.extend(partition_sizes(rows))
+        return append_all(warehouse, names, rows, batch_id)
+
+    monkeypatch.setattr(ParquetWarehouse, "append_all", measured)
+    return sizes
+
+
 def test_the_checker_caches_a_large_row_group_in_small_parts(spark, folder, backlog, cached_sizes):
     checker = Checker(folder, book(spark)).run(backlog)
     assert max(cached_sizes) <= 60
