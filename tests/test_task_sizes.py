@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedgate.operators.layouts import UNROUTED_VALID
+from feedgate.plans import delivery
 from feedgate.sinks.warehouse import FILE, TARGET, ParquetWarehouse
 from feedgate.sources import feeds
 from feedgate.sources.feeds import FileFeed
@@ -135,3 +136,9 @@ def test_single_table_jobs_cache_a_large_row_group_in_small_parts(spark, folder,
     assert max(cached_sizes) <= 60
     assert_same_rows(checker.valid.read().select("id"), IDS)
     assert_same_rows(loader.warehouse.read("t").select("id"), IDS)
+
+
+def test_the_main_job_stores_long_messages_in_bounded_tasks(spark, long_messages, written_sizes):
+    stored = delivery.configurable_checker_job(spark, long_messages).where("sink = 'table'")
+    assert_same_rows(stored.select("msg_id", "target"), TARGETS)
+    assert max(written_sizes) <= LONG_MESSAGES_PER_TASK
