@@ -142,3 +142,9 @@ def test_the_main_job_stores_long_messages_in_bounded_tasks(spark, long_messages
     stored = delivery.configurable_checker_job(spark, long_messages).where("sink = 'table'")
     assert_same_rows(stored.select("msg_id", "target"), TARGETS)
     assert max(written_sizes) <= LONG_MESSAGES_PER_TASK
+
+
+def test_clean_tables_take_long_messages_in_bounded_tasks(spark, long_messages, written_sizes):
+    counts = delivery.valid_table_sink(spark, long_messages).where("column_name IN ('id', 'note')")
+    assert_same_rows(counts, [("t", "id", 300, 300, 300), ("t", "note", 300, 300, 1)])
+    assert max(written_sizes) <= LONG_MESSAGES_PER_TASK
