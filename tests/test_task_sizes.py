@@ -148,3 +148,9 @@ def test_clean_tables_take_long_messages_in_bounded_tasks(spark, long_messages,
     counts = delivery.valid_table_sink(spark, long_messages).where("column_name IN ('id', 'note')")
     assert_same_rows(counts, [("t", "id", 300, 300, 300), ("t", "note", 300, 300, 1)])
     assert max(written_sizes) <= LONG_MESSAGES_PER_TASK
+
+
+def test_the_delivery_before_a_backfill_has_bounded_tasks(spark, long_messages, written_sizes):
+    stored = delivery.rule_backfill_job(spark, long_messages)
+    assert_same_rows(stored.select("msg_id", "target"), TARGETS)
+    assert max(written_sizes) <= LONG_MESSAGES_PER_TASK
