@@ -154,3 +154,9 @@ def test_the_delivery_before_a_backfill_has_bounded_tasks(spark, long_messages,
     stored = delivery.rule_backfill_job(spark, long_messages)
     assert_same_rows(stored.select("msg_id", "target"), TARGETS)
     assert max(written_sizes) <= LONG_MESSAGES_PER_TASK
+
+
+def test_a_quarantine_alone_takes_long_messages_in_bounded_tasks(spark, long_messages, written_sizes):
+    disputes = delivery.quarantine_table_sink(spark, long_messages)
+    assert_same_rows(disputes.select("id", "target"), TARGETS[1::2])
+    assert max(written_sizes) <= LONG_MESSAGES_PER_TASK
