@@ -160,3 +160,14 @@ def test_a_quarantine_alone_takes_long_messages_in_bounded_tasks(spark, long_mes
     disputes = delivery.quarantine_table_sink(spark, long_messages)
     assert_same_rows(disputes.select("id", "target"), TARGETS[1::2])
     assert max(written_sizes) <= LONG_MESSAGES_PER_TASK
+
+
+def test_long_keys_are_cached_and_stored_in_bounded_tasks(
+    spark, folder, tmp_path, monkeypatch, cached_sizes, written_sizes
+):
+    key, text = "k" * 20_000, change("t", {"n": 1})
+    land(tmp_path / "landing", [message(number, text) | {"msg_key": key} for (number,) in IDS])
+    monkeypatch.setattr(feeds, "TASK_BYTES", 100 * len(key))
+    clean = Checker(folder, book(spark)).run(FileFeed(tmp_path / "landing")).outputs.clean
+    assert max(cached_sizes) <= 100 and max(written_sizes) <= 100
+    assert_same_rows(clean.read(UNROUTED_VALID).select("id", "record_key"), [(number, key) for (number,) in IDS])
