@@ -12,6 +12,8 @@ from pyspark.sql.types import DoubleType, StructField
 from feedgate.functions.numbers import to_finite_number
 from feedgate.functions.text import quoted_name, trimmed, utf16_length
 from feedgate.operators.envelope import FIELD, complete, field_names, field_values
+from feedgate.sources.feeds import bounded_shuffles
+from feedgate.storage import materialize
 
 _DIGEST_LENGTH = 64
 
@@ -97,6 +99,7 @@ def column_counts(tables: Iterable[DataFrame], named_by: str, columns: DataFrame
     """Rows, non-null values and exact distinct values for each ``target`` and ``column_name`` of ``columns``.
 
     Each of ``tables`` may hold the rows of many targets, which its column ``named_by`` tells apart.
+    Their cells are counted first, so that the distinct values go to more tasks as the tables grow.
     """
 
     def comparable(column: StructField) -> Column:
@@ -110,11 +113,16 @@ def column_counts(tables: Iterable[DataFrame], named_by: str, columns: DataFrame
         each_cell = F.explode(row).alias("column_name", "value")
         return table.select(F.col(named_by).alias("target"), each_cell, F.lit(1).alias("n"))
 
+    tables = list(tables)
     no_rows = columns.select("target", "column_name", F.lit(None).cast("string").alias("value"), F.lit(0).alias("n"))
+    widths = reduce(DataFrame.union, (table.select(F.lit(len(table.columns))) for table in tables), no_rows.select("n"))
+    cell_count = widths.agg(F.sum("n")).first()[0] or 0
     every_cell = reduce(DataFrame.union, map(cells, tables), no_rows)
     per_value = every_cell.groupBy("target", "column_name", "value").agg(F.sum("n").alias("n"))
-    return per_value.groupBy("target", "column_name").agg(
+    counts = per_value.groupBy("target", "column_name").agg(
         F.sum("n").alias("row_count"),
         F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("filled_count"),
         F.count("value").alias("distinct_count"),
     )
+    with bounded_shuffles(columns.sparkSession, cell_count * _DIGEST_LENGTH):
+        return materialize(counts, "column-counts")

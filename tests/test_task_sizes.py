@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedgate.operators.layouts import UNROUTED_VALID
+from feedgate.operators.profiling import column_counts
 from feedgate.plans import delivery
+from feedgate.session import session_settings, shuffle_width
 from feedgate.sinks.warehouse import FILE, TARGET, ParquetWarehouse
 from feedgate.sources import feeds
 from feedgate.sources.feeds import FileFeed
@@ -83,6 +85,18 @@ def written_sizes(monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def narrow_shuffles(spark):
+    """Shuffles of two partitions that Spark neither merges nor avoids, as with tables that have outgrown them."""
+    settings = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
 def test_the_checker_caches_a_large_row_group_in_small_parts(spark, folder, backlog, cached_sizes):
     checker = Checker(folder, book(spark)).run(backlog)
     assert max(cached_sizes) <= 60
@@ -171,3 +185,15 @@ def test_long_keys_are_cached_and_stored_in_bounded_tasks(
     clean = Checker(folder, book(spark)).run(FileFeed(tmp_path / "landing")).outputs.clean
     assert max(cached_sizes) <= 100 and max(written_sizes) <= 100
     assert_same_rows(clean.read(UNROUTED_VALID).select("id", "record_key"), [(number, key) for (number,) in IDS])
+
+
+def test_distinct_values_are_counted_by_as_many_tasks_as_they_need(spark, monkeypatch, narrow_shuffles):
+    monkeypatch.setattr(feeds, "TASK_BYTES", 64_000)
+    table = spark.range(6000, numPartitions=1).select(F.lit("t").alias(TARGET), F.sha2(F.hex("id"), 256).alias("note"))
+    columns = spark.sql("SELECT 't' AS target, 'note' AS column_name")
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    assert_same_rows(column_counts(iter([table]), TARGET, columns), [("t", "note", 6000, 6000, 6000)])
+    stages = (stage for job in set(tracker.getJobIdsForGroup()) - earlier for stage in tracker.getJobInfo(job).stageIds)
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) >= 6
+    assert shuffle_width(spark) == 2
