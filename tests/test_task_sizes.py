@@ -1,6 +1,7 @@
 """No task holds or reads a share of a batch that grows with the batch."""
 
 from datetime import timedelta
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,11 +9,14 @@ from pyspark.sql import functions as F
 from feedgate.operators.layouts import UNROUTED_VALID
 from feedgate.operators.profiling import column_counts
 from feedgate.plans import delivery
-from feedgate.session import session_settings, shuffle_width
+from feedgate.session import local_frame, session_settings, shuffle_width
+from feedgate.sinks.rewrites import Rewrite
+from feedgate.sinks.topics import TOPIC_SCHEMA, FolderTopics
 from feedgate.sinks.warehouse import FILE, TARGET, ParquetWarehouse
 from feedgate.sources import feeds
 from feedgate.sources.feeds import FileFeed
 from feedgate.sources.tables import TABLE_SCHEMAS, table_path
+from feedgate.streaming import compaction
 from feedgate.streaming.checker import Checker, _rows_by_layout
 from feedgate.streaming.fixed_checker import FixedChecker
 from feedgate.streaming.resends import ResendFilter
@@ -29,6 +33,15 @@ def partition_sizes(rows):
     return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
+def stored_by_day(folder, texts):
+    """Clean tables whose table ``t`` has one batch, made of pairs of a day's number and a raw text."""
+    tables, layout = ParquetWarehouse(folder / "clean"), "id bigint, raw_data string, log_timestamp timestamp_ntz"
+    rows = ({"id": n, "raw_data": text, "log_timestamp": START + timedelta(day)} for n, (day, text) in enumerate(texts))
+    tables.ensure("t", layout)
+    tables.append("t", local_frame(folder.spark, rows, layout), batch_id=0)
+    return tables
+
+
 @pytest.fixture
 def backlog(tmp_path, monkeypatch):
     """A feed of one row group, of which a task may hold a tenth."""
@@ -197,3 +210,34 @@ def test_distinct_values_are_counted_by_as_many_tasks_as_they_need(spark, monkey
     stages = (stage for job in set(tracker.getJobIdsForGroup()) - earlier for stage in tracker.getJobInfo(job).stageIds)
     assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) >= 6
     assert shuffle_width(spark) == 2
+
+
+def test_text_that_does_not_compress_is_merged_into_more_files(spark, folder, monkeypatch):
+    monkeypatch.setattr(compaction, "FILE_STORED_BYTES", 190_000, raising=False)
+    # Made-up noise on the first day, and as much repetitive text on the second.
+    noise = [Random(number).randbytes(1000).hex() for number in range(300)]
+    texts = [(0, text) for text in noise] + [(1, "x" * 2000)] * 300
+    tables, topics = stored_by_day(folder, texts), FolderTopics(folder / "topics")
+    published = ({"msg_id": n, "value": text, "topic": f"day{day}"} for n, (day, text) in enumerate(texts))
+    topics.append(local_frame(spark, published, TOPIC_SCHEMA), batch_id=0)
+    compaction.Compaction(folder).run()
+    compaction.LogCompaction(folder).run()
+    stored = tables.read_files(["t"], "id bigint, raw_data string")
+    assert_same_rows(stored.groupBy(F.col("id") < 300).agg(F.count_distinct(FILE)), [(True, 3), (False, 1)])
+    assert_same_rows(stored.select("id", "raw_data"), [(n, text) for n, (_, text) in enumerate(texts)])
+    assert_same_rows(topics.census(), [("day0", 300, 0, 299, 3), ("day1", 300, 300, 599, 1)])
+
+
+def test_a_task_that_merges_a_full_file_gets_no_other(spark, folder, monkeypatch):
+    quiet_days = range(1, 2 * spark.sparkContext.defaultParallelism + 5)
+    tables = stored_by_day(folder, [(0, "x" * 100)] * 190 + [(day, "x") for day in quiet_days])
+    add, sizes = Rewrite.add, []
+
+    def measured(rewrite, warehouse, rows):
+        sizes.extend(partition_sizes(rows))
+        add(rewrite, warehouse, rows)
+
+    monkeypatch.setattr(Rewrite, "add", measured)
+    compaction.Compaction(folder, file_bytes=10_000).run()
+    assert max(sizes) == 190
+    assert_same_rows(tables.read("t").select("id"), zip(range(190 + len(quiet_days))))
