@@ -18,6 +18,7 @@ from feedgate.session import run_concurrently
 from feedgate.sinks.batches import BATCH_COLUMN
 from feedgate.sinks.rewrites import Rewrite, Rewrites
 from feedgate.sinks.warehouse import FILE, MOVED_BATCH, TARGET, batch_of_file, with_log_date
+from feedgate.sources.feeds import bounded_shuffles, total_weight
 from feedgate.storage import SharedPath, materialize, temporary_copies
 from feedgate.streaming.checker import Outputs, Target, checker_ledger, table_targets
 from feedgate.streaming.cluster import CheckerCluster
@@ -37,7 +38,8 @@ class Backfill:
     was decided at the time.
 
     Only the files that hold a changed row are written anew, each within its own batch, so a replay of that batch
-    is still recognised. An interrupted run is completed by the next.
+    is still recognised. Texts are weighed before they are joined, so that more of them get more tasks.
+    An interrupted run is completed by the next.
     """
 
     def __init__(self, folder: SharedPath, book: RuleBook):
@@ -94,20 +96,24 @@ class Backfill:
             judged.select("msg_id", "edit_id", "previous_target").write.parquet(str(rewrite.folder / "decisions"))
             keys = checker_ledger(self.folder).entries().select("msg_id", "msg_key")
             changes = judged.where("changed").join(keys, "msg_id", "left").withColumnRenamed("target", TARGET)
-            changes, files = materialize(changes, "changes"), defaultdict(set)
+            with bounded_shuffles(self.spark, total_weight(judged.where("changed")) + total_weight(keys)):
+                changes, files = materialize(changes, "changes"), defaultdict(set)
             for source, file, destination in changes.select("previous_target", FILE, TARGET).distinct().collect():
                 files[source].add(file)
                 files.setdefault(destination, set())
-            targets, corrections = table_targets(self.book, self.outputs), []
+            targets, corrections, weight = table_targets(self.book, self.outputs), [], 0
             for side in (self.outputs.clean, self.outputs.quarantine):
                 names = [name for name in files if targets[name].warehouse is side]
                 for name in names:
                     side.ensure(name, targets[name].layout)
                     rewrite.retire(side.location(name), files[name])
+                texts = side.read_parts({name: files[name] for name in names}, "record_key string, raw_data string")
+                weight += total_weight(texts.withColumnsRenamed({"record_key": "msg_key", "raw_data": "msg_value"}))
                 for alike in side.by_layout(names):
                     rows = _corrected({name: files[name] for name in alike}, targets[alike[0]], changes)
                     corrections.append(partial(rewrite.add, side, rows))
-            run_concurrently(self.spark, corrections)
+            with bounded_shuffles(self.spark, weight):
+                run_concurrently(self.spark, corrections)
 
 
 def _corrected(files: dict[str, set[str]], alike: Target, changes: DataFrame) -> DataFrame:

@@ -17,11 +17,12 @@ from feedgate.sources import feeds
 from feedgate.sources.feeds import FileFeed
 from feedgate.sources.tables import TABLE_SCHEMAS, table_path
 from feedgate.streaming import compaction
+from feedgate.streaming.backfill import Backfill
 from feedgate.streaming.checker import Checker, _rows_by_layout
 from feedgate.streaming.fixed_checker import FixedChecker
 from feedgate.streaming.resends import ResendFilter
 from feedgate.streaming.single_table import SingleTableChecker, TableLoader
-from tests.builders import START, book, change, declared, land, message, numbered, setting, write_parquet
+from tests.builders import START, book, change, declared, land, message, numbered, rule, setting, write_parquet
 from tests.compare import assert_same_rows
 
 IDS = [(number,) for number in range(600)]
@@ -241,3 +242,18 @@ def test_a_task_that_merges_a_full_file_gets_no_other(spark, folder, monkeypatch
     compaction.Compaction(folder, file_bytes=10_000).run()
     assert max(sizes) == 190
     assert_same_rows(tables.read("t").select("id"), zip(range(190 + len(quiet_days))))
+
+
+def test_a_backfill_rewrites_long_messages_in_bounded_tasks(spark, folder, long_messages, monkeypatch, narrow_shuffles):
+    outputs = Checker(folder, book(spark)).run(FileFeed(table_path(long_messages, "cdc_messages"))).outputs
+    add, sizes = Rewrite.add, []
+
+    def measured(rewrite, warehouse, rows):
+        sizes.extend(partition_sizes(rows.where(F.col(TARGET) == UNROUTED_VALID)))
+        add(rewrite, warehouse, rows)
+
+    monkeypatch.setattr(Rewrite, "add", measured)
+    Backfill(folder, book(spark, [rule("n", "not_null", table="t")], [setting("t")])).run()
+    assert max(sizes) <= LONG_MESSAGES_PER_TASK
+    assert_same_rows(outputs.clean.read_across("id bigint").select("id"), IDS[::2])
+    assert_same_rows(outputs.quarantine.read_across("id bigint").select("id"), IDS[1::2])
